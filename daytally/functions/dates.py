@@ -59,9 +59,9 @@ def week_start(day: Column) -> Column:
     return F.trunc(day, "week")
 
 
-def with_neighbours(days: Collection[date], before: int = 0, after: int = 0) -> set[date]:
-    """`days` together with so many days before and after each."""
-    numbers = {day.toordinal() + shift for day in days for shift in range(-before, after + 1)}
+def with_neighbours(days: Days, before: int = 0, after: int = 0) -> set[date]:
+    """The dates in `days`, together with so many days before and after each."""
+    numbers = {day.toordinal() + shift for day in days if day for shift in range(-before, after + 1)}
     return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
 
 

@@ -65,7 +65,7 @@ def with_running_total(
     rows: DataFrame, amount: Column, *, keys: Sequence[str], order: Sequence[str], chunk: Column
 ) -> DataFrame:
     """Add `running_total`, the sum of `amount` up to and including each row, and the key's `key_total`."""
-    chunked = rows.withColumns({"_chunk": chunk, "_amount": amount})
+    chunked = rows.withColumns({"_chunk": chunk, "_amount": F.coalesce(amount, F.lit(0))})
     of_key = Window.partitionBy(*keys)
     offsets = (
         chunked.groupBy(*keys, "_chunk")

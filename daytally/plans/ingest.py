@@ -1,7 +1,5 @@
 """Loading delivered text files: good events into typed logs, broken lines into a quarantine."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +20,6 @@ QUARANTINE = schemas.columns(
 )
 
 
-@dataclass(frozen=True)
-class DeliveryFolders:
-    """One folder per service."""
-
-    feed: str
-    messages: str
-
-
 def log_rows(events: DataFrame, loaded_at: Column) -> DataFrame:
     """Stamp events with the columns that a stored log adds to them."""
     return events.withColumns({"inserted_at": loaded_at, "event_date": event_date(F.col("time"))})
@@ -41,28 +31,30 @@ def quarantine_rows(validated: DataFrame, loaded_at: Column) -> DataFrame:
     return broken.withColumn("event_date", event_date(loaded_at)).select(*QUARANTINE.names)
 
 
-def ingest(validated: DataFrame, log: DayTable, quarantine: DayTable) -> DataFrame:
-    """Append the events of validated lines to `log` and the broken lines to `quarantine`.
+def ingest(validated: DataFrame, log: DayTable, quarantine: DayTable, skip_known: bool = False) -> DataFrame:
+    """Add the events of validated lines to `log` and the broken lines to `quarantine`.
 
-    Returns the outcome of every line. The text is parsed only once.
+    With `skip_known` the events go through `merge_into_log`. Returns the outcome of every line.
     """
     loaded_at = moment(utc_now())
     outcomes = Workspace(log.spark, "ingest").save(validated)
-    log.append(log_rows(deliveries.accepted(outcomes), loaded_at))
     quarantine.append(quarantine_rows(outcomes, loaded_at))
+    if skip_known:
+        merge_into_log(outcomes, log)
+    else:
+        log.append(log_rows(deliveries.accepted(outcomes), loaded_at))
     return outcomes.drop("line")
 
 
 def report_from_deliveries(
-    spark: SparkSession, inbox: DeliveryFolders, quarantine: DeliveryFolders, tables: ReportTables
+    spark: SparkSession, feed_folder: str, message_folder: str, quarantine_folder: str, tables: ReportTables
 ) -> None:
     """Run the report job straight from delivered text files, over all the days that they hold."""
-    feed_lines = deliveries.validate_feed_lines(deliveries.read_lines(spark, inbox.feed))
-    message_lines = deliveries.validate_message_lines(deliveries.read_lines(spark, inbox.messages))
-    loaded_at = moment(utc_now())
+    feed_lines = deliveries.validate_feed_lines(deliveries.read_lines(spark, feed_folder))
+    message_lines = deliveries.validate_message_lines(deliveries.read_lines(spark, message_folder))
     with held(feed_lines, "feed-lines") as feed, held(message_lines, "message-lines") as messages:
-        FolderTable(spark, quarantine.feed, QUARANTINE).append(quarantine_rows(feed, loaded_at))
-        FolderTable(spark, quarantine.messages, QUARANTINE).append(quarantine_rows(messages, loaded_at))
+        broken = quarantine_rows(stack([feed, messages]), moment(utc_now()))
+        FolderTable(spark, quarantine_folder, QUARANTINE).append(broken)
         tables.append(user_activity(Logs.checked(deliveries.accepted(feed), deliveries.accepted(messages))))
 
 

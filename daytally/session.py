@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # No result depends on these. Forced skew handling lets Spark split a hot join key even where the split
@@ -17,7 +16,7 @@ DEFAULT_SETTINGS = {
 def open_session(name: str = "daytally", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. `settings` and the cluster's own configuration win over the defaults."""
     spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
-    configured: SparkConf = spark.sparkContext.getConf()
+    configured = spark.sparkContext.getConf()
     for key, value in DEFAULT_SETTINGS.items():
         if not configured.contains(key):
             spark.conf.set(key, value)

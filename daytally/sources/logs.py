@@ -72,7 +72,9 @@ class Logs:
         return self.where(is_on_days(F.col("event_date"), days))
 
     def in_zone(self, zone: str) -> "Logs":
-        """Cut days at midnight in `zone`. Only `event_date` changes; `time` stays in UTC."""
+        """Cut days at midnight in `zone` rather than UTC. Only `event_date` changes; `time` stays in UTC."""
+        if zone == "UTC":
+            return self
         return self.map(lambda log: log.withColumn("event_date", event_date(F.col("time"), zone)))
 
     def on_day(self, day: date, zone: str = "UTC") -> "Logs":

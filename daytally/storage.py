@@ -87,7 +87,7 @@ class Workspace:
         self._saved[table] = place
         return table
 
-    def save_and_measure(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    def save_and_measure(self, rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Save `rows` and compute the named aggregates over them during the same pass."""
         observation = Observation()
         table = self.save(rows.observe(observation, *(value.alias(name) for name, value in metrics.items())))

@@ -41,8 +41,8 @@ class FeedActivityStream(StreamJob):
         in_time = (F.col("inserted_at") < closes_at).eqNullSafe(True)
         self.set_aside.record(batch.where(~in_time), batch_id)
         entry = self._counts.record(activity.feed_activity(batch.where(in_time)), batch_id)
-        users = entry.rows.select(*USER_DAY)
-        counts = activity.per_user_day(matching(self._counts.read(entry.days), users), *totals(FEED_MEASURES))
+        users = entry.changed.select(*USER_DAY)
+        counts = activity.per_user_day(matching(entry.history, users), *totals(FEED_MEASURES))
         self.table.upsert(counts, users, entry.days)
 
 
@@ -61,8 +61,8 @@ class MessageActivityStream(StreamJob):
         dated = batch.where(F.col("event_date").isNotNull())
         pairs = dated.groupBy(*USER_DAY, *ATTRIBUTES, "receiver_id").agg(F.count("*").alias("events"))
         entry = self._pairs.record(pairs, batch_id)
-        users = _users_named(entry.rows)
-        self.table.upsert(_message_activity_of(users, self._pairs.read(entry.days)), users, entry.days)
+        users = _users_named(entry.changed)
+        self.table.upsert(_message_activity_of(users, entry.history), users, entry.days)
 
 
 class ReportStream(StreamJob):
@@ -86,11 +86,10 @@ class ReportStream(StreamJob):
             .agg(F.count("*").alias("events"), *action_counts())
         )
         entry = self._tallies.record(tallies, batch_id)
-        history = self._tallies.read(entry.days)
         sums = totals([*MEASURES, "members"])
-        with held(_users_named(entry.rows), "touched-users") as users:
-            withdrawn = _contribution(users, history.where(F.col("batch_id") < batch_id), sign=-1)
-            changes = stack([withdrawn, _contribution(users, history, sign=1)])
+        with held(_users_named(entry.changed), "touched-users") as users:
+            withdrawn = _contribution(users, entry.history.where(F.col("batch_id") < batch_id), sign=-1)
+            changes = stack([withdrawn, _contribution(users, entry.history, sign=1)])
             self._changes.record(changes.groupBy(*WIDE_KEY).agg(*sums), batch_id)
         segments = self._changes.read(entry.days).groupBy(*WIDE_KEY).agg(*sums)
         self.tables.replace_days(segments.where(F.col("members") > 0), entry.days)

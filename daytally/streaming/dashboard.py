@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally import schemas
-from daytally.functions.dates import ONE_DAY, event_date, slot_number, slot_start, with_neighbours
+from daytally.functions.dates import ONE_DAY, event_date, slot_number, slot_start
 from daytally.functions.measures import event_counts, totals
 from daytally.operators.joins import matching
 from daytally.streaming.job import StreamJob
@@ -41,17 +41,16 @@ class DashboardStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         slot = slot_number(F.col("time"), self.step).alias("slot")
-        dated = batch.where(F.col("event_date").isNotNull())
-        entry = self._slots.record(dated.groupBy("event_date", slot, "user_id").agg(*event_counts()), batch_id)
-        touched = self._in_periods(entry.rows.select("slot").distinct()).select("period_start")
-        nearby = self._slots.read(with_neighbours(entry.days, before=1, after=1))
+        slots = batch.where(F.col("event_date").isNotNull()).groupBy("event_date", slot, "user_id").agg(*event_counts())
+        entry = self._slots.record(slots, batch_id, days_ahead=1)
+        touched = self._in_periods(entry.changed.select("slot").distinct()).select("period_start")
         periods = (
-            matching(self._in_periods(nearby), touched)
+            matching(self._in_periods(entry.history), touched)
             .groupBy("period_start")
             .agg(*totals(_COUNTS.names), F.count_distinct("user_id").alias("active_users"))
             .withColumn("event_date", event_date(F.col("period_start")))
         )
-        self.table.upsert(periods, touched, with_neighbours(entry.days, before=1))
+        self.table.upsert(periods, touched, entry.days)
 
     def _in_periods(self, slots: DataFrame) -> DataFrame:
         """Repeat each row for every period that contains its slot."""

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from daytally import schemas
+from daytally.functions.dates import with_neighbours
 from daytally.sinks import FolderTable
 from daytally.storage import Location
 
@@ -47,10 +48,11 @@ class StreamJob(ABC):
 
 @dataclass(frozen=True)
 class Entry:
-    """What a batch added to a journal: the days, and the rows whose keys need computing again."""
+    """What a batch obliges its job to do: compute the keys in `changed` again for `days`, from `history`."""
 
-    days: set[date | None]
-    rows: DataFrame
+    days: set[date]
+    changed: DataFrame
+    history: DataFrame
 
 
 class Journal(FolderTable):
@@ -58,11 +60,11 @@ class Journal(FolderTable):
 
     partition_columns = ("event_date", "batch_id")
 
-    def record(self, rows: DataFrame, batch_id: int) -> Entry:
-        """Store a batch's rows.
+    def record(self, rows: DataFrame, batch_id: int, days_ahead: int = 0) -> Entry:
+        """Store a batch's rows. `days_ahead` is how many later days a day's output depends on.
 
         The first attempt at a repeated batch may have died while it swapped a day of an output table. Its
-        entry therefore lists all rows of its days, which makes the job rebuild those days whole.
+        entry therefore has all of its history as changed, which makes the job rebuild those days whole.
         """
         marker = Location(self.spark, self.name) / "_last_batch"
         last_batch = int(marker.read_text() or batch_id) if marker.exists() else -1
@@ -70,5 +72,6 @@ class Journal(FolderTable):
             raise RuntimeError(f"{self.name} is at batch {last_batch}, ahead of its stream's checkpoint")
         marker.write_text(str(batch_id))
         days = self.replace_days_of(rows.withColumn("batch_id", F.lit(batch_id)))
-        stored = self.read(days)
-        return Entry(days, stored if batch_id == last_batch else stored.where(F.col("batch_id") == batch_id))
+        history = self.read(with_neighbours(days, before=days_ahead, after=days_ahead))
+        changed = history if batch_id == last_batch else history.where(F.col("batch_id") == batch_id)
+        return Entry(with_neighbours(days, before=days_ahead), changed, history)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daytally import schemas
 from daytally.analytics.messaging import with_answers
-from daytally.functions.dates import ONE_DAY, event_date, with_neighbours
+from daytally.functions.dates import ONE_DAY, event_date
 from daytally.functions.measures import as_rows, is_between_two_users
 from daytally.operators.joins import excluding, matching
 from daytally.operators.reports import distinct_days
@@ -35,7 +35,7 @@ class DeduplicationStream(StreamJob):
         with held(dated.select(*_CLEAN_MESSAGE.names).distinct(), "arrivals") as arrivals:
             earlier = self.table.read(distinct_days(arrivals)).where(F.col("batch_id") < batch_id)
             # Narrowing the table first lets Spark broadcast a small batch rather than shuffle whole days.
-            self.table.record(excluding(arrivals, matching(earlier, arrivals)), batch_id)
+            self.table.record(excluding(arrivals, matching(earlier.drop("batch_id"), arrivals)), batch_id)
 
 
 class ReminderStream(StreamJob):
@@ -55,22 +55,21 @@ class ReminderStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         sender, receiver, time, day = F.col("user_id"), F.col("receiver_id"), F.col("time"), F.col("event_date")
-        entry = self._exchanges.record(batch.where(is_between_two_users() & time.isNotNull()), batch_id)
+        entry = self._exchanges.record(batch.where(is_between_two_users() & time.isNotNull()), batch_id, days_ahead=1)
 
         # A message may be unanswered itself, and may answer those sent the other way shortly before.
         sent, returned = {"user_id": sender, "receiver_id": receiver}, {"user_id": receiver, "receiver_id": sender}
-        affected = entry.rows.select(
+        affected = entry.changed.select(
             as_rows(
                 {**sent, "event_date": day},
                 {**returned, "event_date": day},
                 {**returned, "event_date": event_date(time - F.lit(self.patience))},
             )
         ).distinct()
-        nearby = self._exchanges.read(with_neighbours(entry.days, before=1, after=1))
-        conversations = matching(nearby, entry.rows.select(as_rows(sent, returned)).distinct())
+        conversations = matching(entry.history, entry.changed.select(as_rows(sent, returned)).distinct())
         unanswered = (
             with_answers(conversations, self.patience)
             .where(F.col("answered_at").isNull())
             .select(time, sender, receiver, event_date(time).alias("event_date"))
         )
-        self.table.upsert(matching(unanswered, affected), affected, with_neighbours(entry.days, before=1))
+        self.table.upsert(matching(unanswered, affected), affected, entry.days)

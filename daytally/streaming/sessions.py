@@ -44,8 +44,8 @@ class SessionStream(StreamJob):
             merged = merge_sessions(stack([old.drop("event_date", "sign"), pieces]), self.gap)
             added = merged.withColumns({"event_date": event_date(F.col("session_end")), "sign": F.lit(1)})
             entry = self._changes.record(_net(stack([added, old.withColumn("sign", F.lit(-1))])), batch_id)
-        users = entry.rows.select(*schemas.USER_DAY)
-        self.table.upsert(_net(matching(self._changes.read(entry.days), users)).drop("sign"), users, entry.days)
+        users = entry.changed.select(*schemas.USER_DAY)
+        self.table.upsert(_net(matching(entry.history, users)).drop("sign"), users, entry.days)
 
     def _sessions_near(self, pieces: DataFrame, batch_id: int) -> DataFrame:
         """The sessions, as they were before this batch, of the users in `pieces` and around their days."""

@@ -1,9 +1,11 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from daytally.sources.database import Connection
 from tests.awkward import write_awkward_tables, write_tables
 
 
@@ -29,6 +31,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def database(spark):
+    """A new in-memory database inside Spark's own JVM; no server is involved."""
+    return Connection(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true")
+
+
 @pytest.fixture(scope="session")
 def small_data():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
