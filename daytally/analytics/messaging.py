@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import epoch_micros, event_date, seconds_between, slot_number
+from daytally.functions.dates import epoch_micros, event_date, in_seconds, slot_number
 from daytally.functions.labels import UNKNOWN, age_band
 from daytally.functions.measures import as_rows, is_between_two_users, is_view, total, totals
 from daytally.operators.ordered import time_chunk, with_nearest, with_running_total
@@ -66,7 +66,7 @@ def reply_times(messages: DataFrame, patience: timedelta = timedelta(hours=24))
     gathered in one place. Unanswered messages take part with no weight.
     """
     keys = ["event_date", "receiver_id"]
-    wait = F.coalesce(seconds_between(F.col("time"), F.col("answered_at")), F.lit(0.0))
+    wait = F.coalesce(in_seconds(F.col("answered_at") - F.col("time")), F.lit(0.0))
     waits = (
         with_answers(messages, patience)
         .groupBy(event_date(F.col("time")).alias("event_date"), "receiver_id", wait.alias("wait"))
@@ -132,7 +132,7 @@ def age_band_flows(logs: Logs) -> DataFrame:
     either service.
     """
     messages = logs.messages.dropna(subset=["time", "user_id", "receiver_id"])
-    shown = logs.user_events().where(F.col("age").isNotNull()).select(F.col("user_id").alias("receiver_id"), "time", "age")
+    shown = logs.user_events().select(F.col("user_id").alias("receiver_id"), "time", "age").dropna()
     moments = (
         stack([shown, messages.select("receiver_id", "time", F.lit(True).alias("received"))])
         .groupBy("receiver_id", "time")
@@ -159,15 +159,21 @@ def feed_after_message(logs: Logs, span: timedelta = timedelta(minutes=15)) -> D
     each count is a difference of running totals inside one user's slot of twice `span`, and a view is
     entered in the two slots that it can matter to.
     """
-    time, slot_length = F.col("time"), 2 * span
-    near_slots = F.array(slot_number(time - F.lit(span), slot_length), slot_number(time + F.lit(span), slot_length))
+    time = F.col("time")
+
+    def slot(at: Column) -> Column:
+        return slot_number(at, 2 * span)
+
     views = (
         logs.feed.where(is_view())
         .dropna(subset=["time", "user_id"])
-        .select("user_id", time, F.explode(near_slots).alias("slot"), F.lit(1).alias("views"))
+        .select("user_id", time, F.lit(1).alias("views"))
+        .withColumn("slot", F.explode(F.array(slot(time - F.lit(span)), slot(time + F.lit(span)))))
     )
-    received = _timed_exchanges(logs.messages).select(
-        F.col("receiver_id").alias("user_id"), time, slot_number(time, slot_length).alias("slot"), F.lit(1).alias("messages")
+    received = (
+        _timed_exchanges(logs.messages)
+        .select(F.col("receiver_id").alias("user_id"), time, F.lit(1).alias("messages"))
+        .withColumn("slot", slot(time))
     )
     moments = stack([views, received]).groupBy("user_id", "slot", time).agg(*totals(["views", "messages"]))
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import seconds_between
+from daytally.functions.dates import in_seconds
 from daytally.functions.measures import action_counts, is_like, is_view, totals
 from daytally.operators.ordered import time_chunk, top_per_group, with_nearest
 from daytally.schemas import FEED_MEASURES
@@ -29,7 +29,7 @@ def like_attribution(feed: DataFrame, lookback: timedelta = timedelta(hours=24))
         *pair,
         time.alias("like_time"),
         view_time.alias("view_time"),
-        seconds_between(view_time, time).alias("seconds_to_like"),
+        in_seconds(time - view_time).alias("seconds_to_like"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Checks on the logs, and on how faithfully the reports reflect them."""
+"""Checks on the logs: broken rows, late rows, conflicting attributes and unusual traffic."""
 
 from collections.abc import Mapping
 from datetime import timedelta
@@ -6,13 +6,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import EPOCH, ONE_DAY, event_date, moment, seconds_between, slot_number, slot_start
+from daytally.functions.dates import EPOCH, ONE_DAY, event_date, moment, in_seconds, slot_number, slot_start
 from daytally.functions.labels import GENDERS, first_match
-from daytally.functions.measures import as_rows, event_counts, total
 from daytally.operators.activity import per_user_day
 from daytally.operators.publication import with_cutoff
-from daytally.operators.reports import stack
 from daytally.schemas import ATTRIBUTES, USER_DAY
+from daytally.sinks import FolderTable
 from daytally.sources.logs import Logs
 
 KNOWN_ACTIONS = ("view", "like", "share", "comment", "hide")
@@ -61,9 +60,13 @@ def quality_profile(logs: Logs, rules: Mapping[str, Column] | None = None) -> Da
 
 
 def audit_logs(logs: Logs, quarantine_folder: str) -> DataFrame:
-    """Write the failing rows to a quarantine, replacing earlier audits of their load days; return the profile."""
-    writer = failing_rows(logs).hint("rebalance", "load_date").write.partitionBy("load_date")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(quarantine_folder)
+    """Quarantine the failing rows and return the profile.
+
+    A failing row may have no usable time, so the quarantine files it under its day of arrival. Auditing a
+    day again replaces what was set aside for it.
+    """
+    failing = failing_rows(logs).withColumn("event_date", F.col("load_date")).drop("load_date")
+    FolderTable(logs.spark, quarantine_folder, failing.schema).replace_days_of(failing)
     return quality_profile(logs)
 
 
@@ -81,7 +84,7 @@ def late_arrivals(logs: Logs, runs: DataFrame) -> DataFrame:
             F.count("*").alias("events"),
             F.count_if(event_date(arrived) > F.col("event_date")).alias("after_midnight"),
             F.count_if(cutoff.isNull() | (arrived >= cutoff)).alias("missed"),
-            F.max(seconds_between(F.col("time"), arrived)).alias("max_delay_seconds"),
+            in_seconds(F.max(arrived - F.col("time"))).alias("max_delay_seconds"),
         )
     )
 
@@ -109,62 +112,6 @@ def attribute_conflicts(logs: Logs) -> DataFrame:
     )
 
 
-def report_reconciliation(logs: Logs) -> DataFrame:
-    """Follow each day's total of the four additive measures from the logs to the wide report.
-
-    `matched_total` is what is left once senders are matched with what they received, `merged_total` what
-    it grows to when the services are merged, and `wide_total` what remains without the rows that have no os.
-    The merge is not carried out: a group's count is multiplied by the number of partners it would have.
-    """
-    in_feed, lacks_os = F.col("service") == "feed", F.col("os").isNull()
-    dated = logs.dated()
-    groups = dated.events().groupBy(*USER_DAY, *ATTRIBUTES, "service").agg(*event_counts())
-    inboxes = dated.messages.groupBy("event_date", F.col("receiver_id").alias("receiver")).agg(
-        F.count("user_id").alias("received")
-    )
-    figures = {
-        "feed_groups": in_feed.cast("int"),
-        "message_groups": (~in_feed).cast("int"),
-        **{name: F.col(name) for name in ("likes", "views", "messages_sent")},
-    }
-    user_days = (
-        stack([groups, inboxes.withColumnRenamed("receiver", "user_id")])
-        .groupBy(*USER_DAY)
-        .agg(
-            *(total(value).alias(name) for name, value in figures.items()),
-            *(total(value, where=lacks_os).alias(f"{name}_no_os") for name, value in figures.items()),
-            total("received").alias("received"),
-            (F.col("user_id").isNotNull() & (F.count("received") > 0)).cast("int").alias("is_matched"),
-        )
-    )
-
-    def with_part(name: str, factor: Column | int = 1) -> tuple[Column, Column]:
-        """A figure, and the part of it that comes from groups without an os."""
-        return F.col(name) * factor, F.col(f"{name}_no_os") * factor
-
-    def stages(measure: str, logged: str, kept: tuple[Column, Column], partners: tuple[Column, Column]) -> dict:
-        merged = kept[0] * F.greatest(partners[0], F.lit(1))
-        dropped = kept[1] * F.when(partners[0] == 0, 1).otherwise(partners[1])
-        return {
-            "measure": F.lit(measure),
-            "logged_total": total(logged),
-            "matched_total": total(kept[0]),
-            "merged_total": total(merged),
-            "wide_total": total(merged - dropped),
-        }
-
-    matched = F.col("is_matched")
-    feed_groups, message_groups = with_part("feed_groups"), with_part("message_groups", matched)
-    return user_days.groupBy("event_date").agg(
-        as_rows(
-            stages("likes", "likes", with_part("likes"), message_groups),
-            stages("views", "views", with_part("views"), message_groups),
-            stages("messages_sent", "messages_sent", with_part("messages_sent", matched), feed_groups),
-            stages("messages_received", "received", with_part("message_groups", matched * F.col("received")), feed_groups),
-        )
-    )
-
-
 def intraday_anomalies(
     logs: Logs, slot: timedelta = timedelta(minutes=15), history_days: int = 7, tolerance: int = 5
 ) -> DataFrame:
@@ -176,27 +123,36 @@ def intraday_anomalies(
     """
     if ONE_DAY % slot or history_days % 2 == 0:
         raise ValueError("slots must divide a day, and the history needs an odd number of days")
-    slots_per_day = ONE_DAY // slot
-    counts = logs.dated().events().groupBy("service", "event_date", slot_number(F.col("time"), slot).alias("slot")).count()
-    number = F.unix_date("event_date").cast("bigint") * slots_per_day + F.col("slot_of_day")
-    grid = (
-        counts.groupBy("service", "event_date")
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias("counts"))
-        .withColumn("slot_of_day", F.explode(F.sequence(F.lit(0), F.lit(slots_per_day - 1))))
-        .withColumn("events", F.coalesce(F.try_element_at("counts", number), F.lit(0)))
-    )
 
     def median(values: Column) -> Column:
         return F.get(F.sort_array(values), history_days // 2)
 
-    days_before = Window.partitionBy("service", "slot_of_day").orderBy(F.unix_date("event_date")).rangeBetween(-history_days, -1)
+    same_slot = Window.partitionBy("service", "slot_of_day").orderBy(F.unix_date("event_date"))
     history, baseline = F.col("history"), F.col("baseline")
     excess, limit = F.col("events") - baseline, tolerance * F.greatest("spread", F.lit(1))
     return (
-        grid.withColumn("history", F.collect_list("events").over(days_before))
-        .where(F.size(history) == history_days)
+        _traffic(logs, slot)
+        .withColumn("history", F.collect_list("events").over(same_slot.rangeBetween(-history_days, -1)))
+        .where(F.array_size(history) == history_days)
         .withColumn("baseline", median(history))
         .withColumn("spread", median(F.transform(history, lambda events: F.abs(events - baseline))))
-        .select("service", slot_start(number, slot).alias("slot_start"), "events", "baseline", "spread")
+        .select("service", "slot_start", "events", "baseline", "spread")
         .withColumn("verdict", first_match([(excess > limit, "high"), (excess < -limit, "low")], "normal"))
     )
+
+
+def _traffic(logs: Logs, slot: timedelta) -> DataFrame:
+    """The events in every slot, empty ones included, of each day on which a service has any."""
+    slots_per_day = ONE_DAY // slot
+    number = F.unix_date("event_date").cast("bigint") * slots_per_day + F.col("slot_of_day")
+    events = F.coalesce(F.try_element_at("counts", number), F.lit(0))
+    return (
+        logs.dated()
+        .events()
+        .groupBy("service", "event_date", slot_number(F.col("time"), slot).alias("slot"))
+        .count()
+        .groupBy("service", "event_date")
+        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias("counts"))
+        .withColumn("slot_of_day", F.explode(F.sequence(F.lit(0), F.lit(slots_per_day - 1))))
+        .withColumns({"slot_start": slot_start(number, slot), "events": events})
+    )

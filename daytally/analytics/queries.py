@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daytally.analytics import audience, messaging, posts, quality, segments, users
+from daytally.analytics import audience, messaging, posts, quality, reconciliation, segments, users
 from daytally.operators.activity import user_activity
 from daytally.sources.dataset import read_feed, read_logs, read_messages, read_run_history
 from daytally.storage import scratch_folder
@@ -135,7 +135,7 @@ def attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each day's report totals differ from the logs."""
-    return quality.report_reconciliation(read_logs(spark, data_dir))
+    return reconciliation.report_reconciliation(read_logs(spark, data_dir))
 
 
 def intraday_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

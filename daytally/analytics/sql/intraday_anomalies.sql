@@ -8,7 +8,9 @@ slots AS (
     SELECT service, day + INTERVAL 15 MINUTE * unnest(range(96)) AS slot_start
     FROM (SELECT DISTINCT service, slot_start::DATE AS day FROM counted)
 ),
-grid AS (SELECT service, slot_start, coalesce(events, 0) AS events FROM slots LEFT JOIN counted USING (service, slot_start)),
+grid AS (
+    SELECT service, slot_start, coalesce(events, 0) AS events FROM slots LEFT JOIN counted USING (service, slot_start)
+),
 judged AS (
     SELECT g.service, g.slot_start, g.events, median(h.events)::BIGINT AS baseline, mad(h.events)::BIGINT AS spread
     FROM grid g

@@ -16,7 +16,7 @@ from daytally.operators.ordered import (
     with_position,
 )
 from daytally.operators.reports import stack
-from daytally.schemas import ATTRIBUTES, MEASURES, USER_DAY
+from daytally.schemas import ATTRIBUTES, MEASURES, RECEIVED_MEASURES, SENT_MEASURES, USER_DAY
 from daytally.sources.logs import Logs
 from daytally.storage import Workspace
 
@@ -56,48 +56,45 @@ def trailing_features(logs: Logs, days: int = 7) -> DataFrame:
     Distinct partners span the whole period. A partner enters the count on a day of contact and leaves it at
     the next such day or after `days`, so the count is a running sum and no set of partners is ever built.
     """
-    sender, receiver, day = F.col("user_id"), F.col("receiver_id"), F.col("event_date")
     dated = logs.dated()
-    next_contact = F.lead(day).over(Window.partitionBy(sender, receiver).orderBy(day))
-    is_pair = (sender.isNotNull() & receiver.isNotNull()).cast("bigint")
-    leaves, messages, present = F.col("leaves"), is_pair * F.col("count"), F.lit(1)
-    from_messages = (
-        dated.messages.groupBy(sender, receiver, day)
-        .count()
-        .withColumn("leaves", F.least(next_contact, F.date_add(day, days)))
-        .select(
-            as_rows(
-                {"user_id": sender, "event_date": day, "present": present, "messages_sent": messages, "users_sent": is_pair},
-                {"user_id": sender, "event_date": leaves, "users_sent": -is_pair},
-                {"user_id": receiver, "event_date": day, "present": present, "messages_received": messages, "users_received": is_pair},
-                {"user_id": receiver, "event_date": leaves, "users_received": -is_pair},
-            )
-        )
-    )
-    from_feed = dated.feed.groupBy(*USER_DAY).agg(present.alias("present"), *action_counts())
+    from_feed = dated.feed.groupBy(*USER_DAY).agg(F.lit(1).alias("present"), *action_counts())
     daily = (
-        stack([from_feed, from_messages])
+        stack([from_feed, _partner_steps(dated.messages, days)])
         .where(F.col("user_id").isNotNull())
         .groupBy(*USER_DAY)
         .agg(*totals([*MEASURES, "present"]))
     )
-
-    so_far = Window.partitionBy("user_id").orderBy(F.unix_date(day))
+    so_far = Window.partitionBy("user_id").orderBy("day_number")
     trailing = so_far.rangeBetween(1 - days, 0)
-    distinct_counts = ("users_sent", "users_received")
+    frames = {**dict.fromkeys(MEASURES, trailing), "users_sent": so_far, "users_received": so_far}
     return (
-        daily.withColumns({name: F.sum(name).over(so_far if name in distinct_counts else trailing) for name in MEASURES})
+        daily.withColumn("day_number", F.unix_date("event_date"))
+        .withColumns({name: F.sum(name).over(frame) for name, frame in frames.items()})
         .where(F.col("present") > 0)
         .select(
             "user_id",
             "event_date",
             *MEASURES,
             F.count("*").over(trailing).cast("int").alias("days_present"),
-            F.datediff(day, F.lag(day).over(so_far)).alias("days_since_previous"),
+            F.datediff("event_date", F.lag("event_date").over(so_far)).alias("days_since_previous"),
         )
     )
 
 
+def _partner_steps(messages: DataFrame, days: int) -> DataFrame:
+    """For both ends of each pair and day of contact: the messages, a step up, and a later step down."""
+    sender, receiver, day = F.col("user_id"), F.col("receiver_id"), F.col("event_date")
+    step = (sender.isNotNull() & receiver.isNotNull()).cast("bigint")
+    rows = []
+    for user, (message_count, partner_count) in ((sender, SENT_MEASURES), (receiver, RECEIVED_MEASURES)):
+        contact = {"present": F.lit(1), message_count: step * F.col("count"), partner_count: step}
+        rows.append({"user_id": user, "event_date": day, **contact})
+        rows.append({"user_id": user, "event_date": F.col("leaves"), partner_count: -step})
+    next_contact = F.lead(day).over(Window.partitionBy(sender, receiver).orderBy(day))
+    pair_days = messages.groupBy(sender, receiver, day).count()
+    return pair_days.withColumn("leaves", F.least(next_contact, F.date_add(day, days))).select(as_rows(*rows))
+
+
 def top_users(logs: Logs, limit: int = 10) -> DataFrame:
     """The leading users of each day in each measure; ties go to the smaller id."""
     leaders = top_per_group(positive_amounts(logs), ["event_date", "measure"], [F.desc("amount"), "user_id"], limit)

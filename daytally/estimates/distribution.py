@@ -11,7 +11,9 @@ from daytally.operators.reports import stack
 from daytally.sources.logs import Logs
 
 
-def weekly_quantiles(logs: Logs, percentiles: Sequence[int] = (25, 50, 75, 90, 99), rank_error: float = 0.0005) -> DataFrame:
+def weekly_quantiles(
+    logs: Logs, percentiles: Sequence[int] = (25, 50, 75, 90, 99), rank_error: float = 0.0005
+) -> DataFrame:
     """Weekly percentiles of the positive per-user daily measures, each within `rank_error` of its rank."""
     amounts = F.percentile_approx("amount", [percentile / 100 for percentile in percentiles], int(1 / rank_error))
     return (

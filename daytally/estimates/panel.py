@@ -29,7 +29,8 @@ def choose_panel(logs: Logs, one_in: int = 10, seed: int = 0) -> DataFrame:
         )
         .withColumn("lot", F.xxhash64(F.lit(seed), "user_id"))
     )
-    drawn = with_position(users, "position", keys=["age"], order=["lot", "user_id"], chunk=F.shiftright("lot", _CHUNK_SHIFT))
+    chunk = F.shiftright("lot", _CHUNK_SHIFT)
+    drawn = with_position(users, "position", keys=["age"], order=["lot", "user_id"], chunk=chunk)
     quota = F.ceil(F.col("key_total") / one_in)
     weight = (F.col("key_total") / quota).alias("weight")
     return drawn.where(F.col("position") <= quota).select("user_id", "age", weight, "feed_rows", "message_rows")

@@ -45,8 +45,11 @@ def moment(value: datetime) -> Column:
 
 def event_date(at: Column, zone: str = "UTC") -> Column:
     """The calendar date of a UTC time in `zone`."""
-    local = at if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), at)
-    return local.cast("date")
+    if zone == "UTC":
+        return at.cast("date")
+    # `convert_timezone` would do, but it looks the zone up anew for every row.
+    local = F.from_utc_timestamp(F.timestamp_seconds(epoch_seconds(at)), zone)
+    return F.date_from_unix_date(F.floor(F.unix_seconds(local) / ONE_DAY.total_seconds()).cast("int"))
 
 
 def previous_day(day: Column) -> Column:
@@ -86,9 +89,14 @@ def as_utc(instant: Column) -> Column:
     return moment(EPOCH) + F.unix_micros(instant) * F.lit(timedelta(microseconds=1))
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Seconds from `start` to `end` as a double, fractions kept."""
-    return (end - start).cast("decimal(18,6)").cast("double")
+def in_seconds(interval: Column) -> Column:
+    """A difference of two times as a double, fractions kept."""
+    return interval.cast("decimal(18,6)").cast("double")
+
+
+def epoch_seconds(at: Column) -> Column:
+    """Whole seconds since 1970. A time between two seconds belongs to the earlier, also before 1970."""
+    return (at - moment(datetime.min)).cast("bigint") - int((EPOCH - datetime.min).total_seconds())
 
 
 def epoch_micros(at: Column) -> Column:
@@ -98,10 +106,7 @@ def epoch_micros(at: Column) -> Column:
 
 def slot_number(at: Column, length: timedelta) -> Column:
     """Number the half-open slots of `length`, a whole number of seconds, from the start of 1970."""
-    elapsed = at - moment(EPOCH)
-    toward_zero = elapsed.cast("bigint")
-    seconds = toward_zero - (toward_zero.cast("interval second") > elapsed).cast("bigint")
-    return F.floor(seconds / length.total_seconds())
+    return F.floor(epoch_seconds(at) / length.total_seconds())
 
 
 def slot_start(number: Column, length: timedelta) -> Column:

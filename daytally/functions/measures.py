@@ -1,6 +1,6 @@
 """Predicates and aggregates that the engagement measures are made of."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,9 +22,9 @@ def is_between_two_users() -> Column:
     return F.col("user_id") != F.col("receiver_id")
 
 
-def action_counts() -> list[Column]:
+def action_counts(actions: Mapping[str, str] = COUNTED_ACTIONS) -> list[Column]:
     """The aggregates `likes` and `views`, which are 0 for a group of other actions."""
-    return [F.count_if(F.col("action") == action).alias(name) for name, action in COUNTED_ACTIONS.items()]
+    return [F.count_if(F.col("action") == action).alias(name) for name, action in actions.items()]
 
 
 def event_counts() -> list[Column]:

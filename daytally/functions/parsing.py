@@ -14,15 +14,3 @@ def parse_as(text: Column, kind: T.DataType) -> Column:
         return text
     exact_format = _INTEGER_FORMAT if isinstance(kind, T.IntegralType) else _TIME_FORMAT
     return F.when(text.rlike(exact_format), text.try_cast(kind))
-
-
-def parse_json_object(text: Column) -> Column:
-    """Read text as a map from key to variant; null unless it is exactly one standard JSON object.
-
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first
-    item of a list whose second item is its own hash, which anything after the object displaces.
-    """
-    seal = F.xxhash64(text).cast("string")
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
-    is_alone = F.try_variant_get(items, "$[1]", "string") == seal
-    return F.when(is_alone, F.try_variant_get(items, "$[0]", "map<string,variant>"))

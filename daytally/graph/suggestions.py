@@ -54,7 +54,9 @@ def suggest_contacts(messages: DataFrame, limit: int = 5, min_shared: int = 2, h
     return best.select("user_id", "place", F.col("other").alias("suggested_id"), "shared_contacts")
 
 
-def _met_through_hubs(hubs: DataFrame, known: DataFrame, limit: int, min_shared: int, workspace: Workspace) -> DataFrame:
+def _met_through_hubs(
+    hubs: DataFrame, known: DataFrame, limit: int, min_shared: int, workspace: Workspace
+) -> DataFrame:
     """Pairs of `user_id` and `other` that include each user's `limit` best strangers by shared hubs alone.
 
     Users with the same hubs form a group and share one ranking of candidates. A user reads as far down that
@@ -89,7 +91,8 @@ def _met_through_hubs(hubs: DataFrame, known: DataFrame, limit: int, min_shared:
         .join(by_id, ["group", "position"])
         .select(F.col("asking").alias("group"), "other", "overlap", "id_range")
     )
-    ranking = with_position(pool, "position", keys=["group"], order=["other"], chunk=F.struct(-F.col("overlap"), "id_range"))
+    best_first = F.struct(-F.col("overlap"), "id_range")
+    ranking = with_position(pool, "position", keys=["group"], order=["other"], chunk=best_first)
     wanted = users.withColumn("position", F.explode(F.sequence(F.lit(1), "depth")))
     return wanted.join(ranking, ["group", "position"]).select("user_id", "other")
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import slot_number
+from daytally.functions.measures import as_rows, is_between_two_users
 from daytally.models.fitted import JsonModel
-from daytally.operators.reports import stack
 from daytally.sources.logs import Logs
 
 # Each signal with the kind of account that an extreme value points to.
@@ -54,13 +54,15 @@ def account_signals(logs: Logs) -> DataFrame:
         (F.count("*") * (_BURST / timedelta(hours=1)) / days).alias("hours_per_day"),
         (F.sum("events") / days).alias("events_per_day"),
     )
-    pairs = logs.messages.select("user_id", "receiver_id").dropna()
+    sender, receiver = F.col("user_id"), F.col("receiver_id")
+    ends = as_rows({"user_id": sender, "other": receiver}, {"user_id": receiver, "other": sender, "heard": F.lit(1)})
     unanswered = (
-        stack([pairs.withColumn("answer", F.lit(False)), pairs.toDF("receiver_id", "user_id").withColumn("answer", F.lit(True))])
-        .groupBy("user_id", "receiver_id")
-        .agg(F.bool_or("answer").alias("answered"))
+        logs.messages.where(is_between_two_users())
+        .select(ends)
+        .groupBy("user_id", "other")
+        .agg(F.count("heard").alias("heard"))
         .groupBy("user_id")
-        .agg(F.count_if(~F.col("answered")).alias("unanswered_receivers"))
+        .agg(F.count_if(F.col("heard") == 0).alias("unanswered_receivers"))
     )
     return timing.join(unanswered, "user_id", "left").fillna(0, ["unanswered_receivers"]).select("user_id", *SIGNALS)
 

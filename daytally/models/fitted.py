@@ -28,7 +28,10 @@ class JsonModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(**json.loads(Location(spark, path).read_text()))
+        text = Location(spark, path).read_text()
+        if not text:
+            raise FileNotFoundError(f"no model is saved at {path}")
+        return cls(**json.loads(text))
 
 
 @dataclass(frozen=True)

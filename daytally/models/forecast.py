@@ -12,7 +12,9 @@ from daytally.sources.logs import Logs
 _SERIES = ["gender", "age", "measure"]
 
 
-def forecast_segments(logs: Logs, first_day: date, last_day: date, horizon_days: int = 7, half_life_days: float = 7) -> DataFrame:
+def forecast_segments(
+    logs: Logs, first_day: date, last_day: date, horizon_days: int = 7, half_life_days: float = 7
+) -> DataFrame:
     """Learn from `first_day` to `last_day` and forecast the days after, beside their `actual` counts so far.
 
     A forecast is a segment's level times a weekday factor. Factors are pooled over the segments of a

@@ -78,7 +78,7 @@ def _learn_tastes(likes: DataFrame, groups: int, seed: int) -> DataFrame:
     if not size:
         return users.withColumn("taste", F.lit(0))
     salt = F.pmod(F.xxhash64("user_id"), F.ceil(F.col("likers") / _LIKERS_PER_ITEM))
-    ratings = likes.select(F.hash("user_id").alias("user"), F.hash("post_id", salt).alias("item"), F.lit(1.0).alias("rating"))
+    ratings = likes.select(F.hash("user_id"), F.hash("post_id", salt), F.lit(1.0)).toDF("user", "item", "rating")
     blocks = max(likes.sparkSession.sparkContext.defaultParallelism, size // _LIKES_PER_BLOCK)
     learner = ALS(rank=_FACTORS, implicitPrefs=True, alpha=10.0, maxIter=6, seed=seed).setNumBlocks(blocks)
 
@@ -101,5 +101,6 @@ def _rank_posts(likes: DataFrame, groups: int) -> DataFrame:
         .select("post_id", "likers", "momentum", F.posexplode("appeal").alias("taste", "appeal"))
         .withColumn("cost", -F.log(F.col("momentum") * F.col("appeal") / (F.col("likers") + _PRIOR_LIKES)))
     )
-    ranked = with_position(scored, "position", keys=["taste"], order=["cost", "post_id"], chunk=F.floor(F.col("cost") * 1000))
+    chunk = F.floor(F.col("cost") * 1000)
+    ranked = with_position(scored, "position", keys=["taste"], order=["cost", "post_id"], chunk=chunk)
     return ranked.select("taste", "position", "post_id")

@@ -9,13 +9,13 @@ The published reports have habits that their readers rely on, and the defaults h
 `user_measures` counts without either habit.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.labels import report_labels
-from daytally.functions.measures import action_counts, as_rows, is_like, is_view, total, totals
+from daytally.functions.measures import COUNTED_ACTIONS, action_counts, as_rows, is_like, is_view, total, totals
 from daytally.schemas import ATTRIBUTES, MEASURES, MESSAGE_MEASURES, USER_DAY, WIDE_KEY
 from daytally.sources.logs import Logs
 
@@ -25,9 +25,9 @@ def per_user_day(log: DataFrame, *aggregates: Column) -> DataFrame:
     return log.where(F.col("event_date").isNotNull()).groupBy(*USER_DAY, *ATTRIBUTES).agg(*aggregates)
 
 
-def feed_activity(feed: DataFrame) -> DataFrame:
-    """Likes and views per date, user and raw attributes."""
-    return per_user_day(feed, *action_counts())
+def feed_activity(feed: DataFrame, actions: Mapping[str, str] = COUNTED_ACTIONS) -> DataFrame:
+    """Likes and views per date, user and raw attributes; `actions` maps each count to the action it counts."""
+    return per_user_day(feed, *action_counts(actions))
 
 
 def messages_sent(messages: DataFrame, weight: str | None = None) -> DataFrame:
@@ -100,14 +100,14 @@ def merged_activity(logs: Logs, how: str = "inner") -> DataFrame:
     return merge_services(feed_activity(logs.feed), message_activity(logs.messages, how))
 
 
-def to_segments(merged: DataFrame) -> DataFrame:
-    """Label gender and age and drop the user id, keeping every row."""
-    return merged.withColumns(report_labels()).select(*WIDE_KEY, *MEASURES)
+def to_segments(merged: DataFrame, labels: Mapping[str, Column] | None = None) -> DataFrame:
+    """Label gender and age and drop the user id, keeping every row. `labels` overrides any attribute's label."""
+    return merged.withColumns({**report_labels(), **(labels or {})}).select(*WIDE_KEY, *MEASURES)
 
 
-def user_activity(logs: Logs, how: str = "inner") -> DataFrame:
+def user_activity(logs: Logs, how: str = "inner", labels: Mapping[str, Column] | None = None) -> DataFrame:
     """The labelled, anonymous per-user rows that every report sums up."""
-    return to_segments(merged_activity(logs, how))
+    return to_segments(merged_activity(logs, how), labels)
 
 
 def user_measures(logs: Logs, by: Sequence[str] = ()) -> DataFrame:

@@ -7,6 +7,7 @@ from daytally.operators import activity, reports
 from daytally.operators.publication import as_published
 from daytally.schemas import ATTRIBUTES, USER_DAY
 from daytally.sources.dataset import read_feed, read_logs, read_messages, read_run_history
+from daytally.storage import Workspace
 
 
 def group_by_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +118,9 @@ def slice_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three slices stacked: the rows of the long report, computed without being stored."""
-    return reports.long_report(user_activity(spark, data_dir))
+    """The three slices, each summed on its own and then stacked; the same rows as the long report."""
+    totals = Workspace(spark, "totals").save(reports.segment_totals(user_activity(spark, data_dir)))
+    return reports.stack(reports.dimension_slice(totals, dimension) for dimension in ATTRIBUTES)
 
 
 def engagement_cube(spark: SparkSession, data_dir: str) -> DataFrame:

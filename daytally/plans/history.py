@@ -1,5 +1,6 @@
 """Jobs that load or correct many days at once: backfills, missed runs and late events."""
 
+import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -23,19 +24,20 @@ def backfill(logs: Logs, tables: ReportTables, progress_folder: str) -> list[str
     again and both reports describe the same events. A load that died halfway is simply replaced.
     """
     progress = Location(logs.spark, progress_folder)
-    stored_totals = (progress / "totals").path
-    if not (progress / "totals.done").exists():
-        segment_totals(user_activity(logs)).write.mode("overwrite").parquet(stored_totals)
-        (progress / "totals.done").write_text()
+    totals_name = (progress / "totals.done").read_text()
+    if not totals_name:
+        totals_name = f"totals-{uuid.uuid4().hex}"
+        segment_totals(user_activity(logs)).write.parquet((progress / totals_name).path)
+        (progress / "totals.done").write_text(totals_name)
 
-    pending = {name: table for name, table in tables.by_name().items() if not (progress / f"{name}.done").exists()}
+    pending = [name for name in tables.by_name() if not (progress / f"{name}.done").exists()]
     if pending:
-        totals = logs.spark.read.schema(WIDE_REPORT).parquet(stored_totals)
+        totals = logs.spark.read.schema(WIDE_REPORT).parquet((progress / totals_name).path)
         days = distinct_days(totals)
-        for name, table in pending.items():
-            table.replace_days(REPORTS[name](totals), days)
+        for name in pending:
+            tables.by_name()[name].replace_days(REPORTS[name](totals), days)
             (progress / f"{name}.done").write_text()
-    return list(pending)
+    return pending
 
 
 def catch_up(
@@ -65,9 +67,9 @@ def restate(logs: Logs, tables: ReportTables, since: datetime) -> DataFrame:
     move a user to another segment and so shrink or delete a row. Returns what changed in the wide report.
     """
     days = distinct_days(logs.dated().where(F.col("inserted_at") >= moment(since)).events())
-    tables.wide.create()
+    tables.create()
     with held(segment_totals(user_activity(logs.on_days(days))), "restatement") as totals:
         changes = Workspace(logs.spark, "changes").save(report_changes(tables.wide.read(days), wide_report(totals)))
         for name, table in tables.by_name().items():
-            table.replace_days(REPORTS[name](totals), distinct_days(changes) if table is tables.wide else days)
+            table.replace_days(REPORTS[name](totals), days)
     return changes

@@ -1,6 +1,7 @@
 """The user table that the logs come without, kept current load by load."""
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from daytally.sources.logs import Logs
 from daytally.storage import Location
 
 _COUNTS = ("likes", "views", "messages_sent")
-_COMPLETE = ".complete"
 
 # Each attribute is stored with the time at which it was seen, so that a late row cannot override it.
 _STORED = schemas.columns(
@@ -25,9 +25,9 @@ _STORED = schemas.columns(
 class ProfileTable:
     """One row per user: first and last activity, the latest value of each attribute, and lifetime counts.
 
-    Counts add up, so a load has to land wholly or not at all. Each load writes a new numbered snapshot and
-    then marks it complete; readers see the last marked one. The markers also record which loads are in, so
-    keep them when expiring old snapshots. Run one load at a time.
+    Counts add up, so a load has to land wholly or not at all. Each load writes a new snapshot and then a
+    numbered marker in `loads` that names it; readers follow the last marker. The markers also record which
+    loads are in, so keep them when expiring old snapshots. Run one load at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -38,11 +38,11 @@ class ProfileTable:
         """Merge the events of one load into the table, unless `load_id` is in already; tell which it was."""
         if not re.fullmatch(r"[\w.-]+", load_id):
             raise ValueError(f"a load id may hold only letters, digits, '_', '.' and '-', not {load_id!r}")
-        snapshots = self._snapshots()
-        if any(name.partition("-")[2] == load_id for name in snapshots):
+        loads = self._loads()
+        if load_id in loads:
             return False
         merged = (
-            self._stored(snapshots)
+            self._stored(loads)
             .unionByName(_sightings(load))
             .groupBy("user_id")
             .agg(
@@ -51,23 +51,27 @@ class ProfileTable:
                 *totals(_COUNTS),
             )
         )
-        name = f"{len(snapshots):08d}-{load_id}"
-        merged.write.mode("overwrite").parquet((self._folder / "snapshots" / name).path)
-        (self._folder / f"{name}{_COMPLETE}").write_text()
+        snapshot = uuid.uuid4().hex
+        merged.write.parquet((self._folder / "snapshots" / snapshot).path)
+        (self._folder / "loads" / f"{len(loads):08d}-{load_id}").write_text(snapshot)
         return True
 
     def read(self) -> DataFrame:
         """The current profiles."""
         attributes = [F.col(name)["value"].alias(name) for name in ATTRIBUTES]
-        return self._stored(self._snapshots()).select("user_id", "first_seen", "last_seen", *attributes, *_COUNTS)
+        return self._stored(self._loads()).select("user_id", "first_seen", "last_seen", *attributes, *_COUNTS)
 
-    def _snapshots(self) -> list[str]:
-        return [name.removesuffix(_COMPLETE) for name in self._folder.children() if name.endswith(_COMPLETE)]
+    def _loads(self) -> dict[str, str]:
+        """The snapshot of each finished load, oldest first."""
+        markers = self._folder / "loads"
+        snapshots = [(name.partition("-")[2], (markers / name).read_text()) for name in markers.children()]
+        return {load_id: snapshot for load_id, snapshot in snapshots if snapshot}
 
-    def _stored(self, snapshots: list[str]) -> DataFrame:
-        if not snapshots:
+    def _stored(self, loads: dict[str, str]) -> DataFrame:
+        if not loads:
             return schemas.no_rows(self._spark, _STORED)
-        return self._spark.read.schema(_STORED).parquet((self._folder / "snapshots" / snapshots[-1]).path)
+        latest = self._folder / "snapshots" / list(loads.values())[-1]
+        return self._spark.read.schema(_STORED).parquet(latest.path)
 
 
 def _sightings(load: Logs) -> DataFrame:

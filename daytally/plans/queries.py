@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daytally import schemas
+from daytally.analytics.reconciliation import audit_reports
 from daytally.functions.dates import event_date, moment
 from daytally.functions.measures import totals
 from daytally.operators.activity import user_activity
@@ -74,6 +75,14 @@ def restate_late_days(spark: SparkSession, data_dir: str, since: datetime = date
     return history.restate(logs, tables, since)
 
 
+def report_table_audit(spark: SparkSession, data_dir: str, run_date: date = _RUN_DATE) -> DataFrame:
+    """The health of each stored day, after a full load and a retried run that appended only its wide rows."""
+    logs, tables = read_logs(spark, data_dir), _scratch_reports(spark)
+    tables.append(user_activity(logs))
+    run_nightly(logs, replace(tables, long=None), run_date)
+    return audit_reports(tables.wide.read(), tables.long.read())
+
+
 def ingest_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every delivered feed line, after loading and quarantining them."""
     return _ingested(deliveries.validate_feed_lines(read_feed_lines(spark, data_dir)), schemas.FEED_LOG)
@@ -108,12 +117,15 @@ def deduplicate_feed_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.write_clean_feed(read_feed(spark, data_dir), scratch_folder(spark, "clean")).drop("event_date")
 
 
-def user_profile_upsert(spark: SparkSession, data_dir: str, cut: datetime = datetime(2024, 2, 1)) -> DataFrame:
-    """The profile table after two loads: the events inserted before `cut`, then the rest."""
+def user_profile_upsert(
+    spark: SparkSession, data_dir: str, cut: datetime = datetime(2024, 2, 1), attempts: int = 2
+) -> DataFrame:
+    """The profile table after a load of the events inserted before `cut` and a retried load of the rest."""
     logs, profiles = read_logs(spark, data_dir), ProfileTable(spark, scratch_folder(spark, "profiles"))
     is_early = F.col("inserted_at") < moment(cut)
     profiles.upsert(logs.where(is_early), "early")
-    profiles.upsert(logs.where(~is_early), "late")
+    for _ in range(attempts):
+        profiles.upsert(logs.where(~is_early), "late")
     return profiles.read()
 
 

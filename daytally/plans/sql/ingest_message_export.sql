@@ -9,9 +9,11 @@ judged AS (
                     IS DISTINCT FROM (j ->> 'time')
                     OR length(j ->> 'time') <> 19 OR (j ->> 'time') < '0001' THEN 'bad_time'
                WHEN json_type(j, 'os') NOT IN ('VARCHAR', 'NULL')
-                 OR len(list_filter([j ->> 'user_id', j ->> 'reciever_id'], lambda x: NOT regexp_full_match(x, '-?[0-9]+')
+                 OR len(list_filter([j ->> 'user_id', j ->> 'reciever_id'],
+                                    lambda x: NOT regexp_full_match(x, '-?[0-9]+')
                                     OR (x IS NOT NULL AND try_cast(x AS BIGINT) IS NULL))) > 0
-                 OR len(list_filter([j ->> 'gender', j ->> 'age'], lambda x: NOT regexp_full_match(x, '-?[0-9]+')
+                 OR len(list_filter([j ->> 'gender', j ->> 'age'],
+                                    lambda x: NOT regexp_full_match(x, '-?[0-9]+')
                                     OR (x IS NOT NULL AND try_cast(x AS INTEGER) IS NULL))) > 0 THEN 'bad_value'
                ELSE 'ok'
            END AS status

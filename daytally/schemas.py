@@ -57,9 +57,16 @@ _LOSSLESS_SOURCES = {
 }
 
 
+def as_delivered(schema: T.StructType) -> T.StructType:
+    """A schema with the column names that the services themselves use."""
+    spelling = {"receiver_id": SOURCE_RECEIVER}
+    return columns(**{spelling.get(field.name, field.name): field.dataType for field in schema})
+
+
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A typed frame that the planner knows to be empty."""
-    return spark.range(0).where(F.lit(False)).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(nulls).limit(0)
 
 
 class SchemaError(ValueError):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daytally.functions.dates import Days, is_on_days
-from daytally.schemas import SchemaError, conform
+from daytally.schemas import LONG_REPORT, WIDE_REPORT, SchemaError, conform
 
 
 class DayTable(ABC):
@@ -60,10 +60,15 @@ class DayTable(ABC):
         if types(stored) != types(self.schema):
             raise SchemaError(f"{self.name} holds {stored.simpleString()}, not {self.schema.simpleString()}")
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that files come out well sized.
 
-def arranged_by_day(rows: DataFrame) -> DataFrame:
-    """Shuffle rows so that files come out well sized: small days share a task and large ones are split."""
-    return rows.hint("rebalance", "event_date")
+        A day of a report is a few rows, and opening files is the cost, so its days are spread over all cores.
+        In other tables small days share a task and large ones are split.
+        """
+        if self.schema in (WIDE_REPORT, LONG_REPORT):
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, "event_date")
+        return rows.hint("rebalance", "event_date")
 
 
 class WrittenDays:

@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 
 from daytally.functions.dates import Days
 from daytally.operators.joins import excluding
-from daytally.schemas import conform, no_rows
-from daytally.sinks.base import DayTable, WrittenDays, arranged_by_day
+from daytally.schemas import SchemaError, conform, no_rows
+from daytally.sinks.base import DayTable, WrittenDays
 from daytally.storage import Location
 
 # How Spark names the subfolders of a table that is partitioned by `event_date`.
@@ -23,12 +23,14 @@ class FolderTable(DayTable):
     partition_columns: tuple[str, ...] = ("event_date",)
 
     def create(self) -> None:
-        declared = Location(self.spark, self.name) / "_schema.json"
-        text = declared.read_text() if declared.exists() else ""
-        if text:
-            self._check_stored(T.StructType.fromJson(json.loads(text)))
+        folder = Location(self.spark, self.name)
+        declared = (folder / "_schema.json").read_text()
+        if declared:
+            self._check_stored(T.StructType.fromJson(json.loads(declared)))
+        elif folder.holds_data():
+            raise SchemaError(f"{self.name} holds data that was not written as this table")
         else:
-            declared.write_text(self.schema.json())
+            (folder / "_schema.json").write_text(self.schema.json())
 
     def days(self) -> set[date | None]:
         """The days that have a subfolder."""
@@ -60,7 +62,7 @@ class FolderTable(DayTable):
         return self.spark.read.schema(self.schema).parquet(self.name)
 
     def _append(self, rows: DataFrame) -> None:
-        arranged_by_day(rows).write.partitionBy(*self.partition_columns).mode("append").parquet(self.name)
+        self._arranged(rows).write.partitionBy(*self.partition_columns).mode("append").parquet(self.name)
 
     def _replace(self, rows: DataFrame, days: Days) -> None:
         written = self._overwrite(rows)
@@ -70,7 +72,7 @@ class FolderTable(DayTable):
 
     def _overwrite(self, rows: DataFrame) -> set[date | None]:
         """Spark swaps only the partitions that it has rows for, and only after all tasks have finished."""
-        written = WrittenDays(arranged_by_day(rows))
+        written = WrittenDays(self._arranged(rows))
         writer = written.rows.write.partitionBy(*self.partition_columns)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.name)
         return written.days()

@@ -4,7 +4,7 @@ Validation gives every line a row with a `status` and the typed event columns, w
 status is 'ok'. The raw `line` stays only where it is broken; other columns pass through.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from daytally import schemas
 from daytally.functions.labels import first_match
-from daytally.functions.parsing import parse_as, parse_json_object
+from daytally.functions.parsing import parse_as
 
 OK = "ok"
 HEADER = "header"
@@ -55,9 +55,9 @@ def validate_feed_lines(lines: DataFrame) -> DataFrame:
     The status is the first that applies of 'header', 'bad_shape', 'bad_time', 'bad_number' and 'ok'.
     """
     names = schemas.FEED_EVENT.names
-    fields = F.col("_fields")
-    texts = {name: F.nullif(F.get(fields, index), F.lit(_NULL_FIELD)) for index, name in enumerate(names)}
-    shape_faults = [(F.col("line") == "\t".join(names), HEADER), (F.size(fields) != len(names), "bad_shape")]
+    is_header = F.col("line") == "\t".join(names)
+    shape_faults = [(is_header, HEADER), (F.array_size("_fields") != len(names), "bad_shape")]
+    texts = {name: F.nullif(F.get("_fields", index), F.lit(_NULL_FIELD)) for index, name in enumerate(names)}
     split = _with_evaluated(lines, "_fields", F.split("line", "\t"))
     return _validated(split, schemas.FEED_EVENT, texts, {}, shape_faults, "bad_number").drop("_fields")
 
@@ -67,21 +67,31 @@ def validate_message_lines(lines: DataFrame) -> DataFrame:
 
     The status is the first that applies of 'bad_shape', 'bad_time', 'bad_value' and 'ok'.
     """
+    schema = schemas.MESSAGE_EVENT
+    keys = schemas.as_delivered(schema).names
     texts, mistyped = {}, {}
-    for field in schemas.MESSAGE_EVENT:
-        key = schemas.SOURCE_RECEIVER if field.name == "receiver_id" else field.name
-        value = F.try_element_at("_fields", F.lit(key))
+    for field, key in zip(schema, keys):
+        value = F.col("_fields")[key]
         json_types = ["VOID", "STRING", *(["BIGINT"] if isinstance(field.dataType, T.IntegralType) else [])]
         texts[field.name] = value.try_cast("string")
         mistyped[field.name] = ~F.schema_of_variant(value).isin(json_types)
     shape_faults = [(F.col("_fields").isNull(), "bad_shape")]
-    parsed = _with_evaluated(lines, "_fields", parse_json_object(F.col("line")))
-    return _validated(parsed, schemas.MESSAGE_EVENT, texts, mistyped, shape_faults, "bad_value").drop("_fields")
+    parsed = _with_json_fields(lines, keys)
+    return _validated(parsed, schema, texts, mistyped, shape_faults, "bad_value").drop("_fields")
 
 
-def _with_evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, which keeps later filters from repeating its expression."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+def _with_json_fields(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `_fields`, a variant per key, which is null unless the line is exactly one standard JSON object.
+
+    Spark's parser stops after the first value and ignores what follows. So the line is parsed as the first
+    item of a list whose second item is the line's own hash, which anything after the object displaces.
+    """
+    seal = F.xxhash64("line").cast("string")
+    items = F.try_parse_json(F.concat(F.lit("["), "line", F.lit(',"'), seal, F.lit('"]')))
+    is_alone = F.try_variant_get("_items", "$[1]", "string") == seal
+    fields = F.try_variant_get("_items", "$[0]", f"struct<{', '.join(f'{key}: variant' for key in keys)}>")
+    parsed = _with_evaluated(lines, "_items", items)
+    return _with_evaluated(parsed, "_fields", F.when(is_alone, fields)).drop("_items")
 
 
 def _validated(
@@ -89,23 +99,30 @@ def _validated(
     schema: T.StructType,
     texts: Mapping[str, Column],
     mistyped: Mapping[str, Column],
-    shape_faults: list[tuple[Column, str]],
+    shape_faults: Sequence[tuple[Column, str]],
     value_fault: str,
 ) -> DataFrame:
-    event = F.struct([parse_as(texts[field.name], field.dataType).alias(field.name) for field in schema])
+    """Parse the `texts` of a line's fields into `schema`, and name the line's first fault."""
+    text, event = F.col("_texts"), F.col("_event")
+    parsed = F.struct([parse_as(text[field.name], field.dataType).alias(field.name) for field in schema])
     faults = list(shape_faults)
     for name in schema.names:
-        unreadable = texts[name].isNotNull() & F.col("_event")[name].isNull()
+        unreadable = text[name].isNotNull() & event[name].isNull()
         faults.append((unreadable | mistyped.get(name, False), "bad_time" if name == "time" else value_fault))
+    with_texts = _with_evaluated(rows, "_texts", F.struct([value.alias(name) for name, value in texts.items()]))
     return (
-        _with_evaluated(rows, "_event", event)
+        _with_evaluated(with_texts, "_event", parsed)
         .withColumn("status", first_match(faults, OK))
-        .withColumn("_event", F.when(F.col("status") == OK, F.col("_event")))
-        .withColumn("line", F.when(is_rejected(), F.col("line")))
+        .withColumns({"_event": F.when(F.col("status") == OK, event), "line": F.when(is_rejected(), F.col("line"))})
         .select(*rows.columns, "status", "_event.*")
     )
 
 
+def _with_evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column through a generator, which keeps later filters from repeating its expression."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def accepted(validated: DataFrame) -> DataFrame:
     """The lines that hold an event."""
     return validated.where(F.col("status") == OK)

@@ -37,8 +37,15 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
+    def holds_data(self) -> bool:
+        """Whether this folder has an entry that Spark would read, rather than skip as hidden."""
+        return any(not name.startswith(("_", ".")) for name in self.children())
+
     def read_text(self) -> str:
+        """The file's text. It is empty for an absent file, as for one whose writer died before closing it."""
         system, path = self._resolve()
+        if not system.exists(path):
+            return ""
         stream = system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -67,7 +67,7 @@ class Journal(FolderTable):
         entry therefore has all of its history as changed, which makes the job rebuild those days whole.
         """
         marker = Location(self.spark, self.name) / "_last_batch"
-        last_batch = int(marker.read_text() or batch_id) if marker.exists() else -1
+        last_batch = int(marker.read_text() or batch_id)
         if batch_id < last_batch:
             raise RuntimeError(f"{self.name} is at batch {last_batch}, ahead of its stream's checkpoint")
         marker.write_text(str(batch_id))

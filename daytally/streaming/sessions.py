@@ -1,20 +1,16 @@
 """Feed visits, extended and merged as events arrive."""
 
-from datetime import timedelta
-from functools import reduce
-from operator import or_
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally import schemas
 from daytally.analytics.users import SESSION_GAP
-from daytally.functions.dates import day_spans, event_date
+from daytally.functions.dates import ONE_DAY, event_date, with_neighbours
 from daytally.functions.measures import action_counts
 from daytally.operators.joins import matching
 from daytally.operators.ordered import merge_sessions, session_pieces
-from daytally.operators.reports import distinct_days, stack
-from daytally.storage import held
 from daytally.streaming.job import StreamJob
 
 _SESSION = schemas.columns(
@@ -27,34 +23,52 @@ _SESSION = schemas.columns(
 class SessionStream(StreamJob):
     """Keeps `table`, each user's visits under the date on which they end, from the feed stream.
 
-    A late event can extend a visit or bridge two. The journal holds no events: it has each new session with
-    a `sign` of 1 and each session that a merge replaced with -1.
+    A late event can extend a visit or bridge two. Each batch therefore journals the sessions that it makes
+    with a `sign` of 1, and those that they replace with -1.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP):
+        if ONE_DAY % gap:
+            raise ValueError("the gap must divide a day")
         super().__init__(spark, folder)
         self.gap = gap
         self.table = self._table("sessions", _SESSION)
+        self._pieces = self._journal("pieces", _SESSION)
         self._changes = self._journal("changes", schemas.columns(_SESSION, sign=schemas.BIGINT))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         events = batch.dropna(subset=["time", "user_id"])
-        with held(session_pieces(events, self.gap, action_counts()), "pieces") as pieces:
-            old = self._sessions_near(pieces, batch_id)
-            merged = merge_sessions(stack([old.drop("event_date", "sign"), pieces]), self.gap)
-            added = merged.withColumns({"event_date": event_date(F.col("session_end")), "sign": F.lit(1)})
-            entry = self._changes.record(_net(stack([added, old.withColumn("sign", F.lit(-1))])), batch_id)
-        users = entry.changed.select(*schemas.USER_DAY)
+        arrived = self._pieces.record(_dated(session_pieces(events, self.gap, action_counts())), batch_id)
+        pieces = arrived.history.where(F.col("batch_id") == batch_id).drop("batch_id")
+        earlier = self._changes.read(self._possible_end_days(arrived.days)).where(F.col("batch_id") < batch_id)
+        old = _net(self._within_reach(earlier, pieces)).drop("sign")
+        new = _dated(merge_sessions(old.unionByName(pieces).drop("event_date"), self.gap))
+
+        signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
+        entry = self._changes.record(_net(signed), batch_id)
+        users = entry.changed.select(*schemas.USER_DAY).distinct()
         self.table.upsert(_net(matching(entry.history, users)).drop("sign"), users, entry.days)
 
-    def _sessions_near(self, pieces: DataFrame, batch_id: int) -> DataFrame:
-        """The sessions, as they were before this batch, of the users in `pieces` and around their days."""
-        start, end, gap = F.col("session_start"), F.col("session_end"), F.lit(self.gap)
-        reached = F.explode(F.sequence(event_date(start - gap), event_date(end + gap)))
-        spans = day_spans(distinct_days(pieces.select(reached.alias("event_date"))))
-        overlaps = [(F.col("event_date") >= first) & (event_date(start) <= last) for first, last in spans]
-        changes = self._changes.read().where((F.col("batch_id") < batch_id) & reduce(or_, overlaps, F.lit(False)))
-        return _net(matching(changes, pieces.select("user_id").distinct()))
+    def _possible_end_days(self, days: set[date]) -> set[date]:
+        """A session has events on every day that it spans, so it cannot outlast a run of days with events."""
+        reached = with_neighbours(days, before=1, after=1)
+        for day in sorted(self._pieces.days() - reached):
+            if day > date.min and day - ONE_DAY in reached:
+                reached.add(day)
+        return reached
+
+    def _within_reach(self, sessions: DataFrame, pieces: DataFrame) -> DataFrame:
+        """The sessions that lie within a gap of the span of their user's new pieces."""
+        gap = F.lit(self.gap)
+        spans = pieces.groupBy(F.col("user_id").alias("visitor")).agg(
+            (F.min("session_start") - gap).alias("earliest"), (F.max("session_end") + gap).alias("latest")
+        )
+        overlaps = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
+        return sessions.join(spans, (F.col("user_id") == F.col("visitor")) & overlaps, "left_semi")
+
+
+def _dated(sessions: DataFrame) -> DataFrame:
+    return sessions.withColumn("event_date", event_date(F.col("session_end")))
 
 
 def _net(changes: DataFrame) -> DataFrame:

@@ -32,12 +32,10 @@ def _stream(
     to_log: Callable[[DataFrame], DataFrame],
     files_per_batch: int | None,
 ) -> DataFrame:
-    spelling = {"receiver_id": schemas.SOURCE_RECEIVER}
-    stored = {spelling.get(field.name, field.name): field.dataType for field in event}
-    declared = schemas.columns(**stored, inserted_at=schemas.TIMESTAMP)
+    declared = schemas.columns(schemas.as_delivered(event), inserted_at=schemas.TIMESTAMP)
 
     # A stream would read a missing column as nulls, so the files that are there already are checked first.
-    if any(not name.startswith(("_", ".")) for name in Location(spark, folder).children()):
+    if Location(spark, folder).holds_data():
         schemas.conform(spark.read.parquet(folder), declared, folder)
     reader = spark.readStream.schema(declared)
     if files_per_batch is not None:

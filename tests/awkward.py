@@ -2,7 +2,7 @@
 
 import json
 import random
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,7 +20,13 @@ SCHEMAS = {
     "feed_export": _LINES,
     "message_export": _LINES,
     "report_runs": pa.schema(
-        {"run_id": pa.int64(), "run_date": pa.date32(), "attempt": pa.int32(), "started_at": _TIME, "state": pa.string()}
+        {
+            "run_id": pa.int64(),
+            "run_date": pa.date32(),
+            "attempt": pa.int32(),
+            "started_at": _TIME,
+            "state": pa.string(),
+        }
     ),
 }
 
@@ -123,6 +129,6 @@ def _runs(draw: random.Random) -> list[tuple]:
     days = [draw.choice(_DAYS[:-1]) + timedelta(days=1) for _ in range(30)]
     states = ["success", "success", "failed", "Success", None]
     return [
-        (index, date(day.year, day.month, day.day), 1, day + timedelta(hours=draw.choice([0, 2, 30])), draw.choice(states))
+        (index, day.date(), 1, day + timedelta(hours=draw.choice([0, 2, 30])), draw.choice(states))
         for index, day in enumerate(days)
     ]

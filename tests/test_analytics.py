@@ -12,7 +12,10 @@ from tests.rows import DAY, action, at, logs_of, message
 def test_a_session_breaks_only_after_more_than_the_gap(spark):
     times = [at("23:20"), at("23:50"), at("00:20", 1), at("00:50:00.000001", 1)]
     logs = logs_of(spark, [action(time, 1) for time in times if time != times[1]], [message(times[1], 1, 2)])
-    assert rows_of(users.user_sessions(logs)) == [(1, times[0], times[2], 3, 0, 2, 1), (1, times[3], times[3], 1, 0, 1, 0)]
+    assert rows_of(users.user_sessions(logs)) == [
+        (1, times[0], times[2], 3, 0, 2, 1),
+        (1, times[3], times[3], 1, 0, 1, 0),
+    ]
 
 
 def test_returning_to_old_attributes_starts_a_new_version(spark):

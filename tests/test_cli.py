@@ -34,9 +34,9 @@ REPORTS = "--wide @/wide --long @/long"
 
 def test_nightly_from_landed_logs(run, tables):
     run(f"land {LOGS} --output @/landed")
+    landed = "--feed @/landed/feed --messages @/landed/message"
     for _ in range(2):
-        said = run(f"nightly --feed @/landed/feed --messages @/landed/message {REPORTS} --run-date 2024-01-16 --replace")
-    assert said == "loaded 2024-01-15\n"
+        assert run(f"nightly {landed} {REPORTS} --run-date 2024-01-16 --replace") == "loaded 2024-01-15\n"
     assert rows_of(tables.wide.read()) == worked_day.WIDE
 
 

@@ -19,7 +19,14 @@ def integers(*numbers):
 
 @pytest.mark.parametrize(
     ("band", "ages"),
-    [("0-17", (-1, 17)), ("18-24", (18, 24)), ("25-30", (25, 30)), ("31-45", (31, 45)), ("46-60", (46, 60)), ("60+", (61, None))],
+    [
+        ("0-17", (-1, 17)),
+        ("18-24", (18, 24)),
+        ("25-30", (25, 30)),
+        ("31-45", (31, 45)),
+        ("46-60", (46, 60)),
+        ("60+", (61, None)),
+    ],
 )
 def test_age_bands(spark, band, ages):
     assert values(spark, *map(age_band, integers(*ages))) == [band, band]
@@ -42,7 +49,16 @@ def test_the_report_day_is_the_day_before_the_run():
 
 
 def test_a_day_with_a_clock_change_is_shorter():
-    assert dates.day_bounds(date(2024, 3, 10), "America/New_York") == (datetime(2024, 3, 10, 5), datetime(2024, 3, 11, 4))
+    bounds = dates.day_bounds(date(2024, 3, 10), "America/New_York")
+    assert bounds == (datetime(2024, 3, 10, 5), datetime(2024, 3, 11, 4))
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata", "America/New_York", "Pacific/Kiritimati"])
+def test_local_dates_change_exactly_at_the_day_bounds(spark, zone):
+    for day in (date(1969, 7, 20), date(2024, 3, 10), date(2024, 11, 3)):
+        edges = [bound - timedelta(microseconds=back) for bound in dates.day_bounds(day, zone) for back in (1, 0)]
+        found = values(spark, *(dates.event_date(dates.moment(edge), zone) for edge in edges))
+        assert found == [day - dates.ONE_DAY, day, day, day + dates.ONE_DAY]
 
 
 def test_time_arithmetic_ignores_the_session_zone(spark):

@@ -77,7 +77,8 @@ def test_a_hub_with_many_contacts_is_counted_without_pairing_them(spark):
 def test_word_spreads_only_forward_in_time(spark):
     sent = [("09:00", 1, 2), ("12:00", 1, 3), ("10:00", 2, 3), ("11:00", 3, 4), ("09:00", 2, 5), ("13:00", 4, 1)]
     logs = logs_of(spark, messages=[message(at(clock), sender, receiver) for clock, sender, receiver in sent])
-    assert rows_of(propagation.message_spread(logs.messages)) == [(2, 1, at("09:00")), (3, 1, at("10:00")), (4, 1, at("11:00"))]
+    reached = rows_of(propagation.message_spread(logs.messages))
+    assert reached == [(2, 1, at("09:00")), (3, 1, at("10:00")), (4, 1, at("11:00"))]
     assert rows_of(propagation.message_spread(logs.messages, source=3)) == [(1, 3, at("13:00")), (4, 3, at("11:00"))]
 
 
@@ -93,8 +94,9 @@ def test_suggestions_are_exact_whatever_counts_as_a_hub(spark, hub_size, min_sha
     contacts, expected = contacts_of(links), []
     for user in contacts:
         strangers = [other for other in contacts if other != user and not links[user, other] + links[other, user]]
-        ranked = sorted((-len(contacts[user].keys() & contacts[other].keys()), other) for other in strangers)[:5]
-        expected += [(user, place, other, -shared) for place, (shared, other) in enumerate(ranked, 1) if -shared >= min_shared]
+        shared = {other: len(contacts[user].keys() & contacts[other].keys()) for other in sorted(strangers)}
+        best = sorted((other for other in shared if shared[other] >= min_shared), key=lambda other: -shared[other])
+        expected += [(user, place, other, shared[other]) for place, other in enumerate(best[:5], 1)]
     assert rows_of(suggest_contacts(messages, min_shared=min_shared, hub_size=hub_size)) == in_order(expected)
 
 

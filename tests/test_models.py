@@ -86,7 +86,8 @@ def test_clusters_have_settled_and_beat_equal_groups(spark, request, data):
     distances = ((points[:, None] - [points[own == cluster].mean(axis=0) for cluster in range(5)]) ** 2).sum(axis=2)
     assert np.mean(distances.argmin(axis=1) == own) >= 0.99
     equal_groups = np.array_split(points[points.sum(axis=1).argsort()], 5)
-    assert distances[np.arange(len(own)), own].sum() < sum(len(group) * group.var(axis=0).sum() for group in equal_groups)
+    baseline = sum(len(group) * group.var(axis=0).sum() for group in equal_groups)
+    assert distances[np.arange(len(own)), own].sum() < baseline
 
 
 def test_fewer_points_than_clusters_become_the_centres(spark):
@@ -165,7 +166,8 @@ def test_age_bands_beat_the_commonest_without_using_held_out_ages(spark, large_d
     known, predicted = np.array([row[1:] for row in users if row[0] % 5 == 0 and row[1]]).T
     assert np.mean(known == predicted) > max(np.mean(known == band) for band in set(known)) + 0.1
 
-    aged = changed_copy(spark, large_data, tmp_path, lambda log: log.withColumn("age", F.expr("if(user_id % 5 = 0, 99, age)")))
+    other_age = F.expr("if(user_id % 5 = 0, 99, age)")
+    aged = changed_copy(spark, large_data, tmp_path, lambda log: log.withColumn("age", other_age))
     assert rows_of(queries.age_band_imputation(spark, aged).drop("known_band")) == [row[::2] for row in users]
 
 

@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from daytally.functions.labels import gender_label
 from daytally.operators import activity, reports
 from daytally.schemas import ATTRIBUTES, LONG_REPORT, WIDE_REPORT
 from tests import worked_day
@@ -56,6 +57,12 @@ def test_messages_without_a_party_count_for_nothing_but_still_match(spark):
     assert rows_of(activity.message_activity(logs.messages)) == [(DAY, 1, 1, "iOS", 30, 0, 0, 0, 0)]
 
 
+def test_labels_and_counted_actions_can_be_chosen(day):
+    relabelled = activity.user_activity(day, labels={"gender": gender_label(F.col("gender"), fallback="unknown")})
+    assert rows_of(relabelled.groupBy("gender").count()) == [("female", 2), ("male", 3), ("unknown", 2)]
+    assert rows_of(activity.feed_activity(day.feed, {"shares": "share"}).agg(F.sum("shares"))) == [(1,)]
+
+
 def test_a_slice_can_follow_any_expression(day):
     merged = activity.merged_activity(day)
     sliced = reports.dimension_slice(merged, F.col("age") >= 18, "adult")
@@ -67,7 +74,8 @@ def test_a_slice_can_follow_any_expression(day):
 _times = st.sampled_from([None, at("00:00"), at("23:59:59.999999"), at("00:00", 1)])
 _users = st.none() | st.integers(0, 3)
 _attributes = (st.none() | st.integers(0, 2), st.sampled_from(["iOS", "Web", ""]), st.none() | st.integers(-1, 70))
-_feeds = st.lists(st.builds(action, _times, _users, st.sampled_from(["view", "like", "hide", None]), *_attributes), min_size=5)
+_actions = st.sampled_from(["view", "like", "hide", None])
+_feeds = st.lists(st.builds(action, _times, _users, _actions, *_attributes), min_size=5)
 _messages = st.lists(st.builds(message, _times, _users, _users, *_attributes), min_size=5)
 
 

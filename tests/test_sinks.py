@@ -73,6 +73,13 @@ def test_upsert_replaces_matching_keys_only(spark, tmp_path, frame):
     assert rows_of(table.read()) == [(FIRST, "kept", 1), (FIRST, None, 9), (SECOND, "deleted", 4)]
 
 
+def test_a_folder_of_other_data_is_left_alone(spark, tmp_path, frame):
+    frame(STORED).write.partitionBy("event_date").parquet(f"{tmp_path}/other")
+    with pytest.raises(SchemaError, match="not written as this table"):
+        FolderTable(spark, f"{tmp_path}/other", SCHEMA).replace_days(frame([]), [FIRST])
+    assert spark.read.parquet(f"{tmp_path}/other").count() == len(STORED)
+
+
 def test_an_external_table_adopts_the_days_in_its_folder(spark, tmp_path, frame):
     FolderTable(spark, str(tmp_path), SCHEMA).append(frame(STORED))
     table = CatalogTable(spark, "adopted", SCHEMA, str(tmp_path))

@@ -71,7 +71,8 @@ def test_a_day_from_the_database_equals_the_day_from_files(spark, feed, messages
     feed.write.jdbc(database.url, "feed_actions")
     messages.write.jdbc(database.url, "message_actions")
     extracted = DatabaseLogs(spark, database, connections=7).on_day(DAY, zone).events()
-    assert rows_of(extracted) == rows_of(Logs.checked(feed, messages).on_day(DAY, zone).events().select(extracted.columns))
+    from_files = Logs.checked(feed, messages).on_day(DAY, zone).events()
+    assert rows_of(extracted) == rows_of(from_files.select(extracted.columns))
 
 
 def test_a_connection_does_not_print_its_secrets():

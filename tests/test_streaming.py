@@ -87,7 +87,8 @@ def test_the_result_survives_shuffled_arrival_and_a_failed_batch(spark, awkward_
     def deliver(tenths):
         for table in tables:
             log = read_raw(spark, awkward_data, table)
-            log.where(F.pmod(F.hash(*log.columns), 10).isin(*tenths)).write.mode("append").parquet(f"{tmp_path}/{table}")
+            part = log.where(F.pmod(F.hash(*log.columns), 10).isin(*tenths))
+            part.write.mode("append").parquet(f"{tmp_path}/{table}")
 
     def run(job):
         job.drain(reader(spark, *(f"{tmp_path}/{table}" for table in tables)))
@@ -153,7 +154,8 @@ def test_a_batch_leaves_other_days_alone(spark, tmp_path):
 
 
 def test_a_lost_checkpoint_is_noticed(spark, tmp_path):
-    job, batch = DeduplicationStream(spark, str(tmp_path)), logs_of(spark, messages=[message(at("12:00"), 1, 2)]).messages
+    job = DeduplicationStream(spark, str(tmp_path))
+    batch = logs_of(spark, messages=[message(at("12:00"), 1, 2)]).messages
     job.apply(batch, 5)
     with pytest.raises(RuntimeError, match="ahead of"):
         job.apply(batch, 0)
