@@ -12,6 +12,8 @@ from daytally.operators.ordered import time_chunk, with_nearest, with_running_to
 from daytally.operators.reports import stack
 from daytally.sources.logs import Logs
 
+_PARTIES_AND_TIME = ("user_id", "receiver_id", "time")
+
 
 def conversation_pairs(messages: DataFrame) -> DataFrame:
     """Per pair of people who exchanged messages: volume each way, duration and who wrote first."""
@@ -54,9 +56,12 @@ def with_answers(messages: DataFrame, patience: timedelta) -> DataFrame:
         .groupBy(*pair, time)
         .agg(total("copies").alias("copies"), F.max("answer").alias("answer"))
     )
-    matched = with_nearest(moments, "next", F.col("answer"), keys=pair, order="time", chunk=time_chunk(), forward=True)
+    answer, is_sent = F.col("answer"), F.col("copies") > 0
+    sent = with_nearest(
+        moments, "next", answer, keys=pair, order="time", chunk=time_chunk(), forward=True, keep=is_sent
+    )
     answered_at = F.when(F.col("next") <= time + F.lit(patience), F.col("next"))
-    return matched.where(F.col("copies") > 0).select(*pair, time, "copies", answered_at.alias("answered_at"))
+    return sent.select(*pair, time, "copies", answered_at.alias("answered_at"))
 
 
 def reply_times(messages: DataFrame, patience: timedelta = timedelta(hours=24)) -> DataFrame:
@@ -94,7 +99,7 @@ def burst_senders(messages: DataFrame, period: timedelta = timedelta(minutes=10)
     """
     slot, first, time, reach = F.col("slot"), F.col("first"), F.col("time"), F.col("reach")
     stays = (
-        messages.dropna(subset=["time", "user_id", "receiver_id"])
+        messages.dropna(subset=_PARTIES_AND_TIME)
         .withColumn("slot", slot_number(time, period))
         .select(
             "user_id",
@@ -131,25 +136,28 @@ def age_band_flows(logs: Logs) -> DataFrame:
     A message carries only its sender's age. The receiver's is the last one they had shown by then in
     either service.
     """
-    messages = logs.messages.dropna(subset=["time", "user_id", "receiver_id"])
-    shown = logs.user_events().select(F.col("user_id").alias("receiver_id"), "time", "age").dropna()
+    sent = logs.messages.select("receiver_id", "time", "user_id", "age").dropna(subset=_PARTIES_AND_TIME)
+    shown = logs.user_events().select("user_id", "time", "age").dropna().toDF("receiver_id", "time", "shown_age")
     moments = (
-        stack([shown, messages.select("receiver_id", "time", F.lit(True).alias("received"))])
-        .groupBy("receiver_id", "time")
-        .agg(F.max("age").alias("age"), F.bool_or("received").alias("received"))
-    )
-    known = with_nearest(
-        moments, "known_age", F.col("age"), keys=["receiver_id"], order="time", chunk=time_chunk(), inclusive=True
+        stack([sent, shown])
+        .groupBy(*sent.columns)
+        .agg(F.count("user_id").alias("messages"), F.max("shown_age").alias("shown_age"))
     )
-    return (
-        messages.join(known.where("received").select("receiver_id", "time", "known_age"), ["receiver_id", "time"])
-        .groupBy(
-            "event_date",
-            age_band(F.col("age"), missing=UNKNOWN).alias("sender_age"),
-            age_band(F.col("known_age"), missing=UNKNOWN).alias("receiver_age"),
-        )
-        .agg(F.count("*").alias("messages"), F.count_distinct("user_id", "receiver_id").alias("pairs"))
+    received = with_nearest(
+        moments,
+        "known_age",
+        F.col("shown_age"),
+        keys=["receiver_id"],
+        order="time",
+        chunk=time_chunk(),
+        inclusive=True,
+        keep=F.col("messages") > 0,
     )
+    return received.groupBy(
+        event_date(F.col("time")).alias("event_date"),
+        age_band(F.col("age"), missing=UNKNOWN).alias("sender_age"),
+        age_band(F.col("known_age"), missing=UNKNOWN).alias("receiver_age"),
+    ).agg(total("messages").alias("messages"), F.count_distinct("user_id", "receiver_id").alias("pairs"))
 
 
 def feed_after_message(logs: Logs, span: timedelta = timedelta(minutes=15)) -> DataFrame:

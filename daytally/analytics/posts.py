@@ -21,11 +21,12 @@ def like_attribution(feed: DataFrame, lookback: timedelta = timedelta(hours=24))
         .agg(F.bool_or(is_like()).alias("liked"), F.bool_or(is_view()).alias("viewed"))
     )
     time, last_view = F.col("time"), F.col("last_view")
-    matched = with_nearest(
-        moments, "last_view", F.when(F.col("viewed"), time), keys=pair, order="time", chunk=time_chunk(), inclusive=True
+    viewed_at, liked = F.when(F.col("viewed"), time), F.col("liked")
+    likes = with_nearest(
+        moments, "last_view", viewed_at, keys=pair, order="time", chunk=time_chunk(), inclusive=True, keep=liked
     )
     view_time = F.when(last_view >= time - F.lit(lookback), last_view)
-    return matched.where("liked").select(
+    return likes.select(
         *pair,
         time.alias("like_time"),
         view_time.alias("view_time"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from daytally.functions.measures import action_counts, as_rows, event_counts, total, totals
 from daytally.operators.activity import positive_amounts
 from daytally.operators.ordered import (
+    changes_of,
     merge_sessions,
     session_pieces,
     time_chunk,
@@ -18,7 +19,6 @@ from daytally.operators.ordered import (
 from daytally.operators.reports import stack
 from daytally.schemas import ATTRIBUTES, MEASURES, RECEIVED_MEASURES, SENT_MEASURES, USER_DAY
 from daytally.sources.logs import Logs
-from daytally.storage import Workspace
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -34,17 +34,15 @@ def attribute_history(logs: Logs) -> DataFrame:
     Events with a missing attribute are ignored, and of simultaneous ones the greatest set counts. A shared
     account can change with every event, so even the versions are numbered without a per-user sort.
     """
-    by_user = {"keys": ["user_id"], "chunk": time_chunk()}
+    by_user = {"keys": ["user_id"], "chunk": F.col("hour")}
     moments = (
         logs.user_events()
         .dropna(subset=list(ATTRIBUTES))
         .groupBy("user_id", "time")
         .agg(F.max(F.struct(*ATTRIBUTES)).alias("attributes"))
+        .withColumn("hour", time_chunk())
     )
-    compared = with_nearest(moments, "previous", F.col("attributes"), order="time", **by_user)
-    changes = Workspace(logs.spark, "attribute-changes").save(
-        compared.where(~F.col("attributes").eqNullSafe(F.col("previous"))).drop("previous")
-    )
+    changes = changes_of(moments, "attributes", order="time", **by_user)
     closed = with_nearest(changes, "valid_to", F.col("time"), order="time", forward=True, **by_user)
     versions = with_position(closed, "version", order=["time"], **by_user)
     return versions.select("user_id", "version", "attributes.*", F.col("time").alias("valid_from"), "valid_to")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.labels import age_band
+from daytally.operators.joins import salted_join
 from daytally.operators.ordered import with_position
 from daytally.sources.logs import Logs
 
@@ -41,7 +42,7 @@ def write_panel(logs: Logs, folder: str, one_in: int = 10, seed: int = 0) -> Dat
     panel = choose_panel(logs, one_in, seed)
     panel.write.parquet(f"{folder}/users")
     users = logs.spark.read.schema(panel.schema).parquet(f"{folder}/users")
-    histories = logs.map(lambda log: log.join(users, "user_id", "left_semi").select(*log.columns))
+    histories = logs.map(lambda log: salted_join(log, users, "user_id", "left_semi").select(*log.columns))
     histories.feed.write.parquet(f"{folder}/feed")
     histories.messages.write.parquet(f"{folder}/message")
     return users

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.graph.links import both_ways
+from daytally.operators.joins import salted_join
 from daytally.storage import Workspace
 
 
@@ -33,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     components = roots.groupBy("leader").agg(
         F.min("user_id").alias("component_id"), F.count("*").alias("component_size")
     )
-    return roots.join(components, "leader").drop("leader")
+    return salted_join(roots, components, "leader").drop("leader")
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:

@@ -1,11 +1,10 @@
 """Links between users, as rows of `src` and `dst`, and a way to send values along them repeatedly."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.measures import as_rows, is_between_two_users
+from daytally.operators.joins import SALT, HotKeys
 
 _LINKS_PER_TASK = 4_000_000
 
@@ -41,23 +40,15 @@ def contacts(messages: DataFrame) -> DataFrame:
 class Network:
     """Stored links, partitioned once and cached, so that an iteration shuffles only per-user values.
 
-    Spark cannot split a skewed partition that is cached, so a user with more than one partition's share of
-    the links is salted over several. There are fewer such users than partitions. A cached partition that
-    is lost is rebuilt from the stored links.
+    The links of a hub are salted over several partitions. A cached partition that is lost with its executor
+    is rebuilt from the stored links.
     """
 
     def __init__(self, links: DataFrame):
-        size = links.count()
-        partitions = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(size / _LINKS_PER_TASK))
-        share = size / partitions
-        hubs = dict(links.groupBy("src").count().where(F.col("count") > share).collect())
-        ways = math.ceil(2 * max(hubs.values()) / share) if hubs else 1
-        self._ways = F.when(F.col("src").isin(*hubs), ways).otherwise(1)
-        self._links = (
-            links.withColumn("salt", F.pmod(F.hash(*links.columns), self._ways))
-            .repartition(partitions, "src", "salt")
-            .sortWithinPartitions("src", "salt")
-        )
+        partitions = max(links.sparkSession.sparkContext.defaultParallelism, links.count() // _LINKS_PER_TASK)
+        self._hubs = HotKeys(links, "src", partitions)
+        scattered = self._hubs.scatter(links, "src")
+        self._links = scattered.repartition(partitions, "src", SALT).sortWithinPartitions("src", SALT)
 
     def __enter__(self) -> "Network":
         self._links.persist().count()
@@ -68,7 +59,5 @@ class Network:
 
     def send(self, values: DataFrame) -> DataFrame:
         """Send each `user_id`'s row along their links. It arrives under the `user_id` at the other end."""
-        salted = values.withColumnRenamed("user_id", "src").withColumn(
-            "salt", F.explode(F.sequence(F.lit(0), self._ways - 1))
-        )
-        return self._links.join(salted, ["src", "salt"]).drop("src", "salt").withColumnRenamed("dst", "user_id")
+        replicated = self._hubs.replicate(values.withColumnRenamed("user_id", "src"), "src")
+        return self._links.join(replicated, ["src", SALT]).drop("src", SALT).withColumnRenamed("dst", "user_id")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.measures import as_rows, total
 from daytally.graph.links import Network, both_ways, contacts, directed
+from daytally.operators.joins import salted_join
 from daytally.operators.reports import stack
 from daytally.storage import Workspace
 
@@ -67,8 +68,9 @@ def contact_communities(messages: DataFrame, iterations: int = 10) -> DataFrame:
             if not seen["changed"]:
                 break
     workspace.discard(links)
-    sizes = labels.groupBy("label").agg(F.count("*").alias("community_size"))
-    return labels.join(sizes, "label").select("user_id", F.col("label").alias("community_id"), "community_size")
+    members = labels.select("user_id", F.col("label").alias("community_id"))
+    sizes = members.groupBy("community_id").agg(F.count("*").alias("community_size"))
+    return salted_join(members, sizes, "community_id").select("user_id", *sizes.columns)
 
 
 def message_spread(messages: DataFrame, source: int | None = None) -> DataFrame:
@@ -78,7 +80,7 @@ def message_spread(messages: DataFrame, source: int | None = None) -> DataFrame:
     messages of users whose time has just improved, until nobody's does.
     """
     workspace = Workspace(messages.sparkSession, "spread")
-    links = workspace.save(directed(messages, "time").where(F.col("time").isNotNull()))
+    links = workspace.save(directed(messages, "time").where(F.col("time").isNotNull()).distinct())
     if source is None:
         reach = links.groupBy("src").agg(F.count_distinct("dst").alias("receivers"))
         widest = reach.orderBy(F.desc("receivers"), "src").first()

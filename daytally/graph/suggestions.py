@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.measures import totals
 from daytally.graph.links import acquaintances, both_ways
+from daytally.operators.joins import HotKeys, salted_join
 from daytally.operators.ordered import top_per_group, with_position
 from daytally.operators.reports import stack
 from daytally.storage import Workspace
@@ -27,9 +28,10 @@ def suggest_contacts(messages: DataFrame, limit: int = 5, min_shared: int = 2, h
     sizes, seen = workspace.save_and_measure(
         links.groupBy("via").agg(F.count("*").alias("via_size")), hubs=F.count_if(is_hub)
     )
-    ordinary = links.join(sizes.where(is_hub), "via", "left_anti")
+    largest = HotKeys(links, "via")
+    ordinary = largest.join(links, sizes.where(is_hub), "via", "left_anti")
     hubs = workspace.save(
-        links.join(sizes.where(is_hub), "via")
+        largest.join(links, sizes.where(is_hub), "via")
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list(F.struct("via_size", "via")))["via"].alias("hubs"))
     )
@@ -64,37 +66,47 @@ def _met_through_hubs(
     further down has `limit` strangers ahead of them, and can place only through an ordinary contact.
     """
     depths = known.groupBy("user_id").agg((F.count("*") + limit + 1).alias("depth"))
-    users = hubs.where(F.array_size("hubs") >= min_shared).join(depths, "user_id")
-    groups = workspace.save(
-        users.groupBy("hubs").agg(
-            F.min("user_id").alias("group"), F.count("*").alias("members"), F.max("depth").alias("deepest")
-        )
+    users = workspace.save(
+        hubs.where(F.array_size("hubs") >= min_shared)
+        .withColumn("group", F.md5(F.col("hubs").cast("string")))
+        .join(depths, "user_id")
+    )
+    members = users.select("group", F.col("user_id").alias("other"), _id_range(users).alias("id_range"))
+    by_id = with_position(members, "position", keys=["group"], order=["other"], chunk=F.col("id_range"))
+    positions = F.explode(F.sequence(F.lit(1), "depth"))
+    pool = (
+        _related_groups(users, min_shared)
+        .withColumn("position", positions)
+        .join(by_id, ["group", "position"])
+        .select(F.col("asking").alias("group"), "other", "overlap", "id_range")
     )
-    users = workspace.save(users.join(groups, "hubs").select("group", "user_id", "depth"))
-    by_id = users.select("group", F.col("user_id").alias("other"), _id_range(users).alias("id_range"))
-    by_id = with_position(by_id, "position", keys=["group"], order=["other"], chunk=F.col("id_range"))
+    best_first = F.struct(-F.col("overlap"), "id_range")
+    ranking = with_position(pool, "position", keys=["group"], order=["other"], chunk=best_first)
+
+    # All members of a large group read the same few places.
+    place = F.concat_ws(":", "group", "position").alias("place")
+    wanted = users.withColumn("position", positions).select(place, "user_id")
+    return salted_join(wanted, ranking.select(place, "other"), "place").drop("place")
+
+
+def _related_groups(users: DataFrame, min_shared: int) -> DataFrame:
+    """Each `asking` group with every `group` that shares enough hubs, and the `depth` to which it reads that."""
+    groups = users.groupBy("group", "hubs").agg(F.count("*").alias("members"), F.max("depth").alias("depth"))
 
     # Groups that share `min_shared` hubs also share one outside their `min_shared - 1` largest.
     probes = groups.withColumn("hub", F.explode(F.slice("hubs", 1, F.array_size("hubs") - min_shared + 1)))
-    pool = workspace.save(
+    return (
         probes.alias("ours")
         .join(probes.alias("theirs"), "hub")
         .select(
             F.col("ours.group").alias("asking"),
             F.col("theirs.group"),
             F.array_size(F.array_intersect("ours.hubs", "theirs.hubs")).alias("overlap"),
-            F.least("ours.deepest", "theirs.members").alias("wanted"),
+            F.least("ours.depth", "theirs.members").alias("depth"),
         )
         .where(F.col("overlap") >= min_shared)
         .distinct()
-        .withColumn("position", F.explode(F.sequence(F.lit(1), "wanted")))
-        .join(by_id, ["group", "position"])
-        .select(F.col("asking").alias("group"), "other", "overlap", "id_range")
     )
-    best_first = F.struct(-F.col("overlap"), "id_range")
-    ranking = with_position(pool, "position", keys=["group"], order=["other"], chunk=best_first)
-    wanted = users.withColumn("position", F.explode(F.sequence(F.lit(1), "depth")))
-    return wanted.join(ranking, ["group", "position"]).select("user_id", "other")
 
 
 def _id_range(users: DataFrame) -> Column:

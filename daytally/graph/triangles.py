@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.measures import totals
 from daytally.graph.links import both_ways
+from daytally.operators.joins import HotKeys
 from daytally.operators.reports import stack
 from daytally.storage import Workspace
 
@@ -18,16 +19,16 @@ def count_triangles(pairs: DataFrame) -> DataFrame:
     """
     links = both_ways(Workspace(pairs.sparkSession, "triangles").save(pairs.select("src", "dst")))
     degrees = links.groupBy(F.col("src").alias("user_id")).agg(F.count("*").alias("contacts"))
+    hubs = HotKeys(links, "src")
+    from_degree = hubs.join(links, degrees.toDF("src", "src_degree"), "src")
     targets = (
-        links.join(degrees.toDF("src", "src_degree"), "src")
-        .join(degrees.toDF("dst", "dst_degree"), "dst")
+        hubs.join(from_degree, degrees.toDF("dst", "dst_degree"), "dst")
         .where(F.struct("src_degree", "src") < F.struct("dst_degree", "dst"))
         .groupBy("src")
         .agg(F.collect_list("dst").alias("targets"))
     )
     corners = (
-        targets.withColumn("dst", F.explode("targets"))
-        .join(targets.toDF("dst", "their_targets"), "dst")
+        hubs.join(targets.withColumn("dst", F.explode("targets")), targets.toDF("dst", "their_targets"), "dst")
         .select("src", "dst", F.explode(F.array_intersect("targets", "their_targets")).alias("third"))
         .select(F.explode(F.array("src", "dst", "third")).alias("user_id"), F.lit(1).alias("triangles"))
     )

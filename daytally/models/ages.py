@@ -8,6 +8,7 @@ from daytally.functions.labels import BAND_LABELS, age_band
 from daytally.functions.measures import action_counts, total
 from daytally.graph.links import both_ways, contacts
 from daytally.models.fitted import Classifier
+from daytally.operators.joins import HotKeys, salted_join
 from daytally.sources.logs import Logs
 from daytally.storage import Workspace
 
@@ -71,12 +72,14 @@ def _contact_ages(messages: DataFrame, ages: DataFrame) -> DataFrame:
 
 
 def _audience_ages(feed: DataFrame, ages: DataFrame) -> DataFrame:
-    met = feed.select("user_id", "post_id").dropna().distinct().join(ages, "user_id")
+    pairs = Workspace(feed.sparkSession, "posts-met").save(feed.select("user_id", "post_id").dropna().distinct())
+    met = salted_join(pairs, ages, "user_id")
     audiences = met.groupBy("post_id").agg(total("distance").alias("sum"), F.count("distance").alias("size"))
     others_sum = F.col("sum") - F.coalesce("distance", F.lit(0))
     others = F.col("size") - F.col("distance").isNotNull().cast("int")
     return (
-        met.join(audiences, "post_id")
+        HotKeys(pairs, "post_id")
+        .join(met, audiences, "post_id")
         .groupBy("user_id")
         .agg(F.count("*").alias("posts"), total((others_sum / (others + 5)).cast("int")).alias("audience_distance"))
     )

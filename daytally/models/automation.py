@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from daytally.functions.dates import slot_number
 from daytally.functions.measures import as_rows, is_between_two_users
 from daytally.models.fitted import JsonModel
+from daytally.operators.joins import salted_join
 from daytally.sources.logs import Logs
 
 # Each signal with the kind of account that an extreme value points to.
@@ -97,5 +98,5 @@ def flag_accounts(signals: DataFrame, model_path: str, threshold: float = 4.5) -
 
 def without_flagged(logs: Logs, verdicts: DataFrame) -> Logs:
     """The logs without what flagged accounts did. Messages to them stay, as their senders' activity."""
-    flagged = verdicts.where(F.col("verdict") != "ordinary")
-    return logs.map(lambda log: log.join(flagged, "user_id", "left_anti"))
+    flagged = verdicts.where(F.col("verdict") != "ordinary").select("user_id")
+    return logs.map(lambda log: salted_join(log, flagged, "user_id", "left_anti"))

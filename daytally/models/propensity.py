@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.measures import is_like, is_view
 from daytally.models.fitted import Classifier
+from daytally.operators.joins import HotKeys
 from daytally.storage import Workspace
 
 _SIDES = {"users": "user_id", "posts": "post_id"}
@@ -47,8 +48,8 @@ def train_propensity(feed: DataFrame, cutoff: date, model_folder: str) -> None:
     for side, key in _SIDES.items():
         tallies = history.groupBy(key).agg(F.sum(liked).alias("likes"), F.count("*").alias("views"))
         tallies.select(key, lift(likes, views).alias(f"{side}_lift")).write.parquet(f"{model_folder}/{side}")
-        examples = examples.join(tallies, key).withColumn(f"{side}_lift", lift(likes - liked, views - 1))
-        examples = examples.drop("likes", "views")
+        examples = HotKeys(history, key).join(examples, tallies, key)
+        examples = examples.withColumn(f"{side}_lift", lift(likes - liked, views - 1)).drop("likes", "views")
     classifier = Classifier.fit(examples, _features(), liked, penalty=0.001)
     classifier.save(feed.sparkSession, f"{model_folder}/classifier.json")
     workspace.discard(history)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.measures import is_like
 from daytally.models.fitted import Clusters
+from daytally.operators.joins import salted_join
 from daytally.operators.ordered import top_per_group, with_position
 from daytally.storage import held
 
@@ -36,10 +37,10 @@ def train_recommender(feed: DataFrame, cutoff: date, model_folder: str, groups:
             .agg(F.count_if("liked").alias("likers"), F.sum(points).alias("momentum"))
             .where(F.col("likers") > 0)
         )
-        with held(history.where("liked").join(posts, "post_id"), "likes") as likes:
+        with held(salted_join(history.where("liked"), posts, "post_id"), "likes") as likes:
             _learn_tastes(likes, groups, seed).write.parquet(f"{model_folder}/tastes")
             tastes = feed.sparkSession.read.parquet(f"{model_folder}/tastes")
-            _rank_posts(likes.join(tastes, "user_id"), groups).write.parquet(f"{model_folder}/rankings")
+            _rank_posts(salted_join(likes, tastes, "user_id"), groups).write.parquet(f"{model_folder}/rankings")
 
 
 def recommend(feed: DataFrame, cutoff: date, model_folder: str, limit: int = 10) -> DataFrame:

@@ -1,8 +1,57 @@
-"""Filtering one table by the keys in another, with null equal to null."""
+"""Joins that Spark has no single call for: salted on hot keys, or with null equal to null."""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SALT = "_salt"
+
+_MOST_HOT_KEYS = 10_000
+
+
+class HotKeys:
+    """The values of a key that hold more than one partition's share of `rows`, and a join that splits them.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing after
+    it reuses the partitioning. That rules out a join with an aggregate by the same key, or with a cached side.
+
+    Finding the values takes one pass with a fixed-size sketch, and there are fewer of them than partitions.
+    A miscount can only unbalance the join, never change its result.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, partitions: int | None = None):
+        spark = rows.sparkSession
+        usual = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        partitions = min(partitions or usual, _MOST_HOT_KEYS)
+        sketch = F.call_function("approx_top_k", F.col(key), F.lit(partitions), F.lit(16 * partitions))
+        size, frequent = rows.agg(F.count("*"), sketch).first()
+        shares = {value: count * partitions / size for value, count in frequent}
+        self.values = [value for value, share in shares.items() if share > 1]
+        self._ways = math.ceil(4 * max(shares.values(), default=1))
+
+    def join(self, rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+        """An inner or any left join of skewed `rows` with `lookup`. The first column of `on` is the hot one."""
+        keys = [on] if isinstance(on, str) else list(on)
+        return self.scatter(rows, keys[0]).join(self.replicate(lookup, keys[0]), [*keys, SALT], how).drop(SALT)
+
+    def scatter(self, rows: DataFrame, key: str) -> DataFrame:
+        """Give each row one salt. It follows from the row, so a repeated task gives the same."""
+        return rows.withColumn(SALT, F.pmod(F.hash(*rows.columns), self._ways_of(key)))
+
+    def replicate(self, lookup: DataFrame, key: str) -> DataFrame:
+        """Repeat each row for every salt that its key can have."""
+        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._ways_of(key) - 1)))
+
+    def _ways_of(self, key: str) -> Column:
+        return F.when(F.col(key).isNull() | F.col(key).isin(self.values), self._ways).otherwise(1)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """`HotKeys.join` for stored `rows`, which can afford to be read once more to find their hot keys."""
+    return HotKeys(rows, key).join(rows, lookup, key, how)
+
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of `keys` in all of its columns."""

@@ -1,17 +1,16 @@
 """Ordered operations per key that stay parallel when one key holds much of the data.
 
 A window partitioned by a key sorts all rows of that key in one task. These operators cut each key's rows
-into chunks along the order, run the window inside each chunk, and pass one summary row per chunk through
-a second window to carry the result across chunks.
+into chunks along the order and run the window inside each chunk. Only the closing row of each chunk meets
+the key's other closing rows, and brings back what the earlier chunks add. The input is read once.
 
-In all of them `keys` and `order` must be non-null and together identify a row, and `chunk` must never
-fall as `order` rises.
+`keys` and `order` must not be null, and `chunk` must never fall as `order` rises.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import slot_number
@@ -35,56 +34,85 @@ def with_nearest(
     chunk: Column,
     forward: bool = False,
     inclusive: bool = False,
+    keep: Column | None = None,
 ) -> DataFrame:
     """Add the nearest non-null `value` before each row of a key, or after it if `forward`.
 
-    With `inclusive`, a row's own value counts first. On the merged rows of two tables this is an as-of join.
+    With `inclusive`, a value at the row's own place in the order counts first, and rows may share a place as
+    long as only one of them has a value. Without it, they may not. `keep` selects the rows to return, and
+    spares the others the later shuffles. On the stacked rows of two tables this is an as-of join.
     """
-    direction, furthest = (F.desc, F.min_by) if forward else (F.asc, F.max_by)
-    chunked = rows.withColumns({"_chunk": chunk, "_value": value})
-    across = Window.partitionBy(*keys).orderBy(direction("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        chunked.groupBy(*keys, "_chunk")
-        .agg(furthest("_value", F.when(F.col("_value").isNotNull(), F.col(order))).alias("_value"))
-        .select(*keys, "_chunk", F.last("_value", ignorenulls=True).over(across).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
-    )
-    within = (
-        Window.partitionBy(*keys, "_chunk")
-        .orderBy(direction(order))
-        .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    direction = F.desc if forward else F.asc
+    within = Window.partitionBy(*keys, "_chunk").orderBy(direction(order))
+    before = (Window.unboundedPreceding, -1)
+
+    def latest(column: str, window: WindowSpec) -> Column:
+        return F.last(column, ignorenulls=True).over(window)
+
+    chunked = rows.withColumns({"_chunk": chunk, "_value": value, "_keep": F.lit(True) if keep is None else keep})
+    searched = chunked.withColumns(
+        {
+            "_found": latest("_value", within if inclusive else within.rowsBetween(*before)),
+            "_so_far": latest("_value", within),
+            "_closes": F.lead(order).over(within).isNull(),
+        }
     )
+    closes, kept = F.col("_closes"), F.col("_keep")
+    carried = latest("_so_far", _closing_rows(keys).orderBy(direction("_chunk")).rowsBetween(*before))
     return (
-        chunked.withColumn("_found", F.last("_value", ignorenulls=True).over(within))
-        .join(carried, [*keys, "_chunk"], "left")
-        .select(*rows.columns, F.coalesce("_found", "_carried").alias(name))
+        searched.where(kept | closes)
+        .withColumn("_carried", F.when(closes, carried))
+        .where(kept | F.col("_carried").isNotNull())
+        .withColumn(name, F.coalesce("_found", _from_closing_row("_carried", keys)))
+        .where(kept)
+        .select(*rows.columns, name)
+    )
+
+
+def changes_of(rows: DataFrame, column: str, *, keys: Sequence[str], order: str, chunk: Column) -> DataFrame:
+    """Keep each key's first row and those whose non-null `column` differs from the row before."""
+    differs = ~F.col(column).eqNullSafe(F.col("_previous"))
+    within = Window.partitionBy(*keys, "_chunk").orderBy(order)
+    thinned = rows.withColumn("_chunk", chunk).withColumn("_previous", F.lag(column).over(within)).where(differs)
+    compared = with_nearest(
+        thinned.drop("_previous"), "_previous", F.col(column), keys=keys, order=order, chunk=F.col("_chunk")
     )
+    return compared.where(differs).select(*rows.columns)
 
 
 def with_running_total(
     rows: DataFrame, amount: Column, *, keys: Sequence[str], order: Sequence[str], chunk: Column
 ) -> DataFrame:
     """Add `running_total`, the sum of `amount` up to and including each row, and the key's `key_total`."""
-    chunked = rows.withColumns({"_chunk": chunk, "_amount": F.coalesce(amount, F.lit(0))})
-    of_key = Window.partitionBy(*keys)
-    offsets = (
-        chunked.groupBy(*keys, "_chunk")
-        .agg(F.sum("_amount").alias("_amount"))
-        .select(
-            *keys,
-            "_chunk",
-            (F.sum("_amount").over(of_key.orderBy("_chunk")) - F.col("_amount")).alias("_offset"),
-            F.sum("_amount").over(of_key).alias("key_total"),
-        )
-    )
     within = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    summed = rows.withColumn("_chunk", chunk).withColumns(
+        {
+            "_so_far": F.sum(F.coalesce(amount, F.lit(0))).over(within),
+            "_closes": F.lead(order[0]).over(within).isNull(),
+        }
+    )
+    across = _closing_rows(keys).orderBy("_chunk")
+    carried = F.struct(
+        (F.sum("_so_far").over(across) - F.col("_so_far")).alias("before"),
+        F.sum("_so_far").over(across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("all"),
+    )
+    running_total = F.col("_carried.before") + F.col("_so_far")
     return (
-        chunked.withColumn("_so_far", F.sum("_amount").over(within))
-        .join(offsets, [*keys, "_chunk"], "left")
-        .select(*rows.columns, (F.col("_offset") + F.col("_so_far")).alias("running_total"), "key_total")
+        summed.withColumn("_carried", F.when(F.col("_closes"), carried))
+        .withColumn("_carried", _from_closing_row("_carried", keys))
+        .select(*rows.columns, running_total.alias("running_total"), F.col("_carried.all").alias("key_total"))
     )
 
 
+def _closing_rows(keys: Sequence[str]) -> WindowSpec:
+    """A window that gathers a key's closing rows, while its other rows stay apart by chunk."""
+    return Window.partitionBy(*keys, F.when(~F.col("_closes"), F.col("_chunk")))
+
+
+def _from_closing_row(column: str, keys: Sequence[str]) -> Column:
+    return F.first(column, ignorenulls=True).over(Window.partitionBy(*keys, "_chunk"))
+
+
 def with_position(
     rows: DataFrame, name: str, *, keys: Sequence[str], order: Sequence[str], chunk: Column
 ) -> DataFrame:

@@ -55,7 +55,8 @@ class ReminderStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         sender, receiver, time, day = F.col("user_id"), F.col("receiver_id"), F.col("time"), F.col("event_date")
-        entry = self._exchanges.record(batch.where(is_between_two_users() & time.isNotNull()), batch_id, days_ahead=1)
+        exchanges = batch.where(is_between_two_users() & time.isNotNull()).select(*_EXCHANGE.names).distinct()
+        entry = self._exchanges.record(exchanges, batch_id, days_ahead=1)
 
         # A message may be unanswered itself, and may answer those sent the other way shortly before.
         sent, returned = {"user_id": sender, "receiver_id": receiver}, {"user_id": receiver, "receiver_id": sender}

@@ -32,8 +32,18 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def database(spark):
-    """A new in-memory database inside Spark's own JVM; no server is involved."""
+def set_machine_zone(spark):
+    """Change the JVM's default time zone for one test."""
+    zones = spark._jvm.java.util.TimeZone
+    original = zones.getDefault()
+    yield lambda name: zones.setDefault(zones.getTimeZone(name))
+    zones.setDefault(original)
+
+
+@pytest.fixture
+def database(set_machine_zone):
+    """A new in-memory database inside Spark's own JVM, which stores the times written to it as UTC."""
+    set_machine_zone("UTC")
     return Connection(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true")
 
 

@@ -32,8 +32,10 @@ def test_nearest_value(frame, width, forward, inclusive):
         return next((row[2] for row in candidates[0 if inclusive else 1 :] if row[2] is not None), None)
 
     options = {"chunk": F.floor(F.col("step") / width), "forward": forward, "inclusive": inclusive}
-    result = with_nearest(frame, "nearest", F.col("value"), keys=["key"], order="step", **options)
-    assert rows_of(result) == [(*row, nearest(rows, index)) for rows in KEYS for index, row in enumerate(rows)]
+    expected = [(*row, nearest(rows, index)) for rows in KEYS for index, row in enumerate(rows)]
+    for keep, rows in ((None, expected), (F.col("value") > 0, [row for row in expected if (row[2] or 0) > 0])):
+        result = with_nearest(frame, "nearest", F.col("value"), keys=["key"], order="step", keep=keep, **options)
+        assert rows_of(result) == rows
 
 
 @pytest.mark.parametrize("width", [1, 7, 1000])

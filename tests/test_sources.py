@@ -67,14 +67,22 @@ def test_the_database_runs_the_sql(spark, feed, database):
 
 
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata"])
-def test_a_day_from_the_database_equals_the_day_from_files(spark, feed, messages, database, zone):
+def test_a_day_from_the_database_equals_the_day_from_files(spark, feed, messages, database, set_machine_zone, zone):
     feed.write.jdbc(database.url, "feed_actions")
     messages.write.jdbc(database.url, "message_actions")
+    set_machine_zone("Pacific/Auckland")
     extracted = DatabaseLogs(spark, database, connections=7).on_day(DAY, zone).events()
     from_files = Logs.checked(feed, messages).on_day(DAY, zone).events()
     assert rows_of(extracted) == rows_of(from_files.select(extracted.columns))
 
 
+def test_a_database_time_that_is_no_timestamp_is_refused(spark, feed, database):
+    as_text = feed.withColumn("time", F.col("time").cast("string"))
+    as_text.write.option("createTableColumnTypes", "time VARCHAR(30)").jdbc(database.url, "feed_actions")
+    with pytest.raises(SchemaError, match="time is string"):
+        DatabaseLogs(spark, database).on_day(DAY)
+
+
 def test_a_connection_does_not_print_its_secrets():
     # The address and the password are made up for the test.
     assert "made-up" not in repr(Connection("jdbc:example://host/db?password=made-up", {"password": "made-up"}))
