@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from daytally.estimates import panel, queries, reach
+from daytally.estimates import distribution, panel, queries, reach
 from daytally.sources.dataset import read_logs
 from daytally.sources.logs import Logs, feed_log
 from daytally.statements import expand
@@ -104,6 +104,13 @@ def test_heavy_hitters(spark, data):
             assert rows < 0.005 * of
 
 
+def test_heavy_hitters_among_more_ids_than_the_sketch_holds(crowd):
+    planted = F.expr("CASE WHEN user_id % 200 = 0 THEN -1 WHEN user_id % 256 = 1 THEN -2 ELSE user_id END")
+    feed = crowd.feed.withColumns({"user_id": planted, "post_id": F.lit(None).cast("bigint")})
+    [(role, key, rows)] = rows_of(distribution.heavy_hitters(Logs(feed, crowd.messages)))
+    assert (role, key) == ("feed_user", -1) and rows == pytest.approx(2000, abs=200)
+
+
 def test_intervals_match_a_plain_bootstrap_and_repeat(spark, data):
     segments = defaultdict(list)
     sql = """

@@ -1,7 +1,10 @@
 import uuid
+from dataclasses import replace
 from datetime import date
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from daytally import schemas
 from daytally.schemas import SchemaError
@@ -94,6 +97,22 @@ def test_an_unpartitioned_catalog_table_is_not_overwritten(spark, frame):
     assert rows_of(spark.table("unpartitioned")) == STORED
 
 
+def test_a_database_table_with_unsigned_counters_can_be_loaded(spark, database, frame):
+    frame(STORED[:1]).withColumn("views", F.col("views").cast("decimal(20,0)")).write.jdbc(database.url, "report")
+    table = DatabaseTable(spark, "report", SCHEMA, replace(database, text_type="VARCHAR(100)"))
+    table.append(frame(STORED[1:]))
+    assert rows_of(table.read()) == STORED
+
+
+def test_a_database_load_that_fails_halfway_is_rolled_back(spark, database, frame):
+    table = DatabaseTable(spark, "report", SCHEMA, replace(database, text_type="VARCHAR(4)"))
+    table.append(frame(STORED))
+    roomier_staging = DatabaseTable(spark, "report", SCHEMA, replace(database, text_type="VARCHAR(100)"))
+    with pytest.raises(Py4JJavaError, match="truncation"):
+        roomier_staging.replace_days(frame([(FIRST, "too long", 9)]), [FIRST])
+    assert rows_of(table.read()) == STORED
+
+
 def test_a_repeated_database_task_cannot_double_rows(spark, database, frame):
     class TasksRunTwice(DatabaseTable):
         def _write(self, rows, table, mode):
