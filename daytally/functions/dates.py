@@ -43,6 +43,11 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def day_literal(value: date) -> Column:
+    """A date literal for any date that a broken clock may produce. `F.lit` fails before the year 1000."""
+    return F.expr(f"DATE '{value.isoformat()}'")
+
+
 def event_date(at: Column, zone: str = "UTC") -> Column:
     """The calendar date of a UTC time in `zone`."""
     if zone == "UTC":
@@ -79,8 +84,9 @@ def day_spans(days: Days, at_most: int = 16) -> list[tuple[date, date]]:
 
 def is_on_days(day: Column, days: Days) -> Column:
     """Whether `day` is one of `days`, in a form that prunes both partitions and Parquet row groups."""
-    in_span = reduce(or_, [day.between(first, last) for first, last in day_spans(days)], F.lit(False))
-    listed = in_span & day.isin(sorted(value for value in days if value is not None))
+    spans = [day.between(day_literal(first), day_literal(last)) for first, last in day_spans(days)]
+    dates = sorted(value for value in days if value is not None)
+    listed = reduce(or_, spans, F.lit(False)) & day.isin([day_literal(value) for value in dates])
     return listed | day.isNull() if None in days else listed
 
 

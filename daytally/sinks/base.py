@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daytally.functions.dates import Days, is_on_days
+from daytally.functions.dates import EPOCH, ONE_DAY, Days, is_on_days
 from daytally.schemas import LONG_REPORT, WIDE_REPORT, SchemaError, conform
 
 
@@ -76,12 +76,14 @@ class WrittenDays:
 
     def __init__(self, rows: DataFrame):
         self._observation = Observation()
-        day = F.col("event_date")
+        # Days travel as numbers; observed dates would pass through Java's old, partly Julian calendar.
+        number = F.unix_date("event_date")
         self.rows = rows.observe(
-            self._observation, F.collect_set(day).alias("dates"), F.count_if(day.isNull()).alias("undated")
+            self._observation, F.collect_set(number).alias("numbers"), F.count_if(number.isNull()).alias("undated")
         )
 
     def days(self) -> set[date | None]:
         """The days that had rows. Call it once `rows` has been written."""
         seen = self._observation.get
-        return set(seen["dates"]) | ({None} if seen["undated"] else set())
+        dates = {EPOCH.date() + number * ONE_DAY for number in seen["numbers"]}
+        return dates | {None} if seen["undated"] else dates

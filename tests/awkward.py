@@ -37,6 +37,9 @@ _DAYS = [
     *(datetime(2024, 1, day) for day in (1, *range(8, 18), 15, 15, 22, 31)),
     *(datetime(2024, 2, day) for day in (1, 4, 5, 11)),
     datetime(2024, 3, 10),
+    datetime(1, 1, 2),
+    datetime(1582, 10, 10),
+    datetime(9999, 12, 1),
     datetime(1970, 1, 1),
 ]
 

@@ -59,6 +59,15 @@ def test_replacing_with_nothing_clears_the_day(open_table, frame):
     assert rows_of(open_table().read()) == [STORED[1]]
 
 
+@pytest.mark.parametrize("open_table", ["folder", "catalog"], indirect=True)
+def test_days_at_the_ends_of_the_calendar_can_be_replaced(open_table, frame):
+    days = [date.min, date(1582, 10, 10), date.max]
+    open_table().replace_days(frame([(day, "iOS", 1) for day in days]), days)
+    assert [row[0] for row in rows_of(open_table().read(days))] == days
+    open_table().replace_days(frame([]), days)
+    assert rows_of(open_table().read()) == []
+
+
 def test_other_types_are_refused(open_table, frame):
     open_table().append(frame(STORED))
     with pytest.raises(SchemaError):

@@ -21,11 +21,8 @@ DEFINED_AS = {
     "union_all": "long_report",
 }
 
-# These are tested against plain Python, error bounds or held-out outcomes instead.
-WITHOUT_SQL = {"contact_communities", "message_influence_rank"} | {
-    name for name, query in QUERIES.items() if query.__module__.split(".")[1] in ("estimates", "models")
-}
-WITH_SQL = [name for name in QUERIES if name not in WITHOUT_SQL]
+# Estimates and models are tested against error bounds and held-out outcomes instead.
+WITH_SQL = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] not in ("estimates", "models")]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
