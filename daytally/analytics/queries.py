@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally.analytics import audience, messaging, posts, quality, reconciliation, segments, users
-from daytally.operators.activity import user_activity
+from daytally.operators.activity import segment_activity
 from daytally.sources.dataset import read_feed, read_logs, read_messages, read_run_history
 from daytally.storage import scratch_folder
 
@@ -15,7 +15,7 @@ def lossless_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_segment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly measures by gender and age band, with their change from the week before."""
-    return segments.weekly_segment_trend(user_activity(read_logs(spark, data_dir)))
+    return segments.weekly_segment_trend(segment_activity(read_logs(spark, data_dir)))
 
 
 def segment_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daytally.models import ages, automation, churn, clusters, propensity, recommendations
 from daytally.models.forecast import forecast_segments
-from daytally.operators.activity import user_activity, user_measures
+from daytally.operators.activity import segment_activity, user_measures
 from daytally.operators.reports import wide_report
 from daytally.sources.dataset import read_feed, read_logs
 from daytally.storage import Workspace, scratch_folder
@@ -70,4 +70,4 @@ def automated_account_detection(spark: SparkSession, data_dir: str) -> DataFrame
 def organic_wide_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide report without the activity of scripts and shared devices."""
     logs = automation.without_flagged(read_logs(spark, data_dir), automated_account_detection(spark, data_dir))
-    return wide_report(user_activity(logs))
+    return wide_report(segment_activity(logs))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.labels import report_labels
 from daytally.functions.measures import COUNTED_ACTIONS, action_counts, as_rows, is_like, is_view, total, totals
-from daytally.schemas import ATTRIBUTES, MEASURES, MESSAGE_MEASURES, USER_DAY, WIDE_KEY
+from daytally.schemas import ATTRIBUTES, FEED_MEASURES, MEASURES, MESSAGE_MEASURES, USER_DAY, WIDE_KEY
 from daytally.sources.logs import Logs
 
 
@@ -77,10 +77,7 @@ def message_activity(messages: DataFrame, how: str = "inner") -> DataFrame:
 
 
 def join_services(feed_counts: DataFrame, message_counts: DataFrame) -> DataFrame:
-    """Full join of both extracts on date and user, with attributes as `feed_*` and `message_*`.
-
-    Both sides are aggregated already, so a busy account brings one row per set of attributes, not per event.
-    """
+    """Full join of both extracts on date and user, with attributes as `feed_*` and `message_*`."""
     feed_side = feed_counts.withColumnsRenamed({name: f"feed_{name}" for name in ATTRIBUTES})
     message_side = message_counts.withColumnsRenamed({name: f"message_{name}" for name in ATTRIBUTES})
     return feed_side.join(message_side, list(USER_DAY), "full")
@@ -106,10 +103,45 @@ def to_segments(merged: DataFrame, labels: Mapping[str, Column] | None = None) -
 
 
 def user_activity(logs: Logs, how: str = "inner", labels: Mapping[str, Column] | None = None) -> DataFrame:
-    """The labelled, anonymous per-user rows that every report sums up."""
+    """The labelled, anonymous per-user rows whose sums the reports are."""
     return to_segments(merged_activity(logs, how), labels)
 
 
+def merge_by_segment(
+    feed_counts: DataFrame, message_counts: DataFrame, labels: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Merge and label both extracts into rows that have the same sums as `user_activity`, but are fewer.
+
+    A shared account can show thousands of sets of attributes in each service, and pairing them all would be
+    quadratic. So a user's groups with the same labels are pooled first, inside the join's own shuffle, and
+    a pool's counts are multiplied by the number of groups that it would have been paired with.
+    """
+    labels = {**{name: F.col(name) for name in ATTRIBUTES}, **report_labels(), **(labels or {})}
+    is_known = {f"knows_{name}": F.col(name).isNotNull() for name in ATTRIBUTES}
+    feed = _pooled(feed_counts, {**labels, **is_known}, FEED_MEASURES, size="feed_groups")
+    messages = _pooled(message_counts, labels, MESSAGE_MEASURES, size="message_groups")
+
+    def label(name: str) -> Column:
+        from_feed = F.col(f"knows_{name}") | F.col("message_groups").isNull()
+        return F.when(from_feed, F.col(f"feed_{name}")).otherwise(F.col(f"message_{name}")).alias(name)
+
+    def repeated(name: str) -> Column:
+        partners = "message_groups" if name in FEED_MEASURES else "feed_groups"
+        return (F.col(name) * F.coalesce(partners, F.lit(1))).alias(name)
+
+    return join_services(feed, messages).select("event_date", *map(label, ATTRIBUTES), *map(repeated, MEASURES))
+
+
+def _pooled(counts: DataFrame, keys: Mapping[str, Column], measures: Sequence[str], size: str) -> DataFrame:
+    pools = counts.repartition(*USER_DAY).groupBy(*USER_DAY, *(key.alias(name) for name, key in keys.items()))
+    return pools.agg(F.count("*").alias(size), *(F.sum(name).alias(name) for name in measures))
+
+
+def segment_activity(logs: Logs, how: str = "inner", labels: Mapping[str, Column] | None = None) -> DataFrame:
+    """`user_activity` in the pooled form of `merge_by_segment`: the input to use for any report."""
+    return merge_by_segment(feed_activity(logs.feed), message_activity(logs.messages, how), labels)
+
+
 def user_measures(logs: Logs, by: Sequence[str] = ()) -> DataFrame:
     """One row per known user and value of `by`, with everything they did or received counted once.
 

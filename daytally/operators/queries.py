@@ -67,73 +67,79 @@ def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment totals, a missing os included, with every measure as a non-null 64-bit integer."""
-    return reports.segment_totals(user_activity(spark, data_dir))
+    return reports.segment_totals(_segment_activity(spark, data_dir))
 
 
 def sum_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the wide report, computed without being stored."""
-    return reports.wide_report(user_activity(spark, data_dir))
+    return reports.wide_report(_segment_activity(spark, data_dir))
 
 
 def sum_by_key(spark: SparkSession, data_dir: str, key: str = "os") -> DataFrame:
     """The measures of the whole history by one key."""
-    return reports.sum_measures(user_activity(spark, data_dir), [key])
+    return reports.sum_measures(_segment_activity(spark, data_dir), [key])
 
 
 def stamp_event_date(spark: SparkSession, data_dir: str, key: str = "os") -> DataFrame:
     """The measures by one key, each row under the date of its own events."""
-    return reports.wide_report(user_activity(spark, data_dir), [key])
+    return reports.wide_report(_segment_activity(spark, data_dir), [key])
 
 
 def tag_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's totals once per dimension, tagged with that dimension's name and value."""
-    return reports.tag_dimensions(reports.segment_totals(user_activity(spark, data_dir)))
+    return reports.tag_dimensions(reports.segment_totals(_segment_activity(spark, data_dir)))
 
 
 def rename_columns(spark: SparkSession, data_dir: str, name: str = "platform") -> DataFrame:
     """The summary by operating system in the long report's columns, under a dimension name of choice."""
-    return reports.dimension_slice(user_activity(spark, data_dir), "os", name)
+    return reports.dimension_slice(_segment_activity(spark, data_dir), "os", name)
 
 
 def dimension_slice(
     spark: SparkSession, data_dir: str, dimension: str = "age", name: str = "age_years"
 ) -> DataFrame:
     """A long-form summary along any raw attribute; by default, age in single years."""
-    return reports.dimension_slice(coalesce_attributes(spark, data_dir), dimension, name)
+    labels = {**dict.fromkeys(ATTRIBUTES, F.lit("any")), dimension: F.col(dimension)}
+    pooled = activity.segment_activity(read_logs(spark, data_dir), labels=labels)
+    return reports.dimension_slice(pooled, dimension, name)
 
 
 def slice_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gender rows of the long report."""
-    return reports.dimension_slice(user_activity(spark, data_dir), "gender")
+    return reports.dimension_slice(_segment_activity(spark, data_dir), "gender")
 
 
 def slice_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operating-system rows of the long report."""
-    return reports.dimension_slice(user_activity(spark, data_dir), "os")
+    return reports.dimension_slice(_segment_activity(spark, data_dir), "os")
 
 
 def slice_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age-band rows of the long report."""
-    return reports.dimension_slice(user_activity(spark, data_dir), "age")
+    return reports.dimension_slice(_segment_activity(spark, data_dir), "age")
 
 
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three slices, each summed on its own and then stacked; the same rows as the long report."""
-    totals = Workspace(spark, "totals").save(reports.segment_totals(user_activity(spark, data_dir)))
+    totals = Workspace(spark, "totals").save(reports.segment_totals(_segment_activity(spark, data_dir)))
     return reports.stack(reports.dimension_slice(totals, dimension) for dimension in ATTRIBUTES)
 
 
 def engagement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily subtotal over gender, operating system and age band."""
-    return reports.engagement_cube(reports.segment_totals(user_activity(spark, data_dir)))
+    return reports.engagement_cube(reports.segment_totals(_segment_activity(spark, data_dir)))
 
 
 def local_day_report(spark: SparkSession, data_dir: str, zone: str = "Asia/Kolkata") -> DataFrame:
     """The long report with days cut at midnight in `zone`."""
-    return reports.long_report(activity.user_activity(read_logs(spark, data_dir).in_zone(zone)))
+    return reports.long_report(activity.segment_activity(read_logs(spark, data_dir).in_zone(zone)))
 
 
 def reports_as_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide report as each day's last successful run saw it."""
     logs = as_published(read_logs(spark, data_dir), read_run_history(spark, data_dir))
-    return reports.wide_report(activity.user_activity(logs))
+    return reports.wide_report(activity.segment_activity(logs))
+
+
+def _segment_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.segment_activity(read_logs(spark, data_dir))

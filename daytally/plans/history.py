@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import is_on_days, moment
-from daytally.operators.activity import user_activity
+from daytally.operators.activity import segment_activity
 from daytally.operators.publication import publication_cutoffs
 from daytally.operators.reports import distinct_days, report_changes, segment_totals, wide_report
 from daytally.plans.targets import REPORTS, ReportTables
@@ -27,7 +27,7 @@ def backfill(logs: Logs, tables: ReportTables, progress_folder: str) -> list[str
     totals_name = (progress / "totals.done").read_text()
     if not totals_name:
         totals_name = f"totals-{uuid.uuid4().hex}"
-        segment_totals(user_activity(logs)).write.parquet((progress / totals_name).path)
+        segment_totals(segment_activity(logs)).write.parquet((progress / totals_name).path)
         (progress / "totals.done").write_text(totals_name)
 
     pending = [name for name in tables.by_name() if not (progress / f"{name}.done").exists()]
@@ -51,7 +51,7 @@ def catch_up(
     day = F.col("event_date")
     covered = distinct_days(publication_cutoffs(runs))
     missed = logs.where(day.between(first_day, last_day) & ~is_on_days(day, covered))
-    with held(segment_totals(user_activity(missed)), "catch-up") as totals:
+    with held(segment_totals(segment_activity(missed)), "catch-up") as totals:
         days = distinct_days(totals)
         for name, table in tables.by_name().items():
             table.create()
@@ -68,7 +68,7 @@ def restate(logs: Logs, tables: ReportTables, since: datetime) -> DataFrame:
     """
     days = distinct_days(logs.dated().where(F.col("inserted_at") >= moment(since)).events())
     tables.create()
-    with held(segment_totals(user_activity(logs.on_days(days))), "restatement") as totals:
+    with held(segment_totals(segment_activity(logs.on_days(days))), "restatement") as totals:
         changes = Workspace(logs.spark, "changes").save(report_changes(tables.wide.read(days), wide_report(totals)))
         for name, table in tables.by_name().items():
             table.replace_days(REPORTS[name](totals), days)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daytally import schemas
 from daytally.functions.dates import event_date, moment, utc_now
 from daytally.functions.measures import totals
-from daytally.operators.activity import user_activity
+from daytally.operators.activity import segment_activity
 from daytally.operators.reports import distinct_days, stack
 from daytally.plans.targets import ReportTables
 from daytally.sinks import DayTable, FolderTable
@@ -55,7 +55,7 @@ def report_from_deliveries(
     with held(feed_lines, "feed-lines") as feed, held(message_lines, "message-lines") as messages:
         broken = quarantine_rows(stack([feed, messages]), moment(utc_now()))
         FolderTable(spark, quarantine_folder, QUARANTINE).append(broken)
-        tables.append(user_activity(Logs.checked(deliveries.accepted(feed), deliveries.accepted(messages))))
+        tables.append(segment_activity(Logs.checked(deliveries.accepted(feed), deliveries.accepted(messages))))
 
 
 def merge_into_log(validated: DataFrame, log: DayTable) -> DataFrame:

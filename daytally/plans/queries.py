@@ -12,7 +12,7 @@ from daytally import schemas
 from daytally.analytics.reconciliation import audit_reports
 from daytally.functions.dates import event_date, moment
 from daytally.functions.measures import totals
-from daytally.operators.activity import user_activity
+from daytally.operators.activity import segment_activity
 from daytally.operators.reports import stack
 from daytally.plans import history, ingest, landing
 from daytally.plans.nightly import run_nightly
@@ -46,7 +46,7 @@ def append_runs(
 def rerun_day(spark: SparkSession, data_dir: str, run_date: date = _RUN_DATE, attempts: int = 2) -> DataFrame:
     """A wide table of the events that arrived on their own day, after reruns brought one day up to date."""
     logs, tables = read_logs(spark, data_dir), _scratch_reports(spark)
-    tables.append(user_activity(logs.where(event_date(F.col("inserted_at")) <= F.col("event_date"))))
+    tables.append(segment_activity(logs.where(event_date(F.col("inserted_at")) <= F.col("event_date"))))
     for _ in range(attempts):
         run_nightly(logs, tables, run_date, replace=True)
     return tables.wide.read()
@@ -71,14 +71,14 @@ def catch_up_missed_days(spark: SparkSession, data_dir: str, first_day: date = d
 def restate_late_days(spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 2, 5)) -> DataFrame:
     """The changes that events inserted from `since` on make to the wide report that was loaded before."""
     logs, tables = read_logs(spark, data_dir), replace(_scratch_reports(spark), long=None)
-    tables.append(user_activity(logs.where(F.col("inserted_at") < moment(since))))
+    tables.append(segment_activity(logs.where(F.col("inserted_at") < moment(since))))
     return history.restate(logs, tables, since)
 
 
 def report_table_audit(spark: SparkSession, data_dir: str, run_date: date = _RUN_DATE) -> DataFrame:
     """The health of each stored day, after a full load and a retried run that appended only its wide rows."""
     logs, tables = read_logs(spark, data_dir), _scratch_reports(spark)
-    tables.append(user_activity(logs))
+    tables.append(segment_activity(logs))
     run_nightly(logs, replace(tables, long=None), run_date)
     return audit_reports(tables.wide.read(), tables.long.read())
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from daytally.operators import reports
-from daytally.operators.activity import user_activity
+from daytally.operators.activity import segment_activity
 from daytally.schemas import ATTRIBUTES, LONG_REPORT, WIDE_REPORT
 from daytally.sinks import CatalogTable, FolderTable
 from daytally.sources.dataset import read_logs
@@ -18,28 +18,28 @@ from daytally.storage import held, scratch_folder
 def wide_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report by date, gender, operating system and age band, loaded into a folder."""
     table = FolderTable(spark, scratch_folder(spark, "wide"), WIDE_REPORT)
-    table.append(reports.wide_report(user_activity(read_logs(spark, data_dir))))
+    table.append(reports.wide_report(segment_activity(read_logs(spark, data_dir))))
     return table.read()
 
 
 def long_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stacked summaries by gender, by operating system and by age band, loaded into a folder."""
     table = FolderTable(spark, scratch_folder(spark, "long"), LONG_REPORT)
-    table.append(reports.long_report(user_activity(read_logs(spark, data_dir))))
+    table.append(reports.long_report(segment_activity(read_logs(spark, data_dir))))
     return table.read()
 
 
 def load_wide_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide report, loaded into a catalog table."""
     with _scratch_catalog_table(spark, WIDE_REPORT) as table:
-        table.append(reports.wide_report(user_activity(read_logs(spark, data_dir))))
+        table.append(reports.wide_report(segment_activity(read_logs(spark, data_dir))))
     return _files_of(table)
 
 
 def load_long_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long report, loaded into a catalog table."""
     with _scratch_catalog_table(spark, LONG_REPORT) as table:
-        table.append(reports.long_report(user_activity(read_logs(spark, data_dir))))
+        table.append(reports.long_report(segment_activity(read_logs(spark, data_dir))))
     return _files_of(table)
 
 
@@ -47,7 +47,7 @@ def create_table_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """A catalog table that is created, given the wide report and created again, which keeps its rows."""
     with _scratch_catalog_table(spark, WIDE_REPORT) as table:
         table.create()
-        table.append(reports.wide_report(user_activity(read_logs(spark, data_dir))))
+        table.append(reports.wide_report(segment_activity(read_logs(spark, data_dir))))
         table.create()
     return _files_of(table)
 
@@ -55,7 +55,7 @@ def create_table_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long report, loaded one slice at a time; each append leaves the earlier ones in place."""
     table = FolderTable(spark, scratch_folder(spark, "slices"), LONG_REPORT)
-    with held(reports.segment_totals(user_activity(read_logs(spark, data_dir))), "totals") as totals:
+    with held(reports.segment_totals(segment_activity(read_logs(spark, data_dir))), "totals") as totals:
         for dimension in ATTRIBUTES:
             table.append(reports.dimension_slice(totals, dimension))
     return table.read()

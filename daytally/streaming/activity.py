@@ -112,5 +112,5 @@ def _message_activity_of(users: DataFrame, pairs: DataFrame) -> DataFrame:
 def _contribution(users: DataFrame, tallies: DataFrame, sign: int) -> DataFrame:
     in_feed = F.col("service") == "feed"
     feed = activity.per_user_day(matching(tallies.where(in_feed), users), *totals(FEED_MEASURES))
-    rows = activity.to_segments(activity.merge_services(feed, _message_activity_of(users, tallies.where(~in_feed))))
+    rows = activity.merge_by_segment(feed, _message_activity_of(users, tallies.where(~in_feed)))
     return rows.withColumns({"members": F.lit(sign), **{name: F.col(name) * sign for name in MEASURES}})

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from daytally.catalogue import all_queries
-from daytally.operators.activity import user_activity
+from daytally.operators.activity import segment_activity
 from daytally.sources.dataset import read_logs
 from tests.rows import DAY
 
@@ -42,7 +42,7 @@ def test_no_python_no_cross_join_and_only_bounded_broadcasts(spark, small_data,
 
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata"])
 def test_the_day_filter_and_the_column_list_reach_every_scan(spark, small_data, plan_of, zone):
-    plan = plan_of(user_activity(read_logs(spark, small_data).on_day(DAY, zone)))
+    plan = plan_of(segment_activity(read_logs(spark, small_data).on_day(DAY, zone)))
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert scans
     for scan in scans:
@@ -55,6 +55,11 @@ def test_rankings_are_cut_before_the_shuffle(spark, small_data, plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(QUERIES[name](spark, small_data)))
 
 
+def test_pooling_adds_no_shuffle_to_the_merge(spark, small_data, plan_of):
+    pooled = plan_of(segment_activity(read_logs(spark, small_data)))
+    assert pooled.count("Exchange") == plan_of(QUERIES["user_activity"](spark, small_data)).count("Exchange")
+
+
 def test_per_user_measures_read_each_log_once_and_join_nothing(spark, small_data, plan_of):
     plan = plan_of(QUERIES["service_overlap"](spark, small_data))
     assert plan.count("FileScan") == 2 and "Join" not in plan

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from daytally.functions.labels import gender_label
 from daytally.operators import activity, reports
 from daytally.schemas import ATTRIBUTES, LONG_REPORT, WIDE_REPORT
+from daytally.sources.dataset import read_logs
 from tests import worked_day
 from tests.compare import in_order, rows_of
 from tests.rows import DAY, action, at, logs_of, message
@@ -52,6 +53,22 @@ def test_two_devices_in_each_service_make_four_rows(spark):
     assert activity.user_activity(logs).count() == 4
 
 
+@pytest.mark.parametrize("how", ["inner", "full"])
+def test_pooled_activity_has_the_sums_of_user_activity(spark, awkward_data, how):
+    logs = read_logs(spark, awkward_data)
+    labels = {"os": F.coalesce(F.lower("os"), F.lit("?")), "age": F.when(~F.col("age").eqNullSafe(30), "not 30")}
+    for chosen in (None, labels):
+        expected = rows_of(reports.segment_totals(activity.user_activity(logs, how, chosen)))
+        assert rows_of(reports.segment_totals(activity.segment_activity(logs, how, chosen))) == expected
+
+
+def test_a_shared_account_is_summed_without_pairing_its_variants(spark):
+    variants = logs_of(spark, [action(NOON, 1)], [message(NOON, 1, 1)]).map(
+        lambda log: log.withColumn("age", F.explode(F.sequence(F.lit(61), F.lit(100_060))))
+    )
+    assert rows_of(activity.segment_activity(variants).select("views", "messages_received")) == [(10**10, 10**15)]
+
+
 def test_messages_without_a_party_count_for_nothing_but_still_match(spark):
     logs = logs_of(spark, messages=[message(NOON, 1, None), message(NOON, None, 1)])
     assert rows_of(activity.message_activity(logs.messages)) == [(DAY, 1, 1, "iOS", 30, 0, 0, 0, 0)]
