@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daytally.functions.measures import totals
 from daytally.graph.links import acquaintances, both_ways
 from daytally.operators.joins import HotKeys, salted_join
-from daytally.operators.ordered import top_per_group, with_position
+from daytally.operators.ordered import top_per_group, with_position, with_positions_up_to
 from daytally.operators.reports import stack
 from daytally.storage import Workspace
 
@@ -73,10 +73,8 @@ def _met_through_hubs(
     )
     members = users.select("group", F.col("user_id").alias("other"), _id_range(users).alias("id_range"))
     by_id = with_position(members, "position", keys=["group"], order=["other"], chunk=F.col("id_range"))
-    positions = F.explode(F.sequence(F.lit(1), "depth"))
     pool = (
-        _related_groups(users, min_shared)
-        .withColumn("position", positions)
+        with_positions_up_to(_related_groups(users, min_shared), F.col("depth"))
         .join(by_id, ["group", "position"])
         .select(F.col("asking").alias("group"), "other", "overlap", "id_range")
     )
@@ -85,7 +83,7 @@ def _met_through_hubs(
 
     # All members of a large group read the same few places.
     place = F.concat_ws(":", "group", "position").alias("place")
-    wanted = users.withColumn("position", positions).select(place, "user_id")
+    wanted = with_positions_up_to(users, F.col("depth")).select(place, "user_id")
     return salted_join(wanted, ranking.select(place, "other"), "place").drop("place")
 
 

@@ -2,14 +2,21 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.labels import report_labels
 from daytally.functions.measures import event_counts
 from daytally.sources.logs import Logs
 
-_SERIES = ["gender", "age", "measure"]
+_SERIES = ("gender", "age", "measure")
+
+# The weekday pattern of all segments together weighs as much as this many daily events of a segment's own.
+_SHARED_PATTERN_EVENTS = 5000
+
+# A count is believed up to this factor, plus this many events, from the median of the week around it.
+_PLAUSIBLE_FACTOR = 1.5
+_PLAUSIBLE_SLACK = 10
 
 
 def forecast_segments(
@@ -17,37 +24,48 @@ def forecast_segments(
 ) -> DataFrame:
     """Learn from `first_day` to `last_day` and forecast the days after, beside their `actual` counts so far.
 
-    A forecast is a segment's level times a weekday factor. Factors are pooled over the segments of a
-    measure, since small segments are too noisy to show their own. The level is an exponentially weighted
-    mean, so it follows growth.
+    A forecast is a segment's level times its weekday pattern. Small segments are too noisy to show a pattern
+    and lean on that of all segments. The level is an exponentially weighted mean, so it follows growth.
+    Spikes and outages are clipped first, or one bad day would colour the weeks after it.
     """
-    day, actual, end = F.col("event_date"), F.col("actual"), last_day + timedelta(days=horizon_days)
-    counted = (
+    day, seen, pattern = F.col("event_date"), F.col("seen"), F.col("pattern")
+    is_past, weekday = day <= last_day, F.dayofweek(day)
+    in_order = Window.partitionBy(*_SERIES).orderBy(day)
+
+    def mean_by(*keys: Column | str) -> Column:
+        return F.avg(seen).over(Window.partitionBy(*keys))
+
+    usual = F.percentile(F.when(is_past, F.col("actual")), 0.5).over(in_order.rowsBetween(-3, 3))
+    lowest, highest = usual / _PLAUSIBLE_FACTOR - _PLAUSIBLE_SLACK, usual * _PLAUSIBLE_FACTOR + _PLAUSIBLE_SLACK
+    shared_pattern = F.try_divide(mean_by("measure", weekday), mean_by("measure"))
+    weight = F.when(is_past, 0.5 ** (F.datediff(F.lit(last_day), day) / half_life_days))
+    level = F.try_divide(F.sum(weight * seen).over(in_order), F.sum(weight * pattern).over(in_order))
+    return (
+        _daily_series(logs, first_day, last_day, last_day + timedelta(days=horizon_days))
+        .withColumn("seen", F.when(is_past, F.least(F.greatest("actual", lowest), highest)))
+        .withColumn("pattern", mean_by(*_SERIES, weekday) + _SHARED_PATTERN_EVENTS * shared_pattern)
+        .withColumn("forecast", F.coalesce(level * pattern, F.lit(0.0)))
+        .where(~is_past)
+        .drop("seen", "pattern")
+    )
+
+
+def _daily_series(logs: Logs, first_day: date, last_day: date, end: date) -> DataFrame:
+    """The `actual` count on every day up to `end`, of each series that had any by `last_day`."""
+    day, actual = F.col("event_date"), F.col("actual")
+    return (
         logs.events()
         .where(day.between(first_day, end))
         .withColumns(report_labels())
         .groupBy(day, "gender", "age")
         .agg(*event_counts())
         .unpivot(["event_date", "gender", "age"], None, "measure", "actual")
-    )
-    is_past = day <= last_day
-    every_day = (
-        counted.groupBy(*_SERIES)
+        .groupBy(*_SERIES)
         .agg(
             F.map_from_entries(F.collect_list(F.struct(day, actual))).alias("by_day"),
-            F.bool_or(is_past & (actual > 0)).alias("has_history"),
+            F.bool_or((day <= last_day) & (actual > 0)).alias("has_history"),
         )
         .where("has_history")
         .withColumn("event_date", F.explode(F.sequence(F.lit(first_day), F.lit(end))))
         .select(day, *_SERIES, F.coalesce(F.try_element_at("by_day", day), F.lit(0)).alias("actual"))
     )
-    factor = F.avg(F.when(is_past, actual)).over(Window.partitionBy("measure", F.dayofweek(day)))
-    weight = F.when(is_past, 0.5 ** (F.datediff(F.lit(last_day), day) / half_life_days))
-    in_day_order = Window.partitionBy(*_SERIES).orderBy(day)
-    level = F.try_divide(F.sum(weight * actual).over(in_day_order), F.sum(weight * F.col("factor")).over(in_day_order))
-    return (
-        every_day.withColumn("factor", factor)
-        .withColumn("forecast", F.coalesce(level * F.col("factor"), F.lit(0.0)))
-        .where(~is_past)
-        .drop("factor")
-    )

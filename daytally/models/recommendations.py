@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from daytally.functions.measures import is_like
 from daytally.models.fitted import Clusters
 from daytally.operators.joins import salted_join
-from daytally.operators.ordered import top_per_group, with_position
+from daytally.operators.ordered import top_per_group, with_position, with_positions_up_to
 from daytally.storage import held
 
 _FACTORS = 8
@@ -53,7 +53,7 @@ def recommend(feed: DataFrame, cutoff: date, model_folder: str, limit: int = 10)
     met = _history(feed, cutoff).select("user_id", "post_id")
     depths = tastes.join(met.groupBy("user_id").count(), "user_id", "left").fillna(0, ["count"])
     unseen = (
-        depths.withColumn("position", F.explode(F.sequence(F.lit(1), F.col("count") + limit)))
+        with_positions_up_to(depths, F.col("count") + limit)
         .join(rankings, ["taste", "position"])
         .join(met, ["user_id", "post_id"], "left_anti")
     )

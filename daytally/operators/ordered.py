@@ -17,6 +17,7 @@ from daytally.functions.dates import slot_number
 from daytally.functions.measures import totals
 
 _TIME_CHUNK = timedelta(hours=1)
+_POSITIONS_PER_BLOCK = 10_000
 
 
 def time_chunk(at: str = "time") -> Column:
@@ -121,6 +122,14 @@ def with_position(
     return numbered.withColumnRenamed("running_total", name)
 
 
+def with_positions_up_to(rows: DataFrame, depth: Column) -> DataFrame:
+    """Repeat each row for every `position` from 1 to its positive `depth`, without one array of them all."""
+    first = F.col("_first")
+    blocks = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), depth, F.lit(_POSITIONS_PER_BLOCK))))
+    positions = F.sequence(first, F.least(first + _POSITIONS_PER_BLOCK - 1, depth))
+    return blocks.withColumn("position", F.explode(positions)).drop("_first")
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """Keep the first `limit` rows of each group and number them as `place`.
 

@@ -66,9 +66,9 @@ def merge_into_log(validated: DataFrame, log: DayTable) -> DataFrame:
     `lines_skipped` per `event_date`.
     """
     identity = [name for name in log.schema.names if name != "inserted_at"]
-    loaded_at = moment(utc_now())
+    events = deliveries.accepted(validated).withColumn("event_date", event_date(F.col("time")))
     log.create()
-    with held(log_rows(deliveries.accepted(validated), loaded_at).select(*identity), "delivered") as delivered:
+    with held(events.select(*identity), "delivered") as delivered:
         stored = log.read(distinct_days(delivered)).select(*identity)
         compared = Workspace(log.spark, "merge").save(
             stack([delivered.withColumn("lines", F.lit(1)), stored.withColumn("stored", F.lit(1))])
@@ -77,7 +77,7 @@ def merge_into_log(validated: DataFrame, log: DayTable) -> DataFrame:
             .where(F.col("lines") > 0)
         )
     is_new = F.col("stored") == 0
-    log.append(log_rows(compared.where(is_new), loaded_at))
+    log.append(log_rows(compared.where(is_new), moment(utc_now())))
     return compared.groupBy("event_date").agg(
         F.count_if(is_new).alias("rows_inserted"), (F.sum("lines") - F.count_if(is_new)).alias("lines_skipped")
     )

@@ -4,8 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these. Forced skew handling lets Spark split a hot join key even where the split
-# costs a further shuffle.
+# No result depends on any setting here. These two are fixed when a session starts: streams and iterative
+# jobs plan the same steps again and again, so they gain from keeping compiled code and not tracing calls.
+STARTUP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Forced skew handling lets Spark split a hot join key even where the split costs a further shuffle.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -14,8 +20,8 @@ DEFAULT_SETTINGS = {
 
 
 def open_session(name: str = "daytally", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or start a session. `settings` and the cluster's own configuration win over the defaults."""
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+    """Get or start a session. `settings` and the cluster's own configuration win over `DEFAULT_SETTINGS`."""
+    spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     configured = spark.sparkContext.getConf()
     for key, value in DEFAULT_SETTINGS.items():
         if not configured.contains(key):

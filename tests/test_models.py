@@ -161,6 +161,12 @@ def test_a_steady_weekly_pattern_is_forecast_exactly(spark):
     assert [row[-1] for row in forecast] == pytest.approx(range(7))
 
 
+def test_one_day_of_copies_barely_moves_the_forecast(spark):
+    feed = [action(at("12:00", day), 1) for day in range(28) for _ in range(20_000 if day == 17 else 100)]
+    forecast = rows_of(forecast_segments(logs_of(spark, feed), DAY, DAY + timedelta(days=27)))
+    assert [row[-1] for row in forecast] == pytest.approx([100] * 7, rel=0.2)
+
+
 def test_age_bands_beat_the_commonest_without_using_held_out_ages(spark, large_data, tmp_path):
     users = rows_of(queries.age_band_imputation(spark, large_data))
     known, predicted = np.array([row[1:] for row in users if row[0] % 5 == 0 and row[1]]).T

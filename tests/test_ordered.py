@@ -6,7 +6,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from daytally.operators.ordered import with_nearest, with_running_total
+from daytally.operators.ordered import changes_of, with_nearest, with_positions_up_to, with_running_total
 from tests.compare import rows_of
 
 _draw = random.Random(3)
@@ -38,6 +38,18 @@ def test_nearest_value(frame, width, forward, inclusive):
         assert rows_of(result) == rows
 
 
+@pytest.mark.parametrize("width", [1, 7, 1000])
+def test_changes(frame, width):
+    expected = [(*next(run), flag) for rows in KEYS for flag, run in groupby(rows, key=lambda row: row[2] is None)]
+    flagged, chunk = frame.withColumn("flag", F.col("value").isNull()), F.floor(F.col("step") / width)
+    assert rows_of(changes_of(flagged, "flag", keys=["key"], order="step", chunk=chunk)) == expected
+
+
+@pytest.mark.parametrize("depth", [1, 10_000, 20_001])
+def test_positions_have_no_gaps_between_blocks(spark, depth):
+    assert rows_of(with_positions_up_to(spark.range(1), F.lit(depth))) == [(0, place + 1) for place in range(depth)]
+
+
 @pytest.mark.parametrize("width", [1, 7, 1000])
 def test_running_total(frame, width):
     expected = []
