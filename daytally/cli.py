@@ -83,13 +83,14 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Correct the days that gained events since a given time."""
-    changes = history.restate(_logs(spark, args).in_zone(args.zone), _reports(spark, args), args.since)
+    """Correct the finished days that gained events since a given time."""
+    logs = _logs(spark, args).in_zone(args.zone).where(F.col("event_date") <= report_day(zone=args.zone))
+    changes = history.restate(logs, _reports(spark, args), args.since)
     print(f"changed {changes.count()} rows of the wide report")
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy both logs into folders by event date."""
+    """Copy both logs into folders by event date, replacing each day that they hold."""
     landing.land_logs(_logs(spark, args), args.output)
 
 

@@ -3,13 +3,14 @@
 import json
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daytally.functions.dates import Days
+from daytally.functions.dates import EPOCH, ONE_DAY, Days
 from daytally.operators.joins import excluding
 from daytally.schemas import SchemaError, conform, no_rows
-from daytally.sinks.base import DayTable, WrittenDays
+from daytally.sinks.base import DayTable
 from daytally.storage import Location
 
 # How Spark names the subfolders of a table that is partitioned by `event_date`.
@@ -71,11 +72,19 @@ class FolderTable(DayTable):
             nothing.write.mode("overwrite").parquet(self._folder_of(day))
 
     def _overwrite(self, rows: DataFrame) -> set[date | None]:
-        """Spark swaps only the partitions that it has rows for, and only after all tasks have finished."""
-        written = WrittenDays(self._arranged(rows))
-        writer = written.rows.write.partitionBy(*self.partition_columns)
+        """Swap the partitions that have rows, once all tasks have finished, and return their days.
+
+        The days are observed during the write, as numbers: dates would pass through Java's partly Julian calendar.
+        """
+        observation, number = Observation(), F.unix_date("event_date")
+        observed = self._arranged(rows).observe(
+            observation, F.collect_set(number).alias("numbers"), F.count_if(number.isNull()).alias("undated")
+        )
+        writer = observed.write.partitionBy(*self.partition_columns)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.name)
-        return written.days()
+        seen = observation.get
+        dates = {EPOCH.date() + days * ONE_DAY for days in seen["numbers"]}
+        return dates | {None} if seen["undated"] else dates
 
     def _folder_of(self, day: date | None) -> str:
         return f"{self.name}/{_DAY_PREFIX}{_NO_DAY if day is None else day.isoformat()}"

@@ -1,13 +1,15 @@
 import json
+from datetime import timedelta
 
 import pytest
 
 from daytally.cli import main
+from daytally.functions.dates import utc_now
 from daytally.plans.profiles import ProfileTable
 from daytally.plans.targets import ReportTables
 from tests import worked_day
 from tests.compare import rows_of
-from tests.rows import DAY, at, raw
+from tests.rows import DAY, action, at, raw
 
 
 @pytest.fixture
@@ -58,6 +60,12 @@ def test_backfill_then_restate(run, tables):
     assert run(f"restate {LOGS} {REPORTS} --since 2024-01-15") == "changed 1 rows of the wide report\n"
 
 
+def test_restating_leaves_unfinished_days_to_the_nightly_run(spark, run, tmp_path):
+    unfinished = raw(spark, "feed_actions", [action(utc_now() + timedelta(minutes=5), 1)])
+    unfinished.write.mode("append").parquet(f"{tmp_path}/feed_actions.parquet")
+    assert run(f"restate {LOGS} {REPORTS} --since 2024-02-01") == "changed 0 rows of the wide report\n"
+
+
 def test_catch_up(spark, run, tables, tmp_path):
     raw(spark, "report_runs", [(1, DAY, 1, at("00:00"), "success")]).write.parquet(f"{tmp_path}/runs")
     assert run(f"catch-up {LOGS} {REPORTS} --runs @/runs --first-day 2024-01-01") == "caught up on 2 days\n"

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from daytally import schemas
@@ -53,6 +54,15 @@ def test_replacing_is_repeatable_and_confined_to_its_days(open_table, frame):
     assert rows_of(open_table().read()) == [(FIRST, "new", 9), *STORED[1:]]
 
 
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_replacing_ignores_the_overwrite_mode_of_the_rows_session(spark, open_table, frame, mode):
+    other_session = spark.newSession()
+    other_session.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    open_table().append(frame(STORED))
+    open_table().replace_days(other_session.createDataFrame([(FIRST, "new", 9)], SCHEMA), [FIRST, None])
+    assert rows_of(open_table().read()) == [(FIRST, "new", 9), STORED[1]]
+
+
 def test_replacing_with_nothing_clears_the_day(open_table, frame):
     open_table().append(frame(STORED))
     open_table().replace_days(frame([]), [FIRST, None, date(2030, 1, 1)])
@@ -101,7 +111,7 @@ def test_an_external_table_adopts_the_days_in_its_folder(spark, tmp_path, frame)
 
 def test_an_unpartitioned_catalog_table_is_not_overwritten(spark, frame):
     frame(STORED).write.saveAsTable("unpartitioned")
-    with pytest.raises(ValueError, match="not partitioned"):
+    with pytest.raises(AnalysisException, match="(?i)partition"):
         CatalogTable(spark, "unpartitioned", SCHEMA).replace_days(frame([]), [FIRST])
     assert rows_of(spark.table("unpartitioned")) == STORED
 

@@ -10,6 +10,7 @@ from daytally.analytics.messaging import with_answers
 from daytally.analytics.users import user_sessions
 from daytally.functions.measures import event_counts
 from daytally.operators import activity, reports
+from daytally.plans.targets import ReportTables
 from daytally.schemas import MESSAGE_EVENT, SchemaError
 from daytally.sinks import FolderTable
 from daytally.sources.dataset import read_logs, read_raw
@@ -108,8 +109,13 @@ def test_the_result_survives_shuffled_arrival_and_a_failed_batch(spark, awkward_
         assert rows_of(table.read().select(expected.columns)) == rows_of(expected) != []
 
 
-def test_a_report_row_goes_when_its_last_user_moves(spark, tmp_path):
-    job = ReportStream(spark, str(tmp_path))
+@pytest.mark.parametrize("target", ["folder", "catalog", "database"])
+def test_a_report_row_goes_when_its_last_user_moves(spark, tmp_path, database, target):
+    tables = {
+        "catalog": ReportTables.in_catalog(spark, "live_wide", "live_long"),
+        "database": ReportTables.in_database(spark, database, "live_wide", "live_long"),
+    }
+    job = ReportStream(spark, str(tmp_path), tables.get(target))
     job.apply(logs_of(spark, messages=[message(at("09:00"), 1, 1, os="Watch")]).events(), 0)
     assert rows_of(job.tables.wide.read().select("os", "views", "messages_sent")) == [("Watch", 0, 1)]
     job.apply(logs_of(spark, [action(at("08:00"), 1, os="iOS")]).events(), 1)
