@@ -1,16 +1,17 @@
 """People whom a user may know, by the contacts that the two share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.measures import totals
 from daytally.graph.links import acquaintances, both_ways
-from daytally.operators.joins import HotKeys, salted_join
+from daytally.operators.joins import HotKeys, salted_join, shuffle_width
 from daytally.operators.ordered import top_per_group, with_position, with_positions_up_to
 from daytally.operators.reports import stack
 from daytally.storage import Workspace
 
 _ID_RANGES = 256
+_LANES_PER_HUB = 32
 
 
 def suggest_contacts(messages: DataFrame, limit: int = 5, min_shared: int = 2, hub_size: int = 200) -> DataFrame:
@@ -29,13 +30,14 @@ def suggest_contacts(messages: DataFrame, limit: int = 5, min_shared: int = 2, h
         links.groupBy("via").agg(F.count("*").alias("via_size")), hubs=F.count_if(is_hub)
     )
     largest = HotKeys(links, "via")
-    ordinary = largest.join(links, sizes.where(is_hub), "via", "left_anti")
     hubs = workspace.save(
         largest.join(links, sizes.where(is_hub), "via")
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list(F.struct("via_size", "via")))["via"].alias("hubs"))
     )
 
+    # Spark sizes tasks by their input, so a join that multiplies rows is spread out by hand.
+    ordinary = largest.join(links, sizes.where(is_hub), "via", "left_anti").repartition(shuffle_width(links), "via")
     two_steps = ordinary.join(ordinary.withColumnRenamed("user_id", "other"), "via")
     sightings = [two_steps.withColumn("shared", F.lit(1)), known.withColumn("known", F.lit(1))]
     if seen["hubs"] >= min_shared:
@@ -66,15 +68,16 @@ def _met_through_hubs(
     further down has `limit` strangers ahead of them, and can place only through an ordinary contact.
     """
     depths = known.groupBy("user_id").agg((F.count("*") + limit + 1).alias("depth"))
-    users = workspace.save(
-        hubs.where(F.array_size("hubs") >= min_shared)
-        .withColumn("group", F.md5(F.col("hubs").cast("string")))
-        .join(depths, "user_id")
+    eligible = hubs.where(F.array_size("hubs") >= min_shared).join(depths, "user_id")
+    eligible = workspace.save(eligible.withColumn("digest", F.md5(F.col("hubs").cast("string"))))
+    groups = eligible.groupBy("digest", "hubs").agg(
+        F.min("user_id").alias("group"), F.count("*").alias("members"), F.max("depth").alias("depth")
     )
+    users = workspace.save(salted_join(eligible.drop("hubs"), groups.select("digest", "group"), "digest"))
     members = users.select("group", F.col("user_id").alias("other"), _id_range(users).alias("id_range"))
     by_id = with_position(members, "position", keys=["group"], order=["other"], chunk=F.col("id_range"))
     pool = (
-        with_positions_up_to(_related_groups(users, min_shared), F.col("depth"))
+        with_positions_up_to(_related_groups(groups.drop("digest"), min_shared), F.col("depth"))
         .join(by_id, ["group", "position"])
         .select(F.col("asking").alias("group"), "other", "overlap", "id_range")
     )
@@ -87,24 +90,28 @@ def _met_through_hubs(
     return salted_join(wanted, ranking.select(place, "other"), "place").drop("place")
 
 
-def _related_groups(users: DataFrame, min_shared: int) -> DataFrame:
-    """Each `asking` group with every `group` that shares enough hubs, and the `depth` to which it reads that."""
-    groups = users.groupBy("group", "hubs").agg(F.count("*").alias("members"), F.max("depth").alias("depth"))
+def _related_groups(groups: DataFrame, min_shared: int) -> DataFrame:
+    """Each `asking` group with the groups that can reach its ranking, and the `depth` to which it reads them.
 
+    A group is named after its smallest id, so each related group puts at least one user ahead of all that
+    follow it, and only the first `depth` of them matter.
+    """
     # Groups that share `min_shared` hubs also share one outside their `min_shared - 1` largest.
     probes = groups.withColumn("hub", F.explode(F.slice("hubs", 1, F.array_size("hubs") - min_shared + 1)))
-    return (
-        probes.alias("ours")
-        .join(probes.alias("theirs"), "hub")
-        .select(
-            F.col("ours.group").alias("asking"),
-            F.col("theirs.group"),
-            F.array_size(F.array_intersect("ours.hubs", "theirs.hubs")).alias("overlap"),
-            F.least("ours.depth", "theirs.members").alias("depth"),
-        )
-        .where(F.col("overlap") >= min_shared)
-        .distinct()
+    ours = probes.withColumn("lane", F.pmod(F.hash("group"), _LANES_PER_HUB))
+    theirs = probes.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES_PER_HUB - 1))))
+    related = (
+        ours.repartition(shuffle_width(groups), "hub", "lane")
+        .alias("ours")
+        .join(theirs.alias("theirs"), ["hub", "lane"])
+        .withColumn("shared", F.explode(F.array(F.array_intersect("ours.hubs", "theirs.hubs"))))
+        .where((F.array_size("shared") >= min_shared) & (F.get("shared", 0) == F.col("hub")))
+        .select(F.col("ours.group").alias("asking"), "ours.depth", "theirs.group", "theirs.members", "shared")
+        .withColumn("overlap", F.array_size("shared"))
     )
+    rank = F.row_number().over(Window.partitionBy("asking").orderBy(F.desc("overlap"), "group"))
+    leading = related.withColumn("rank", rank).where(F.col("rank") <= F.col("depth"))
+    return leading.select("asking", "group", "overlap", F.least("depth", "members").alias("depth"))
 
 
 def _id_range(users: DataFrame) -> Column:

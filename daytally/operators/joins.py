@@ -11,6 +11,12 @@ SALT = "_salt"
 _MOST_HOT_KEYS = 10_000
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle of `rows` starts with, and at least one per core."""
+    spark = rows.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 class HotKeys:
     """The values of a key that hold more than one partition's share of `rows`, and a join that splits them.
 
@@ -22,9 +28,7 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, key: str, partitions: int | None = None):
-        spark = rows.sparkSession
-        usual = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        partitions = min(partitions or usual, _MOST_HOT_KEYS)
+        partitions = min(partitions or shuffle_width(rows), _MOST_HOT_KEYS)
         sketch = F.call_function("approx_top_k", F.col(key), F.lit(partitions), F.lit(16 * partitions))
         size, frequent = rows.agg(F.count("*"), sketch).first()
         shares = {value: count * partitions / size for value, count in frequent}

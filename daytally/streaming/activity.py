@@ -13,8 +13,7 @@ from daytally.operators.joins import matching
 from daytally.operators.reports import stack
 from daytally.plans.targets import ReportTables
 from daytally.schemas import ATTRIBUTES, FEED_MEASURES, MEASURES, MESSAGE_MEASURES, USER_DAY, WIDE_KEY
-from daytally.storage import held
-from daytally.streaming.job import StreamJob
+from daytally.streaming.job import StreamJob, touched
 
 _GROUP = schemas.columns(schemas.columns(event_date=schemas.DATE, user_id=schemas.BIGINT), schemas.RAW_ATTRIBUTES)
 _FEED_ACTIVITY = schemas.columns(_GROUP, schemas.counts(*FEED_MEASURES))
@@ -41,9 +40,9 @@ class FeedActivityStream(StreamJob):
         in_time = (F.col("inserted_at") < closes_at).eqNullSafe(True)
         self.set_aside.record(batch.where(~in_time), batch_id)
         entry = self._counts.record(activity.feed_activity(batch.where(in_time)), batch_id)
-        users = entry.changed.select(*USER_DAY)
-        counts = activity.per_user_day(matching(entry.history, users), *totals(FEED_MEASURES))
-        self.table.upsert(counts, users, entry.days)
+        with touched(entry.changed.select(*USER_DAY)) as users:
+            counts = activity.per_user_day(matching(entry.history, users), *totals(FEED_MEASURES))
+            self.table.upsert(counts, users, entry.days)
 
 
 class MessageActivityStream(StreamJob):
@@ -61,8 +60,8 @@ class MessageActivityStream(StreamJob):
         dated = batch.where(F.col("event_date").isNotNull())
         pairs = dated.groupBy(*USER_DAY, *ATTRIBUTES, "receiver_id").agg(F.count("*").alias("events"))
         entry = self._pairs.record(pairs, batch_id)
-        users = _users_named(entry.changed)
-        self.table.upsert(_message_activity_of(users, entry.history), users, entry.days)
+        with touched(_users_named(entry.changed)) as users:
+            self.table.upsert(_message_activity_of(users, entry.history), users, entry.days)
 
 
 class ReportStream(StreamJob):
@@ -87,7 +86,7 @@ class ReportStream(StreamJob):
         )
         entry = self._tallies.record(tallies, batch_id)
         sums = totals([*MEASURES, "members"])
-        with held(_users_named(entry.changed), "touched-users") as users:
+        with touched(_users_named(entry.changed)) as users:
             withdrawn = _contribution(users, entry.history.where(F.col("batch_id") < batch_id), sign=-1)
             changes = stack([withdrawn, _contribution(users, entry.history, sign=1)])
             self._changes.record(changes.groupBy(*WIDE_KEY).agg(*sums), batch_id)
@@ -98,7 +97,7 @@ class ReportStream(StreamJob):
 def _users_named(rows: DataFrame) -> DataFrame:
     """The user-days of the actors in `rows`, the unknown one included, and of the known receivers."""
     receivers = rows.where(F.col("receiver_id").isNotNull()).select("event_date", "receiver_id")
-    return rows.select(*USER_DAY).union(receivers).distinct()
+    return rows.select(*USER_DAY).union(receivers)
 
 
 def _message_activity_of(users: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from daytally import schemas
 from daytally.functions.dates import ONE_DAY, event_date, slot_number, slot_start
-from daytally.functions.measures import event_counts, totals
+from daytally.functions.measures import event_counts, total, totals
 from daytally.operators.joins import matching
-from daytally.streaming.job import StreamJob
+from daytally.streaming.job import StreamJob, touched
 
 _COUNTS = schemas.counts("likes", "views", "messages_sent")
 _SLOT = schemas.columns(_COUNTS, event_date=schemas.DATE, slot=schemas.BIGINT, user_id=schemas.BIGINT)
@@ -21,7 +21,8 @@ _PERIOD = schemas.columns(
 class DashboardStream(StreamJob):
     """Keeps `table`, the totals and exact active users of each `period` that starts on a `step`.
 
-    The state is one row per user and step, so a batch corrects just the periods that its events fall in.
+    The state is one row per user and step. A batch adds its counts to the periods that they fall in, and its
+    users to those that have not seen them yet.
     """
 
     def __init__(
@@ -38,19 +39,25 @@ class DashboardStream(StreamJob):
         self.step = step
         self.table = self._table("periods", _PERIOD)
         self._slots = self._journal("slots", _SLOT)
+        self._additions = self._journal("additions", _PERIOD)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         slot = slot_number(F.col("time"), self.step).alias("slot")
         slots = batch.where(F.col("event_date").isNotNull()).groupBy("event_date", slot, "user_id").agg(*event_counts())
         entry = self._slots.record(slots, batch_id, days_ahead=1)
-        touched = self._in_periods(entry.changed.select("slot").distinct()).select("period_start")
-        periods = (
-            matching(self._in_periods(entry.history), touched)
-            .groupBy("period_start")
-            .agg(*totals(_COUNTS.names), F.count_distinct("user_id").alias("active_users"))
-            .withColumn("event_date", event_date(F.col("period_start")))
-        )
-        self.table.upsert(periods, touched, entry.days)
+        added = [total(name, where=F.col("batch_id") == batch_id).alias(name) for name in _COUNTS.names]
+        is_newcomer = F.col("user_id").isNotNull() & (F.col("first_batch") == batch_id)
+        with touched(self._in_periods(entry.changed).select("period_start", "user_id")) as visitors:
+            additions = (
+                matching(self._in_periods(entry.history), visitors)
+                .groupBy("period_start", "user_id")
+                .agg(*added, F.min("batch_id").alias("first_batch"))
+                .groupBy("period_start", event_date(F.col("period_start")).alias("event_date"))
+                .agg(*totals(_COUNTS.names), F.count_if(is_newcomer).alias("active_users"))
+            )
+            grown = self._additions.record(additions, batch_id)
+        periods = grown.history.groupBy("period_start", "event_date").agg(*totals([*_COUNTS.names, "active_users"]))
+        self.table.replace_days(periods, grown.days)
 
     def _in_periods(self, slots: DataFrame) -> DataFrame:
         """Repeat each row for every period that contains its slot."""

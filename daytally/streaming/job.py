@@ -1,6 +1,7 @@
 """What all streaming jobs share: how they run, and the journal that makes a repeated batch harmless."""
 
 from abc import ABC, abstractmethod
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from daytally import schemas
 from daytally.functions.dates import with_neighbours
 from daytally.sinks import FolderTable
-from daytally.storage import Location
+from daytally.storage import Location, held
 
 
 class StreamJob(ABC):
@@ -46,6 +47,14 @@ class StreamJob(ABC):
         return journal
 
 
+def touched(keys: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Store the distinct keys of a batch for the length of a `with` block.
+
+    Knowing their true size, Spark broadcasts them if they are few, and the days searched are not shuffled.
+    """
+    return held(keys.distinct(), "touched-keys")
+
+
 @dataclass(frozen=True)
 class Entry:
     """What a batch obliges its job to do: compute the keys in `changed` again for `days`, from `history`."""

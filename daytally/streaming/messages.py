@@ -11,8 +11,7 @@ from daytally.functions.dates import ONE_DAY, event_date
 from daytally.functions.measures import as_rows, is_between_two_users
 from daytally.operators.joins import excluding, matching
 from daytally.operators.reports import distinct_days
-from daytally.storage import held
-from daytally.streaming.job import StreamJob
+from daytally.streaming.job import StreamJob, touched
 
 _CLEAN_MESSAGE = schemas.columns(schemas.MESSAGE_EVENT, event_date=schemas.DATE)
 _EXCHANGE = schemas.columns(
@@ -32,7 +31,7 @@ class DeduplicationStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         dated = batch.where(F.col("event_date").isNotNull())
-        with held(dated.select(*_CLEAN_MESSAGE.names).distinct(), "arrivals") as arrivals:
+        with touched(dated.select(*_CLEAN_MESSAGE.names)) as arrivals:
             earlier = self.table.read(distinct_days(arrivals)).where(F.col("batch_id") < batch_id)
             # Narrowing the table first lets Spark broadcast a small batch rather than shuffle whole days.
             self.table.record(excluding(arrivals, matching(earlier.drop("batch_id"), arrivals)), batch_id)
@@ -60,17 +59,16 @@ class ReminderStream(StreamJob):
 
         # A message may be unanswered itself, and may answer those sent the other way shortly before.
         sent, returned = {"user_id": sender, "receiver_id": receiver}, {"user_id": receiver, "receiver_id": sender}
-        affected = entry.changed.select(
-            as_rows(
-                {**sent, "event_date": day},
-                {**returned, "event_date": day},
-                {**returned, "event_date": event_date(time - F.lit(self.patience))},
-            )
-        ).distinct()
-        conversations = matching(entry.history, entry.changed.select(as_rows(sent, returned)).distinct())
-        unanswered = (
-            with_answers(conversations, self.patience)
-            .where(F.col("answered_at").isNull())
-            .select(time, sender, receiver, event_date(time).alias("event_date"))
+        affected_days = as_rows(
+            {**sent, "event_date": day},
+            {**returned, "event_date": day},
+            {**returned, "event_date": event_date(time - F.lit(self.patience))},
         )
-        self.table.upsert(matching(unanswered, affected), affected, entry.days)
+        with touched(entry.changed.select(affected_days)) as affected:
+            conversations = matching(entry.history, affected.drop("event_date"))
+            unanswered = (
+                with_answers(conversations, self.patience)
+                .where(F.col("answered_at").isNull())
+                .select(time, sender, receiver, event_date(time).alias("event_date"))
+            )
+            self.table.upsert(matching(unanswered, affected), affected, entry.days)

@@ -11,7 +11,7 @@ from daytally.functions.dates import ONE_DAY, event_date, with_neighbours
 from daytally.functions.measures import action_counts
 from daytally.operators.joins import matching
 from daytally.operators.ordered import merge_sessions, session_pieces
-from daytally.streaming.job import StreamJob
+from daytally.streaming.job import StreamJob, touched
 
 _SESSION = schemas.columns(
     schemas.columns(user_id=schemas.BIGINT, session_start=schemas.TIMESTAMP, session_end=schemas.TIMESTAMP),
@@ -41,13 +41,13 @@ class SessionStream(StreamJob):
         arrived = self._pieces.record(_dated(session_pieces(events, self.gap, action_counts())), batch_id)
         pieces = arrived.history.where(F.col("batch_id") == batch_id).drop("batch_id")
         earlier = self._changes.read(self._possible_end_days(arrived.days)).where(F.col("batch_id") < batch_id)
-        old = _net(self._within_reach(earlier, pieces)).drop("sign")
-        new = _dated(merge_sessions(old.unionByName(pieces).drop("event_date"), self.gap))
-
-        signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
-        entry = self._changes.record(_net(signed), batch_id)
-        users = entry.changed.select(*schemas.USER_DAY).distinct()
-        self.table.upsert(_net(matching(entry.history, users)).drop("sign"), users, entry.days)
+        with touched(self._reach_of(pieces)) as reach:
+            old = _net(_within(earlier, reach)).drop("sign")
+            new = _dated(merge_sessions(old.unionByName(pieces).drop("event_date"), self.gap))
+            signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
+            entry = self._changes.record(_net(signed), batch_id)
+        with touched(entry.changed.select(*schemas.USER_DAY)) as users:
+            self.table.upsert(_net(matching(entry.history, users)).drop("sign"), users, entry.days)
 
     def _possible_end_days(self, days: set[date]) -> set[date]:
         """A session has events on every day that it spans, so it cannot outlast a run of days with events."""
@@ -57,14 +57,17 @@ class SessionStream(StreamJob):
                 reached.add(day)
         return reached
 
-    def _within_reach(self, sessions: DataFrame, pieces: DataFrame) -> DataFrame:
-        """The sessions that lie within a gap of the span of their user's new pieces."""
+    def _reach_of(self, pieces: DataFrame) -> DataFrame:
+        """Per visitor, the span of time in which their new pieces can touch a session."""
         gap = F.lit(self.gap)
-        spans = pieces.groupBy(F.col("user_id").alias("visitor")).agg(
+        return pieces.groupBy(F.col("user_id").alias("visitor")).agg(
             (F.min("session_start") - gap).alias("earliest"), (F.max("session_end") + gap).alias("latest")
         )
-        overlaps = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
-        return sessions.join(spans, (F.col("user_id") == F.col("visitor")) & overlaps, "left_semi")
+
+
+def _within(sessions: DataFrame, reach: DataFrame) -> DataFrame:
+    overlaps = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
+    return sessions.join(reach, (F.col("user_id") == F.col("visitor")) & overlaps, "left_semi")
 
 
 def _dated(sessions: DataFrame) -> DataFrame:

@@ -131,10 +131,11 @@ def test_a_late_answer_from_the_next_day_withdraws_a_reminder(spark, tmp_path):
     assert rows_of(job.table.read().select("user_id")) == [(2,)]
 
 
-def test_a_repeated_batch_rebuilds_periods_that_reach_over_midnight(spark, tmp_path):
+@pytest.mark.parametrize("clocks", [["12:00"], ["00:05", "12:00"]])
+def test_a_repeated_batch_rebuilds_periods_that_reach_over_midnight(spark, tmp_path, clocks):
     job = DashboardStream(spark, str(tmp_path))
     job.apply(logs_of(spark, [action(at("12:00", -1), 1), action(at("00:05", 1), 1)]).events(), 0)
-    batch = logs_of(spark, [action(at("12:00"), 1)]).events()
+    batch = logs_of(spark, [action(at(clock), 1) for clock in clocks]).events()
     job.apply(batch, 1)
     complete = rows_of(job.table.read())
     job.table.replace_days(job.table.read().limit(0), [DAY - timedelta(days=1), DAY])
