@@ -8,13 +8,15 @@ from daytally.operators.joins import salted_join
 from daytally.storage import Workspace
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, workspace: Workspace | None = None) -> DataFrame:
     """Give each linked user the smallest id in their component and its size.
 
     Each step merges every node into the neighbour with the lowest hash. That removes a constant share of
-    the nodes, so even a long chain takes a logarithmic number of steps, each on a smaller graph.
+    the nodes, so even a long chain takes a logarithmic number of steps, each on a smaller graph. The first step
+    goes by the ids themselves, which finishes cliques and stars around their smallest member at once.
+    The result reads a table in `workspace`.
     """
-    workspace = Workspace(links.sparkSession, "components")
+    workspace = workspace or Workspace(links.sparkSession, "components")
     remaining = workspace.save(links.select("src", "dst"))
     merges = []
     while True:
@@ -38,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    src_hash, dst_hash = F.xxhash64(F.lit(seed), "src"), F.xxhash64(F.lit(seed), "dst")
+    src_hash, dst_hash = (F.xxhash64(F.lit(seed), end) if seed else F.col(end) for end in ("src", "dst"))
     lower_end = F.when(src_hash < dst_hash, F.col("src")).otherwise(F.col("dst"))
     leader = F.min_by(lower_end, F.least(src_hash, dst_hash))
     return both_ways(links).groupBy(F.col("src").alias("user_id")).agg(leader.alias("leader"))

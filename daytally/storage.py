@@ -53,10 +53,13 @@ class Location:
             stream.close()
 
     def write_text(self, text: str = "") -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         system, path = self._resolve()
         stream = system.create(path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -78,7 +81,7 @@ class Workspace:
     """Intermediate Parquet tables of one job, each in a new scratch folder.
 
     A written table cuts lineage, outlives any executor and gives the planner a true size, so Spark
-    broadcasts it only when it really is small.
+    broadcasts it only when it really is small. Leaving a `with` block frees all tables of the workspace.
     """
 
     def __init__(self, spark: SparkSession, label: str):
@@ -86,6 +89,12 @@ class Workspace:
         self._label = label
         self._saved: dict[DataFrame, Location] = {}
 
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.discard(*self._saved)
+
     def save(self, rows: DataFrame) -> DataFrame:
         """Write `rows` and return them as read back."""
         place = Location(self._spark, scratch_folder(self._spark, self._label))
@@ -94,6 +103,19 @@ class Workspace:
         self._saved[table] = place
         return table
 
+    def save_bucketed(self, rows: DataFrame, key: str, buckets: int) -> DataFrame:
+        """Save `rows` so that they can be grouped or joined by `key` without ever being shuffled.
+
+        Spark learns of buckets only through its catalog, so the table is listed there until it has been opened.
+        """
+        place = Location(self._spark, scratch_folder(self._spark, self._label))
+        name = f"daytally_{uuid.uuid4().hex}"
+        rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=place.path)
+        table = self._spark.table(name)
+        self._spark.sql(f"DROP TABLE {name}")
+        self._saved[table] = place
+        return table
+
     def save_and_measure(self, rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Save `rows` and compute the named aggregates over them during the same pass."""
         observation = Observation()
@@ -110,9 +132,5 @@ class Workspace:
 @contextmanager
 def held(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Compute `rows` once into shared storage for the length of a `with` block."""
-    workspace = Workspace(rows.sparkSession, label)
-    table = workspace.save(rows)
-    try:
-        yield table
-    finally:
-        workspace.discard(table)
+    with Workspace(rows.sparkSession, label) as workspace:
+        yield workspace.save(rows)
