@@ -1,26 +1,23 @@
 """Handing the texts of a corpus to executors in bounded portions, and picking documents by id."""
 
-import io
 import math
-import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.storage import Location, Workspace, scratch_folder
+from daytally.shipping import ship_code
+from daytally.storage import Workspace
 
 BLOCK_BYTES = 4 << 20
 MOST_BROADCAST_IDS = 2_000_000
 
 _SLICE_BYTES = 1 << 20
 _ROW_OVERHEAD_BYTES = 64
-_ARCHIVE = "daytally-code.zip"
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -61,20 +58,6 @@ def in_blocks(texts: DataFrame, block_bytes: int, at_least: int = 1) -> tuple[Da
     return texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))), count
 
 
-def ship_code(spark: SparkSession) -> None:
-    """Send this library to the Python workers, once per application, so that they need not have it installed."""
-    if any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
-    package = Path(__file__).resolve().parents[1]
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    place = Location(spark, scratch_folder(spark, "code")) / _ARCHIVE
-    place.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(place.path)
-
-
 class Selection:
     """A stored set of document ids, to keep or drop the documents that it names.
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from daytally.llm import golomb
 from daytally.llm.arrays import numbered
-from daytally.llm.corpus import Selection, identified, ship_code, texts_of
+from daytally.llm.corpus import Selection, identified, texts_of
 from daytally.operators.joins import HotKeys, shuffle_width
+from daytally.shipping import ship_code
 from daytally.storage import Workspace
 
 _SENDER_ROW_BITS = 20
