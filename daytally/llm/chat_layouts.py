@@ -19,7 +19,7 @@ _NO_LIMITS = dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str
 
 @dataclass(frozen=True)
 class OneTurn:
-    """A turn of a fixed role. Its text is the values at `paths`, a blank line apart; with no value, there is no turn."""
+    """A turn of a fixed role. Its text is the values at `paths`, a blank line apart; without any, it is absent."""
 
     role: str
     paths: tuple[str, ...]
@@ -42,7 +42,8 @@ class TurnList:
     def read(self, fields: Column) -> Column:
         def turn(message: Column) -> Column:
             speaker, text = (F.coalesce(message[key], F.lit("")) for key in (self.role_key, self.text_key))
-            return F.struct(F.coalesce(*(F.when(speaker == old, new) for old, new in self.roles.items()), speaker), text)
+            renamed = [F.when(speaker == old, new) for old, new in self.roles.items()]
+            return F.struct(F.coalesce(*renamed, speaker), text)
 
         return F.transform(F.from_json(_value_at(fields, self.path), f"array<{_OBJECT}>", _NO_LIMITS), turn).cast(TURNS)
 

@@ -68,7 +68,7 @@ class Template:
             role = F.coalesce(*(F.when(opening == controls[0], name) for name, controls in self.roles.items()), named)
             return F.struct(role.alias("role"), self.unescape(text).alias("text"))
 
-        return F.zip_with(F.regexp_extract_all(formatted, pattern, 1), F.regexp_extract_all(formatted, pattern, 2), turn)
+        return F.zip_with(*(F.regexp_extract_all(formatted, pattern, group) for group in (1, 2)), turn)
 
     def trained_text(self, segments: Column) -> Column:
         """All text under the loss mask, unescaped."""
@@ -104,7 +104,9 @@ def audit_chats(formatted: DataFrame, template: Template = TEMPLATE) -> DataFram
     `turns_sha256` covers each turn's role and text, each ended by a line feed. `loss_chars` and `loss_sha256` cover
     the unescaped text under the loss mask.
     """
-    read = formatted.withColumns({"turns": template.parse(F.col("text")), "loss": template.trained_text(F.col("segments"))})
+    read = formatted.withColumns(
+        {"turns": template.parse(F.col("text")), "loss": template.trained_text(F.col("segments"))}
+    )
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     return read.select(
         "conv_id",

@@ -19,7 +19,7 @@ from daytally.storage import Workspace
 class Rule:
     """One kind of finding. The `pattern` ends with its only capturing group, whose span is reported.
 
-    Matches are leftmost and do not overlap. One whose group is shorter than `min_length` uses up its text and is dropped.
+    Matches are leftmost and do not overlap. One with a group under `min_length` uses up its text and is dropped.
     """
 
     kind: str
@@ -125,7 +125,7 @@ def _matches(rule_number: int, rule: Rule) -> Column:
 
 
 def _corroborated(parts: DataFrame, reach: int) -> DataFrame:
-    """The weak parts with a complementary part in reach. Binning the positions keeps the join linear in a long scope."""
+    """The weak parts with a complementary part in reach. Bins of positions keep the join linear in a long scope."""
 
     def binned(rows: DataFrame, margin: int) -> DataFrame:
         first, last = (F.floor(edge / (reach + 1)) for edge in (F.col("start") - margin, F.col("end") + margin))

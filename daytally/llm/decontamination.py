@@ -20,6 +20,7 @@ from daytally.operators.joins import salted_join
 from daytally.storage import Workspace
 
 _SEPARATORS = WHITESPACE + string.punctuation.encode()
+_SEEDS = "item_id long, seed long, at long, tokens long"
 _TILES = "array<struct<item_start: long, doc_start: long, length: long>>"
 _TILE = pa.struct([(name, pa.int64()) for name in Tile._fields])
 _FILTER_WORD_BITS = 21
@@ -50,15 +51,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_co
     return map_texts(both, lambda rows: _tile(rows, min_match), schema).where(F.col("coverage") >= min_coverage)
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5) -> DataFrame:
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5
+) -> DataFrame:
     """Per row with an id: `doc_id`, whether `find_leaks` finds it `contaminated`, and by how many items (`n_items`).
 
     `item_id`, `coverage` and `n_tiles` describe the best covered item, the smallest id on a tie. For a clean
     document they are null, 0 and 0.
     """
-    best = F.min_by(F.struct("item_id", F.size("tiles").alias("n_tiles")), F.struct(-F.col("coverage"), "item_id", "tiles"))
-    leaks = find_leaks(docs, benchmark, min_match, min_coverage).groupBy("doc_id")
-    leaks = leaks.agg(F.size(F.collect_set("item_id")).alias("n_items"), F.max("coverage").alias("coverage"), best.alias("best"))
+    described = F.struct("item_id", F.size("tiles").alias("n_tiles"))
+    by_document = find_leaks(docs, benchmark, min_match, min_coverage).groupBy("doc_id")
+    leaks = by_document.agg(
+        F.size(F.collect_set("item_id")).alias("n_items"),
+        F.max("coverage").alias("coverage"),
+        F.min_by(described, F.struct(-F.col("coverage"), "item_id", "tiles")).alias("best"),
+    )
     flagged = identified(texts_of(docs)).select("doc_id").join(leaks, "doc_id", "left")
     contaminated = F.col("best").isNotNull().alias("contaminated")
     return flagged.select("doc_id", contaminated, "n_items", "best.item_id", "coverage", "best.n_tiles").fillna(
@@ -66,7 +73,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = 4,
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5
+) -> DataFrame:
     """The rows of `docs`, with all their columns, that have an id under which `find_leaks` finds nothing."""
     return Selection(find_leaks(docs, benchmark, min_match, min_coverage)).dropped_from(docs)
 
@@ -80,8 +89,7 @@ def _candidate_pairs(
     being joined, unless an item could reach the threshold through them alone. No pair is lost either way.
     """
     with Workspace(texts.sparkSession, "seeds") as steps:
-        seeds = map_texts(items, lambda rows: _list_seeds(rows, min_match), "doc_id long, seed long, at long, tokens long")
-        seeds = steps.save(seeds.withColumnRenamed("doc_id", "item_id"))
+        seeds = steps.save(map_texts(items, lambda rows: _list_seeds(rows, min_match), _SEEDS))
         known = texts.sparkSession.sparkContext.broadcast(_SeedFilter(seeds))
         hits = map_texts(texts, lambda rows: _find_seeds(rows, min_match, known.value), "doc_id long, seed long")
         hits = steps.save(hits)
@@ -134,9 +142,8 @@ def _list_seeds(rows: pa.RecordBatch, min_match: int) -> pa.RecordBatch:
     words = _tokens(rows["text"])
     at = np.flatnonzero(words.room >= min_match)
     texts, seeds = words.text_of[at], words.gram_hashes(min_match)[at].view(np.int64)
-    return pa.record_batch(
-        {"doc_id": rows["doc_id"].take(texts), "seed": seeds, "at": at - words.bounds[texts], "tokens": words.counts[texts]}
-    )
+    ids, places = rows["doc_id"].take(texts), at - words.bounds[texts]
+    return pa.record_batch({"item_id": ids, "seed": seeds, "at": places, "tokens": words.counts[texts]})
 
 
 def _find_seeds(rows: pa.RecordBatch, min_match: int, known: _SeedFilter) -> pa.RecordBatch:

@@ -54,8 +54,9 @@ class WordEncoder(Encoder):
         model = json.loads(definition)["model"]
         vocabulary, merges = model["vocab"], merges_of(model)
         by_bytes = {token_bytes(token): number for token, number in vocabulary.items()}
-        endings = (b"", model["end_of_word_suffix"].encode())
-        self._inner_byte, self._last_byte = np.array([[by_bytes[b"%c" % b + end] for b in range(256)] for end in endings])
+        word_end = model["end_of_word_suffix"].encode()
+        self._inner_byte = np.array([by_bytes[bytes([byte])] for byte in range(256)])
+        self._last_byte = np.array([by_bytes[bytes([byte]) + word_end] for byte in range(256)])
         self._pairs = pd.Index([vocabulary[left] * len(vocabulary) + vocabulary[right] for left, right in merges])
         self._merged = np.array([vocabulary[left + right] for left, right in merges])
         self._size = len(vocabulary)

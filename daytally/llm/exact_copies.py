@@ -109,6 +109,7 @@ def _compare_bytes(suspects: DataFrame, workspace: Workspace) -> DataFrame:
         F.min_by("doc_id", F.struct(-F.col("length"), "doc_id")).alias("keep_id"), F.count("*").alias("group_size")
     )
     joined = HotKeys(contents, "hash").join(contents, groups, ["hash", "content"])
-    verified = workspace.save(joined.select("doc_id", "keep_id", "group_size", F.sha2("content", 256).alias("text_sha256")))
+    digest = F.sha2("content", 256).alias("text_sha256")
+    verified = workspace.save(joined.select("doc_id", "keep_id", "group_size", digest))
     workspace.discard(contents)
     return verified

@@ -181,7 +181,9 @@ def _cut_out(block: pa.Table, matches: pa.Table) -> pa.Table:
     goes_on = removed & words.ahead(removed, 1)
     firsts, lasts = np.flatnonzero(removed & ~np.roll(goes_on, 1)), np.flatnonzero(removed & ~goes_on)
     texts = words.text_of[firsts]
-    spans = pa.StructArray.from_arrays([firsts - words.bounds[texts], lasts + 1 - words.bounds[texts]], ["start", "end"])
+    spans = pa.StructArray.from_arrays(
+        [firsts - words.bounds[texts], lasts + 1 - words.bounds[texts]], ["start", "end"]
+    )
     n_removed = np.bincount(words.text_of[removed], minlength=len(block))
     return pa.table(
         {

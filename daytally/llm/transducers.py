@@ -113,9 +113,9 @@ class Splitter:
         """New characters are put to the tokenizer's own pattern, whose Unicode tables may differ from Python's."""
         neighbours = {"a": Symbol.LETTER, "0": Symbol.NUMBER, "!": Symbol.OTHER, "\n": Symbol.SPACE}
         for point in np.unique(code_points[self._symbols.take(code_points) == _UNCLASSIFIED]):
-            self._symbols[point] = next(
-                symbol for known, symbol in neighbours.items() if len(self._pattern.pre_tokenize_str(known + chr(point))) == 1
-            )
+            for known, symbol in neighbours.items():
+                if len(self._pattern.pre_tokenize_str(known + chr(point))) == 1:
+                    self._symbols[point] = symbol
         return self._symbols.take(code_points)
 
 

@@ -12,7 +12,7 @@ CLASHING = (
     "slot spans start task trusted _salt"
 ).split()
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two words", "é 漢字 🙂 \x00 é", "no break space"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two words", "é 漢字 🙂 \x00 e\u0301", "no\u00a0break\u2003space"]
 
 
 def documents(spark: SparkSession, rows) -> DataFrame:

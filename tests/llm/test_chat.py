@@ -13,12 +13,28 @@ from tests.llm.corpora import assert_native, plan_of
 
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
 RECORDS = [
-    ({"id": 1, "messages": [{"content": "Hi", "role": "user"}, {"role": "assistant", "content": "Hello", "w": 1}]}, "messages", EXCHANGE),
-    ({"messages": [{"role": None, "content": None}], "system": "Be kind"}, "messages", [("system", "Be kind"), ("", "")]),
+    (
+        {"id": 1, "messages": [{"content": "Hi", "role": "user"}, {"role": "assistant", "content": "Hello", "w": 1}]},
+        "messages",
+        EXCHANGE,
+    ),
+    (
+        {"messages": [{"role": None, "content": None}], "system": "Be kind"},
+        "messages",
+        [("system", "Be kind"), ("", "")],
+    ),
     ({"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Hello"}]}, "dialogue", EXCHANGE),
     ({"instruction": "Hi", "input": "", "output": "Hello", "system": None}, "instruction", EXCHANGE),
-    ({"instruction": "Add", "input": "1, 2", "output": 3}, "instruction", [("user", "Add\n\n1, 2"), ("assistant", "3")]),
-    ({"completion": "", "prompt": "{not json", "meta": {"output": [1]}}, "completion", [("user", "{not json"), ("assistant", "")]),
+    (
+        {"instruction": "Add", "input": "1, 2", "output": 3},
+        "instruction",
+        [("user", "Add\n\n1, 2"), ("assistant", "3")],
+    ),
+    (
+        {"completion": "", "prompt": "{not json", "meta": {"output": [1]}},
+        "completion",
+        [("user", "{not json"), ("assistant", "")],
+    ),
     ({"question": {"text": "Hi"}, "answer": {"text": "Hello", "votes": 2}}, "question", EXCHANGE),
     ({"question": "Hi", "answer": "Hello"}, None, None),
     ({"messages": [{"speaker": "user", "content": "Hi"}]}, None, None),
@@ -28,7 +44,9 @@ RECORDS = [
 
 def records(spark, texts):
     rows = spark.createDataFrame(list(enumerate(texts)), "conv_id long, record string")
-    return rows.selectExpr("*", *(f"'extra' AS {name}" for name in ("fields", "layout", "fingerprint", "turns", "text")))
+    return rows.selectExpr(
+        "*", *(f"'extra' AS {name}" for name in ("fields", "layout", "fingerprint", "turns", "text"))
+    )
 
 
 def as_messages(turns):
@@ -40,14 +58,17 @@ def sha256(text):
 
 
 def test_each_layout_is_recognised_by_its_nested_paths(spark):
-    read = canonical_turns(records(spark, [*(json.dumps(record) for record, *_ in RECORDS), None, "", '{"prompt": "cut']))
+    read = canonical_turns(
+        records(spark, [*(json.dumps(record) for record, *_ in RECORDS), None, "", '{"prompt": "cut'])
+    )
     expected = [tuple(case[1:]) for case in RECORDS] + [(None, None)] * 3
     assert [(row.layout, row.turns) for row in sorted(read.collect())] == expected
 
 
 def test_a_caller_can_declare_a_layout(spark):
     deep = Layout("deep", ("a.b.c",), (), (OneTurn("user", ("a.b.c",)),))
-    assert canonical_turns(records(spark, ['{"a": {"b": { "c": "Hi"}}}']), [*LAYOUTS, deep]).first().turns == [("user", "Hi")]
+    read = canonical_turns(records(spark, ['{"a": {"b": { "c": "Hi"}}}']), [*LAYOUTS, deep])
+    assert read.first().turns == [("user", "Hi")]
     with pytest.raises(ValueError, match="same set"):
         canonical_turns(records(spark, []), [deep, deep])
 
@@ -62,25 +83,56 @@ def test_only_control_strings_are_escaped_and_only_answers_are_masked(spark):
 
 def test_hostile_texts_and_roles_are_read_back_exactly(spark):
     draw = random.Random(1)
-    fragments = ["<s>", "</s>", "[INST]", "[/INST]", "[ROLE]", "[SAYS]", "[/SYS]", "[", "<", "\\", "/s>", "INST]", "$1", '"', "\n", "🙂", "\x00"]
+    fragments = [
+        "<s>",
+        "</s>",
+        "[INST]",
+        "[/INST]",
+        "[ROLE]",
+        "[SAYS]",
+        "[/SYS]",
+        "[",
+        "<",
+        "\\",
+        "/s>",
+        "INST]",
+        "$1",
+        '"',
+        "\n",
+        "🙂",
+        "\x00",
+    ]
 
     def text():
         return "".join(draw.choices(fragments, k=draw.randrange(8)))
 
-    chats = [[(draw.choice(["user", "assistant", "system", text()]), text()) for _ in range(draw.randint(1, 6))] for _ in range(300)]
+    chats = [
+        [(draw.choice(["user", "assistant", "system", text()]), text()) for _ in range(draw.randint(1, 6))]
+        for _ in range(300)
+    ]
     chats += [[("assistant", "long " * 4_100_000)], EXCHANGE * 10_000]
     expected = []
     for conv_id, turns in enumerate(chats):
         loss = "".join(said for role, said in turns if role == "assistant")
-        expected.append((conv_id, len(turns), sha256("".join(f"{role}\n{said}\n" for role, said in turns)), len(loss), sha256(loss)))
+        expected.append(
+            (conv_id, len(turns), sha256("".join(f"{role}\n{said}\n" for role, said in turns)), len(loss), sha256(loss))
+        )
     audited = audit_chats(format_chats(records(spark, map(as_messages, chats))))
     assert rows_of(audited.drop("formatted_chars", "layout")) == expected
 
 
 def test_rows_are_gathered_in_turn_order_with_nulls_and_ties(spark):
-    rows = [(1, None, "user", "last"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 0, None, None), *[(None, 0, "user", "x")] * 2]
+    rows = [
+        (1, None, "user", "last"),
+        (1, 1, "user", "b"),
+        (1, 1, "user", "a"),
+        (1, 0, None, None),
+        *[(None, 0, "user", "x")] * 2,
+    ]
     gathered = gather_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
-    assert dict(gathered.collect()) == {1: [("", ""), ("user", "a"), ("user", "b"), ("user", "last")], None: [("user", "x")] * 2}
+    assert dict(gathered.collect()) == {
+        1: [("", ""), ("user", "a"), ("user", "b"), ("user", "last")], None: [("user", "x")] * 2
+    }
 
 
 def test_no_rows_give_no_rows(spark):

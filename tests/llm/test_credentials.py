@@ -27,7 +27,23 @@ def findings(spark, *texts):
 
 def test_strong_spans_match_plain_regular_expressions_on_odd_rows(spark):
     draw = random.Random(1)
-    fragments = ["token", "PassWord", "api_key", "toKen", "=", "=", " : ", '"', " ", "\n", "🙂é", "abc", "0f" * 7, "AKIA", ACCESS]
+    fragments = [
+        "token",
+        "PassWord",
+        "api_key",
+        "to\u212aen",
+        "=",
+        "=",
+        " : ",
+        '"',
+        " ",
+        "\n",
+        "🙂é",
+        "abc",
+        "0f" * 7,
+        "AKIA",
+        ACCESS,
+    ]
     texts = [*ODD_TEXTS, "🙂 " * 300_000 + "secret=abcdef", "token=abcdefg " * 20_000, "token=token = abcdefg"]
     texts += ["".join(draw.choices(fragments, k=60)) for _ in range(300)]
     rows = [*enumerate(texts), (None, ACCESS), (-1, ACCESS), (-1, ACCESS), (-1, f" {ACCESS}")]

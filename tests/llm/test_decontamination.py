@@ -22,7 +22,9 @@ def plain_tiles(item, doc, min_match):
         return next(length for length, (ours, theirs) in enumerate(pairs) if ours is None or ours != theirs)
 
     while item and doc:
-        start, at = max(((start, at) for start in range(len(item)) for at in range(len(doc))), key=lambda pair: run(*pair))
+        start, at = max(
+            ((start, at) for start in range(len(item)) for at in range(len(doc))), key=lambda pair: run(*pair)
+        )
         if (length := run(start, at)) < min_match:
             break
         item[start : start + length] = doc[at : at + length] = [None] * length
@@ -61,9 +63,15 @@ def test_reordered_and_restyled_copies_are_caught_among_odd_rows(spark):
     draw = random.Random(2)
     item, filler = prose(draw, 30), " ".join(prose(draw, 100_000))
     parts = [" ".join(item[at : at + 6]) for at in range(0, 30, 6)]
-    items = [(7, " ".join(item)), (7, " ".join(item)), (8, " ".join(item)), (9, None), (10, "Two words"), (None, filler[:99])]
-    rows = [*enumerate(ODD_TEXTS), (20, " and then ".join(reversed(parts))), (21, f"{filler} {', '.join(item).upper()}!")]
-    rows += [(22, " ".join(item[:15])), (22, " ".join(item[:15])), (23, " ".join(item[:14] * 3)), (None, " ".join(item))]
+    items = [
+        (7, " ".join(item)), (7, " ".join(item)), (8, " ".join(item)), (9, None), (10, "Two words"), (None, filler[:99])
+    ]
+    rows = [
+        *enumerate(ODD_TEXTS), (20, " and then ".join(reversed(parts))), (21, f"{filler} {', '.join(item).upper()}!")
+    ]
+    rows += [
+        (22, " ".join(item[:15])), (22, " ".join(item[:15])), (23, " ".join(item[:14] * 3)), (None, " ".join(item))
+    ]
     clean = [(doc_id, False, 0, None, 0.0, 0) for doc_id in (*range(len(ODD_TEXTS)), 23)]
     caught = [(20, True, 2, 7, 1.0, 5), (21, True, 2, 7, 1.0, 1), *[(22, True, 2, 7, 0.5, 1)] * 2]
     assert rows_of(flag_contaminated(documents(spark, rows), benchmark(spark, items))) == in_order(clean + caught)

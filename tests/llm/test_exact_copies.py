@@ -19,12 +19,15 @@ def brute_force(rows):
         if doc_id is not None:
             groups["".join(words_of(text))].append((-len(text or ""), doc_id))
     for content, members in groups.items():
+        (_, keep_id), digest = min(members), hashlib.sha256(content.encode()).hexdigest()
         for _, doc_id in members:
-            yield doc_id, min(members)[1], len(members), doc_id == min(members)[1], hashlib.sha256(content.encode()).hexdigest()
+            yield doc_id, keep_id, len(members), doc_id == keep_id, digest
 
 
 @settings(deadline=None)
-@given(st.integers(1, 2**50).flatmap(lambda span: st.tuples(st.just(span), st.sets(st.integers(0, span - 1), min_size=1))))
+@given(
+    st.integers(1, 2**50).flatmap(lambda span: st.tuples(st.just(span), st.sets(st.integers(0, span - 1), min_size=1)))
+)
 def test_golomb_codes_round_trip(case):
     span, values = case[0], sorted(case[1])
     assert golomb.decode(golomb.encode(np.array(values), span), len(values), span).tolist() == values
@@ -38,7 +41,10 @@ def test_a_code_is_close_to_the_entropy_of_its_set():
 @pytest.mark.parametrize("false_alarms", [0.001, 50])
 def test_groups_match_brute_force_even_if_all_fingerprints_collide(spark, false_alarms):
     draw = random.Random(4)
-    rows = [(doc_id, "".join(draw.choices("abcé🙂 \n", k=draw.randrange(7)))) for doc_id in draw.sample(range(-500, 500), 600)]
+    rows = [
+        (doc_id, "".join(draw.choices("abcé🙂 \n", k=draw.randrange(7))))
+        for doc_id in draw.sample(range(-500, 500), 600)
+    ]
     assert rows_of(find_copies(documents(spark, rows), false_alarms)) == in_order(brute_force(rows))
 
 

@@ -20,7 +20,8 @@ def brute_force(rows, width, similarity):
     sets = [(doc_id, shingles_of(text, width)) for doc_id, text in rows if doc_id is not None]
     groups = {doc_id: {doc_id} for doc_id, _ in sets}
     for (one, ours), (other, theirs) in combinations(sets, 2):
-        if (shared := len(ours & theirs)) and Fraction(shared, len(ours) + len(theirs) - shared) >= Fraction(str(similarity)):
+        shared = len(ours & theirs)
+        if shared and Fraction(shared, len(ours) + len(theirs) - shared) >= Fraction(str(similarity)):
             merged = groups[one] | groups[other]
             groups.update(dict.fromkeys(merged, merged))
     return in_order((doc_id, len(ours), min(groups[doc_id]), min(groups[doc_id]) == doc_id) for doc_id, ours in sets)
@@ -38,7 +39,9 @@ def families(seed):
     return list(zip(draw.sample(range(-1000, 1000), len(texts)), map(" ".join, texts)))
 
 
-@pytest.mark.parametrize(("width", "similarity", "task_shingles"), [(3, 0.85, 1_000_000), (3, 0.85, 1500), (5, 0.8, 2500)])
+@pytest.mark.parametrize(
+    ("width", "similarity", "task_shingles"), [(3, 0.85, 1_000_000), (3, 0.85, 1500), (5, 0.8, 2500)]
+)
 def test_groups_match_brute_force_however_the_cells_are_cut(spark, width, similarity, task_shingles):
     rows = families(task_shingles)
     found = find_near_copies(documents(spark, rows), width, similarity, task_shingles=task_shingles)

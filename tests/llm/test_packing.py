@@ -16,7 +16,15 @@ from daytally.llm.vocabulary import tokenizer_file
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, sentences
 
-FRAGMENTS = [*"aeinrstAEZÀÉßÿ×İΣ 09\n ́.,!'<>|/_-\\[]~漢🙂", "'s", "'LL", "</w>", "<|endoftext|>", "<|ENDOFTEXT|>", "a" * 39]
+FRAGMENTS = [
+    *"aeinrstAEZÀÉßÿ×İΣ 09\n\u00a0\u0301.,!'<>|/_-\\[]~漢🙂",
+    "'s",
+    "'LL",
+    "</w>",
+    "<|endoftext|>",
+    "<|ENDOFTEXT|>",
+    "a" * 39,
+]
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +39,9 @@ def test_words_are_encoded_as_the_library_does(encoders, texts):
     encoder, library = encoders
     assert isinstance(encoder, WordEncoder)
     ids, counts = encoder.encode(pa.array(texts))
-    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [library.encode(text).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [
+        library.encode(text).ids for text in texts
+    ]
 
 
 @settings(deadline=None)
@@ -54,7 +64,13 @@ def test_each_item_goes_where_the_sum_of_squares_is_least(lengths):
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, COUNTING_TOKENIZER])
 def test_the_pieces_give_back_every_document_and_fill_the_sequences(spark, name):
     draw, library = random.Random(1), Tokenizer.from_file(tokenizer_file(name))
-    texts = [*ODD_TEXTS, sentences(draw, 4000), "a " * 255, *["tie"] * 9, *(sentences(draw, draw.randrange(12)) for _ in range(400))]
+    texts = [
+        *ODD_TEXTS,
+        sentences(draw, 4000),
+        "a " * 255,
+        *["tie"] * 9,
+        *(sentences(draw, draw.randrange(12)) for _ in range(400)),
+    ]
     rows = [*enumerate(texts), (None, "no id")]
     docs = documents(spark, rows)
     pieces = rows_of(pack_documents(docs, tokenizer_file(name), end_id=2, capacity=256, block_bytes=200_000))
@@ -73,5 +89,7 @@ def test_the_pieces_give_back_every_document_and_fill_the_sequences(spark, name)
 
 def test_repeated_rows_are_each_packed_and_no_rows_give_no_rows(spark):
     path = tokenizer_file(PACKING_TOKENIZER)
-    assert rows_of(pack_documents(documents(spark, [(1, "a")] * 2), path, 2).select("length", "offset")) == [(2, 0), (2, 2)]
+    assert rows_of(
+        pack_documents(documents(spark, [(1, "a")] * 2), path, 2).select("length", "offset")
+    ) == [(2, 0), (2, 2)]
     assert pack_documents(documents(spark, []), path, 2).collect() == []

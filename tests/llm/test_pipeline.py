@@ -17,12 +17,23 @@ def write_corpus(spark, folder, rows, items):
 def test_each_stage_drops_what_it_should_and_nothing_else(spark, tmp_path):
     draw, rows = random.Random(1), mixture(1, 200, 0.8)
     item, original = sentences(draw, 3), sentences(draw, 30)
-    rows += [(300, original), (301, original.replace(". ", ".  ")), (302, original + " And one more."), (303, f"{sentences(draw, 9)} {item}")]
+    rows += [
+        (300, original),
+        (301, original.replace(". ", ".  ")),
+        (302, original + " And one more."),
+        (303, f"{sentences(draw, 9)} {item}"),
+    ]
     rows += [(304, None), (305, ""), (None, sentences(draw, 9)), rows[0]]
     folder = write_corpus(spark, tmp_path, rows, [(1, item), (2, None)])
 
     docs, staying = spark.read.parquet(f"{folder}/documents.parquet"), list(range(160))
-    expected = [[0, *staying, 300, 301, 302, 303], [*staying, 301, 302, 303], [*staying, 301, 303], [*staying, 301], [*staying, 301]]
+    expected = [
+        [0, *staying, 300, 301, 302, 303],
+        [*staying, 301, 302, 303],
+        [*staying, 301, 303],
+        [*staying, 301],
+        [*staying, 301],
+    ]
     for (name, stage), ids in zip(corpus_pipeline.STAGES, expected, strict=True):
         assert docs.columns == documents(spark, []).columns
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")

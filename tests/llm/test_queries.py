@@ -53,8 +53,12 @@ def test_credential_findings(spark, medium_data, texts):
 
 
 def test_token_counts(spark, medium_data, texts):
-    counts = map(len, Tokenizer.from_file(tokenizer_file(queries.COUNTING_TOKENIZER)).encode_batch(list(texts.values())))
-    expected = [(doc_id, len(text.encode()), count, count > 1024) for (doc_id, text), count in zip(texts.items(), counts)]
+    counts = map(
+        len, Tokenizer.from_file(tokenizer_file(queries.COUNTING_TOKENIZER)).encode_batch(list(texts.values()))
+    )
+    expected = [
+        (doc_id, len(text.encode()), count, count > 1024) for (doc_id, text), count in zip(texts.items(), counts)
+    ]
     assert rows_of(queries.token_counts(spark, medium_data)) == expected
 
 
@@ -63,13 +67,18 @@ def test_packed_pieces(spark, medium_data, texts):
     ids = {doc_id: [*encoding.ids, 2] for doc_id, encoding in zip(texts, encodings)}
     pieces = rows_of(queries.packed_pieces(spark, medium_data))
     for doc_id, start, length, checksum, *_ in pieces:
-        assert checksum == zlib.crc32(b"".join(token.to_bytes(4, "little") for token in ids[doc_id][start : start + length]))
-    assert sum(piece[2] for piece in pieces) == sum(map(len, ids.values())) > 0.99 * 4096 * len({piece[5] for piece in pieces})
+        assert checksum == zlib.crc32(
+            b"".join(token.to_bytes(4, "little") for token in ids[doc_id][start : start + length])
+        )
+    room = 4096 * len({piece[5] for piece in pieces})
+    assert sum(piece[2] for piece in pieces) == sum(map(len, ids.values())) > 0.99 * room
 
 
 def test_shard_manifest(spark, medium_data, texts):
     manifest = queries.shard_manifest(spark, medium_data)
-    expected = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "bytes", None) for doc_id, text in texts.items()]
+    expected = [
+        (doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "bytes", None) for doc_id, text in texts.items()
+    ]
     assert rows_of(manifest.drop("shard", "slot")) == expected
     sizes = dict(rows_of(manifest.groupBy("shard").sum("size")))
     assert list(sizes) == list(range(8)) and max(sizes.values()) < 1.1 * min(sizes.values())

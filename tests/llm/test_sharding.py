@@ -11,7 +11,9 @@ from tests.llm.corpora import ODD_TEXTS, assert_native, documents, plan_of
 
 def check(spark, rows, shards, **settings):
     """Check that every row is placed once, without gaps and with every cut in bounds. Returns the rows in order."""
-    placed = rows_of(assign_shards(documents(spark, rows), shards, **settings).select("shard", "slot", "size", "doc_id", "text"))
+    placed = rows_of(
+        assign_shards(documents(spark, rows), shards, **settings).select("shard", "slot", "size", "doc_id", "text")
+    )
     assert in_order(row[3:] for row in placed) == in_order(rows)
     assert all(size == len((text or "").encode()) + 1 and 0 <= shard < shards for shard, _, size, _, text in placed)
     total, largest = sum(row[2] for row in placed), max((row[2] for row in placed), default=0)
@@ -26,7 +28,11 @@ def check(spark, rows, shards, **settings):
 @pytest.mark.parametrize("shards", [1, 3, 8, 20])
 def test_shards_are_even_although_half_the_rows_are_copies(spark, shards):
     draw = random.Random(shards)
-    check(spark, [(doc_id, "copy " * 20 if doc_id % 2 else f"{doc_id}" + "é" * draw.randrange(99)) for doc_id in range(3000)], shards)
+    check(
+        spark,
+        [(doc_id, "copy " * 20 if doc_id % 2 else f"{doc_id}" + "é" * draw.randrange(99)) for doc_id in range(3000)],
+        shards,
+    )
 
 
 def test_rows_are_in_the_order_of_a_chosen_key(spark):
@@ -36,13 +42,17 @@ def test_rows_are_in_the_order_of_a_chosen_key(spark):
 
 def test_small_groups_of_equal_texts_stay_together(spark):
     shards_of = defaultdict(set)
-    for shard, *_, text in check(spark, [(-1, "x" * 200), *((doc_id, f"text {doc_id % 500}") for doc_id in range(2000))], 8):
+    for shard, *_, text in check(
+        spark, [(-1, "x" * 200), *((doc_id, f"text {doc_id % 500}") for doc_id in range(2000))], 8
+    ):
         shards_of[text].add(shard)
     assert {len(shards) for shards in shards_of.values()} == {1}
 
 
 @pytest.mark.parametrize(
-    "rows", [[], [(1, None)], [*enumerate(ODD_TEXTS), (None, "no id"), (9, "twice"), (9, "twice"), (10, "long " * 500_000)]], ids=len
+    "rows", [
+        [], [(1, None)], [*enumerate(ODD_TEXTS), (None, "no id"), (9, "twice"), (9, "twice"), (10, "long " * 500_000)]
+    ], ids=len
 )
 def test_odd_tables(spark, rows):
     check(spark, rows, 8)

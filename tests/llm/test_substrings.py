@@ -42,7 +42,9 @@ def check(spark, rows, min_words=13, **settings):
 )
 def test_chance_repeats_of_every_length_match_brute_force(spark, min_words, anchor_words, crowd, vocabulary):
     draw = random.Random(min_words + crowd)
-    rows = [(doc_id, " ".join(prose(draw, draw.randrange(120), vocabulary))) for doc_id in draw.sample(range(-99, 99), 90)]
+    rows = [
+        (doc_id, " ".join(prose(draw, draw.randrange(120), vocabulary))) for doc_id in draw.sample(range(-99, 99), 90)
+    ]
     found = check(spark, rows, min_words, anchor_words=anchor_words, crowd=crowd, block_bytes=1500)
     assert 0 < sum(row[3] for row in found) < sum(row[2] for row in found)
 
@@ -66,7 +68,10 @@ def test_no_rows_give_no_rows(spark):
 
 def test_a_crowded_seed_is_spread_over_the_owners():
     draw, search = random.Random(3), _Search(min_words=13, anchor_words=6, crowd=50, owners=64)
-    texts = [" ".join([*prose(draw, 8), "all rights reserved by the owners of this page", *prose(draw, 8)]) for _ in range(2000)]
+    texts = [
+        " ".join([*prose(draw, 8), "all rights reserved by the owners of this page", *prose(draw, 8)])
+        for _ in range(2000)
+    ]
     block = pa.table({"doc_id": range(2000), "text": texts, "block": [0] * 2000})
     sent = search.cut_contexts(block, search.find_seeds(search.list_anchors(block)))
     assert max(map(len, sent["doc_id"])) < 2 * len(entries(sent, "doc_id")) / 64

@@ -17,7 +17,9 @@ from daytally.llm.vocabulary import token_bytes, tokenizer_file
 from tests.compare import in_order, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, plan_of, sentences
 
-FRAGMENTS = [*"aelrstvS '\n\t \x85\x1c1½.=-é漢🙂́", "the", "ing", " inter", "<|endoftext|>", "<|endof", "=" * 70, " " * 9]
+FRAGMENTS = [
+    *"aelrstvS '\n\t\u00a0\x85\x1c1½.=-é漢🙂\u0301", "the", "ing", " inter", "<|endoftext|>", "<|endof", "=" * 70, " " * 9
+]
 
 
 @pytest.fixture(scope="module")

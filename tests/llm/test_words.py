@@ -11,21 +11,25 @@ from tests.llm.corpora import documents, words_of
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("ab \t\n\x0b\x00é🙂 ", max_size=40), min_size=1, max_size=6))
+@given(st.lists(st.text("ab \t\n\x0b\x00é🙂\u00a0", max_size=40), min_size=1, max_size=6))
 def test_words_and_their_hashes_follow_a_plain_split(texts):
     words = Words(pa.array(["skipped", *texts])[1:])
     expected = [word for text in texts for word in words_of(text)]
-    assert words.phrases(np.arange(len(words)), words.counts).to_pylist() == [" ".join(words_of(text)) for text in texts]
+    assert words.phrases(np.arange(len(words)), words.counts).to_pylist() == [
+        " ".join(words_of(text)) for text in texts
+    ]
     assert len(set(zip(words.hashes, expected))) == len(set(words.hashes)) == len(set(expected))
 
 
 def test_long_words_that_swap_their_parts_hash_apart():
     first, second, third = "aaaaaaaa", "bbbbbbbb", "cccccccc"
-    assert len(set(Words(pa.array([f"{first}{second}{third} {first}{third}{second} {second}{first}{third}"])).hashes)) == 3
+    assert len(
+        set(Words(pa.array([f"{first}{second}{third} {first}{third}{second} {second}{first}{third}"])).hashes)
+    ) == 3
 
 
 def test_bytes_that_are_not_text_are_replaced(spark):
-    assert rows_of(texts_of(spark.sql("SELECT 1 AS doc_id, CAST(X'61FF' AS string) AS text"))) == [(1, "a�")]
+    assert rows_of(texts_of(spark.sql("SELECT 1 AS doc_id, CAST(X'61FF' AS string) AS text"))) == [(1, "a\ufffd")]
 
 
 def test_a_selection_too_large_to_broadcast_picks_the_same_rows(spark, monkeypatch):
