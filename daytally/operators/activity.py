@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.labels import report_labels
-from daytally.functions.measures import COUNTED_ACTIONS, action_counts, as_rows, is_like, is_view, total, totals
+from daytally.functions.measures import COUNTED_ACTIONS, action_counts, as_rows, is_like, is_view, totals
 from daytally.schemas import ATTRIBUTES, FEED_MEASURES, MEASURES, MESSAGE_MEASURES, USER_DAY, WIDE_KEY
 from daytally.sources.logs import Logs
 
@@ -30,19 +30,14 @@ def feed_activity(feed: DataFrame, actions: Mapping[str, str] = COUNTED_ACTIONS)
     return per_user_day(feed, *action_counts(actions))
 
 
-def messages_sent(messages: DataFrame, weight: str | None = None) -> DataFrame:
-    """Messages and distinct recipients per date, sender and raw attributes.
-
-    `weight` names a column that says how many messages a pre-aggregated row stands for.
-    """
+def messages_sent(messages: DataFrame) -> DataFrame:
+    """Messages and distinct recipients per date, sender and raw attributes."""
     return per_user_day(
-        messages,
-        _count_known("receiver_id", weight).alias("messages_sent"),
-        F.count_distinct("receiver_id").alias("users_sent"),
+        messages, F.count("receiver_id").alias("messages_sent"), F.count_distinct("receiver_id").alias("users_sent")
     )
 
 
-def messages_received(messages: DataFrame, weight: str | None = None) -> DataFrame:
+def messages_received(messages: DataFrame) -> DataFrame:
     """Messages and distinct senders per date and receiver.
 
     The distinct count shuffles by receiver and sender first, which spreads a popular receiver out.
@@ -50,17 +45,10 @@ def messages_received(messages: DataFrame, weight: str | None = None) -> DataFra
     return (
         messages.where(F.col("event_date").isNotNull())
         .groupBy("event_date", "receiver_id")
-        .agg(
-            _count_known("user_id", weight).alias("messages_received"),
-            F.count_distinct("user_id").alias("users_received"),
-        )
+        .agg(F.count("user_id").alias("messages_received"), F.count_distinct("user_id").alias("users_received"))
     )
 
 
-def _count_known(party: str, weight: str | None) -> Column:
-    return F.count(party) if weight is None else total(weight, where=F.col(party).isNotNull())
-
-
 def join_sent_received(sent: DataFrame, received: DataFrame, how: str = "inner") -> DataFrame:
     """Put each user's received counts of a date on all their sent rows of that date.
 

@@ -1,7 +1,9 @@
 """Structured Streaming jobs that keep tables current as events arrive.
 
-Events can be days late and copies weeks late, so no watermark could drop state without losing rows, and
-a state store without one would grow for ever. These jobs keep their state in tables organized by day
-instead. A micro-batch reads only the days that it touches and computes again only the keys that it
-touches, so its cost does not grow with history and the result does not depend on arrival order.
+A micro-batch costs what it brings, however much is stored. What it has to know about earlier batches, it looks up by
+key in Spark's RocksDB state store. What it changes, it appends to a `ChangeTable`, which resolves the changes on
+reading and compacts them on a schedule.
+
+Events can be days late and copies weeks late, and all of them must count. There is therefore no watermark: state
+stays on disk for good, and no result depends on the order of arrival.
 """

@@ -2,28 +2,37 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally import schemas
-from daytally.functions.dates import ONE_DAY
-from daytally.functions.measures import action_counts, totals
+from daytally.functions.dates import ONE_DAY, is_on_days
+from daytally.functions.measures import as_rows, is_like, is_view, totals
 from daytally.operators import activity
-from daytally.operators.joins import matching
-from daytally.operators.reports import stack
+from daytally.operators.reports import distinct_days, stack
 from daytally.plans.targets import ReportTables
-from daytally.schemas import ATTRIBUTES, FEED_MEASURES, MEASURES, MESSAGE_MEASURES, USER_DAY, WIDE_KEY
-from daytally.streaming.job import StreamJob, touched
+from daytally.schemas import (
+    ATTRIBUTES,
+    FEED_MEASURES,
+    MEASURES,
+    MESSAGE_MEASURES,
+    RECEIVED_MEASURES,
+    SENT_MEASURES,
+    USER_DAY,
+    WIDE_KEY,
+)
+from daytally.streaming.changes import ChangeTable
+from daytally.streaming.job import StreamJob
+from daytally.streaming.state import first_sightings, revised_totals
 
 _GROUP = schemas.columns(schemas.columns(event_date=schemas.DATE, user_id=schemas.BIGINT), schemas.RAW_ATTRIBUTES)
 _FEED_ACTIVITY = schemas.columns(_GROUP, schemas.counts(*FEED_MEASURES))
-_MESSAGE_ACTIVITY = schemas.columns(_GROUP, schemas.counts(*MESSAGE_MEASURES))
-_PAIRS = schemas.columns(_GROUP, receiver_id=schemas.BIGINT, events=schemas.BIGINT)
-_TALLIES = schemas.columns(_PAIRS, schemas.counts(*FEED_MEASURES), service=schemas.STRING)
+_MESSAGE_TALLIES = schemas.columns(_GROUP, schemas.counts(*MESSAGE_MEASURES), side=schemas.STRING)
+_SEGMENTS = schemas.columns(schemas.WIDE_REPORT, members=schemas.BIGINT)
 
 
 class FeedActivityStream(StreamJob):
-    """Keeps `table`, the likes and views per user and day, from the feed stream.
+    """Keeps the likes and views per user and day from the feed stream. They add up, so it needs no state.
 
     A day closes `grace` after its end. Events inserted later, or without a time, go to `set_aside`.
     """
@@ -31,85 +40,97 @@ class FeedActivityStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, grace: timedelta = timedelta(hours=2)):
         super().__init__(spark, folder)
         self.grace = grace
-        self.table = self._table("feed_activity", _FEED_ACTIVITY)
-        self.set_aside = self._journal("set_aside", schemas.FEED_LOG)
-        self._counts = self._journal("counts", _FEED_ACTIVITY)
+        self.set_aside = ChangeTable(spark, f"{folder}/set_aside", schemas.FEED_LOG)
+        self._counts = ChangeTable.of_sums(spark, f"{folder}/feed_activity", _FEED_ACTIVITY, FEED_MEASURES)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def store(self, changes: DataFrame, batch_id: int) -> None:
         closes_at = F.col("event_date").cast("timestamp_ntz") + F.lit(ONE_DAY + self.grace)
         in_time = (F.col("inserted_at") < closes_at).eqNullSafe(True)
-        self.set_aside.record(batch.where(~in_time), batch_id)
-        entry = self._counts.record(activity.feed_activity(batch.where(in_time)), batch_id)
-        with touched(entry.changed.select(*USER_DAY)) as users:
-            counts = activity.per_user_day(matching(entry.history, users), *totals(FEED_MEASURES))
-            self.table.upsert(counts, users, entry.days)
+        self.set_aside.record(changes.where(~in_time), batch_id)
+        self._counts.record(activity.feed_activity(changes.where(in_time)), batch_id)
+
+    def read(self) -> DataFrame:
+        return self._counts.read()
 
 
 class MessageActivityStream(StreamJob):
-    """Keeps `table`, the four message measures per user and day, from the message stream.
+    """Keeps the four message measures per user and day from the message stream.
 
-    The state is a count per sender-receiver pair, which adds up over batches and gives exact distinct counts.
+    The state is the sender-receiver pairs of each day. A pair adds to the distinct counts when it first appears.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = self._table("message_activity", _MESSAGE_ACTIVITY)
-        self._pairs = self._journal("pairs", _PAIRS)
+        self._tallies = ChangeTable.of_sums(spark, f"{folder}/message_activity", _MESSAGE_TALLIES, MESSAGE_MEASURES)
+
+    def track(self, source: DataFrame) -> DataFrame:
+        return _message_amounts(source.where(F.col("event_date").isNotNull()))
+
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*_GROUP.names, "side").agg(*totals(MESSAGE_MEASURES))
+
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        self._tallies.record(changes, batch_id)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        dated = batch.where(F.col("event_date").isNotNull())
-        pairs = dated.groupBy(*USER_DAY, *ATTRIBUTES, "receiver_id").agg(F.count("*").alias("events"))
-        entry = self._pairs.record(pairs, batch_id)
-        with touched(_users_named(entry.changed)) as users:
-            self.table.upsert(_message_activity_of(users, entry.history), users, entry.days)
+    def read(self) -> DataFrame:
+        return _message_activity(self._tallies.read())
 
 
 class ReportStream(StreamJob):
     """Keeps the report `tables` current from the stream of both services' events.
 
-    One event can move a user's counts to another segment. So each batch takes back what its users had
-    contributed and adds what they contribute now; a segment whose last user leaves disappears.
+    One event can move a user's counts to another segment. So the state holds each user's counts of a day, and a
+    batch takes back what its users had contributed and adds what they contribute now. A segment whose last user
+    leaves disappears.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tables: ReportTables | None = None):
         super().__init__(spark, folder)
         self.tables = tables or ReportTables.in_folder(spark, folder)
         self.tables.create()
-        self._tallies = self._journal("tallies", _TALLIES)
-        self._changes = self._journal("changes", schemas.columns(schemas.WIDE_REPORT, members=schemas.BIGINT))
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        tallies = (
-            batch.where(F.col("event_date").isNotNull())
-            .groupBy(*USER_DAY, *ATTRIBUTES, "receiver_id", "service")
-            .agg(F.count("*").alias("events"), *action_counts())
-        )
-        entry = self._tallies.record(tallies, batch_id)
-        sums = totals([*MEASURES, "members"])
-        with touched(_users_named(entry.changed)) as users:
-            withdrawn = _contribution(users, entry.history.where(F.col("batch_id") < batch_id), sign=-1)
-            changes = stack([withdrawn, _contribution(users, entry.history, sign=1)])
-            self._changes.record(changes.groupBy(*WIDE_KEY).agg(*sums), batch_id)
-        segments = self._changes.read(entry.days).groupBy(*WIDE_KEY).agg(*sums)
-        self.tables.replace_days(segments.where(F.col("members") > 0), entry.days)
-
-
-def _users_named(rows: DataFrame) -> DataFrame:
-    """The user-days of the actors in `rows`, the unknown one included, and of the known receivers."""
-    receivers = rows.where(F.col("receiver_id").isNotNull()).select("event_date", "receiver_id")
-    return rows.select(*USER_DAY).union(receivers)
-
-
-def _message_activity_of(users: DataFrame, pairs: DataFrame) -> DataFrame:
-    from_them = matching(pairs, users)
-    to_them = matching(pairs, users.withColumnRenamed("user_id", "receiver_id"))
-    return activity.join_sent_received(
-        activity.messages_sent(from_them, weight="events"), activity.messages_received(to_them, weight="events")
-    )
-
-
-def _contribution(users: DataFrame, tallies: DataFrame, sign: int) -> DataFrame:
-    in_feed = F.col("service") == "feed"
-    feed = activity.per_user_day(matching(tallies.where(in_feed), users), *totals(FEED_MEASURES))
-    rows = activity.merge_by_segment(feed, _message_activity_of(users, tallies.where(~in_feed)))
+        self._segments = ChangeTable.of_sums(spark, f"{folder}/segments", _SEGMENTS, [*MEASURES, "members"])
+
+    def track(self, source: DataFrame) -> DataFrame:
+        events, in_feed = source.where(F.col("event_date").isNotNull()), F.col("service") == "feed"
+        likes, views = is_like().cast("int").alias("likes"), is_view().cast("int").alias("views")
+        feed = events.where(in_feed).select(*_GROUP.names, F.lit("feed").alias("side"), likes, views)
+        amounts = stack([feed, _message_amounts(events.where(~in_feed))])
+        counted = amounts.withColumns({name: F.zeroifnull(name).cast("bigint") for name in MEASURES})
+        return revised_totals(counted, USER_DAY, MEASURES)
+
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        differences = stack(_contribution(changes, sign) for sign in (-1, 1))
+        self._segments.record(differences.groupBy(*WIDE_KEY).agg(*totals([*MEASURES, "members"])), batch_id)
+        days = distinct_days(changes)
+        segments = self._segments.read().where(is_on_days(F.col("event_date"), days) & (F.col("members") > 0))
+        self.tables.replace_days(segments, days)
+
+    def read(self) -> DataFrame:
+        return self.tables.read()
+
+
+def _message_amounts(messages: DataFrame) -> DataFrame:
+    """What a stream of messages adds to the tallies of their senders' and their receivers' `side`."""
+    sender, receiver = F.col("user_id"), F.col("receiver_id")
+    sent = {"side": F.lit("sent"), "user_id": sender, "other": receiver, **{name: F.col(name) for name in ATTRIBUTES}}
+    received = {"side": F.lit("received"), "user_id": receiver, "other": sender}
+    ends = messages.select("event_date", as_rows(sent, received)).where(F.col("user_id").isNotNull())
+    is_known = F.col("other").isNotNull()
+
+    def counted_as(measure: str) -> dict[str, Column]:
+        return {f"{measure}_{side}": (is_known & (F.col("side") == side)).cast("int") for side in ("sent", "received")}
+
+    new_pairs = first_sightings(ends.where(is_known))
+    return stack([ends.withColumns(counted_as("messages")), new_pairs.withColumns(counted_as("users"))]).drop("other")
+
+
+def _message_activity(tallies: DataFrame) -> DataFrame:
+    sent = tallies.where(F.col("side") == "sent").select(*_GROUP.names, *SENT_MEASURES)
+    received = tallies.where(F.col("side") == "received").select(*USER_DAY, *RECEIVED_MEASURES)
+    return activity.join_sent_received(sent, received.withColumnRenamed("user_id", "receiver_id"))
+
+
+def _contribution(revisions: DataFrame, sign: int) -> DataFrame:
+    tallies = revisions.where(F.col("sign") == sign)
+    rows = activity.merge_by_segment(tallies.where(F.col("side") == "feed"), _message_activity(tallies))
     return rows.withColumns({"members": F.lit(sign), **{name: F.col(name) * sign for name in MEASURES}})

@@ -6,22 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally import schemas
-from daytally.functions.dates import ONE_DAY, event_date, slot_number, slot_start
-from daytally.functions.measures import event_counts, total, totals
-from daytally.operators.joins import matching
-from daytally.streaming.job import StreamJob, touched
+from daytally.functions.dates import event_date, slot_number, slot_start
+from daytally.functions.measures import event_counts
+from daytally.operators.reports import stack
+from daytally.streaming.changes import ChangeTable
+from daytally.streaming.job import StreamJob
+from daytally.streaming.state import first_sightings
 
-_COUNTS = schemas.counts("likes", "views", "messages_sent")
-_SLOT = schemas.columns(_COUNTS, event_date=schemas.DATE, slot=schemas.BIGINT, user_id=schemas.BIGINT)
-_PERIOD = schemas.columns(
-    schemas.columns(period_start=schemas.TIMESTAMP), _COUNTS, active_users=schemas.BIGINT, event_date=schemas.DATE
-)
+_COUNTS = schemas.counts("likes", "views", "messages_sent", "active_users")
+_PERIOD = schemas.columns(schemas.columns(period_start=schemas.TIMESTAMP), _COUNTS, event_date=schemas.DATE)
 
 
 class DashboardStream(StreamJob):
-    """Keeps `table`, the totals and exact active users of each `period` that starts on a `step`.
+    """Keeps the totals and exact active users of each `period` that starts on a `step`.
 
-    The state is one row per user and step. A batch adds its counts to the periods that they fall in, and its
+    The state is the users of each period. A batch adds its counts to the periods that they fall in, and its
     users to those that have not seen them yet.
     """
 
@@ -32,34 +31,27 @@ class DashboardStream(StreamJob):
         period: timedelta = timedelta(hours=1),
         step: timedelta = timedelta(minutes=15),
     ):
-        if period % step or period > ONE_DAY:
-            raise ValueError("a period must be a whole number of steps and at most a day")
+        if period % step:
+            raise ValueError("a period must be a whole number of steps")
         super().__init__(spark, folder)
         self.period = period
         self.step = step
-        self.table = self._table("periods", _PERIOD)
-        self._slots = self._journal("slots", _SLOT)
-        self._additions = self._journal("additions", _PERIOD)
+        self._periods = ChangeTable.of_sums(spark, f"{folder}/periods", _PERIOD, _COUNTS.names)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        slot = slot_number(F.col("time"), self.step).alias("slot")
-        slots = batch.where(F.col("event_date").isNotNull()).groupBy("event_date", slot, "user_id").agg(*event_counts())
-        entry = self._slots.record(slots, batch_id, days_ahead=1)
-        added = [total(name, where=F.col("batch_id") == batch_id).alias(name) for name in _COUNTS.names]
-        is_newcomer = F.col("user_id").isNotNull() & (F.col("first_batch") == batch_id)
-        with touched(self._in_periods(entry.changed).select("period_start", "user_id")) as visitors:
-            additions = (
-                matching(self._in_periods(entry.history), visitors)
-                .groupBy("period_start", "user_id")
-                .agg(*added, F.min("batch_id").alias("first_batch"))
-                .groupBy("period_start", event_date(F.col("period_start")).alias("event_date"))
-                .agg(*totals(_COUNTS.names), F.count_if(is_newcomer).alias("active_users"))
-            )
-            grown = self._additions.record(additions, batch_id)
-        periods = grown.history.groupBy("period_start", "event_date").agg(*totals([*_COUNTS.names, "active_users"]))
-        self.table.replace_days(periods, grown.days)
+    def track(self, source: DataFrame) -> DataFrame:
+        slots = source.where(F.col("time").isNotNull()).withColumn("slot", slot_number(F.col("time"), self.step))
+        first_slots = F.sequence(F.col("slot") - self.period // self.step + 1, "slot")
+        events = slots.withColumn("first_slot", F.explode(first_slots))
+        newcomers = first_sightings(events.select("first_slot", F.col("user_id").alias("newcomer")).dropna())
+        return stack([events.select("first_slot", "action", "receiver_id"), newcomers])
 
-    def _in_periods(self, slots: DataFrame) -> DataFrame:
-        """Repeat each row for every period that contains its slot."""
-        starts = [slot_start(F.col("slot") - back, self.step) for back in range(self.period // self.step)]
-        return slots.withColumn("period_start", F.explode(F.array(starts)))
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        start = slot_start(F.col("first_slot"), self.step)
+        added = batch.groupBy("first_slot").agg(*event_counts(), F.count("newcomer").alias("active_users"))
+        return added.withColumns({"period_start": start, "event_date": event_date(start)})
+
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        self._periods.record(changes, batch_id)
+
+    def read(self) -> DataFrame:
+        return self._periods.read()

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from daytally import schemas
 from daytally.functions.dates import as_utc, event_date
 from daytally.functions.measures import totals
 from daytally.plans.ingest import QUARANTINE, log_rows, quarantine_rows
 from daytally.sources import deliveries
-from daytally.storage import held
+from daytally.streaming.changes import ChangeTable
 from daytally.streaming.job import StreamJob
 
 _LINE_COUNTS = schemas.counts("headers", "accepted", "rejected")
@@ -21,28 +20,30 @@ class DeliveryStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.log = self._journal("feed", schemas.FEED_LOG)
-        self.quarantine = self._journal("quarantine", QUARANTINE)
-        self._ledger = self._journal("ledger", _LEDGER)
+        self.log = ChangeTable(spark, f"{folder}/feed", schemas.FEED_LOG)
+        self.quarantine = ChangeTable(spark, f"{folder}/quarantine", QUARANTINE)
+        self._ledger = ChangeTable(spark, f"{folder}/ledger", _LEDGER)
 
-    def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
+    def track(self, source: DataFrame) -> DataFrame:
         # In a stream this is the batch's own time, kept in the checkpoint, so a repeated batch has the same.
-        return super().start(source.withColumn("loaded_at", as_utc(F.current_timestamp())), every)
+        return source.withColumn("loaded_at", as_utc(F.current_timestamp()))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        return deliveries.validate_feed_lines(batch)
+
+    def store(self, changes: DataFrame, batch_id: int) -> None:
         loaded_at, status = F.col("loaded_at"), F.col("status")
-        with held(deliveries.validate_feed_lines(batch), "lines") as lines:
-            self.log.record(log_rows(deliveries.accepted(lines), loaded_at), batch_id)
-            self.quarantine.record(quarantine_rows(lines, loaded_at), batch_id)
-            counted = lines.groupBy("file_name", event_date(loaded_at).alias("event_date")).agg(
-                F.count_if(status == deliveries.HEADER).alias("headers"),
-                F.count_if(status == deliveries.OK).alias("accepted"),
-                F.count_if(deliveries.is_rejected()).alias("rejected"),
-                F.max("time").alias("last_time"),
-            )
-            self._ledger.record(counted, batch_id)
-
-    def ledger(self) -> DataFrame:
-        """Per loaded file, its lines by outcome and the time of its latest event."""
+        self.log.record(log_rows(deliveries.accepted(changes), loaded_at), batch_id)
+        self.quarantine.record(quarantine_rows(changes, loaded_at), batch_id)
+        counted = changes.groupBy("file_name", event_date(loaded_at).alias("event_date")).agg(
+            F.count_if(status == deliveries.HEADER).alias("headers"),
+            F.count_if(status == deliveries.OK).alias("accepted"),
+            F.count_if(deliveries.is_rejected()).alias("rejected"),
+            F.max("time").alias("last_time"),
+        )
+        self._ledger.record(counted, batch_id)
+
+    def read(self) -> DataFrame:
+        """The ledger: per loaded file, its lines by outcome and the time of its latest event."""
         per_file = self._ledger.read().groupBy("file_name")
         return per_file.agg(*totals(_LINE_COUNTS.names), F.max("last_time").alias("last_time"))

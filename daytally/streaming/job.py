@@ -1,19 +1,21 @@
-"""What all streaming jobs share: how they run, and the journal that makes a repeated batch harmless."""
+"""How the streaming jobs run."""
 
 from abc import ABC, abstractmethod
-from contextlib import AbstractContextManager
-from dataclasses import dataclass
-from datetime import date
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from daytally import schemas
-from daytally.functions.dates import with_neighbours
-from daytally.sinks import FolderTable
-from daytally.storage import Location, held
+from daytally.storage import Workspace
+
+# State lives on disk, and a batch uploads only the keys that it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -23,64 +25,47 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def track(self, source: DataFrame) -> DataFrame:
+        """The streaming steps, which may keep state across batches."""
+        return source
+
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        """Reduce what `track` gives in one batch to what `store` needs."""
+        return batch
+
+    @abstractmethod
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        """Put one batch's summary into the tables. After a failure it is offered again under the same id."""
+
     @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one micro-batch. After a failure Spark offers it again under the same id."""
+    def read(self) -> DataFrame:
+        """The job's result as of its last finished batch."""
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as '5 minutes' or, without one, until all that has arrived is in."""
-        writer = source.writeStream.foreachBatch(self.apply).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        writer = self.track(source).writeStream.outputMode("update").foreachBatch(self._take)
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        with _by_default(source.sparkSession, _STATE_SETTINGS):
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def drain(self, source: DataFrame) -> None:
         """Process all that has arrived, then stop."""
         self.start(source).awaitTermination()
 
-    def _table(self, name: str, schema: T.StructType) -> FolderTable:
-        table = FolderTable(self.spark, f"{self.folder}/{name}", schema)
-        table.create()
-        return table
-
-    def _journal(self, name: str, schema: T.StructType) -> "Journal":
-        journal = Journal(self.spark, f"{self.folder}/{name}", schemas.columns(schema, batch_id=schemas.BIGINT))
-        journal.create()
-        return journal
-
-
-def touched(keys: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Store the distinct keys of a batch for the length of a `with` block.
-
-    Knowing their true size, Spark broadcasts them if they are few, and the days searched are not shuffled.
-    """
-    return held(keys.distinct(), "touched-keys")
-
-
-@dataclass(frozen=True)
-class Entry:
-    """What a batch obliges its job to do: compute the keys in `changed` again for `days`, from `history`."""
-
-    days: set[date]
-    changed: DataFrame
-    history: DataFrame
-
-
-class Journal(FolderTable):
-    """Rows stored by day and `batch_id`. A batch that is recorded again replaces its own rows."""
-
-    partition_columns = ("event_date", "batch_id")
-
-    def record(self, rows: DataFrame, batch_id: int, days_ahead: int = 0) -> Entry:
-        """Store a batch's rows. `days_ahead` is how many later days a day's output depends on.
-
-        The first attempt at a repeated batch may have died while it swapped a day of an output table. Its
-        entry therefore has all of its history as changed, which makes the job rebuild those days whole.
-        """
-        marker = Location(self.spark, self.name) / "_last_batch"
-        last_batch = int(marker.read_text() or batch_id)
-        if batch_id < last_batch:
-            raise RuntimeError(f"{self.name} is at batch {last_batch}, ahead of its stream's checkpoint")
-        marker.write_text(str(batch_id))
-        days = self.replace_days_of(rows.withColumn("batch_id", F.lit(batch_id)))
-        history = self.read(with_neighbours(days, before=days_ahead, after=days_ahead))
-        changed = history if batch_id == last_batch else history.where(F.col("batch_id") == batch_id)
-        return Entry(with_neighbours(days, before=days_ahead), changed, history)
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        """State advances as the batch is read, so it is read exactly once, whatever the tables hold already."""
+        with Workspace(self.spark, "batch") as workspace:
+            self.store(workspace.save(self.summarize(batch)), batch_id)
+
+
+@contextmanager
+def _by_default(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session lacks for a moment. A stream that starts meanwhile keeps its own copy."""
+    lacking = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in lacking:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in lacking:
+            spark.conf.unset(key)

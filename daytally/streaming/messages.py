@@ -2,73 +2,86 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from daytally import schemas
-from daytally.analytics.messaging import with_answers
-from daytally.functions.dates import ONE_DAY, event_date
+from daytally.functions.dates import event_date, slot_number, slot_start
 from daytally.functions.measures import as_rows, is_between_two_users
-from daytally.operators.joins import excluding, matching
-from daytally.operators.reports import distinct_days
-from daytally.streaming.job import StreamJob, touched
+from daytally.streaming.changes import ChangeTable
+from daytally.streaming.job import StreamJob
+from daytally.streaming.state import first_sightings
 
 _CLEAN_MESSAGE = schemas.columns(schemas.MESSAGE_EVENT, event_date=schemas.DATE)
-_EXCHANGE = schemas.columns(
-    time=schemas.TIMESTAMP, user_id=schemas.BIGINT, receiver_id=schemas.BIGINT, event_date=schemas.DATE
-)
+_SPELL = schemas.columns(schemas.counts("user_id", "receiver_id", "slot"), event_date=schemas.DATE)
+_REMINDERS = schemas.columns(_SPELL, unanswered=T.ArrayType(schemas.TIMESTAMP), batch_id=schemas.BIGINT)
 
 
 class DeduplicationStream(StreamJob):
-    """Appends each message with a time to `table` once, however late a copy of it is delivered.
-
-    Copies share their date, so only the days of a batch are searched for them.
-    """
+    """Passes each message with a time on once, however late a copy of it is delivered."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = self._journal("messages", _CLEAN_MESSAGE)
+        self._messages = ChangeTable(spark, f"{folder}/messages", _CLEAN_MESSAGE)
+
+    def track(self, source: DataFrame) -> DataFrame:
+        return first_sightings(source.where(F.col("time").isNotNull()).select(*_CLEAN_MESSAGE.names))
+
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        self._messages.record(changes, batch_id)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        dated = batch.where(F.col("event_date").isNotNull())
-        with touched(dated.select(*_CLEAN_MESSAGE.names)) as arrivals:
-            earlier = self.table.read(distinct_days(arrivals)).where(F.col("batch_id") < batch_id)
-            # Narrowing the table first lets Spark broadcast a small batch rather than shuffle whole days.
-            self.table.record(excluding(arrivals, matching(earlier.drop("batch_id"), arrivals)), batch_id)
+    def read(self) -> DataFrame:
+        return self._messages.read()
 
 
 class ReminderStream(StreamJob):
-    """Keeps `table`, the messages with no answer within `patience`, from the message stream.
+    """Keeps the messages with no answer within `patience` from the message stream.
 
     A message is listed as soon as it arrives and withdrawn when its answer does, however late. It is due for
     a reminder once `patience` has passed since its `time`.
+
+    The state is kept per sender, receiver and slot of length `patience`. Two times settle all messages of a slot:
+    that of the last answer in the same slot, and that of the first in the next.
     """
 
     def __init__(self, spark: SparkSession, folder: str, patience: timedelta = timedelta(hours=1)):
-        if patience > ONE_DAY:
-            raise ValueError("answers are looked for on the same and the next day only")
         super().__init__(spark, folder)
         self.patience = patience
-        self.table = self._table("reminders", _EXCHANGE)
-        self._exchanges = self._journal("exchanges", _EXCHANGE)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        sender, receiver, time, day = F.col("user_id"), F.col("receiver_id"), F.col("time"), F.col("event_date")
-        exchanges = batch.where(is_between_two_users() & time.isNotNull()).select(*_EXCHANGE.names).distinct()
-        entry = self._exchanges.record(exchanges, batch_id, days_ahead=1)
-
-        # A message may be unanswered itself, and may answer those sent the other way shortly before.
-        sent, returned = {"user_id": sender, "receiver_id": receiver}, {"user_id": receiver, "receiver_id": sender}
-        affected_days = as_rows(
-            {**sent, "event_date": day},
-            {**returned, "event_date": day},
-            {**returned, "event_date": event_date(time - F.lit(self.patience))},
+        self._reminders = ChangeTable(spark, f"{folder}/reminders", _REMINDERS, _latest_per_spell)
+
+    def track(self, source: DataFrame) -> DataFrame:
+        sender, receiver, time = F.col("user_id"), F.col("receiver_id"), F.col("time")
+        slot, returned = slot_number(time, self.patience), {"user_id": receiver, "receiver_id": sender}
+        roles = as_rows(
+            {"user_id": sender, "receiver_id": receiver, "slot": slot, "sent": time},
+            {**returned, "slot": slot, "last_answer": time},
+            {**returned, "slot": slot - 1, "next_answer": time},
         )
-        with touched(entry.changed.select(affected_days)) as affected:
-            conversations = matching(entry.history, affected.drop("event_date"))
-            unanswered = (
-                with_answers(conversations, self.patience)
-                .where(F.col("answered_at").isNull())
-                .select(time, sender, receiver, event_date(time).alias("event_date"))
-            )
-            self.table.upsert(matching(unanswered, affected), affected, entry.days)
+
+        def is_unanswered(sent: Column) -> Column:
+            is_answered = (F.col("last_answer") > sent) | (F.col("next_answer") <= sent + F.lit(self.patience))
+            return ~is_answered.eqNullSafe(True)
+
+        spells = source.where(is_between_two_users() & time.isNotNull()).select(roles).groupBy(sender, receiver, "slot")
+        return spells.agg(
+            F.collect_set("sent").alias("sent"),
+            F.max("last_answer").alias("last_answer"),
+            F.min("next_answer").alias("next_answer"),
+        ).withColumn("unanswered", F.filter("sent", is_unanswered))
+
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        dated = batch.withColumn("event_date", event_date(slot_start(F.col("slot"), self.patience)))
+        return dated.where(F.size("sent") > 0).select(*_SPELL.names, "unanswered")
+
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        self._reminders.record(changes.withColumn("batch_id", F.lit(batch_id)), batch_id)
+
+    def read(self) -> DataFrame:
+        time = F.explode("unanswered").alias("time")
+        return self._reminders.read().select(time, "user_id", "receiver_id", "event_date")
+
+
+def _latest_per_spell(versions: DataFrame) -> DataFrame:
+    latest = F.max_by("unanswered", "batch_id").alias("unanswered")
+    return versions.groupBy(*_SPELL.names).agg(latest, F.max("batch_id").alias("batch_id"))

@@ -1,17 +1,17 @@
 """Feed visits, extended and merged as events arrive."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally import schemas
 from daytally.analytics.users import SESSION_GAP
-from daytally.functions.dates import ONE_DAY, event_date, with_neighbours
+from daytally.functions.dates import event_date
 from daytally.functions.measures import action_counts
-from daytally.operators.joins import matching
 from daytally.operators.ordered import merge_sessions, session_pieces
-from daytally.streaming.job import StreamJob, touched
+from daytally.streaming.changes import ChangeTable
+from daytally.streaming.job import StreamJob
 
 _SESSION = schemas.columns(
     schemas.columns(user_id=schemas.BIGINT, session_start=schemas.TIMESTAMP, session_end=schemas.TIMESTAMP),
@@ -21,59 +21,26 @@ _SESSION = schemas.columns(
 
 
 class SessionStream(StreamJob):
-    """Keeps `table`, each user's visits under the date on which they end, from the feed stream.
+    """Keeps each user's visits, under the date on which they end, from the feed stream.
 
-    A late event can extend a visit or bridge two. Each batch therefore journals the sessions that it makes
-    with a `sign` of 1, and those that they replace with -1.
+    A late event can extend a visit or bridge two. Visits merge the same way in any order, so a batch only stores the
+    visits that it sees by itself, and the table replaces pieces that touch by the session that they form.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP):
-        if ONE_DAY % gap:
-            raise ValueError("the gap must divide a day")
         super().__init__(spark, folder)
         self.gap = gap
-        self.table = self._table("sessions", _SESSION)
-        self._pieces = self._journal("pieces", _SESSION)
-        self._changes = self._journal("changes", schemas.columns(_SESSION, sign=schemas.BIGINT))
+        self._sessions = ChangeTable(spark, f"{folder}/sessions", _SESSION, self._merged)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        events = batch.dropna(subset=["time", "user_id"])
-        arrived = self._pieces.record(_dated(session_pieces(events, self.gap, action_counts())), batch_id)
-        pieces = arrived.history.where(F.col("batch_id") == batch_id).drop("batch_id")
-        earlier = self._changes.read(self._possible_end_days(arrived.days)).where(F.col("batch_id") < batch_id)
-        with touched(self._reach_of(pieces)) as reach:
-            old = _net(_within(earlier, reach)).drop("sign")
-            new = _dated(merge_sessions(old.unionByName(pieces).drop("event_date"), self.gap))
-            signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
-            entry = self._changes.record(_net(signed), batch_id)
-        with touched(entry.changed.select(*schemas.USER_DAY)) as users:
-            self.table.upsert(_net(matching(entry.history, users)).drop("sign"), users, entry.days)
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        return self._merged(session_pieces(batch.dropna(subset=["time", "user_id"]), self.gap, action_counts()))
 
-    def _possible_end_days(self, days: set[date]) -> set[date]:
-        """A session has events on every day that it spans, so it cannot outlast a run of days with events."""
-        reached = with_neighbours(days, before=1, after=1)
-        for day in sorted(self._pieces.days() - reached):
-            if day > date.min and day - ONE_DAY in reached:
-                reached.add(day)
-        return reached
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        self._sessions.record(changes, batch_id)
 
-    def _reach_of(self, pieces: DataFrame) -> DataFrame:
-        """Per visitor, the span of time in which their new pieces can touch a session."""
-        gap = F.lit(self.gap)
-        return pieces.groupBy(F.col("user_id").alias("visitor")).agg(
-            (F.min("session_start") - gap).alias("earliest"), (F.max("session_end") + gap).alias("latest")
-        )
+    def read(self) -> DataFrame:
+        return self._sessions.read()
 
-
-def _within(sessions: DataFrame, reach: DataFrame) -> DataFrame:
-    overlaps = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
-    return sessions.join(reach, (F.col("user_id") == F.col("visitor")) & overlaps, "left_semi")
-
-
-def _dated(sessions: DataFrame) -> DataFrame:
-    return sessions.withColumn("event_date", event_date(F.col("session_end")))
-
-
-def _net(changes: DataFrame) -> DataFrame:
-    """Cancel out the sessions that were both added and replaced."""
-    return changes.groupBy(*_SESSION.names).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
+    def _merged(self, pieces: DataFrame) -> DataFrame:
+        sessions = merge_sessions(pieces.drop("event_date"), self.gap)
+        return sessions.withColumn("event_date", event_date(F.col("session_end")))

@@ -11,52 +11,55 @@ from daytally.analytics.users import user_sessions
 from daytally.functions.measures import event_counts
 from daytally.operators import activity, reports
 from daytally.plans.targets import ReportTables
-from daytally.schemas import MESSAGE_EVENT, SchemaError
+from daytally.schemas import DATE, MESSAGE_EVENT, SchemaError, columns, counts
 from daytally.sinks import FolderTable
 from daytally.sources.dataset import read_logs, read_raw
 from daytally.sources.deliveries import stream_lines
 from daytally.sources.logs import Logs
+from daytally.storage import Location
 from daytally.streaming.activity import FeedActivityStream, MessageActivityStream, ReportStream
+from daytally.streaming.changes import ChangeTable
 from daytally.streaming.dashboard import DashboardStream
 from daytally.streaming.deliveries import DeliveryStream
 from daytally.streaming.messages import DeduplicationStream, ReminderStream
 from daytally.streaming.sessions import SessionStream
 from daytally.streaming.sources import stream_events, stream_feed, stream_messages
 from tests.compare import rows_of
-from tests.rows import DAY, action, at, logs_of, message, raw
+from tests.metering import tasks_of
+from tests.rows import action, at, message, raw
 
 
 def feed_outputs(job, logs):
     in_time = "inserted_at < cast(event_date AS timestamp_ntz) + INTERVAL 26 HOUR"
-    yield job.table, activity.feed_activity(logs.feed.where(in_time))
-    yield job.set_aside, logs.feed.where(f"({in_time}) IS NOT TRUE")
+    yield job.read(), activity.feed_activity(logs.feed.where(in_time))
+    yield job.set_aside.read(), logs.feed.where(f"({in_time}) IS NOT TRUE")
 
 
 def message_outputs(job, logs):
-    yield job.table, activity.message_activity(logs.messages)
+    yield job.read(), activity.message_activity(logs.messages)
 
 
 def report_outputs(job, logs):
-    yield job.tables.wide, reports.wide_report(activity.user_activity(logs))
-    yield job.tables.long, reports.long_report(activity.user_activity(logs))
+    yield job.tables.wide.read(), reports.wide_report(activity.user_activity(logs))
+    yield job.tables.long.read(), reports.long_report(activity.user_activity(logs))
 
 
 def clean_outputs(job, logs):
-    yield job.table, logs.dated().messages.select(MESSAGE_EVENT.names).distinct()
+    yield job.read(), logs.dated().messages.select(MESSAGE_EVENT.names).distinct()
 
 
 def reminder_outputs(job, logs):
     unanswered = with_answers(logs.messages, timedelta(hours=1)).where("answered_at IS NULL")
-    yield job.table, unanswered.select("time", "user_id", "receiver_id")
+    yield job.read(), unanswered.select("time", "user_id", "receiver_id")
 
 
 def session_outputs(job, logs):
-    yield job.table, user_sessions(Logs(logs.feed, logs.messages.limit(0))).drop("messages_sent")
+    yield job.read(), user_sessions(Logs(logs.feed, logs.messages.limit(0))).drop("messages_sent")
 
 
 def dashboard_outputs(job, logs):
     periods = logs.events().groupBy(F.window("time", "1 hour", "15 minutes")["start"].alias("period_start"))
-    yield job.table, periods.agg(*event_counts(), F.count_distinct("user_id").alias("active_users"))
+    yield job.read(), periods.agg(*event_counts(), F.count_distinct("user_id").alias("active_users"))
 
 
 FEED, MESSAGES = ["feed_actions"], ["message_actions"]
@@ -71,10 +74,14 @@ JOBS = {
 }
 
 
+def die(*_):
+    raise InterruptedError
+
+
 def dying(job_class):
     class DiesBeforeCommit(job_class):
-        def apply(self, batch, batch_id):
-            super().apply(batch, batch_id)
+        def store(self, changes, batch_id):
+            super().store(changes, batch_id)
             raise InterruptedError
 
     return DiesBeforeCommit
@@ -98,74 +105,111 @@ def test_the_result_survives_shuffled_arrival_and_a_failed_batch(spark, awkward_
     deliver(range(8))
     run(job_class(spark, folder))
 
-    # The second batch dies at the worst moment, with its output days removed and not yet put back.
+    # The second batch dies twice: before its changes show, and with report days removed and not yet put back.
     deliver([8])
+    job = job_class(spark, folder)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patch.setattr(Location, "write_text", die)
+        run(job)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
         patch.setattr(FolderTable, "replace_days", lambda table, rows, days: replace_days(table, rows.limit(0), days))
         run(dying(job_class)(spark, folder))
 
     deliver([9])
     for table, expected in outputs(run(job_class(spark, folder)), read_logs(spark, awkward_data)):
-        assert rows_of(table.read().select(expected.columns)) == rows_of(expected) != []
+        assert rows_of(table.select(expected.columns)) == rows_of(expected) != []
+
+
+@pytest.fixture
+def take(spark):
+    """Deliver rows of the logs and let a job take them in as one batch."""
+
+    def take_batch(job, feed=(), messages=()):
+        reader, tables, _ = next(entry for job_class, entry in JOBS.items() if isinstance(job, job_class))
+        for table in tables:
+            rows = raw(spark, table, feed if table in FEED else messages)
+            rows.coalesce(1).write.mode("append").parquet(f"{job.folder}/inbox/{table}")
+        job.drain(reader(spark, *(f"{job.folder}/inbox/{table}" for table in tables)))
+
+    return take_batch
 
 
 @pytest.mark.parametrize("target", ["folder", "catalog", "database"])
-def test_a_report_row_goes_when_its_last_user_moves(spark, tmp_path, database, target):
+def test_a_report_row_goes_when_its_last_user_moves(spark, tmp_path, database, take, target):
     tables = {
         "catalog": ReportTables.in_catalog(spark, "live_wide", "live_long"),
         "database": ReportTables.in_database(spark, database, "live_wide", "live_long"),
     }
     job = ReportStream(spark, str(tmp_path), tables.get(target))
-    job.apply(logs_of(spark, messages=[message(at("09:00"), 1, 1, os="Watch")]).events(), 0)
+    take(job, messages=[message(at("09:00"), 1, 1, os="Watch")])
     assert rows_of(job.tables.wide.read().select("os", "views", "messages_sent")) == [("Watch", 0, 1)]
-    job.apply(logs_of(spark, [action(at("08:00"), 1, os="iOS")]).events(), 1)
+    take(job, [action(at("08:00"), 1, os="iOS")])
     assert rows_of(job.tables.wide.read().select("os", "views", "messages_sent")) == [("iOS", 1, 1)]
     assert rows_of(job.tables.long.read().where("metric = 'os'").select("metric_value")) == [("iOS",)]
 
 
-def test_a_late_answer_from_the_next_day_withdraws_a_reminder(spark, tmp_path):
+def test_a_late_answer_from_the_next_day_withdraws_a_reminder(spark, tmp_path, take):
     job = ReminderStream(spark, str(tmp_path))
-    job.apply(logs_of(spark, messages=[message(at("23:30"), 1, 2)]).messages, 0)
-    assert rows_of(job.table.read().select("user_id")) == [(1,)]
-    job.apply(logs_of(spark, messages=[message(at("00:30", 1), 2, 1)]).messages, 1)
-    assert rows_of(job.table.read().select("user_id")) == [(2,)]
+    take(job, messages=[message(at("23:30"), 1, 2)])
+    assert rows_of(job.read().select("user_id")) == [(1,)]
+    take(job, messages=[message(at("00:30", 1), 2, 1)])
+    assert rows_of(job.read().select("user_id")) == [(2,)]
 
 
-@pytest.mark.parametrize("clocks", [["12:00"], ["00:05", "12:00"]])
-def test_a_repeated_batch_rebuilds_periods_that_reach_over_midnight(spark, tmp_path, clocks):
+def test_a_repeated_batch_leaves_periods_that_reach_over_midnight_as_they_were(spark, tmp_path, take):
     job = DashboardStream(spark, str(tmp_path))
-    job.apply(logs_of(spark, [action(at("12:00", -1), 1), action(at("00:05", 1), 1)]).events(), 0)
-    batch = logs_of(spark, [action(at(clock), 1) for clock in clocks]).events()
-    job.apply(batch, 1)
-    complete = rows_of(job.table.read())
-    job.table.replace_days(job.table.read().limit(0), [DAY - timedelta(days=1), DAY])
-    job.apply(batch, 1)
-    assert rows_of(job.table.read()) == complete
+    take(job, [action(at("12:00", -1), 1), action(at("00:05", 1), 1)])
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        take(dying(DashboardStream)(spark, job.folder), [action(at("00:05"), 1), action(at("12:00"), 1)])
+    complete = rows_of(job.read())
+    take(job)
+    assert rows_of(job.read()) == complete and len(complete) == 16
 
 
-def test_a_late_event_bridges_sessions_that_last_for_days(spark, tmp_path):
+def test_a_late_event_bridges_sessions_that_last_for_days(spark, tmp_path, take):
     times = [at("00:00") + timedelta(minutes=30 * step) for step in range(400)]
     job = SessionStream(spark, str(tmp_path))
-    job.apply(logs_of(spark, [action(time, 1) for time in times if time != times[170]]).feed, 0)
-    assert job.table.read().count() == 2
-    job.apply(logs_of(spark, [action(times[170], 1, "like")]).feed, 1)
-    assert rows_of(job.table.read().drop("event_date")) == [(1, times[0], times[-1], 400, 1, 399)]
+    take(job, [action(time, 1) for time in times if time != times[170]])
+    assert job.read().count() == 2
+    take(job, [action(times[170], 1, "like")])
+    assert rows_of(job.read().drop("event_date")) == [(1, times[0], times[-1], 400, 1, 399)]
 
 
-def test_a_batch_leaves_other_days_alone(spark, tmp_path):
-    job = MessageActivityStream(spark, str(tmp_path))
-    job.apply(logs_of(spark, messages=[message(at("12:00"), 1, 1)]).messages, 0)
-    earlier_files = set(tmp_path.rglob("*.parquet"))
-    job.apply(logs_of(spark, messages=[message(at("12:00", 1), 1, 1)]).messages, 1)
-    assert earlier_files < set(tmp_path.rglob("*.parquet"))
+@pytest.mark.parametrize("job_class", JOBS)
+def test_a_batch_costs_the_same_however_much_is_stored(spark, tmp_path, take, job_class):
+    def events(users, clock):
+        return [action(at(clock), user) for user in users], [message(at(clock), user, user ^ 1) for user in users]
+
+    costs = []
+    for stored in (100, 2000):
+        job = job_class(spark, f"{tmp_path}/{stored}")
+        take(job, *events(range(stored), "12:00"))
+        earlier_files = set(tmp_path.glob("*/*/run-*/*.parquet"))
+        with tasks_of(spark) as tasks:
+            take(job, *events(range(10), "12:10"))
+        costs.append(sum(task.rows_moved for task in tasks))
+        assert earlier_files < set(tmp_path.glob("*/*/run-*/*.parquet"))
+    assert 0 < costs[1] <= 1.1 * costs[0]
+
+
+def test_compaction_keeps_the_files_few_and_the_sums_right(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("daytally.streaming.changes._RUNS_PER_LEVEL", 2)
+    table = ChangeTable.of_sums(spark, str(tmp_path), columns(counts("amount"), event_date=DATE), ["amount"])
+    for batch_id in range(19):
+        for _ in range(2):
+            table.record(spark.sql(f"SELECT {2**batch_id} AS amount, DATE '2024-01-15' AS event_date"), batch_id)
+        assert table.read().first().amount == 2 ** (batch_id + 1) - 1
+    assert len(list(tmp_path.rglob("*.parquet"))) == 5
 
 
 def test_a_lost_checkpoint_is_noticed(spark, tmp_path):
-    job = DeduplicationStream(spark, str(tmp_path))
-    batch = logs_of(spark, messages=[message(at("12:00"), 1, 2)]).messages
-    job.apply(batch, 5)
+    table, rows = ChangeTable(spark, str(tmp_path), columns(event_date=DATE)), spark.sql(
+        "SELECT current_date AS event_date"
+    )
+    for batch_id in range(2):
+        table.record(rows, batch_id)
     with pytest.raises(RuntimeError, match="ahead of"):
-        job.apply(batch, 0)
+        table.record(rows, 0)
 
 
 def test_a_stream_refuses_files_that_lack_a_column(spark, tmp_path):
@@ -187,6 +231,6 @@ def test_each_delivered_file_is_loaded_once(spark, tmp_path):
         job = DeliveryStream(spark, folder)
         job.drain(stream_lines(spark, str(inbox), files_per_batch=1))
 
-    assert rows_of(job.ledger()) == [("a.tsv", 1, 2, 1, at("09:00")), ("b.tsv", 0, 0, 1, None)]
+    assert rows_of(job.read()) == [("a.tsv", 1, 2, 1, at("09:00")), ("b.tsv", 0, 0, 1, None)]
     assert rows_of(job.quarantine.read().select("file_name", "line")) == [("a.tsv", ""), ("b.tsv", "2024-01")]
     assert job.log.read().count() == 2
