@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daytally import schemas
+from daytally.functions import json_objects
 from daytally.functions.labels import first_match
 from daytally.functions.parsing import parse_as
 
@@ -23,7 +24,9 @@ _NULL_FIELD = r"\N"
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every `line` under `folder` with its `file_name`.
 
-    A delivery is one file or, if it comes in parts, a subfolder called `file_name=<name>`.
+    A delivery is one file or, if it comes in parts, a subfolder called `file_name=<name>`. A name that no folder
+    can bear is written as its UTF-8 bytes in hexadecimal instead, over nested folders `name0=x<digits>`, `name1=...`.
+    A byte-order mark at the very start of a file is the file's own, and not part of its first line.
     """
     return _named_lines(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True))
 
@@ -46,6 +49,8 @@ def _named_lines(text: DataFrame) -> DataFrame:
     prefix = "file_name="
     name = F.when(folder.startswith(prefix), unescaped(F.substr(folder, F.lit(len(prefix) + 1))))
     name = unescaped(name.otherwise(F.substring_index(path, "/", -1)))
+    digits = F.regexp_extract_all(path, F.lit("/name[0-9]+=x([0-9A-F]*)(?=/)"), 1)
+    name = F.when(F.array_size(digits) > 0, F.unhex(F.array_join(digits, "")).cast("string")).otherwise(name)
     return text.select(name.alias("file_name"), F.col("value").alias("line"))
 
 
@@ -67,31 +72,19 @@ def validate_message_lines(lines: DataFrame) -> DataFrame:
 
     The status is the first that applies of 'bad_shape', 'bad_time', 'bad_value' and 'ok'.
     """
-    schema = schemas.MESSAGE_EVENT
-    keys = schemas.as_delivered(schema).names
-    texts, mistyped = {}, {}
-    for field, key in zip(schema, keys):
-        value = F.col("_fields")[key]
-        json_types = ["VOID", "STRING", *(["BIGINT"] if isinstance(field.dataType, T.IntegralType) else [])]
-        texts[field.name] = value.try_cast("string")
-        mistyped[field.name] = ~F.schema_of_variant(value).isin(json_types)
-    shape_faults = [(F.col("_fields").isNull(), "bad_shape")]
-    parsed = _with_json_fields(lines, keys)
-    return _validated(parsed, schema, texts, mistyped, shape_faults, "bad_value").drop("_fields")
-
-
-def _with_json_fields(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `_fields`, a variant per key, which is null unless the line is exactly one standard JSON object.
-
-    Spark's parser stops after the first value and ignores what follows. So the line is parsed as the first
-    item of a list whose second item is the line's own hash, which anything after the object displaces.
-    """
-    seal = F.xxhash64("line").cast("string")
-    items = F.try_parse_json(F.concat(F.lit("["), "line", F.lit(',"'), seal, F.lit('"]')))
-    is_alone = F.try_variant_get("_items", "$[1]", "string") == seal
-    fields = F.try_variant_get("_items", "$[0]", f"struct<{', '.join(f'{key}: variant' for key in keys)}>")
-    parsed = _with_evaluated(lines, "_items", items)
-    return _with_evaluated(parsed, "_fields", F.when(is_alone, fields)).drop("_items")
+    schema, line, members = schemas.MESSAGE_EVENT, F.col("line"), F.col("_members")
+    written = {
+        name: F.get(members, F.array_position(members["key"], key).cast("int") - 1)["value"]
+        for name, key in zip(schema.names, schemas.as_delivered(schema).names)
+    }
+    texts = {name: json_objects.unquoted(F.col("_written")[name]) for name in schema.names}
+    mistyped = {"os": ~F.col("_written.os").rlike(r'\A("|null)')}
+    parsed = _with_evaluated(lines, "_scalars", json_objects.scalars(line))
+    parsed = _with_evaluated(parsed, "_members", json_objects.members(line, F.col("_scalars"))).drop("_scalars")
+    fields = F.when(members.isNotNull(), F.struct([value.alias(name) for name, value in written.items()]))
+    parsed = _with_evaluated(parsed, "_written", fields).drop("_members")
+    shape_faults = [(F.col("_written").isNull(), "bad_shape")]
+    return _validated(parsed, schema, texts, mistyped, shape_faults, "bad_value").drop("_written")
 
 
 def _validated(

@@ -1,6 +1,8 @@
 """All lines here, the broken ones included, are made up for the tests."""
 
 import gzip
+import json
+import random
 from datetime import datetime
 
 from daytally.sources import deliveries
@@ -81,12 +83,42 @@ def test_message_statuses(spark):
     assert statuses(spark, deliveries.validate_message_lines, expected) == expected
 
 
+def test_no_size_of_an_ignored_value_spoils_a_message(spark):
+    digits = "9" * 1001
+    expected = {
+        f'{{"age":1,"extra":{digits}}}': "ok",
+        '{"age":1,"extra":' + '[{"a":' * 1500 + "1" + "}]" * 1500 + "}": "ok",
+        f'{{"{"k" * 60_000}":1,"{"j" * 60_000}":1,"age":1}}': "ok",
+        json.dumps({"age": 1, "extra": ['"quoted" ' * 100_000, *range(100_000)]}): "ok",
+        f'{{"age":{digits}}}': "bad_value",
+        '{"extra":' + "[" * 1500 + "]" * 1499 + "}}": "bad_shape",
+    }
+    assert list(statuses(spark, deliveries.validate_message_lines, expected).values()) == list(expected.values())
+
+
+def test_a_line_is_well_shaped_exactly_if_python_reads_it_as_an_object(spark):
+    def is_object(line):
+        try:
+            return isinstance(json.loads(line), dict)
+        except ValueError:
+            return False
+
+    draw, lines = random.Random(1), set()
+    for _ in range(3000):
+        line = list('{"a": [1, {"b": "x\\n{", "c": []}, -2.5e3], "d": {}, "e": true}')
+        for _ in range(draw.randint(1, 2)):
+            line[draw.randrange(len(line))] = draw.choice(["", "", "[]", "null", *'{}[]:,"\\0sv \t'])
+        lines.add("".join(line))
+    found = statuses(spark, deliveries.validate_message_lines, lines)
+    assert {line for line in lines if found[line] == "ok"} == set(filter(is_object, lines)) != set()
+
+
 def test_message_values(spark):
     assert events(
         spark,
         deliveries.validate_message_lines,
         f'{{"age":"-01","os":"\\uff49 \\"","reciever_id":{2**63 - 1},"time":"{TIME}","user_id":"5","gender":0}}',
-        '{"os":"null","receiver_id":3}',
+        '{"\\u006fs":"null","receiver_id":3}',
     ) == [(datetime(2024, 2, 12, 10), 5, 2**63 - 1, 0, 'ｉ "', -1), (None, None, None, None, "null", None)]
 
 
