@@ -92,7 +92,12 @@ def is_on_days(day: Column, days: Days) -> Column:
 
 def as_utc(instant: Column) -> Column:
     """A zoned timestamp as UTC wall-clock time."""
-    return moment(EPOCH) + F.unix_micros(instant) * F.lit(timedelta(microseconds=1))
+    return from_epoch_micros(F.unix_micros(instant))
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The UTC wall-clock time so many microseconds after the start of 1970."""
+    return moment(EPOCH) + micros * F.lit(timedelta(microseconds=1))
 
 
 def in_seconds(interval: Column) -> Column:

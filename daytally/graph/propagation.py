@@ -71,38 +71,3 @@ def contact_communities(messages: DataFrame, iterations: int = 10) -> DataFrame:
     members = labels.select("user_id", F.col("label").alias("community_id"))
     sizes = members.groupBy("community_id").agg(F.count("*").alias("community_size"))
     return salted_join(members, sizes, "community_id").select("user_id", *sizes.columns)
-
-
-def message_spread(messages: DataFrame, source: int | None = None) -> DataFrame:
-    """The earliest time at which each user could have heard from `source` through ever later messages.
-
-    `source` defaults to the sender with the most distinct receivers. Each iteration follows only the
-    messages of users whose time has just improved, until nobody's does.
-    """
-    workspace = Workspace(messages.sparkSession, "spread")
-    links = workspace.save(directed(messages, "time").where(F.col("time").isNotNull()).distinct())
-    if source is None:
-        reach = links.groupBy("src").agg(F.count_distinct("dst").alias("receivers"))
-        widest = reach.orderBy(F.desc("receivers"), "src").first()
-        source = widest.src if widest else None
-    source_id = F.lit(source).cast("bigint")
-
-    first_hop = links.where(F.col("src") == source_id).groupBy(F.col("dst").alias("user_id"))
-    reached, seen = workspace.save_and_measure(
-        first_hop.agg(F.min("time").alias("reached_at"), F.lit(True).alias("improved")), improved=F.count("*")
-    )
-    with Network(links.where(F.col("dst") != source_id)) as network:
-        while seen["improved"]:
-            passed_on = network.send(reached.where("improved")).where(F.col("time") > F.col("reached_at"))
-            known = F.min("reached_at")
-            earliest = F.least(known, F.min("time"))
-            updated = (
-                stack([reached, passed_on.select("user_id", "time")])
-                .groupBy("user_id")
-                .agg(earliest.alias("reached_at"), (~earliest.eqNullSafe(known)).alias("improved"))
-            )
-            previous = reached
-            reached, seen = workspace.save_and_measure(updated, improved=F.count_if("improved"))
-            workspace.discard(previous)
-    workspace.discard(links)
-    return reached.select("user_id", source_id.alias("source_id"), "reached_at")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daytally.graph import propagation
+from daytally.graph import propagation, spread
 from daytally.graph.components import connected_components
 from daytally.graph.links import contacts
 from daytally.graph.suggestions import suggest_contacts
@@ -27,7 +27,7 @@ def contact_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far and how early word from the widest-reaching sender could have travelled."""
-    return propagation.message_spread(read_messages(spark, data_dir))
+    return spread.message_spread(read_messages(spark, data_dir))
 
 
 def contact_triangles(spark: SparkSession, data_dir: str) -> DataFrame:

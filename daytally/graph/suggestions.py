@@ -11,7 +11,7 @@ from daytally.operators.reports import stack
 from daytally.storage import Workspace
 
 _ID_RANGES = 256
-_LANES_PER_HUB = 32
+_FEW_HOLDERS = 16
 
 
 def suggest_contacts(messages: DataFrame, limit: int = 5, min_shared: int = 2, hub_size: int = 200) -> DataFrame:
@@ -43,14 +43,16 @@ def suggest_contacts(messages: DataFrame, limit: int = 5, min_shared: int = 2, h
     if seen["hubs"] >= min_shared:
         sightings.append(_met_through_hubs(hubs, known, limit, min_shared, workspace))
     shared_hubs = F.coalesce(F.array_size(F.array_intersect("hubs", "their_hubs")), F.lit(0))
-    candidates = (
+    strangers = workspace.save(
         stack(sightings)
         .where(F.col("user_id") != F.col("other"))
         .groupBy("user_id", "other")
         .agg(*totals(["shared", "known"]))
         .where(F.col("known") == 0)
-        .join(hubs, "user_id", "left")
-        .join(hubs.toDF("other", "their_hubs"), "other", "left")
+    )
+    candidates = (
+        HotKeys(strangers, "other")
+        .join(salted_join(strangers, hubs, "user_id", "left"), hubs.toDF("other", "their_hubs"), "other", "left")
         .withColumn("shared_contacts", F.col("shared") + shared_hubs)
         .where(F.col("shared_contacts") >= min_shared)
     )
@@ -70,15 +72,15 @@ def _met_through_hubs(
     depths = known.groupBy("user_id").agg((F.count("*") + limit + 1).alias("depth"))
     eligible = hubs.where(F.array_size("hubs") >= min_shared).join(depths, "user_id")
     eligible = workspace.save(eligible.withColumn("digest", F.md5(F.col("hubs").cast("string"))))
-    groups = eligible.groupBy("digest", "hubs").agg(
-        F.min("user_id").alias("group"), F.count("*").alias("members"), F.max("depth").alias("depth")
-    )
+    figures = F.min("user_id").alias("group"), F.count("*").alias("members"), F.max("depth").alias("depth")
+    groups = workspace.save(eligible.groupBy("digest", "hubs").agg(*figures))
     users = workspace.save(salted_join(eligible.drop("hubs"), groups.select("digest", "group"), "digest"))
-    members = users.select("group", F.col("user_id").alias("other"), _id_range(users).alias("id_range"))
+    members = users.select("group", F.col("user_id").alias("other"), _id_range(users, "user_id").alias("id_range"))
     by_id = with_position(members, "position", keys=["group"], order=["other"], chunk=F.col("id_range"))
+    related = workspace.save(_related_groups(groups, min_shared, workspace))
     pool = (
-        with_positions_up_to(_related_groups(groups.drop("digest"), min_shared), F.col("depth"))
-        .join(by_id, ["group", "position"])
+        HotKeys(related, "group")
+        .join(with_positions_up_to(related, F.col("depth")), by_id, ["group", "position"])
         .select(F.col("asking").alias("group"), "other", "overlap", "id_range")
     )
     best_first = F.struct(-F.col("overlap"), "id_range")
@@ -90,32 +92,82 @@ def _met_through_hubs(
     return salted_join(wanted, ranking.select(place, "other"), "place").drop("place")
 
 
-def _related_groups(groups: DataFrame, min_shared: int) -> DataFrame:
+def _related_groups(groups: DataFrame, min_shared: int, workspace: Workspace) -> DataFrame:
     """Each `asking` group with the groups that can reach its ranking, and the `depth` to which it reads them.
 
     A group is named after its smallest id, so each related group puts at least one user ahead of all that
     follow it, and only the first `depth` of them matter.
     """
-    # Groups that share `min_shared` hubs also share one outside their `min_shared - 1` largest.
-    probes = groups.withColumn("hub", F.explode(F.slice("hubs", 1, F.array_size("hubs") - min_shared + 1)))
-    ours = probes.withColumn("lane", F.pmod(F.hash("group"), _LANES_PER_HUB))
-    theirs = probes.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES_PER_HUB - 1))))
+    pairs = workspace.save(candidate_groups(groups, min_shared, workspace))
+    ours = groups.select(F.col("group").alias("asking"), "depth", F.col("hubs").alias("our_hubs"))
     related = (
-        ours.repartition(shuffle_width(groups), "hub", "lane")
-        .alias("ours")
-        .join(theirs.alias("theirs"), ["hub", "lane"])
-        .withColumn("shared", F.explode(F.array(F.array_intersect("ours.hubs", "theirs.hubs"))))
-        .where((F.array_size("shared") >= min_shared) & (F.get("shared", 0) == F.col("hub")))
-        .select(F.col("ours.group").alias("asking"), "ours.depth", "theirs.group", "theirs.members", "shared")
-        .withColumn("overlap", F.array_size("shared"))
+        HotKeys(pairs, "group")
+        .join(salted_join(pairs, ours, "asking"), groups.select("group", "members", "hubs"), "group")
+        .withColumn("overlap", F.array_size(F.array_intersect("our_hubs", "hubs")))
+        .where(F.col("overlap") >= min_shared)
     )
     rank = F.row_number().over(Window.partitionBy("asking").orderBy(F.desc("overlap"), "group"))
     leading = related.withColumn("rank", rank).where(F.col("rank") <= F.col("depth"))
     return leading.select("asking", "group", "overlap", F.least("depth", "members").alias("depth"))
 
 
-def _id_range(users: DataFrame) -> Column:
-    """The number of the range that `user_id` falls in, among ranges with about equally many users."""
+def candidate_groups(groups: DataFrame, min_shared: int, workspace: Workspace) -> DataFrame:
+    """Pairs of `asking` and `group` that include each group's first `depth` others by shared `hubs`, then by id.
+
+    Such a group is among the first `depth` holders of the very hubs that the two share, for all earlier holders rank
+    above it. So a group reads only that far into the holders of each subset of its hubs. Subsets grow hub by hub while
+    that makes fewer pairs of holders; where it would not, or holders are few, all of them are read instead.
+    """
+
+    def grown(subsets: DataFrame, spare: int = 0) -> DataFrame:
+        """Add one of the `later` hubs to each subset, leaving at least `spare` more."""
+        size = F.array_size("later")
+        chosen = subsets.select("*", F.posexplode(F.slice("later", 1, size - spare)).alias("at", "hub"))
+        later = F.slice("later", F.col("at") + 2, size).alias("later")
+        larger = F.concat_ws(",", "subset", "hub").alias("subset")
+        return chosen.select(F.col("subset").alias("parent"), larger, "group", "depth", later)
+
+    holders, levels = F.col("holders"), []
+    level = grown(groups.withColumns({"subset": F.lit(""), "later": F.col("hubs")}), spare=min_shared - 1)
+    sizes = level.groupBy("subset").agg(F.count("*").alias("holders"))
+    while True:
+        level = salted_join(level, sizes, "subset").withColumn("size", F.lit(len(levels) + 1))
+        level, seen = workspace.save_and_measure(level, most=F.max(holders))
+        if (seen["most"] or 0) <= _FEW_HOLDERS:
+            levels.append(level.withColumns({"is_final": F.lit(True), "implies_more": F.lit(False)}))
+            break
+        # A larger subset with one holder pairs nobody, and one with all the holders of its parent is implied by it.
+        children = grown(level.where(holders > _FEW_HOLDERS))
+        counted = children.groupBy("parent", "subset").count().join(sizes.toDF("parent", "holders"), "parent")
+        counted, is_implied = workspace.save(counted.where(F.col("count") > 1)), F.col("count") == holders
+        parents = counted.groupBy("parent").agg(
+            (F.sum(F.when(~is_implied, F.pow("count", 2))) >= F.pow(F.max(holders), 2)).alias("is_final"),
+            F.bool_or(is_implied).alias("implies_more"),
+        )
+        levels.append(salted_join(level, parents.withColumnRenamed("parent", "subset"), "subset", "left"))
+        growing = counted.where(~is_implied).join(parents.where("is_final"), "parent", "left_anti")
+        level, sizes = children, growing.select("subset", F.col("count").alias("holders"))
+
+    held = workspace.save(_readings(stack(levels), min_shared))
+    by_id = with_position(held, "position", keys=["subset"], order=["group"], chunk=_id_range(groups, "group"))
+    wanted = with_positions_up_to(held, F.col("depth")).select("subset", "position", F.col("group").alias("asking"))
+    return HotKeys(held, "subset").join(wanted, by_id, ["subset", "position"]).select("asking", "group").distinct()
+
+
+def _readings(subsets: DataFrame, min_shared: int) -> DataFrame:
+    """The `depth` to which each `group` reads the holders of each `subset` of its hubs.
+
+    Once a subset fills a group's ranking, the first holders of its smaller subsets cannot place any more.
+    """
+    holders, depth, own = F.col("holders"), F.col("depth"), Window.partitionBy("group")
+    needed_size = F.greatest(F.max(F.when(holders >= depth, F.col("size"))).over(own), F.lit(min_shared))
+    can_place = (F.col("size") >= needed_size) | F.bool_or("implies_more").over(own)
+    reach = F.when(F.col("is_final") | (holders <= _FEW_HOLDERS), holders).when(can_place, F.least(depth, holders))
+    return subsets.select("subset", "group", reach.alias("depth"))
+
+
+def _id_range(rows: DataFrame, column: str) -> Column:
+    """The number of the range that the id in `column` falls in, among ranges with about equally many rows."""
     shares = [index / _ID_RANGES for index in range(1, _ID_RANGES)]
-    cuts = users.approxQuantile("user_id", shares, 0.25 / _ID_RANGES)
-    return F.array_size(F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut < F.col("user_id")))
+    cuts = rows.approxQuantile(column, shares, 0.25 / _ID_RANGES)
+    return F.array_size(F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut < F.col(column)))

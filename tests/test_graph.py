@@ -1,14 +1,18 @@
 import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import pytest
 
 from daytally.graph import propagation
 from daytally.graph.components import connected_components
-from daytally.graph.suggestions import suggest_contacts
+from daytally.graph.spread import message_spread
+from daytally.graph.suggestions import candidate_groups, suggest_contacts
 from daytally.graph.triangles import count_triangles
 from daytally.sources.dataset import read_messages
+from daytally.storage import Workspace
 from tests.compare import in_order, rows_of
+from tests.metering import tasks_of
 from tests.rows import at, logs_of, message
 
 
@@ -77,9 +81,26 @@ def test_a_hub_with_many_contacts_is_counted_without_pairing_them(spark):
 def test_word_spreads_only_forward_in_time(spark):
     sent = [("09:00", 1, 2), ("12:00", 1, 3), ("10:00", 2, 3), ("11:00", 3, 4), ("09:00", 2, 5), ("13:00", 4, 1)]
     logs = logs_of(spark, messages=[message(at(clock), sender, receiver) for clock, sender, receiver in sent])
-    reached = rows_of(propagation.message_spread(logs.messages))
+    reached = rows_of(message_spread(logs.messages))
     assert reached == [(2, 1, at("09:00")), (3, 1, at("10:00")), (4, 1, at("11:00"))]
-    assert rows_of(propagation.message_spread(logs.messages, source=3)) == [(1, 3, at("13:00")), (4, 3, at("11:00"))]
+    assert rows_of(message_spread(logs.messages, source=3)) == [(1, 3, at("13:00")), (4, 3, at("11:00"))]
+
+
+def test_a_long_chain_takes_no_more_stages_than_a_short_one(spark):
+    stages = []
+    for hops in (50, 2000):
+        times = [at("00:00") + timedelta(minutes=hop) for hop in range(hops)]
+        chain = [message(time, hop, hop + 1) for hop, time in enumerate(times)]
+        chatter = [
+            message(time + timedelta(seconds=shift), -1 - hop, hop + 1)
+            for hop, time in enumerate(times)
+            for shift in (-5, 5)
+        ]
+        messages = logs_of(spark, messages=chain + chatter).messages
+        with tasks_of(spark) as tasks:
+            assert rows_of(message_spread(messages, source=0)) == [(hop + 1, 0, time) for hop, time in enumerate(times)]
+        stages.append(len({task.stage for task in tasks}))
+    assert stages[1] <= 1.2 * stages[0]
 
 
 @pytest.mark.parametrize(("hub_size", "min_shared"), [(0, 2), (5, 1), (5, 2), (12, 2), (12, 3), (1000, 2)])
@@ -100,6 +121,30 @@ def test_suggestions_are_exact_whatever_counts_as_a_hub(spark, hub_size, min_sha
     assert rows_of(suggest_contacts(messages, min_shared=min_shared, hub_size=hub_size)) == in_order(expected)
 
 
+def hub_groups(spark, count, hubs, each, shared_by_all=()):
+    draw = random.Random(count)
+    sets = {tuple(sorted([*draw.sample(range(hubs), each), *shared_by_all])) for _ in range(count)}
+    rows = [(group, 6, list(chosen)) for group, chosen in enumerate(draw.sample(sorted(sets), len(sets)))]
+    return rows, spark.createDataFrame(rows, "group long, depth long, hubs array<long>").coalesce(2)
+
+
+@pytest.mark.parametrize(("hubs", "each", "shared_by_all"), [(12, 4, ()), (16, 8, ()), (14, 3, (-2, -1, 20, 21))])
+def test_candidates_hold_every_groups_best_others(spark, hubs, each, shared_by_all):
+    rows, groups = hub_groups(spark, 300, hubs, each, shared_by_all)
+    found = set(rows_of(candidate_groups(groups, 2, Workspace(spark, "test"))))
+    for asking, depth, ours in rows:
+        ranked = sorted((-len(set(ours) & set(theirs)), group) for group, _, theirs in rows)
+        assert {(asking, group) for shared, group in ranked[:depth] if -shared >= 2} <= found
+
+
+def test_candidates_grow_far_more_slowly_than_the_pairs_of_groups(spark):
+    few, many = (
+        candidate_groups(hub_groups(spark, count, 30, 4)[1], 2, Workspace(spark, "test")).count()
+        for count in (2000, 8000)
+    )
+    assert many < 5 * few
+
+
 def test_two_hubs_that_everyone_shares_do_not_pair_everyone(spark):
     to_hubs = spark.range(100_000).selectExpr("id AS user_id", "explode(array(-1L, -2L)) AS receiver_id")
     suggestions = suggest_contacts(to_hubs.union(to_hubs.select("receiver_id", "user_id")))
