@@ -24,8 +24,21 @@ def age_evidence(logs: Logs, held_out: Column | None = None) -> DataFrame:
     Those people are their contacts and the audiences of the posts they met, without the user themselves.
     `held_out` is a condition on `user_id` for users whose ages are kept for evaluation and used nowhere.
     """
+    with Workspace(logs.spark, "ages") as workspace:
+        users = workspace.save(_habits(logs, held_out))
+        distance = (F.log((F.col("age") + 1) / _TYPICAL_AGE) * 1000).cast("int")
+        ages = users.select("user_id", "age", distance.alias("distance"))
+        links = workspace.save(contacts(logs.messages))
+        pairs = workspace.save(logs.feed.select("user_id", "post_id").dropna().distinct())
+        around = users.join(_contact_ages(links, ages), "user_id", "left")
+        around = around.join(_audience_ages(pairs, ages), "user_id", "left")
+        evidence = around.fillna(0, [name for name in around.columns if name not in users.columns])
+        return Workspace(logs.spark, "age-evidence").save(evidence)
+
+
+def _habits(logs: Logs, held_out: Column | None) -> DataFrame:
     hour, age = F.hour("time"), F.col("age")
-    users = Workspace(logs.spark, "user-ages").save(
+    return (
         logs.events()
         .where(F.col("user_id").isNotNull())
         .groupBy("user_id")
@@ -38,10 +51,6 @@ def age_evidence(logs: Logs, held_out: Column | None = None) -> DataFrame:
         .withColumn("known_band", F.when(age.isNotNull(), age_band(age)))
         .withColumn("age", age if held_out is None else F.when(~held_out, age))
     )
-    ages = users.select("user_id", "age", (F.log((age + 1) / _TYPICAL_AGE) * 1000).cast("int").alias("distance"))
-    around = users.join(_contact_ages(logs.messages, ages), "user_id", "left")
-    around = around.join(_audience_ages(logs.feed, ages), "user_id", "left")
-    return around.fillna(0, [name for name in around.columns if name not in users.columns])
 
 
 def train_age_bands(evidence: DataFrame, model_path: str) -> None:
@@ -57,11 +66,10 @@ def predict_age_bands(evidence: DataFrame, model_path: str) -> DataFrame:
     return evidence.select("user_id", "known_band", F.lit(list(BAND_LABELS))[likeliest].alias("predicted_band"))
 
 
-def _contact_ages(messages: DataFrame, ages: DataFrame) -> DataFrame:
+def _contact_ages(links: DataFrame, ages: DataFrame) -> DataFrame:
     closeness, band = F.ceil(F.log2("weight")), age_band(F.col("age"))
     return (
-        both_ways(contacts(messages))
-        .join(ages.dropna().withColumnRenamed("user_id", "dst"), "dst")
+        salted_join(both_ways(links), ages.dropna().withColumnRenamed("user_id", "dst"), "dst")
         .groupBy(F.col("src").alias("user_id"))
         .agg(
             total(closeness).alias("contacts"),
@@ -71,8 +79,7 @@ def _contact_ages(messages: DataFrame, ages: DataFrame) -> DataFrame:
     )
 
 
-def _audience_ages(feed: DataFrame, ages: DataFrame) -> DataFrame:
-    pairs = Workspace(feed.sparkSession, "posts-met").save(feed.select("user_id", "post_id").dropna().distinct())
+def _audience_ages(pairs: DataFrame, ages: DataFrame) -> DataFrame:
     met = salted_join(pairs, ages, "user_id")
     audiences = met.groupBy("post_id").agg(total("distance").alias("sum"), F.count("distance").alias("size"))
     others_sum = F.col("sum") - F.coalesce("distance", F.lit(0))

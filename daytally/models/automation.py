@@ -8,13 +8,14 @@ from dataclasses import dataclass
 from datetime import timedelta
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import slot_number
+from daytally.functions.dates import epoch_seconds, slot_number
 from daytally.functions.measures import as_rows, is_between_two_users
 from daytally.models.fitted import JsonModel
 from daytally.operators.joins import salted_join
+from daytally.schemas import ATTRIBUTES, USER_DAY
 from daytally.sources.logs import Logs
 
 # Each signal with the kind of account that an extreme value points to.
@@ -22,11 +23,14 @@ SIGNALS = {
     "peak_events": "script",
     "peak_receivers": "script",
     "unanswered_receivers": "script",
+    "clockwork_odds": "script",
+    "extra_profiles_per_day": "shared",
     "hours_per_day": "shared",
     "events_per_day": "shared",
 }
 
 _BURST = timedelta(minutes=10)
+_JITTER_SECONDS = 2
 _UPPER_QUANTILE = 0.9
 
 # On the log scale. Where nearly all accounts agree, a small difference must not look extreme.
@@ -42,7 +46,7 @@ class OrdinaryBehaviour(JsonModel):
 
 
 def account_signals(logs: Logs) -> DataFrame:
-    """Per user: events and receivers in their busiest ten minutes, one-way contacts, and daily use."""
+    """Per user: events and receivers in their busiest ten minutes, one-way contacts, rhythm, and daily use."""
     slots = (
         logs.user_events()
         .groupBy("user_id", "event_date", slot_number(F.col("time"), _BURST).alias("slot"))
@@ -65,7 +69,21 @@ def account_signals(logs: Logs) -> DataFrame:
         .groupBy("user_id")
         .agg(F.count_if(F.col("heard") == 0).alias("unanswered_receivers"))
     )
-    return timing.join(unanswered, "user_id", "left").fillna(0, ["unanswered_receivers"]).select("user_id", *SIGNALS)
+    profiles = logs.user_events().dropna(subset=ATTRIBUTES).select(*USER_DAY, *ATTRIBUTES).distinct().groupBy("user_id")
+    signals = timing
+    for more in (unanswered, _rhythm(logs), profiles.agg((F.count("*") / days - 1).alias("extra_profiles_per_day"))):
+        signals = signals.join(more, "user_id", "left")
+    return signals.fillna(0, list(SIGNALS)).select("user_id", *SIGNALS)
+
+
+def _rhythm(logs: Logs) -> DataFrame:
+    """Per user, the odds that the pause between two active minutes is as long as the one before it."""
+    minutes = logs.user_events().groupBy(*USER_DAY, slot_number(F.col("time"), timedelta(minutes=1)))
+    in_order = Window.partitionBy(*USER_DAY).orderBy("second")
+    change = F.abs(F.col("second") - 2 * F.lag("second").over(in_order) + F.lag("second", 2).over(in_order))
+    pauses = minutes.agg(epoch_seconds(F.min("time")).alias("second")).withColumn("steady", change <= _JITTER_SECONDS)
+    odds = F.count_if("steady") / (F.count_if(~F.col("steady")) + 2)
+    return pauses.groupBy("user_id").agg(odds.alias("clockwork_odds"))
 
 
 def train_automation(signals: DataFrame, model_path: str) -> None:
@@ -97,6 +115,12 @@ def flag_accounts(signals: DataFrame, model_path: str, threshold: float = 4.5) -
 
 
 def without_flagged(logs: Logs, verdicts: DataFrame) -> Logs:
-    """The logs without what flagged accounts did. Messages to them stay, as their senders' activity."""
-    flagged = verdicts.where(F.col("verdict") != "ordinary").select("user_id")
-    return logs.map(lambda log: salted_join(log, flagged, "user_id", "left_anti"))
+    """The logs without what flagged accounts did. Messages to them stay, as their senders' activity.
+
+    Their own messages lose their sender rather than their row, and so count in no measure. Whoever got one has still
+    received something that day, and keeps the counts of what they sent.
+    """
+    flagged = verdicts.where(F.col("verdict") != "ordinary").select("user_id", F.lit(True).alias("flagged"))
+    messages = salted_join(logs.messages, flagged, "user_id", "left")
+    unsigned = messages.withColumn("user_id", F.when(F.col("flagged").isNull(), F.col("user_id"))).drop("flagged")
+    return Logs(salted_join(logs.feed, flagged, "user_id", "left_anti"), unsigned)

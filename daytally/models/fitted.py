@@ -58,9 +58,10 @@ class Classifier(JsonModel):
         return cls(_repeatable(fitted.interceptVector.toArray()), dict(zip(features, weights)))
 
     def probability(self, features: Mapping[str, Column]) -> Column:
-        """The chance of class 1 out of two, strictly between 0 and 1."""
-        against, in_favour = self._margins(features)
-        return 1 / (1 + F.exp(F.least(F.greatest(against - in_favour, F.lit(-30.0)), F.lit(30.0))))
+        """The chance of any class but 0, strictly between 0 and 1."""
+        against, *in_favour = self._margins(features)
+        odds = sum(F.exp(F.least(F.greatest(margin - against, F.lit(-30.0)), F.lit(30.0))) for margin in in_favour)
+        return odds / (1 + odds)
 
     def likeliest(self, features: Mapping[str, Column]) -> Column:
         """The number of the likeliest class."""
@@ -87,12 +88,11 @@ class Clusters(JsonModel):
             size = points.count()
             if size <= count:
                 return cls(sorted([row.point for row in points.collect()] or [[0.0] * len(coordinates)], key=sum))
-            # Starting centres are sampled by position, so the layout must follow from the points alone. Among
-            # few points, a sampling step may find just one new centre.
+            # Starting centres are sampled by position, so the layout must follow from the points alone. A step
+            # may find just one new centre, so there are as many steps as centres.
             tasks = max(rows.sparkSession.sparkContext.defaultParallelism, size // _POINTS_PER_TASK)
             laid_out = points.repartition(tasks, "point").sortWithinPartitions("point")
-            steps = count if size < 20 * count else 2
-            learner = KMeans(k=count, weightCol="count", initSteps=steps, maxIter=100, tol=1e-3, seed=seed)
+            learner = KMeans(k=count, weightCol="count", initSteps=count, maxIter=100, tol=1e-3, seed=seed)
             fitted = learner.fit(laid_out.withColumn("features", array_to_vector("point")))
         return cls(sorted(_repeatable(np.array(fitted.clusterCenters())), key=sum))
 

@@ -56,10 +56,10 @@ def train_propensity(feed: DataFrame, cutoff: date, model_folder: str) -> None:
 
 
 def score_propensity(pairs: DataFrame, model_folder: str) -> DataFrame:
-    """Add `like_probability` to rows of `user_id` and `post_id`. An unseen user or post counts as average."""
+    """Add `like_probability` to stored rows of `user_id` and `post_id`. Unseen ones count as average."""
     spark, scored = pairs.sparkSession, pairs
     for side, key in _SIDES.items():
-        scored = scored.join(spark.read.parquet(f"{model_folder}/{side}"), key, "left")
+        scored = HotKeys(pairs, key).join(scored, spark.read.parquet(f"{model_folder}/{side}"), key, "left")
     probability = Classifier.load(spark, f"{model_folder}/classifier.json").probability(_features())
     return scored.select(*pairs.columns, probability.alias("like_probability"))
 

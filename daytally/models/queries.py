@@ -1,46 +1,53 @@
-"""The models as queries over a data folder. Each trains, saves to a scratch folder, and scores from there."""
+"""The models as queries over a data folder.
 
+A query with a `model` setting scores with the model at that path. If there is none yet, it trains one and saves it
+there first. Without the setting it trains into a scratch folder.
+"""
+
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.models import ages, automation, churn, clusters, propensity, recommendations
+from daytally.models import ages, automation, churn, clusters, propensity, recommendations, reviews
 from daytally.models.forecast import forecast_segments
 from daytally.operators.activity import segment_activity, user_measures
 from daytally.operators.reports import wide_report
-from daytally.sources.dataset import read_feed, read_logs
-from daytally.storage import Workspace, scratch_folder
+from daytally.sources.dataset import read_feed, read_logs, read_pilot_logs, read_raw
+from daytally.storage import Location, Workspace, scratch_folder
 
 
-def churn_prediction(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 29)) -> DataFrame:
+def churn_prediction(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 29), model: str = ""
+) -> DataFrame:
     """For users active in the two weeks before `cutoff`, the chance of two silent weeks, and the outcome."""
-    logs, model = read_logs(spark, data_dir), scratch_folder(spark, "churn-model")
-    churn.train_churn(logs, cutoff, model)
+    logs = read_logs(spark, data_dir)
+    model = _trained(spark, model, lambda path: churn.train_churn(logs, cutoff, path))
     scored = churn.with_outcome(churn.score_churn(logs, cutoff, model), logs, cutoff)
     return scored.select("user_id", "churned", "churn_probability")
 
 
-def engagement_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_clusters(spark: SparkSession, data_dir: str, model: str = "") -> DataFrame:
     """Each user's lifetime measures and which of five behavioural segments they belong to."""
     users = Workspace(spark, "user-measures").save(user_measures(read_logs(spark, data_dir)))
-    model = scratch_folder(spark, "cluster-model")
-    clusters.train_clusters(users, model)
-    return clusters.assign_clusters(users, model)
+    return clusters.assign_clusters(users, _trained(spark, model, lambda path: clusters.train_clusters(users, path)))
 
 
-def like_propensity(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 2, 5)) -> DataFrame:
+def like_propensity(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 2, 5), model: str = "") -> DataFrame:
     """For each post that a user first viewed from `cutoff` on, the chance of a like, and the outcome."""
-    feed, model = read_feed(spark, data_dir), scratch_folder(spark, "propensity-model")
-    propensity.train_propensity(feed, cutoff, model)
+    feed = read_feed(spark, data_dir)
+    model = _trained(spark, model, lambda path: propensity.train_propensity(feed, cutoff, path))
     newest = propensity.viewed_pairs(feed).where(F.col("first_view") >= cutoff).drop("first_view")
-    return propensity.score_propensity(newest, model)
+    return propensity.score_propensity(Workspace(spark, "newest-views").save(newest), model)
 
 
-def post_recommendations(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 2, 5)) -> DataFrame:
+def post_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 2, 5), model: str = ""
+) -> DataFrame:
     """Ten unseen posts for every user who liked something before `cutoff`."""
-    feed, model = read_feed(spark, data_dir), scratch_folder(spark, "recommender")
-    recommendations.train_recommender(feed, cutoff, model)
+    feed = read_feed(spark, data_dir)
+    model = _trained(spark, model, lambda path: recommendations.train_recommender(feed, cutoff, path))
     return recommendations.recommend(feed, cutoff, model)
 
 
@@ -51,23 +58,38 @@ def segment_forecast(
     return forecast_segments(read_logs(spark, data_dir), first_day, last_day)
 
 
-def age_band_imputation(spark: SparkSession, data_dir: str, hold_out_every: int = 5) -> DataFrame:
+def age_band_imputation(spark: SparkSession, data_dir: str, hold_out_every: int = 5, model: str = "") -> DataFrame:
     """Every user's known and predicted age band. The ages of one id in `hold_out_every` are not learned from."""
     evidence = ages.age_evidence(read_logs(spark, data_dir), held_out=F.col("user_id") % hold_out_every == 0)
-    evidence, model = Workspace(spark, "age-evidence").save(evidence), scratch_folder(spark, "age-model")
-    ages.train_age_bands(evidence, model)
-    return ages.predict_age_bands(evidence, model)
+    return ages.predict_age_bands(evidence, _trained(spark, model, lambda path: ages.train_age_bands(evidence, path)))
 
 
-def automated_account_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def automated_account_detection(spark: SparkSession, data_dir: str, model: str = "") -> DataFrame:
     """Every acting account with its signals, and whether it looks like a script or a shared device."""
     signals = Workspace(spark, "signals").save(automation.account_signals(read_logs(spark, data_dir)))
-    model = scratch_folder(spark, "automation-model")
-    automation.train_automation(signals, model)
+    model = _trained(spark, model, lambda path: automation.train_automation(signals, path))
     return automation.flag_accounts(signals, model)
 
 
-def organic_wide_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_review_queue(spark: SparkSession, data_dir: str, model: str = "") -> DataFrame:
+    """Every acting account with the verdict that moderators would likely give, learned from the pilot region."""
+    verdicts = reviews.agreed_verdicts(read_raw(spark, data_dir, "account_reviews"))
+
+    def train(path: str) -> None:
+        reviews.train_on_reviews(automation.account_signals(read_pilot_logs(spark, data_dir)), verdicts, path)
+
+    signals = automation.account_signals(read_logs(spark, data_dir))
+    return reviews.predict_reviews(signals, _trained(spark, model, train)).join(verdicts, "user_id", "left")
+
+
+def organic_wide_report(spark: SparkSession, data_dir: str, model: str = "") -> DataFrame:
     """The wide report without the activity of scripts and shared devices."""
-    logs = automation.without_flagged(read_logs(spark, data_dir), automated_account_detection(spark, data_dir))
+    logs = automation.without_flagged(read_logs(spark, data_dir), automated_account_detection(spark, data_dir, model))
     return wide_report(segment_activity(logs))
+
+
+def _trained(spark: SparkSession, path: str, train: Callable[[str], None]) -> str:
+    path = path or scratch_folder(spark, "model")
+    if not Location(spark, path).exists():
+        train(path)
+    return path

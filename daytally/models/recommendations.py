@@ -7,19 +7,15 @@ factors from implicit-feedback ALS. Ranking posts once per group avoids scoring
 
 from datetime import date
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.measures import is_like
+from daytally.models.factors import RANK, user_factors
 from daytally.models.fitted import Clusters
-from daytally.operators.joins import salted_join
-from daytally.operators.ordered import top_per_group, with_position, with_positions_up_to
-from daytally.storage import held
-
-_FACTORS = 8
-_LIKES_PER_BLOCK = 2_000_000
-_LIKERS_PER_ITEM = 100_000
+from daytally.operators.joins import HotKeys, salted_join
+from daytally.operators.ordered import top_per_group, with_position
+from daytally.storage import Workspace, held
 
 # A post's share of likes from a group starts from this many imagined likes at the group's overall share.
 _PRIOR_LIKES = 4
@@ -38,7 +34,7 @@ def train_recommender(feed: DataFrame, cutoff: date, model_folder: str, groups:
             .where(F.col("likers") > 0)
         )
         with held(salted_join(history.where("liked"), posts, "post_id"), "likes") as likes:
-            _learn_tastes(likes, groups, seed).write.parquet(f"{model_folder}/tastes")
+            _learn_tastes(likes, groups, seed, f"{model_folder}/tastes")
             tastes = feed.sparkSession.read.parquet(f"{model_folder}/tastes")
             _rank_posts(salted_join(likes, tastes, "user_id"), groups).write.parquet(f"{model_folder}/rankings")
 
@@ -46,18 +42,24 @@ def train_recommender(feed: DataFrame, cutoff: date, model_folder: str, groups:
 def recommend(feed: DataFrame, cutoff: date, model_folder: str, limit: int = 10) -> DataFrame:
     """For each user with a saved taste, its best `limit` posts that they had not met before `cutoff`.
 
-    A user reads `limit` places further down the ranking than they have met posts, which is always enough.
+    The posts that a user has met form runs in their ranking. The best others lie right behind the first `limit` of
+    these runs, so a user has a fixed number of candidates, however much they have met.
     """
-    tastes = feed.sparkSession.read.parquet(f"{model_folder}/tastes")
-    rankings = feed.sparkSession.read.parquet(f"{model_folder}/rankings")
-    met = _history(feed, cutoff).select("user_id", "post_id")
-    depths = tastes.join(met.groupBy("user_id").count(), "user_id", "left").fillna(0, ["count"])
-    unseen = (
-        with_positions_up_to(depths, F.col("count") + limit)
-        .join(rankings, ["taste", "position"])
-        .join(met, ["user_id", "post_id"], "left_anti")
-    )
-    return top_per_group(unseen, ["user_id"], ["position"], limit).select("user_id", "place", "post_id")
+    spark, position = feed.sparkSession, F.col("position")
+    tastes, rankings = (spark.read.parquet(f"{model_folder}/{name}") for name in ("tastes", "rankings"))
+    with Workspace(spark, "recommend") as workspace:
+        history = workspace.save(_history(feed, cutoff).select("user_id", "post_id"))
+        met = HotKeys(history, "post_id").join(salted_join(history, tastes, "user_id"), rankings, ["post_id", "taste"])
+        met = workspace.save(met.drop("post_id").unionByName(tastes.withColumn("position", F.lit(0))))
+
+        def first_unmet(candidates: DataFrame) -> DataFrame:
+            unmet = candidates.join(met, ["user_id", "position"], "left_anti")
+            return top_per_group(unmet, ["user_id"], [position], limit)
+
+        gaps = first_unmet(met.withColumn("position", position + 1)).drop("place")
+        candidates = gaps.withColumn("position", F.explode(F.sequence(position, position + limit - 1))).distinct()
+        best = Workspace(spark, "recommended").save(first_unmet(candidates))
+    return HotKeys(best, "position").join(best, rankings, ["position", "taste"]).select("user_id", "place", "post_id")
 
 
 def _history(feed: DataFrame, cutoff: date) -> DataFrame:
@@ -69,27 +71,18 @@ def _history(feed: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _learn_tastes(likes: DataFrame, groups: int, seed: int) -> DataFrame:
+def _learn_tastes(likes: DataFrame, groups: int, seed: int, folder: str) -> None:
     """Give each user a `taste` from 0 to `groups - 1`.
 
-    ALS takes 32-bit ids, so ids are hashed; users whose hashes collide merely share a taste. It solves each
-    item in one task, so a post with very many likers is salted into several items.
+    Only the direction of a user's factors says what they like; the length says how much.
     """
-    users, size = likes.select("user_id").distinct(), likes.count()
-    if not size:
-        return users.withColumn("taste", F.lit(0))
-    salt = F.pmod(F.xxhash64("user_id"), F.ceil(F.col("likers") / _LIKERS_PER_ITEM))
-    ratings = likes.select(F.hash("user_id"), F.hash("post_id", salt), F.lit(1.0)).toDF("user", "item", "rating")
-    blocks = max(likes.sparkSession.sparkContext.defaultParallelism, size // _LIKES_PER_BLOCK)
-    learner = ALS(rank=_FACTORS, implicitPrefs=True, alpha=10.0, maxIter=6, seed=seed).setNumBlocks(blocks)
-
-    # Only the direction of a user's factors says what they like; the length says how much.
-    factors = [F.col("features")[index] for index in range(_FACTORS)]
-    length = F.greatest(F.sqrt(sum(factor * factor for factor in factors)), F.lit(1e-12))
-    directions = learner.fit(ratings).userFactors.withColumn("length", length)
+    factors = [F.col("factors")[axis] for axis in range(RANK)]
+    length = F.greatest(F.sqrt(sum(factor * factor for factor in factors)), F.lit(1.0))
     direction = [F.round(factor / F.col("length"), 2) for factor in factors]
-    taste = Clusters.fit(directions, direction, groups, seed).nearest(direction)
-    return users.join(directions, F.hash("user_id") == F.col("id")).select("user_id", taste.alias("taste"))
+    with Workspace(likes.sparkSession, "factors") as workspace:
+        users = user_factors(likes, workspace, seed=seed).withColumn("length", length)
+        taste = Clusters.fit(users, direction, groups, seed).nearest(direction)
+        users.select("user_id", taste.alias("taste")).write.parquet(folder)
 
 
 def _rank_posts(likes: DataFrame, groups: int) -> DataFrame:

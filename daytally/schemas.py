@@ -47,6 +47,10 @@ RUN_HISTORY = columns(run_id=BIGINT, run_date=DATE, attempt=INT, started_at=TIME
 WIDE_REPORT = columns(columns(event_date=DATE, gender=STRING, os=STRING, age=STRING), counts(*MEASURES))
 LONG_REPORT = columns(columns(event_date=DATE, metric=STRING, metric_value=STRING), counts(*MEASURES))
 
+# Reports whose rows name their load: the run saw the events inserted before `extracted_at`.
+STAMPED_WIDE_REPORT = columns(WIDE_REPORT, extracted_at=TIMESTAMP)
+STAMPED_LONG_REPORT = columns(LONG_REPORT, extracted_at=TIMESTAMP)
+
 # How the messenger spells `receiver_id` in its log and its exports.
 SOURCE_RECEIVER = "reciever_id"
 

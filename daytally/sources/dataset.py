@@ -25,11 +25,24 @@ def read_logs(spark: SparkSession, data_dir: str) -> Logs:
     return Logs(read_feed(spark, data_dir), read_messages(spark, data_dir))
 
 
+def read_pilot_logs(spark: SparkSession, data_dir: str) -> Logs:
+    """The logs of the pilot region, where moderators review most accounts."""
+    return Logs.checked(*(read_raw(spark, data_dir, f"pilot_{log}_actions") for log in ("feed", "message")))
+
+
 def read_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per attempt of the nightly job."""
     return schemas.conform(read_raw(spark, data_dir, "report_runs"), schemas.RUN_HISTORY, "run history")
 
 
+def read_stored_reports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The wide and the long report table, with all that their loads have left in them."""
+    return (
+        schemas.conform(read_raw(spark, data_dir, "stored_wide_report"), schemas.STAMPED_WIDE_REPORT, "wide report"),
+        schemas.conform(read_raw(spark, data_dir, "stored_long_report"), schemas.STAMPED_LONG_REPORT, "long report"),
+    )
+
+
 def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the tab-separated feed deliveries."""
     return schemas.conform(read_raw(spark, data_dir, "feed_export"), _DELIVERED_LINES, "feed export")

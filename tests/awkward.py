@@ -8,6 +8,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from daytally.schemas import LONG_KEY, MEASURES, WIDE_KEY
+
 _TIME = pa.timestamp("us")
 _ATTRIBUTES = [("gender", pa.int32()), ("os", pa.string()), ("age", pa.int32())]
 _ACTOR = [("time", _TIME), ("user_id", pa.int64())]
@@ -28,6 +30,21 @@ SCHEMAS = {
             "state": pa.string(),
         }
     ),
+    "account_reviews": pa.schema(
+        {"review_id": pa.int64(), "user_id": pa.int64(), "reviewed_at": _TIME, "decision": pa.string()}
+    ),
+}
+SCHEMAS |= {f"pilot_{log}": SCHEMAS[log] for log in ("feed_actions", "message_actions")}
+SCHEMAS |= {
+    f"stored_{report}_report": pa.schema(
+        {
+            "event_date": pa.date32(),
+            **dict.fromkeys(key[1:], pa.string()),
+            **dict.fromkeys(MEASURES, pa.int64()),
+            "extracted_at": _TIME,
+        }
+    )
+    for report, key in (("wide", WIDE_KEY), ("long", LONG_KEY))
 }
 
 _USERS = [None, -(2**63), -5, 0, 1, 1, 1, 1, 2, 2, 3, 4, 2**40, 2**63 - 1]
@@ -89,6 +106,7 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         feed_export=_in_files(draw, [_feed_line(event) for event in exported_feed + exported_feed[:20]]),
         message_export=_in_files(draw, [_message_line(event) for event in exported_messages]),
         report_runs=_runs(draw),
+        **_stored_reports(draw),
     )
 
 
@@ -125,7 +143,26 @@ def _in_files(draw: random.Random, lines: list[str]) -> list[tuple]:
     broken = ["", "", *(line[: draw.randrange(len(line))] for line in lines[:15]), lines[20] + "\tx"]
     header = "\t".join(SCHEMAS["feed_actions"].names[:-1])
     names = ["a.txt", "b c.txt", "50%+x=y.txt", "_d:1.txt"]
-    return [(index, draw.choice(names), line) for index, line in enumerate([header, header, *lines, *broken])]
+    delivered = [(draw.choice(names), line) for line in [header, header, *lines, *broken]]
+    unusual = [
+        (name, mark + line) for name in ("", "a._COPYING_", "ü/" * 200) for line in lines[:9] for mark in ("\ufeff", "")
+    ]
+    return [(index, *entry) for index, entry in enumerate(delivered + unusual)]
+
+
+def _stored_reports(draw: random.Random) -> dict[str, list[tuple]]:
+    """Up to three loads a day, of which some rows are lost, repeated or altered."""
+    stored = {"stored_wide_report": [], "stored_long_report": []}
+    for day in dict.fromkeys(_DAYS):
+        for load in range(draw.randint(1, 3)):
+            wide = [("male", "iOS", "0-17", 1 + load), ("female", "iOS ", "0-17", 2)]
+            long = [("os", "iOS", 1 + load), ("os", "iOS ", 2), ("gender", "male", 1 + load), ("gender", "female", 3)]
+            for table, rows in zip(stored.values(), (wide, [*long, ("age", "0-17", 4 + load)])):
+                for *key, amount in rows:
+                    for _ in range(draw.choices([1, 2, 0], [20, 3, 1])[0]):
+                        amounts = [amount + (draw.random() < 0.01) for _ in MEASURES]
+                        table.append((day.date(), *key, *amounts, datetime(2024, 3, 1 + load)))
+    return stored
 
 
 def _runs(draw: random.Random) -> list[tuple]:

@@ -1,19 +1,24 @@
 """The models against simple baselines on held-out outcomes, and against leaks from those outcomes."""
 
+import random
 from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from daytally.models import automation, queries
+from daytally.models import automation, queries, reviews
+from daytally.models.factors import user_factors
 from daytally.models.fitted import Classifier, Clusters
 from daytally.models.forecast import forecast_segments
+from daytally.operators.activity import user_activity
+from daytally.operators.reports import wide_report
 from daytally.sources.dataset import read_logs, read_raw
 from daytally.sources.logs import Logs
 from daytally.statements import expand
+from daytally.storage import Workspace
 from tests.compare import rows_of, run_sql
-from tests.rows import DAY, action, at, logs_of, message
+from tests.rows import DAY, action, at, logs_of, message, raw
 
 
 def exact(sql, data, **frames):
@@ -140,6 +145,24 @@ def test_recommendations_beat_popularity_without_seeing_the_future(spark, medium
     assert rows_of(queries.post_recommendations(spark, past)) == rows_of(recommended)
 
 
+def test_users_whose_ids_share_a_32_bit_hash_keep_their_own_factors(spark):
+    by_hash = spark.range(2**40, 2**40 + 300_000 * 2**20, 2**20).groupBy(F.hash("id"))
+    one, other = by_hash.agg(F.collect_list("id").alias("ids")).where("size(ids) = 2").first().ids
+    camps = [[one, *range(10)], [other, *range(10, 20)]]
+    likes = [(user, 100 * camp + post) for camp, users in enumerate(camps) for user in users for post in range(5)]
+    factors = dict(
+        rows_of(user_factors(spark.createDataFrame(likes, "user_id long, post_id long"), Workspace(spark, "test"), 1))
+    )
+    assert factors[0] == factors[one] != factors[other] == factors[10]
+
+
+def test_a_saved_model_scores_other_data_without_training(spark, small_data, awkward_data, tmp_path, monkeypatch):
+    trained = rows_of(queries.engagement_clusters(spark, small_data, model=f"{tmp_path}/model"))
+    monkeypatch.delattr(Clusters, "fit")
+    assert rows_of(queries.engagement_clusters(spark, small_data, model=f"{tmp_path}/model")) == trained
+    assert queries.engagement_clusters(spark, awkward_data, model=f"{tmp_path}/model").count() > 0
+
+
 def test_the_forecast_beats_repeating_last_week(spark, medium_data):
     sql = """
         SELECT event_date, gender, age, if(service = 'feed', action || 's', 'messages_sent'), count(*)
@@ -190,22 +213,66 @@ def test_every_awkward_user_gets_a_band(spark, awkward_data):
 
 def test_planted_scripts_and_kiosks_stand_out(spark, medium_data, tmp_path):
     spammer = [message(at("12:00") + timedelta(seconds=index), -1, 1000 + index) for index in range(60)]
-    kiosk = [action(at("00:00") + timedelta(minutes=5 * index), -2) for index in range(900)]
-    planted, ordinary = logs_of(spark, [*kiosk, action(None, None)], spammer), read_logs(spark, medium_data)
+    kiosk = [
+        action(at("00:00") + timedelta(seconds=second), -2) for second in random.Random(1).sample(range(270_000), 900)
+    ]
+    poller = [action(at("00:00") + timedelta(minutes=30 * index), -3) for index in range(480)]
+    early_bird = [
+        action(at("07:00", day) + timedelta(minutes=20 * index), -4) for day in range(10) for index in range(6)
+    ]
+    family = [
+        action(
+            at("18:00", day) + timedelta(minutes=index**2), -5, os=("iOS", "Web", "Android")[index % 3], age=20 + index
+        )
+        for day in range(10)
+        for index in range(8)
+    ]
+    feed = [*kiosk, *poller, *early_bird, *family, action(None, None)]
+    planted, ordinary = logs_of(spark, feed, spammer), read_logs(spark, medium_data)
     logs = Logs(ordinary.feed.union(planted.feed), ordinary.messages.union(planted.messages))
 
     signals = automation.account_signals(logs)
     automation.train_automation(signals, f"{tmp_path}/model")
     verdicts = dict(rows_of(automation.flag_accounts(signals, f"{tmp_path}/model").select("user_id", "verdict")))
-    assert (verdicts[-1], verdicts[-2]) == ("script", "shared")
+    assert [verdicts[-number] for number in range(1, 6)] == ["script", "shared", "script", "script", "shared"]
     assert np.mean([verdict == "ordinary" for verdict in verdicts.values()]) > 0.97
 
 
+def test_reviews_count_only_where_most_clear_decisions_agree(spark):
+    decisions = {
+        1: ["Script ", "script", "ordinary"],
+        2: ["shared", "ordinary"],
+        3: ["unsure", None, "", "shared"],
+        None: ["script"],
+    }
+    rows = [(0, user, at("12:00"), decision) for user, given in decisions.items() for decision in given]
+    assert rows_of(reviews.agreed_verdicts(raw(spark, "account_reviews", rows))) == [(1, "script"), (3, "shared")]
+
+
+def test_the_pilots_reviews_rank_the_main_logs_accounts_as_their_own_moderators_do(spark, large_data):
+    reviewed = rows_of(
+        queries.account_review_queue(spark, large_data).dropna().select("reviewed_as", "misuse_probability")
+    )
+    assert area_under_roc([verdict != "ordinary" for verdict, _ in reviewed], [chance for _, chance in reviewed]) > 0.75
+
+
+def test_a_user_who_hears_only_from_a_flagged_account_keeps_what_they_sent(spark):
+    messages = [message(at("09:00"), 9, 1, os="Web"), message(at("10:00"), 1, 9), message(at("11:00"), 1, 2)]
+    logs = logs_of(spark, [action(at("08:00"), 1), action(at("08:00"), 9, os="Web")], messages)
+    organic = automation.without_flagged(
+        logs, spark.sql("FROM VALUES (9L, 'script'), (1L, 'ordinary') AS given(user_id, verdict)")
+    )
+    assert rows_of(wide_report(user_activity(organic))) == [(DAY, "male", "iOS", "25-30", 0, 1, 2, 2, 0, 0)]
+
+
 def test_the_organic_report_leaves_out_exactly_the_flagged_accounts(spark, medium_data):
     flagged = queries.automated_account_detection(spark, medium_data).where("verdict <> 'ordinary'")
     sql = """
         WITH feed_actions AS (SELECT * FROM main.feed_actions ANTI JOIN flagged USING (user_id)),
-        message_actions AS (SELECT * FROM main.message_actions ANTI JOIN flagged USING (user_id))
+        message_actions AS (
+            SELECT * REPLACE (if(user_id IN (SELECT user_id FROM flagged), NULL, user_id) AS user_id)
+            FROM main.message_actions
+        )
         SELECT * FROM $wide_report
     """
     assert flagged.count() > 0
