@@ -1,14 +1,13 @@
-"""How faithfully the reports reflect the logs, and whether the two stored reports agree."""
+"""How faithfully the reports reflect the logs."""
 
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daytally.functions.labels import first_match
 from daytally.functions.measures import as_rows, event_counts, total
 from daytally.operators.reports import stack
-from daytally.schemas import ATTRIBUTES, LONG_KEY, MEASURES, USER_DAY, WIDE_KEY
+from daytally.schemas import ATTRIBUTES, USER_DAY
 from daytally.sources.logs import Logs
 
 
@@ -74,33 +73,3 @@ def _user_day_figures(logs: Logs) -> DataFrame:
             (F.col("user_id").isNotNull() & (F.count("messages_received") > 0)).alias("is_matched"),
         )
     )
-
-
-def audit_reports(wide: DataFrame, long: DataFrame) -> DataFrame:
-    """Judge each day of the stored reports. Any verdict but 'ok' is mended by running the day with `replace`.
-
-    The two loads share no transaction and append by default, so a failure can leave a day 'incomplete' and
-    a retry can leave it 'repeated'. It is 'inconsistent' if the reports were built from different events.
-    """
-
-    def per_day(report: DataFrame, key: tuple[str, ...], comparable: Column, name: str) -> DataFrame:
-        return report.groupBy("event_date").agg(
-            F.count("*").alias(f"{name}_rows"),
-            (F.count("*") - F.count_distinct(*key)).alias(f"{name}_repeats"),
-            F.array([total(measure, where=comparable) for measure in MEASURES]).alias(f"{name}_sums"),
-            F.bool_or(comparable).alias(f"{name}_has_os"),
-        )
-
-    counts = ["wide_rows", "long_rows", "wide_repeats", "long_repeats"]
-    faults = [
-        (F.col("wide_has_os") != F.col("long_has_os"), "incomplete"),
-        (F.col("wide_repeats") + F.col("long_repeats") > 0, "repeated"),
-        (F.col("wide_sums") != F.col("long_sums"), "inconsistent"),
-    ]
-    return (
-        per_day(wide, WIDE_KEY, F.lit(True), "wide")
-        .join(per_day(long, LONG_KEY, F.col("metric") == "os", "long"), "event_date", "full")
-        .fillna(0)
-        .fillna(False)
-        .select("event_date", *counts, first_match(faults, "ok").alias("verdict"))
-    )

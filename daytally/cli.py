@@ -9,21 +9,23 @@ from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daytally import schemas
 from daytally.catalogue import all_queries
 from daytally.functions.dates import report_day
-from daytally.plans import history, ingest, landing
-from daytally.plans.nightly import run_nightly
+from daytally.plans import erasure, history, ingest, landing
+from daytally.plans.nightly import fetch_extracts, run_nightly
 from daytally.plans.profiles import ProfileTable
+from daytally.plans.repair import repair_reports
 from daytally.plans.targets import ReportTables
 from daytally.session import open_session
 from daytally.sinks import CatalogTable, DatabaseTable, DayTable, FolderTable
 from daytally.sources import deliveries
-from daytally.sources.database import Connection, DatabaseLogs
+from daytally.sources.database import Connection, run_query
+from daytally.sources.database_logs import DatabaseLogs
 from daytally.sources.logs import Logs
+from daytally.storage import Workspace
 from daytally.streaming.activity import FeedActivityStream, MessageActivityStream, ReportStream
 from daytally.streaming.dashboard import DashboardStream
 from daytally.streaming.deliveries import DeliveryStream
@@ -59,17 +61,24 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load both reports for the day before the run date."""
-    if args.source_database:
-        source = DatabaseLogs(spark, args.source_database, args.feed, args.messages)
-    else:
-        source = _logs(spark, args)
+    source = _database_logs(spark, args) if args.source_database else _logs(spark, args)
     day = run_nightly(source, _reports(spark, args), args.run_date, zone=args.zone, replace=args.replace)
     print(f"loaded {day}")
 
 
+def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Have a database total the day before the run date per user, and store both extracts."""
+    fetch_extracts(_database_logs(spark, args), args.output, args.run_date, args.zone)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Have a database run SQL text, and show the first rows of the result or write all of them."""
+    _deliver(run_query(spark, args.database, args.text, args.connections), args.output)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load both reports for a range of days, going on where an earlier attempt stopped."""
-    logs = _logs(spark, args).in_zone(args.zone).where(F.col("event_date").between(args.first_day, args.last_day))
+    logs = _logs(spark, args).between(args.first_day, args.last_day, args.zone)
     loaded = history.backfill(logs, _reports(spark, args), args.progress)
     print(f"loaded {', '.join(loaded) or 'nothing'}")
 
@@ -77,20 +86,32 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the finished days that no successful run covered."""
     runs = schemas.conform(_read(spark, args, args.runs), schemas.RUN_HISTORY, "run history")
-    logs, last_day = _logs(spark, args).in_zone(args.zone), report_day(zone=args.zone)
-    days = history.catch_up(logs, runs, _reports(spark, args), args.first_day, last_day)
+    logs = _logs(spark, args).between(args.first_day, report_day(zone=args.zone), args.zone)
+    days = history.catch_up(logs, runs, _reports(spark, args), args.first_day)
     print(f"caught up on {len(days)} days")
 
 
 def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Correct the finished days that gained events since a given time."""
-    logs = _logs(spark, args).in_zone(args.zone).where(F.col("event_date") <= report_day(zone=args.zone))
-    changes = history.restate(logs, _reports(spark, args), args.since)
+    last_day = report_day(zone=args.zone)
+    changes = history.restate(_logs(spark, args), _reports(spark, args), args.since, last_day, args.zone)
     print(f"changed {changes.count()} rows of the wide report")
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep each day's latest sound load of two stored reports, and name the days that have none."""
+    repair = repair_reports(_read(spark, args, args.wide), _read(spark, args, args.long), args.output)
+    print(f"run again: {', '.join(map(str, sorted(repair.days_to_rerun))) or 'nothing'}")
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase a list of users from the landed logs, and restate the report days that they touched."""
+    erased = erasure.erase_users(spark.read.parquet(args.users), args.logs, _reports(spark, args), args.zone)
+    print(f"deleted {erased.groupBy().sum('rows_deleted').first()[0] or 0} rows")
+
+
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy both logs into folders by event date, replacing each day that they hold."""
+    """Copy both logs into folders by event date, adding only the rows that these lack."""
     landing.land_logs(_logs(spark, args), args.output)
 
 
@@ -104,7 +125,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder of delivered text files into a log, and quarantine the broken lines."""
     validate, schema = _DELIVERIES[args.service]
     log, quarantine = FolderTable(spark, args.log, schema), FolderTable(spark, args.quarantine, ingest.QUARANTINE)
-    ingest.ingest(validate(deliveries.read_lines(spark, args.inbox)), log, quarantine, skip_known=args.skip_known)
+    with Workspace(spark, "ingest") as workspace:
+        ingest.ingest(validate(deliveries.read_lines(spark, args.inbox)), log, quarantine, args.skip_known, workspace)
 
 
 def _report_deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,11 +146,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query over a data folder, and show its first rows or write all of them."""
     query = all_queries()[args.name]
-    result = query(spark, args.data, **dict(_setting(query, text) for text in args.set))
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=40)
+    _deliver(query(spark, args.data, **dict(_setting(query, text) for text in args.set)), args.output)
 
 
 def _list() -> None:
@@ -137,6 +155,13 @@ def _list() -> None:
         print(f"{name:30}{_summary(query)}")
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=40)
+
+
 def _read(spark: SparkSession, args: argparse.Namespace, name: str) -> DataFrame:
     return spark.table(name) if args.source_format == "catalog" else spark.read.load(name, args.source_format)
 
@@ -145,6 +170,10 @@ def _logs(spark: SparkSession, args: argparse.Namespace) -> Logs:
     return Logs.checked(_read(spark, args, args.feed), _read(spark, args, args.messages))
 
 
+def _database_logs(spark: SparkSession, args: argparse.Namespace) -> DatabaseLogs:
+    return DatabaseLogs(spark, args.source_database, args.feed, args.messages, args.receiver_column, args.connections)
+
+
 def _reports(spark: SparkSession, args: argparse.Namespace) -> ReportTables:
     def table(name: str, schema: T.StructType) -> DayTable:
         if args.target_database:
@@ -188,6 +217,11 @@ def _parser() -> argparse.ArgumentParser:
     zone = argparse.ArgumentParser(add_help=False)
     zone.add_argument("--zone", default="UTC", help="the time zone whose midnight ends a day")
 
+    run_day = argparse.ArgumentParser(add_help=False, parents=[zone])
+    run_day.add_argument("--run-date", type=date.fromisoformat, help="today by default")
+    run_day.add_argument("--receiver-column", default=schemas.SOURCE_RECEIVER, help="its name in the source database")
+    run_day.add_argument("--connections", type=int, default=1, help="to the source database, per log")
+
     parser = argparse.ArgumentParser(prog="daytally", description="Engagement reports on Apache Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
@@ -196,11 +230,22 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added.add_argument
 
-    option = command("nightly", _nightly, logs, reports, zone)
+    option = command("nightly", _nightly, logs, reports, run_day)
     option("--source-database", type=_connection, metavar="JSON_FILE", help="the logs are database tables")
-    option("--run-date", type=date.fromisoformat, help="today by default")
     option("--replace", action="store_true", help="replace the day rather than append, so that a retry is safe")
 
+    option = command("extract", _extract, run_day)
+    option("--source-database", type=_connection, metavar="JSON_FILE", required=True)
+    option("--feed", default=DatabaseLogs.feed_table, metavar="TABLE")
+    option("--messages", default=DatabaseLogs.message_table, metavar="TABLE")
+    option("--output", required=True, help="a new Parquet folder")
+
+    option = command("sql", _sql)
+    option("text", help="a query in the database's own dialect")
+    option("--database", type=_connection, metavar="JSON_FILE", required=True)
+    option("--connections", type=int, default=1)
+    option("--output", help="a new Parquet folder")
+
     option = command("backfill", _backfill, logs, reports, zone)
     option("--first-day", type=date.fromisoformat, required=True)
     option("--last-day", type=date.fromisoformat, required=True)
@@ -213,6 +258,16 @@ def _parser() -> argparse.ArgumentParser:
     option = command("restate", _restate, logs, reports, zone)
     option("--since", type=datetime.fromisoformat, required=True, help="in UTC, unless it has an offset")
 
+    option = command("repair", _repair)
+    for report in ("--wide", "--long"):
+        option(report, required=True, help="path or table of the report, with the column extracted_at")
+    option("--source-format", default="parquet", help="a file format, or 'catalog' for tables")
+    option("--output", required=True, help="the folder of the repaired tables and the quarantine")
+
+    option = command("erase", _erase, reports, zone)
+    option("--users", required=True, help="a Parquet table with the column user_id")
+    option("--logs", required=True, help="the output folder of land")
+
     option = command("land", _land, logs)
     option("--output", required=True)
 

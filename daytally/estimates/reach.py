@@ -1,6 +1,9 @@
-"""Distinct users over any span of days, from small sketches that are stored once per day."""
+"""Distinct users over any span of days, from small sketches that are stored once per day.
 
-from pyspark.sql import DataFrame
+A load is united with the stored sketches of its days, so it may bring part of a day or be repeated.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -8,10 +11,11 @@ from daytally import schemas
 from daytally.functions.dates import week_start
 from daytally.functions.labels import report_labels
 from daytally.functions.measures import as_rows
-from daytally.operators.reports import tag_dimensions
-from daytally.schemas import LONG_KEY, WIDE_KEY
+from daytally.operators.reports import distinct_days, tag_dimensions
+from daytally.schemas import WIDE_KEY
 from daytally.sinks import FolderTable
 from daytally.sources.logs import Logs
+from daytally.storage import held
 
 SEGMENT_SKETCHES = schemas.columns(
     event_date=schemas.DATE, metric=schemas.STRING, metric_value=schemas.STRING, sketch=T.BinaryType()
@@ -31,8 +35,7 @@ def store_segment_sketches(logs: Logs, folder: str) -> DataFrame:
         .agg(F.hll_sketch_agg("user_id", _SLOT_BITS).alias("sketch"))
     )
     table = FolderTable(logs.spark, folder, SEGMENT_SKETCHES)
-    table.replace_days_of(tag_dimensions(sketches).groupBy(*LONG_KEY).agg(F.hll_union_agg("sketch").alias("sketch")))
-    return table.read()
+    return _unite_into(table, tag_dimensions(sketches), F.hll_union_agg("sketch"))
 
 
 def segment_reach(sketches: DataFrame) -> DataFrame:
@@ -51,7 +54,15 @@ def store_audience_sketches(logs: Logs, folder: str) -> DataFrame:
     """Store a theta sketch, which can be intersected, of the users per day in `logs`; return all stored days."""
     sketch = F.theta_sketch_agg("user_id", _SLOT_BITS).alias("sketch")
     table = FolderTable(logs.spark, folder, AUDIENCE_SKETCHES)
-    table.replace_days_of(logs.user_events().groupBy("event_date").agg(sketch))
+    sketches = logs.user_events().groupBy("event_date").agg(sketch)
+    return _unite_into(table, sketches, F.theta_union_agg("sketch", _SLOT_BITS))
+
+
+def _unite_into(table: FolderTable, sketches: DataFrame, union: Column) -> DataFrame:
+    keys = [name for name in table.schema.names if name != "sketch"]
+    with held(sketches, "sketches") as new:
+        together = new.unionByName(table.read(distinct_days(new)))
+        table.replace_days_of(together.groupBy(*keys).agg(union.alias("sketch")))
     return table.read()
 
 

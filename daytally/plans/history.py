@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import is_on_days, moment
+from daytally.functions.dates import day_literal, is_on_days, moment, with_neighbours
 from daytally.operators.activity import segment_activity
 from daytally.operators.publication import publication_cutoffs
 from daytally.operators.reports import distinct_days, report_changes, segment_totals, wide_report
@@ -60,15 +60,21 @@ def catch_up(
     return days
 
 
-def restate(logs: Logs, tables: ReportTables, since: datetime) -> DataFrame:
-    """Bring the reports up to date with the events inserted at or after `since`.
+def restate(
+    logs: Logs, tables: ReportTables, since: datetime, last_day: date = date.max, zone: str = "UTC"
+) -> DataFrame:
+    """Bring the days of `zone` until `last_day` up to date with the events inserted at or after `since`.
 
     Only days that gained events are computed again. They are computed whole, because one late event can
     move a user to another segment and so shrink or delete a row. Returns what changed in the wide report.
     """
-    days = distinct_days(logs.dated().where(F.col("inserted_at") >= moment(since)).events())
+    arrived = logs.where(F.col("inserted_at") >= moment(since)).in_zone(zone).events()
+    days = distinct_days(arrived.where(F.col("event_date") <= day_literal(last_day)))
+    # The logs are stored by UTC date, and a local day reaches into the one before or after.
+    margin = int(zone != "UTC")
+    affected = logs.on_days(with_neighbours(days, margin, margin)).in_zone(zone).on_days(days)
     tables.create()
-    with held(segment_totals(segment_activity(logs.on_days(days))), "restatement") as totals:
+    with held(segment_totals(segment_activity(affected)), "restatement") as totals:
         changes = Workspace(logs.spark, "changes").save(report_changes(tables.wide.read(days), wide_report(totals)))
         for name, table in tables.by_name().items():
             table.replace_days(REPORTS[name](totals), days)

@@ -31,16 +31,24 @@ def quarantine_rows(validated: DataFrame, loaded_at: Column) -> DataFrame:
     return broken.withColumn("event_date", event_date(loaded_at)).select(*QUARANTINE.names)
 
 
-def ingest(validated: DataFrame, log: DayTable, quarantine: DayTable, skip_known: bool = False) -> DataFrame:
+def ingest(
+    validated: DataFrame,
+    log: DayTable,
+    quarantine: DayTable,
+    skip_known: bool = False,
+    workspace: Workspace | None = None,
+) -> DataFrame:
     """Add the events of validated lines to `log` and the broken lines to `quarantine`.
 
-    With `skip_known` the events go through `merge_into_log`. Returns the outcome of every line.
+    With `skip_known` the events go through `merge_into_log`. Returns the outcome of every line, from a
+    table in `workspace`.
     """
     loaded_at = moment(utc_now())
-    outcomes = Workspace(log.spark, "ingest").save(validated)
+    workspace = workspace or Workspace(log.spark, "ingest")
+    outcomes = workspace.save(validated)
     quarantine.append(quarantine_rows(outcomes, loaded_at))
     if skip_known:
-        merge_into_log(outcomes, log)
+        merge_into_log(outcomes, log, workspace)
     else:
         log.append(log_rows(deliveries.accepted(outcomes), loaded_at))
     return outcomes.drop("line")
@@ -58,19 +66,19 @@ def report_from_deliveries(
         tables.append(segment_activity(Logs.checked(deliveries.accepted(feed), deliveries.accepted(messages))))
 
 
-def merge_into_log(validated: DataFrame, log: DayTable) -> DataFrame:
+def merge_into_log(validated: DataFrame, log: DayTable, workspace: Workspace | None = None) -> DataFrame:
     """Append, once each, the delivered events that `log` lacks, so that merging again inserts nothing.
 
     Only the days that the deliveries touch are read. Stored and delivered rows meet in one aggregation,
     where nulls are equal and copies collapse before the shuffle. Returns `rows_inserted` and
-    `lines_skipped` per `event_date`.
+    `lines_skipped` per `event_date`, from a table in `workspace`.
     """
     identity = [name for name in log.schema.names if name != "inserted_at"]
     events = deliveries.accepted(validated).withColumn("event_date", event_date(F.col("time")))
     log.create()
     with held(events.select(*identity), "delivered") as delivered:
         stored = log.read(distinct_days(delivered)).select(*identity)
-        compared = Workspace(log.spark, "merge").save(
+        compared = (workspace or Workspace(log.spark, "merge")).save(
             stack([delivered.withColumn("lines", F.lit(1)), stored.withColumn("stored", F.lit(1))])
             .groupBy(*identity)
             .agg(*totals(["lines", "stored"]))

@@ -1,12 +1,14 @@
 """Storing the logs by day, so that a run reads only the days it needs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally import schemas
-from daytally.functions.dates import event_date
+from daytally.functions.dates import event_date, moment
+from daytally.operators.reports import distinct_days
 from daytally.sinks import FolderTable
 from daytally.sources.logs import Logs
+from daytally.storage import held
 
 CLEAN_FEED_LOG = schemas.columns(schemas.FEED_LOG, copies=schemas.BIGINT)
 
@@ -14,14 +16,33 @@ CLEAN_FEED_LOG = schemas.columns(schemas.FEED_LOG, copies=schemas.BIGINT)
 def land_logs(logs: Logs, folder: str) -> Logs:
     """Copy both logs into the subfolders `feed` and `message` by event date, and return them from there.
 
-    Rows without a time go under a null date. Each day in `logs` replaces the stored one, so landing twice
-    doubles nothing, and `logs` must hold whole days.
+    Rows without a time go under a null date. Only rows that are not stored yet are added, so loads may overlap, be
+    repeated, or bring single late events of old days.
     """
-    feed = FolderTable(logs.spark, f"{folder}/feed", logs.feed.schema)
-    messages = FolderTable(logs.spark, f"{folder}/message", logs.messages.schema)
-    feed.replace_days_of(logs.feed)
-    messages.replace_days_of(logs.messages)
-    return Logs(feed.read(), messages.read())
+    return Logs(_land(logs.feed, f"{folder}/feed").read(), _land(logs.messages, f"{folder}/message").read())
+
+
+def landed_tables(spark: SparkSession, folder: str) -> dict[str, FolderTable]:
+    """The tables that `land_logs` keeps in `folder`, by service."""
+    return {service: FolderTable.existing(spark, f"{folder}/{service}") for service in ("feed", "message")}
+
+
+def landed_logs(spark: SparkSession, folder: str) -> Logs:
+    return Logs(*(table.read() for table in landed_tables(spark, folder).values()))
+
+
+def _land(rows: DataFrame, folder: str) -> FolderTable:
+    """Add the rows that the table lacks. A row that a load has three times and the table twice is added once."""
+    table = FolderTable(rows.sparkSession, folder, rows.schema)
+    if not table.days():
+        table.append(rows)
+        return table
+    stored = table.read(distinct_days(rows))
+    if "inserted_at" in rows.columns and (earliest := rows.agg(F.min("inserted_at")).first()[0]):
+        stored = stored.where(F.col("inserted_at") >= moment(earliest))
+    with held(rows.exceptAll(stored), "new-rows") as new:
+        table.append(new)
+    return table
 
 
 def log_inventory(logs: Logs) -> DataFrame:
@@ -40,10 +61,15 @@ def log_inventory(logs: Logs) -> DataFrame:
 
 
 def write_clean_feed(feed: DataFrame, folder: str) -> DataFrame:
-    """Store each feed event once, with its first arrival and its number of `copies`, and return the table."""
-    events = feed.groupBy(*schemas.FEED_EVENT.names).agg(
+    """Store each feed event once, with its first arrival and its number of `copies`, and return the table.
+
+    The rows are first landed in the subfolder `arrivals`, and the days that they touch are rebuilt from there into
+    `clean`. So a later load adds to a day, and a repeated one changes nothing.
+    """
+    arrivals = _land(feed, f"{folder}/arrivals").read(distinct_days(feed))
+    events = arrivals.groupBy(*schemas.FEED_EVENT.names).agg(
         F.min("inserted_at").alias("inserted_at"), F.count("*").alias("copies")
     )
-    table = FolderTable(feed.sparkSession, folder, CLEAN_FEED_LOG)
+    table = FolderTable(feed.sparkSession, f"{folder}/clean", CLEAN_FEED_LOG)
     table.replace_days_of(events.withColumn("event_date", event_date(F.col("time"))))
     return table.read()

@@ -9,18 +9,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daytally import schemas
-from daytally.analytics.reconciliation import audit_reports
+from daytally.analytics.audit import audit_reports
 from daytally.functions.dates import event_date, moment
 from daytally.functions.measures import totals
 from daytally.operators.activity import segment_activity
 from daytally.operators.reports import stack
-from daytally.plans import history, ingest, landing
+from daytally.plans import erasure, history, ingest, landing
 from daytally.plans.nightly import run_nightly
 from daytally.plans.profiles import ProfileTable
+from daytally.plans.repair import repair_reports
 from daytally.plans.targets import ReportTables
 from daytally.sinks import FolderTable
 from daytally.sources import deliveries
-from daytally.sources.dataset import read_feed, read_feed_lines, read_logs, read_message_lines, read_run_history
+from daytally.sources.dataset import (
+    read_feed,
+    read_feed_lines,
+    read_logs,
+    read_message_lines,
+    read_run_history,
+    read_stored_reports,
+)
 from daytally.storage import Workspace, scratch_folder
 
 _RUN_DATE = date(2024, 1, 16)
@@ -75,12 +83,29 @@ def restate_late_days(spark: SparkSession, data_dir: str, since: datetime = date
     return history.restate(logs, tables, since)
 
 
-def report_table_audit(spark: SparkSession, data_dir: str, run_date: date = _RUN_DATE) -> DataFrame:
-    """The health of each stored day, after a full load and a retried run that appended only its wide rows."""
-    logs, tables = read_logs(spark, data_dir), _scratch_reports(spark)
+def report_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The health of each day in the stored report tables."""
+    return audit_reports(*read_stored_reports(spark, data_dir))
+
+
+def repair_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both stored report tables with only each day's latest sound load."""
+    repaired = repair_reports(*read_stored_reports(spark, data_dir), scratch_folder(spark, "repaired")).tables.read()
+    return repaired.select(*repaired.drop("extracted_at").columns, "extracted_at")
+
+
+def erase_users(spark: SparkSession, data_dir: str, silent_since: datetime = datetime(2024, 1, 15)) -> DataFrame:
+    """Per log and day, what erasing the dormant users does to a stored copy of the logs that has been reported on."""
+    folder, tables = scratch_folder(spark, "landed"), _scratch_reports(spark)
+    logs = landing.land_logs(read_logs(spark, data_dir), folder)
     tables.append(segment_activity(logs))
-    run_nightly(logs, replace(tables, long=None), run_date)
-    return audit_reports(tables.wide.read(), tables.long.read())
+    before = Workspace(spark, "sizes").save(logs.events().groupBy("service", "event_date").count())
+    erased = erasure.erase_users(erasure.dormant_users(logs, silent_since), folder, tables)
+    after = landing.log_inventory(landing.landed_logs(spark, folder))
+    names = {"count": "rows_before", "row_count": "rows_after", "users": "users_after"}
+    figures = ["rows_before", "rows_deleted", "rows_blanked", "rows_after", "users_after"]
+    counts = stack([before, erased, after]).withColumnsRenamed(names)
+    return counts.groupBy("service", "event_date").agg(*totals(figures))
 
 
 def ingest_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:

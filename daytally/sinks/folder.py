@@ -2,8 +2,9 @@
 
 import json
 from datetime import date
+from typing import Self
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,6 +14,8 @@ from daytally.schemas import SchemaError, conform, no_rows
 from daytally.sinks.base import DayTable
 from daytally.storage import Location
 
+_SCHEMA_FILE = "_schema.json"
+
 # How Spark names the subfolders of a table that is partitioned by `event_date`.
 _DAY_PREFIX = "event_date="
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -21,17 +24,23 @@ _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 class FolderTable(DayTable):
     """A `DayTable` whose name is a path. It needs no catalog: its types are in a file beside the data."""
 
-    partition_columns: tuple[str, ...] = ("event_date",)
+    @classmethod
+    def existing(cls, spark: SparkSession, name: str) -> Self:
+        """The table at this path, with the types that it was created with."""
+        declared = (Location(spark, name) / _SCHEMA_FILE).read_text()
+        if not declared:
+            raise SchemaError(f"{name} holds no table")
+        return cls(spark, name, T.StructType.fromJson(json.loads(declared)))
 
     def create(self) -> None:
         folder = Location(self.spark, self.name)
-        declared = (folder / "_schema.json").read_text()
+        declared = (folder / _SCHEMA_FILE).read_text()
         if declared:
             self._check_stored(T.StructType.fromJson(json.loads(declared)))
         elif folder.holds_data():
             raise SchemaError(f"{self.name} holds data that was not written as this table")
         else:
-            (folder / "_schema.json").write_text(self.schema.json())
+            (folder / _SCHEMA_FILE).write_text(self.schema.json())
 
     def days(self) -> set[date | None]:
         """The days that have a subfolder."""
@@ -63,7 +72,7 @@ class FolderTable(DayTable):
         return self.spark.read.schema(self.schema).parquet(self.name)
 
     def _append(self, rows: DataFrame) -> None:
-        self._arranged(rows).write.partitionBy(*self.partition_columns).mode("append").parquet(self.name)
+        self._arranged(rows).write.partitionBy("event_date").mode("append").parquet(self.name)
 
     def _replace(self, rows: DataFrame, days: Days) -> None:
         written = self._overwrite(rows)
@@ -80,7 +89,7 @@ class FolderTable(DayTable):
         observed = self._arranged(rows).observe(
             observation, F.collect_set(number).alias("numbers"), F.count_if(number.isNull()).alias("undated")
         )
-        writer = observed.write.partitionBy(*self.partition_columns)
+        writer = observed.write.partitionBy("event_date")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.name)
         seen = observation.get
         dates = {EPOCH.date() + days * ONE_DAY for days in seen["numbers"]}

@@ -12,7 +12,7 @@ from daytally.operators.activity import segment_activity
 from daytally.schemas import ATTRIBUTES, LONG_REPORT, WIDE_REPORT
 from daytally.sinks import CatalogTable, FolderTable
 from daytally.sources.dataset import read_logs
-from daytally.storage import held, scratch_folder
+from daytally.storage import Workspace, held, scratch_folder
 
 
 def wide_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,14 +33,14 @@ def load_wide_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide report, loaded into a catalog table."""
     with _scratch_catalog_table(spark, WIDE_REPORT) as table:
         table.append(reports.wide_report(segment_activity(read_logs(spark, data_dir))))
-    return _files_of(table)
+        return _snapshot(table)
 
 
 def load_long_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long report, loaded into a catalog table."""
     with _scratch_catalog_table(spark, LONG_REPORT) as table:
         table.append(reports.long_report(segment_activity(read_logs(spark, data_dir))))
-    return _files_of(table)
+        return _snapshot(table)
 
 
 def create_table_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def create_table_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
         table.create()
         table.append(reports.wide_report(segment_activity(read_logs(spark, data_dir))))
         table.create()
-    return _files_of(table)
+        return _snapshot(table)
 
 
 def append_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def append_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @contextmanager
 def _scratch_catalog_table(spark: SparkSession, schema: T.StructType) -> Iterator[CatalogTable]:
-    """An external table whose name leaves the catalog after the block; its files stay."""
+    """An external table whose name leaves the catalog after the block."""
     table = CatalogTable(spark, f"daytally_{uuid.uuid4().hex}", schema, scratch_folder(spark, "catalog"))
     try:
         yield table
@@ -71,5 +71,6 @@ def _scratch_catalog_table(spark: SparkSession, schema: T.StructType) -> Iterato
         spark.sql(f"DROP TABLE IF EXISTS {table.name}")
 
 
-def _files_of(table: CatalogTable) -> DataFrame:
-    return FolderTable(table.spark, table.location, table.schema).read()
+def _snapshot(table: CatalogTable) -> DataFrame:
+    """The rows that the catalog finds under the table's name, kept beyond the life of that name."""
+    return Workspace(table.spark, "snapshot").save(table.read())

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally import schemas
-from daytally.functions.dates import Days, day_bounds, event_date, is_on_days, moment
+from daytally.functions.dates import Days, day_bounds, day_literal, event_date, is_on_days, moment
 
 # The reports need none of these, so a log may come without them.
 _OPTIONAL_COLUMNS = ("post_id", "inserted_at", "event_date")
@@ -79,10 +79,13 @@ class Logs:
 
     def on_day(self, day: date, zone: str = "UTC") -> "Logs":
         """Keep one calendar day of `zone`, with filters that reach the scan."""
-        start, end = day_bounds(day, zone)
-        stored_days = {start.date(), (end - end.resolution).date()}
-        inside = (F.col("time") >= moment(start)) & (F.col("time") < moment(end))
-        return self.on_days(stored_days).where(inside).in_zone(zone)
+        return self.between(day, day, zone)
+
+    def between(self, first_day: date, last_day: date, zone: str = "UTC") -> "Logs":
+        """Keep a range of calendar days of `zone`, with filters that reach the scan and prune partitions."""
+        (start, _), (_, end) = day_bounds(first_day, zone), day_bounds(last_day, zone)
+        stored_days = F.col("event_date").between(day_literal(start.date()), day_literal((end - end.resolution).date()))
+        return self.where(stored_days & (F.col("time") >= moment(start)) & (F.col("time") < moment(end))).in_zone(zone)
 
     def events(self) -> DataFrame:
         """Stack both logs, with `service` set to 'feed' or 'message' and the other's columns null."""

@@ -52,6 +52,28 @@ def test_nightly_between_databases(spark, run, database, tmp_path):
     )
     assert rows_of(spark.read.jdbc(database.url, "by_slice")) == worked_day.LONG
 
+    run(
+        "extract --source-database @/db.json --feed feed --messages messages --run-date 2024-01-16 --connections 2 --output @/day"
+    )
+    assert {row.service for row in spark.read.parquet(f"{tmp_path}/day").collect()} == {"feed", "message"}
+    main(["sql", 'SELECT COUNT(*) AS "size" FROM feed', f"--database={tmp_path}/db.json", f"--output={tmp_path}/size"])
+    assert spark.read.parquet(f"{tmp_path}/size").first().size == len(worked_day.FEED)
+
+
+def test_erase(spark, run, tmp_path):
+    spark.range(1, 2).toDF("user_id").write.parquet(f"{tmp_path}/users")
+    run(f"land {LOGS} --output @/landed")
+    erase = f"erase --users @/users --logs @/landed {REPORTS} --zone Asia/Kolkata"
+    assert [run(erase), run(erase)] == ["deleted 8 rows\n", "deleted 0 rows\n"]
+
+
+def test_repair(spark, run, tmp_path):
+    for report, rows in (("wide", worked_day.WIDE), ("long", worked_day.LONG[1:])):
+        raw(
+            spark, f"stored_{report}_report", [(*row, at("00:00", 1)) for row in rows]
+        ).write.parquet(f"{tmp_path}/{report}")
+    assert run(f"repair {REPORTS} --output @/repaired") == "run again: 2024-01-15\n"
+
 
 def test_backfill_then_restate(run, tables):
     backfill = f"backfill {LOGS} {REPORTS} --first-day 2024-01-15 --last-day 2024-01-15 --progress @/progress"

@@ -63,6 +63,17 @@ def test_audience_overlap(spark, data):
     assert rows_of(queries.approx_audience_overlap(spark, data)) == expected
 
 
+@pytest.mark.parametrize(
+    ("store", "estimate"),
+    [(reach.store_segment_sketches, reach.segment_reach), (reach.store_audience_sketches, reach.audience_overlap)],
+)
+def test_a_later_load_adds_to_the_sketches_of_its_days(crowd, tmp_path, store, estimate):
+    few = crowd.where("user_id % 1000 < 2")
+    for remainder in (0, 1, 0):
+        stored = store(few.where(f"user_id % 2 = {remainder}"), f"{tmp_path}/parts")
+    assert rows_of(estimate(stored)) == rows_of(estimate(store(few, f"{tmp_path}/whole")))
+
+
 def test_full_sketches_stay_small_and_close(crowd, tmp_path):
     segments = reach.store_segment_sketches(crowd, f"{tmp_path}/segments")
     audiences = reach.store_audience_sketches(crowd, f"{tmp_path}/audiences")

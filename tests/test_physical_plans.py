@@ -6,8 +6,9 @@ import pytest
 
 from daytally.catalogue import all_queries
 from daytally.operators.activity import segment_activity
+from daytally.plans.landing import land_logs
 from daytally.sources.dataset import read_logs
-from tests.rows import DAY
+from tests.rows import DAY, RUN_DATE, action, at, logs_of
 
 QUERIES = all_queries()
 DECLARATIVE = [
@@ -50,6 +51,14 @@ def test_the_day_filter_and_the_column_list_reach_every_scan(spark, small_data,
         assert "post_id" not in scan and "inserted_at" not in scan
 
 
+def test_a_range_of_local_days_prunes_the_landed_logs(spark, tmp_path, plan_of):
+    landed = land_logs(logs_of(spark, [action(at("12:00"), 1)]), str(tmp_path))
+    assert re.search(
+        r"PartitionFilters: \[[^]]*>= 2024-01-14[^]]*<= 2024-01-16",
+        plan_of(landed.between(DAY, RUN_DATE, "Asia/Kolkata").feed),
+    )
+
+
 @pytest.mark.parametrize("name", ["top_users_by_measure", "top_posts_daily"])
 def test_rankings_are_cut_before_the_shuffle(spark, small_data, plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(QUERIES[name](spark, small_data)))

@@ -3,11 +3,14 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from daytally.operators.activity import feed_activity, message_activity
 from daytally.schemas import SchemaError
-from daytally.sources.database import Connection, DatabaseLogs, read_sql
+from daytally.sources.database import Connection, read_sql, run_query
+from daytally.sources.database_logs import DatabaseLogs
 from daytally.sources.logs import Logs, feed_log
 from tests import worked_day
-from tests.compare import rows_of
+from tests.compare import in_order, rows_of
+from tests.metering import tasks_of
 from tests.rows import DAY, action, at, logs_of, raw
 
 
@@ -71,16 +74,41 @@ def test_a_day_from_the_database_equals_the_day_from_files(spark, feed, messages
     feed.write.jdbc(database.url, "feed_actions")
     messages.write.jdbc(database.url, "message_actions")
     set_machine_zone("Pacific/Auckland")
-    extracted = DatabaseLogs(spark, database, connections=7).on_day(DAY, zone).events()
-    from_files = Logs.checked(feed, messages).on_day(DAY, zone).events()
-    assert rows_of(extracted) == rows_of(from_files.select(extracted.columns))
-
-
-def test_a_database_time_that_is_no_timestamp_is_refused(spark, feed, database):
+    extracts = DatabaseLogs(spark, database, connections=7).extracts(DAY, zone)
+    day = Logs.checked(feed, messages).on_day(DAY, zone)
+    assert list(map(rows_of, extracts)) == [rows_of(feed_activity(day.feed)), rows_of(message_activity(day.messages))]
+
+
+def test_the_database_keeps_near_equal_texts_apart_and_sends_only_totals(spark, messages, database):
+    long = "x" * 32_671 + "\U0001f4f1" + "y" * 40_000
+    systems = ["Android", "Android ", "android", "", " ", None, "\u00e9", "e\u0301", long, long + " ", long + "z"]
+    feed = [action(at("12:00"), -(2**63), kind, os=os) for os in systems for kind in ("like", "like", "like ", "Like")]
+    raw(spark, "feed_actions", feed).write.jdbc(database.url, "feed_actions")
+    messages.withColumnRenamed("reciever_id", "to").write.jdbc(database.url, "message_actions")
+    extract, _ = DatabaseLogs(spark, database, receiver_column="to", connections=3).extracts(DAY)
+    with tasks_of(spark) as tasks:
+        assert rows_of(extract.select("os", "likes")) == in_order((os, 2) for os in systems)
+    assert sum(task.rows_moved for task in tasks) == len(systems)
+
+
+@pytest.mark.parametrize("connections", [1, 3])
+def test_a_callers_query_keeps_every_row_and_its_stored_times(spark, database, set_machine_zone, connections):
+    times = [datetime(2024, 3, 10, 2, 30, 59, 999_999), datetime(2024, 11, 3, 1, 30), datetime(1970, 1, 1), None]
+    rows = list(zip([None, -(2**63), -7, 2**63 - 1], times))
+    raw(spark, "feed_actions", [action(time, user) for user, time in rows]).write.jdbc(database.url, "feed")
+    set_machine_zone("America/New_York")
+    sql = 'SELECT "user_id", MAX("time") AS "last.seen" FROM feed GROUP BY "user_id" -- per user;'
+    result = run_query(spark, database, sql, connections)
+    assert result.dtypes == [("user_id", "bigint"), ("last.seen", "timestamp_ntz")]
+    assert rows_of(result) == in_order(rows) and result.rdd.getNumPartitions() == connections
+
+
+def test_a_database_time_that_is_no_timestamp_is_refused(spark, feed, messages, database):
+    messages.write.jdbc(database.url, "message_actions")
     as_text = feed.withColumn("time", F.col("time").cast("string"))
     as_text.write.option("createTableColumnTypes", "time VARCHAR(30)").jdbc(database.url, "feed_actions")
     with pytest.raises(SchemaError, match="time is string"):
-        DatabaseLogs(spark, database).on_day(DAY)
+        DatabaseLogs(spark, database).extracts(DAY)
 
 
 def test_a_connection_does_not_print_its_secrets():
