@@ -44,8 +44,9 @@ def find_near_copies(
     texts, scheme = identified(texts_of(docs)), TensoredMinHash.tuned(shingle_words, similarity, miss_rate)
     with Workspace(docs.sparkSession, "near-copies") as workspace:
         signed = workspace.save(map_texts(texts, scheme.sign, SIGNATURES))
-        firsts = signed.groupBy("set_digest").agg(F.min("doc_id").alias("class_id"))
-        classes = workspace.save(salted_join(signed, firsts, "set_digest").drop("set_digest"))
+        firsts = signed.where(F.col("n_shingles") > 0).groupBy("set_digest").agg(F.min("doc_id").alias("class_id"))
+        classes = salted_join(signed, firsts, "set_digest", "left").drop("set_digest")
+        classes = workspace.save(classes.withColumn("class_id", F.coalesce("class_id", "doc_id")))
         workspace.discard(signed)
 
         members = _gather_cells(classes.where(F.col("doc_id") == F.col("class_id")), task_shingles, workspace)

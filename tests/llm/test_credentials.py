@@ -55,7 +55,8 @@ def test_strong_spans_match_plain_regular_expressions_on_odd_rows(spark):
 
 
 def test_weak_parts_are_reported_next_to_their_complement(spark):
-    assert findings(spark, f"{ACCESS}\n{OPAQUE}", "host=db.invalid;uid=ann;pwd=h4rd!", "pg://ann:hunter2@db.invalid:5432/x") == [
+    texts = f"{ACCESS}\n{OPAQUE}", "host=db.invalid;uid=ann;pwd=h4rd!", "pg://ann:hunter2@db.invalid:5432/x"
+    assert findings(spark, *texts) == [
         [("access", ACCESS), ("opaque", OPAQUE)],
         [("host", "db.invalid"), ("account", "ann"), ("passcode", "h4rd!")],
         [("url_password", "hunter2"), ("url", "db.invalid:5432")],
