@@ -78,18 +78,17 @@ def _met_through_hubs(
     members = users.select("group", F.col("user_id").alias("other"), _id_range(users, "user_id").alias("id_range"))
     by_id = with_position(members, "position", keys=["group"], order=["other"], chunk=F.col("id_range"))
     related = workspace.save(_related_groups(groups, min_shared, workspace))
-    pool = (
-        HotKeys(related, "group")
-        .join(with_positions_up_to(related, F.col("depth")), by_id, ["group", "position"])
-        .select(F.col("asking").alias("group"), "other", "overlap", "id_range")
-    )
+    pool = _read_down(related, by_id, "group").select(F.col("asking").alias("group"), "other", "overlap", "id_range")
     best_first = F.struct(-F.col("overlap"), "id_range")
     ranking = with_position(pool, "position", keys=["group"], order=["other"], chunk=best_first)
+    return _read_down(users, ranking, "group").select("user_id", "other")
+
 
-    # All members of a large group read the same few places.
-    place = F.concat_ws(":", "group", "position").alias("place")
-    wanted = with_positions_up_to(users, F.col("depth")).select(place, "user_id")
-    return salted_join(wanted, ranking.select(place, "other"), "place").drop("place")
+def _read_down(readers: DataFrame, numbered: DataFrame, key: str) -> DataFrame:
+    """Give each reader the `numbered` rows of its `key` down to its `depth`. Very many may read the same few places."""
+    place = F.concat_ws(":", key, "position")
+    wanted = with_positions_up_to(readers, F.col("depth")).withColumn("place", place).drop(key, "position")
+    return salted_join(wanted, numbered.withColumn("place", place), "place")
 
 
 def _related_groups(groups: DataFrame, min_shared: int, workspace: Workspace) -> DataFrame:
@@ -150,8 +149,8 @@ def candidate_groups(groups: DataFrame, min_shared: int, workspace: Workspace) -
 
     held = workspace.save(_readings(stack(levels), min_shared))
     by_id = with_position(held, "position", keys=["subset"], order=["group"], chunk=_id_range(groups, "group"))
-    wanted = with_positions_up_to(held, F.col("depth")).select("subset", "position", F.col("group").alias("asking"))
-    return HotKeys(held, "subset").join(wanted, by_id, ["subset", "position"]).select("asking", "group").distinct()
+    readers = held.withColumnRenamed("group", "asking")
+    return _read_down(readers, by_id.drop("depth"), "subset").select("asking", "group").distinct()
 
 
 def _readings(subsets: DataFrame, min_shared: int) -> DataFrame:

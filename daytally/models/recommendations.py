@@ -22,6 +22,7 @@ _PRIOR_LIKES = 4
 
 # Momentum is summed in whole points, so that the order of the rows cannot tip a ranking.
 _FRESH_POINTS = 1_000_000
+_TIE_LANES = 256
 
 
 def train_recommender(feed: DataFrame, cutoff: date, model_folder: str, groups: int = 10, seed: int = 0) -> None:
@@ -95,6 +96,7 @@ def _rank_posts(likes: DataFrame, groups: int) -> DataFrame:
         .select("post_id", "likers", "momentum", F.posexplode("appeal").alias("taste", "appeal"))
         .withColumn("cost", -F.log(F.col("momentum") * F.col("appeal") / (F.col("likers") + _PRIOR_LIKES)))
     )
-    chunk = F.floor(F.col("cost") * 1000)
-    ranked = with_position(scored, "position", keys=["taste"], order=["cost", "post_id"], chunk=chunk)
+    # The long tail of posts ties in cost. Breaking near ties by hash first lets many tasks number it.
+    chunk = F.floor(F.col("cost") * 1000) * _TIE_LANES + F.pmod(F.xxhash64("post_id"), _TIE_LANES)
+    ranked = with_position(scored, "position", keys=["taste"], order=["post_id"], chunk=chunk)
     return ranked.select("taste", "position", "post_id")

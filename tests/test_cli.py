@@ -53,7 +53,8 @@ def test_nightly_between_databases(spark, run, database, tmp_path):
     assert rows_of(spark.read.jdbc(database.url, "by_slice")) == worked_day.LONG
 
     run(
-        "extract --source-database @/db.json --feed feed --messages messages --run-date 2024-01-16 --connections 2 --output @/day"
+        "extract --source-database @/db.json --feed feed --messages messages "
+        "--run-date 2024-01-16 --connections 2 --output @/day"
     )
     assert {row.service for row in spark.read.parquet(f"{tmp_path}/day").collect()} == {"feed", "message"}
     main(["sql", 'SELECT COUNT(*) AS "size" FROM feed', f"--database={tmp_path}/db.json", f"--output={tmp_path}/size"])
