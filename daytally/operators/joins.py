@@ -1,4 +1,4 @@
-"""Joins that Spark has no single call for: salted on hot keys, or with null equal to null."""
+"""Joins that are salted on their hot keys."""
 
 import math
 from collections.abc import Sequence
@@ -55,19 +55,3 @@ class HotKeys:
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """`HotKeys.join` for stored `rows`, which can afford to be read once more to find their hot keys."""
     return HotKeys(rows, key).join(rows, lookup, key, how)
-
-
-def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of `keys` in all of its columns."""
-    return _filter_by(rows, keys, "left_semi")
-
-
-def excluding(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with no row of `keys`."""
-    return _filter_by(rows, keys, "left_anti")
-
-
-def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    renamed = {name: f"_key_{name}" for name in keys.columns}
-    agree = [F.col(name).eqNullSafe(F.col(key)) for name, key in renamed.items()]
-    return rows.join(keys.withColumnsRenamed(renamed), agree, how)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daytally.functions.dates import EPOCH, ONE_DAY, Days
-from daytally.operators.joins import excluding
 from daytally.schemas import SchemaError, conform, no_rows
 from daytally.sinks.base import DayTable
 from daytally.storage import Location
@@ -64,10 +63,6 @@ class FolderTable(DayTable):
         self.create()
         return self._overwrite(rows)
 
-    def upsert(self, rows: DataFrame, keys: DataFrame, days: Days) -> None:
-        """Put `rows` in place of the stored rows that match `keys`. All of them must lie within `days`."""
-        self.replace_days(excluding(self.read(days), keys).unionByName(rows), days)
-
     def _scan(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.name)
 

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from daytally.operators.joins import SALT, HotKeys, excluding, matching, salted_join
+from daytally.operators.joins import SALT, HotKeys, salted_join
 from tests.compare import rows_of
 
 
@@ -22,8 +22,3 @@ def test_hot_keys_are_found_and_split(rows):
 def test_salting_does_not_change_a_join(spark, rows, how):
     lookup = spark.createDataFrame([(7, "a"), (7, "b"), (4, "c"), (5, "d"), (None, "e")], "key bigint, label string")
     assert rows_of(salted_join(rows, lookup, "key", how)) == rows_of(rows.join(lookup, "key", how))
-
-
-def test_filtering_by_keys_treats_null_as_a_value(spark, rows):
-    keys = spark.createDataFrame([(None,), (None,), (4,)], "key bigint")
-    assert (matching(rows, keys).count(), excluding(rows, keys).count()) == (2001, 3999)

@@ -87,14 +87,6 @@ def test_other_types_are_refused(open_table, frame):
     assert rows_of(open_table().read()) == STORED
 
 
-def test_upsert_replaces_matching_keys_only(spark, tmp_path, frame):
-    table = FolderTable(spark, str(tmp_path), SCHEMA)
-    table.append(frame([(FIRST, "kept", 1), (FIRST, "deleted", 2), (FIRST, None, 3), (SECOND, "deleted", 4)]))
-    keys = frame([(FIRST, "deleted", 0), (FIRST, None, 0)]).drop("views")
-    table.upsert(frame([(FIRST, None, 9)]), keys, [FIRST])
-    assert rows_of(table.read()) == [(FIRST, "kept", 1), (FIRST, None, 9), (SECOND, "deleted", 4)]
-
-
 def test_a_folder_of_other_data_is_left_alone(spark, tmp_path, frame):
     frame(STORED).write.partitionBy("event_date").parquet(f"{tmp_path}/other")
     with pytest.raises(SchemaError, match="not written as this table"):
