@@ -3,19 +3,23 @@
 The rest of the corpus is a mixture of good and bad. Given the share of good text, the loss on the bad part is the loss
 on the mixture less that share of the loss on the positives. That unbiased risk is minimised while it is kept from going
 negative (Kiryo et al., NeurIPS 2017). The share is found by best-bin estimation (Garg et al., NeurIPS 2021).
+
+Nothing is sampled. Each pass sums all documents into a bounded number of cells with nearly equal scores, on which the
+risk and its gradient are close to those of the whole corpus, and descends from there.
 """
 
 import math
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daytally.llm.arrays import as_lists, bytes_of, entries
+from daytally.llm.arrays import as_lists, bytes_of
 from daytally.llm.corpus import Selection, map_texts, texts_of
 from daytally.llm.words import Words
 from daytally.storage import Workspace
@@ -42,8 +46,12 @@ FEATURES = (*_BYTE_KINDS, *_WORD_KINDS)
 
 # Added to every text's size, so that one capital or full stop in a tiny text is no extreme share.
 _SMOOTHING_BYTES, _SMOOTHING_WORDS = 30, 5
-_SCORE_BINS = 1000
-_PRIOR_ROUNDS = 2
+
+# Features are stored as whole millionths, so that their sums do not depend on the order of the rows.
+_UNIT = 1_000_000
+_BINS_PER_LOGIT, _OUTERMOST_BIN = 2, 24
+_LEAST_SPREAD = 0.02
+_PASSES_WITHOUT_PRIOR, _PASSES = 2, 5
 _STEPS, _STEP_SIZE, _MOMENTUM, _WEIGHT_DECAY = 400, 0.5, 0.9, 0.001
 
 
@@ -59,16 +67,25 @@ class QualityModel:
         """Per row `doc_id` and `score`, for documents that the model was not necessarily fitted on."""
         return describe_texts(docs).select("doc_id", self.score_column().alias("score"))
 
+    def logit(self) -> Column:
+        return sum((_feature(at) * (weight / _UNIT) for at, weight in enumerate(self.weights)), F.lit(self.bias))
+
     def score_column(self) -> Column:
-        margin = sum((F.col("features")[at] * weight for at, weight in enumerate(self.weights)), F.lit(self.bias))
-        return F.when(F.col("has_words"), 1 / (1 + F.exp(-margin))).otherwise(0.0)
+        return F.when(F.col("has_words"), 1 / (1 + F.exp(-self.logit()))).otherwise(0.0)
+
+
+class Cells(NamedTuple):
+    """Groups of similar documents: their mean `features`, and how many are `trusted` and how many there are in all."""
+
+    features: np.ndarray
+    trusted: np.ndarray
+    unlabelled: np.ndarray
 
 
-def score_quality(docs: DataFrame, trusted: DataFrame, sample_rows: int = 50_000) -> tuple[DataFrame, QualityModel]:
+def score_quality(docs: DataFrame, trusted: DataFrame) -> tuple[DataFrame, QualityModel]:
     """Learn from the documents whose `doc_id` is in `trusted`. Returns each row's `doc_id` and `score`, and the model.
 
-    A score lies between 0 and 1 and depends on the whole text and nothing else. The weights are fitted on at most
-    `sample_rows` trusted and as many unlabelled rows, chosen by hash; the class prior is estimated over all rows.
+    A score lies between 0 and 1 and depends on the whole text and nothing else. The texts are read once.
 
     A text without words (null, empty or blank) scores 0. Without any trusted text there is nothing to learn, and all
     others score 1. Every row is scored, also one with a null or repeated id; a repeated trusted id counts once.
@@ -76,19 +93,9 @@ def score_quality(docs: DataFrame, trusted: DataFrame, sample_rows: int = 50_000
     """
     marks = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))
     described, seen = Workspace(docs.sparkSession, "quality").save_and_measure(
-        describe_texts(docs).join(marks, "doc_id", "left").fillna({"trusted": False}),
-        rows=F.count_if("has_words"),
-        trusted=F.count_if(F.col("has_words") & F.col("trusted")),
+        describe_texts(docs).join(marks, "doc_id", "left"), trusted=F.count_if(F.col("has_words") & F.col("trusted"))
     )
-    model = QualityModel((0.0,) * len(FEATURES), bias=math.inf, prior=1.0)
-    if seen["trusted"]:
-        worded = described.where("has_words")
-        positives = _sample(worded.where("trusted"), seen["trusted"], sample_rows)
-        unlabelled = _sample(worded, seen["rows"], sample_rows)
-        # With a prior of one half, the risk is that of telling the positives from the mixture.
-        model = minimise_risk(positives, unlabelled, prior=0.5)
-        for _ in range(_PRIOR_ROUNDS):
-            model = minimise_risk(positives, unlabelled, _estimate_prior(worded, model), start=model)
+    model = _fit(described.where("has_words")) if seen["trusted"] else QualityModel((), bias=math.inf, prior=1.0)
     return described.select("doc_id", model.score_column().alias("score")), model
 
 
@@ -99,30 +106,21 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame, accepted_score: float
 
 
 def describe_texts(docs: DataFrame) -> DataFrame:
-    """Per row `doc_id`, `has_words`, and as `features` the share of its bytes or words of each kind in `FEATURES`."""
-    return map_texts(texts_of(docs), _describe, "doc_id long, has_words boolean, features array<float>")
+    """Per row `doc_id`, `has_words`, and as `features` its bytes or words of each kind in `FEATURES`, per million."""
+    return map_texts(texts_of(docs), _describe, "doc_id long, has_words boolean, features array<int>")
 
 
-def minimise_risk(
-    positives: np.ndarray, unlabelled: np.ndarray, prior: float, start: QualityModel | None = None
-) -> QualityModel:
-    """Gradient descent on the non-negative risk with the sigmoid loss, over two matrices of features.
-
-    With a high prior, a descent from nothing soon accepts rare kinds of junk for good, so give it a `start`.
-    """
-    centre, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 0.02
-    positives, unlabelled = (np.c_[(rows - centre) / spread, np.ones(len(rows))] for rows in (positives, unlabelled))
-    weights, velocity = np.zeros((2, positives.shape[1]))
-    if start:
-        weights = np.append(start.weights * spread, start.bias + start.weights @ centre)
-
-    def accepted(rows: np.ndarray) -> tuple[float, np.ndarray]:
-        """The mean score, which is the loss of calling `rows` bad, and its gradient."""
-        scores = (1 + np.tanh(rows @ weights / 2)) / 2
-        return scores.mean(), scores * (1 - scores) @ rows / len(rows)
-
+def minimise_risk(cells: Cells, prior: float, start: QualityModel) -> QualityModel:
+    """Gradient descent on the non-negative risk with the sigmoid loss."""
+    centre = np.average(cells.features, axis=0, weights=cells.unlabelled)
+    spread = np.sqrt(np.average((cells.features - centre) ** 2, axis=0, weights=cells.unlabelled)) + _LEAST_SPREAD
+    points = np.c_[(cells.features - centre) / spread, np.ones(len(cells.features))]
+    shares = np.array([counts / counts.sum() for counts in (cells.trusted, cells.unlabelled)])
+    weights, velocity = np.append(start.weights * spread, start.bias + start.weights @ centre), 0.0
     for _ in range(_STEPS):
-        (good, good_slope), (mixed, mixed_slope) = accepted(positives), accepted(unlabelled)
+        # A mean score is the loss of calling all these documents bad.
+        scores = (1 + np.tanh(points @ weights / 2)) / 2
+        (good, mixed), (good_slope, mixed_slope) = shares @ scores, shares * scores * (1 - scores) @ points
         bad_risk, bad_slope = mixed - prior * good, mixed_slope - prior * good_slope
         slope = bad_slope - prior * good_slope if bad_risk >= 0 else -bad_slope
         velocity = _MOMENTUM * velocity + slope + _WEIGHT_DECAY * np.append(weights[:-1], 0)
@@ -131,23 +129,42 @@ def minimise_risk(
     return QualityModel(tuple(scaled.tolist()), float(weights[-1] - scaled @ centre), prior)
 
 
-def _estimate_prior(described: DataFrame, model: QualityModel) -> float:
+def _fit(described: DataFrame) -> QualityModel:
+    """The first passes take a prior of one half, with which the risk is that of telling positives from the mixture.
+
+    That ranks the texts well enough to estimate the real prior. Starting with a high one would accept rare junk.
+    """
+    features = [_feature(at) for at in range(len(FEATURES))]
+    moments = described.agg(*(F.array(F.round(F.avg(value)), F.round(F.stddev_pop(value))) for value in features))
+    is_unusual = [F.abs(value - mean) > spread for value, (mean, spread) in zip(features, moments.first())]
+    model = QualityModel((0.0,) * len(FEATURES), bias=0.0, prior=0.5)
+    for number in range(_PASSES):
+        score_bin = F.greatest(
+            F.least(F.floor(model.logit() * _BINS_PER_LOGIT), F.lit(_OUTERMOST_BIN)), F.lit(-_OUTERMOST_BIN)
+        )
+        # At most 49 bins times 2**11 patterns, whatever the size of the corpus.
+        summed = described.groupBy(score_bin, *is_unusual).agg(F.count("trusted"), F.count("*"), *map(F.sum, features))
+        table = np.array(sorted(summed.collect(), reverse=True), float)
+        trusted, unlabelled, *sums = table.T[1 + len(is_unusual) :]
+        cells = Cells((sums / unlabelled).T / _UNIT, trusted, unlabelled)
+        prior = model.prior if number < _PASSES_WITHOUT_PRIOR else _estimate_prior(cells, bins=table[:, 0])
+        model = minimise_risk(cells, prior, start=model)
+    return model
+
+
+def _estimate_prior(cells: Cells, bins: np.ndarray) -> float:
     """Above a score that only good texts reach, the corpus's share over the positives' share is the prior.
 
-    The score is chosen where that ratio has the lowest upper confidence bound.
+    That score is the edge of the falling `bins` at which the ratio has the lowest upper confidence bound.
     """
-    score_bin = F.floor(model.score_column() * _SCORE_BINS)
-    histogram = described.groupBy(score_bin).agg(F.count("*"), F.count_if("trusted")).collect()
-    above = np.cumsum(np.array(sorted(histogram, reverse=True))[:, 1:], axis=0)
+    above = np.cumsum([cells.unlabelled, cells.trusted], axis=1).T[np.diff(bins, append=-np.inf) < 0]
     everything, trusted = (above[above[:, 1] > 0] / above[-1]).T
     best = np.argmin((everything + np.sqrt(2 / above[-1]).sum()) / trusted)
     return min(1.0, float(everything[best] / trusted[best]))
 
 
-def _sample(described: DataFrame, size: int, limit: int) -> np.ndarray:
-    draw = F.xxhash64("doc_id", "features") / 2.0**64 + 0.5
-    chosen = described.where(draw <= limit / size).orderBy(draw).limit(limit).select("features")
-    return entries(chosen.toArrow(), "features").reshape(-1, len(FEATURES)).astype(float)
+def _feature(at: int) -> Column:
+    return F.col("features")[at]
 
 
 def _describe(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -161,7 +178,7 @@ def _describe(rows: pa.RecordBatch) -> pa.RecordBatch:
     of_bytes = [count(np.frombuffer(content.translate(table), bool), offsets) for table in tables]
     of_words = [count(kind(words), words.bounds) for kind in _WORD_KINDS.values()]
     shares = np.vstack([of_bytes / (np.diff(offsets) + _SMOOTHING_BYTES), of_words / (words.counts + _SMOOTHING_WORDS)])
-    features = as_lists(shares.T.astype(np.float32).ravel(), np.full(len(rows), len(FEATURES)))
+    features = as_lists((shares.T * _UNIT).astype(np.int32).ravel(), np.full(len(rows), len(FEATURES)))
     return pa.record_batch({"doc_id": rows["doc_id"], "has_words": words.counts > 0, "features": features})
 
 

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from daytally.llm.quality import minimise_risk, score_quality
+from daytally.llm.quality import Cells, QualityModel, minimise_risk, score_quality
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, sentences
 
@@ -20,7 +20,7 @@ def mixture(seed, size, good_share):
 @pytest.mark.parametrize("good_share", [0.3, 0.85])
 def test_positives_alone_give_the_prior_and_sort_unseen_texts(spark, good_share):
     docs = documents(spark, mixture(1, 1500, good_share))
-    _, model = score_quality(docs, docs.where("doc_id < 200"), sample_rows=1000)
+    _, model = score_quality(docs, docs.where("doc_id < 200"))
     assert model.prior == pytest.approx(good_share, abs=0.04)
     scores = rows_of(model.score(documents(spark, mixture(2, 400, 0.5))))
     assert sum((score >= 0.7) == (doc_id < 200) for doc_id, score in scores) >= 392
@@ -29,7 +29,9 @@ def test_positives_alone_give_the_prior_and_sort_unseen_texts(spark, good_share)
 def test_an_overstated_prior_does_not_drive_the_risk_negative():
     draw = np.random.default_rng(0)
     positives, unlabelled = draw.normal(2, 1, (300, 1)), np.vstack([draw.normal(side, 1, (500, 1)) for side in (2, -2)])
-    model = minimise_risk(positives, unlabelled, prior=0.7)
+    is_trusted = np.arange(1300) < 300
+    cells = Cells(np.vstack([positives, unlabelled]), trusted=is_trusted, unlabelled=~is_trusted)
+    model = minimise_risk(cells, prior=0.7, start=QualityModel((0.0,), bias=0.0, prior=0.5))
     good, mixed = (np.mean(1 / (1 + np.exp(-rows @ model.weights - model.bias))) for rows in (positives, unlabelled))
     assert mixed - 0.7 * good > -0.05
 
