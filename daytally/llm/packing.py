@@ -21,9 +21,9 @@ def pack_documents(
 ) -> DataFrame:
     """Tokenize each document, close it with `end_id`, and place it in a sequence of at most `capacity` tokens.
 
-    Only a document longer than a sequence is cut: into full sequences and a rest. Returns per piece `doc_id`, `start`
-    within its document, `length`, its `ids` as little-endian unsigned 32-bit integers, `doc_tokens`, `sequence_id` and
-    `offset` within the sequence. Sequence ids are unique but not consecutive.
+    Returns per piece `doc_id`, `start` within its document, `length`, its `ids` as little-endian unsigned 32-bit
+    integers, `doc_tokens`, `sequence_id` and `offset` within the sequence. Sequence ids are unique but not consecutive.
+    A document is cut only if it is longer than a sequence, or if it is left over in a block's one nearly empty one.
 
     The corpus is dealt into blocks of about `block_bytes`, and each block feeds an online packer of its own, longest
     piece first. The result does not depend on the partitioning or the order of the input. The tokenizer is a
@@ -40,27 +40,44 @@ def pack_documents(
         ids, counts = encoder_for(definition.value).encode(block["text"])
         ids, doc_tokens = np.insert(ids, np.cumsum(counts), end_id), counts + 1
 
-        cuts = -(-doc_tokens // capacity)
-        doc, starts = np.repeat(np.arange(len(block)), cuts), capacity * ranges(0, cuts)
-        lengths = np.minimum(doc_tokens[doc] - starts, capacity)
-        arrival = np.argsort(-lengths, kind="stable")
-        places = np.empty((len(lengths), 2), np.int64)
-        places[arrival] = list(place_by_sum_of_squares(lengths[arrival].tolist(), capacity))
+        doc_starts, pieces = offsets_of(doc_tokens), -(-doc_tokens // capacity)
+        cuts = np.repeat(doc_starts[:-1], pieces) + capacity * ranges(0, pieces)
+        cuts, sequences, offsets = _arrange(cuts, np.diff(cuts, append=len(ids)), capacity)
+        doc = np.searchsorted(doc_starts, cuts, "right") - 1
         return pa.table(
             {
                 "doc_id": block["doc_id"].take(doc),
-                "start": starts,
-                "length": lengths,
-                "ids": cut_bytes(ids, TOKEN_ID.itemsize * offsets_of(lengths)).cast(pa.binary()),
+                "start": cuts - doc_starts[doc],
+                "length": np.diff(cuts, append=len(ids)),
+                "ids": cut_bytes(ids, TOKEN_ID.itemsize * np.append(cuts, len(ids))).cast(pa.binary()),
                 "doc_tokens": doc_tokens[doc],
-                "sequence_id": places[:, 0] * blocks + block["block"][0].as_py(),
-                "offset": places[:, 1],
+                "sequence_id": sequences * blocks + block["block"][0].as_py(),
+                "offset": offsets,
             }
         )
 
     return rows.groupBy("block").applyInArrow(pack, _PIECES)
 
 
+def _arrange(cuts: np.ndarray, lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """Place the pieces that begin at these token positions. Returns the final cuts, their sequences and offsets.
+
+    If the emptiest sequence ends up less than half full, its tokens are poured into the widest gaps of the others.
+    """
+    arrival = np.argsort(-lengths, kind="stable")
+    placed = np.c_[cuts[arrival], list(place_by_sum_of_squares(lengths[arrival].tolist(), capacity))]
+    fills = np.bincount(placed[:, 1], lengths[arrival]).astype(np.int64)
+    (emptiest,), hosts = np.split(np.argsort(fills, kind="stable"), [1])
+    gap_starts = offsets_of(capacity - fills[hosts])
+    if fills[emptiest] <= min(capacity // 2, gap_starts[-1]):
+        old_cuts, _, old_offsets = placed[placed[:, 1] == emptiest].T
+        at = np.union1d(old_offsets, gap_starts[gap_starts < fills[emptiest]])
+        piece, gap = (np.searchsorted(starts, at, "right") - 1 for starts in (old_offsets, gap_starts))
+        poured = np.c_[old_cuts[piece] + at - old_offsets[piece], hosts[gap], fills[hosts[gap]] + at - gap_starts[gap]]
+        placed = np.vstack([placed[placed[:, 1] != emptiest], poured])
+    return placed[np.argsort(placed[:, 0])].T
+
+
 def place_by_sum_of_squares(lengths: Iterable[int], capacity: int) -> Iterator[tuple[int, int]]:
     """Give each arriving length a sequence number and its offset there.
 
