@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 
 _MOST_HOT_KEYS = 10_000
+_PIECES_PER_PARTITION = 16
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -24,6 +25,7 @@ class HotKeys:
     it reuses the partitioning. That rules out a join with an aggregate by the same key, or with a cached side.
 
     Finding the values takes one pass with a fixed-size sketch, and there are fewer of them than partitions.
+    Each is split by its own share, so the repeats of all of them together stay a small multiple of the partitions.
     A miscount can only unbalance the join, never change its result.
     """
 
@@ -32,8 +34,8 @@ class HotKeys:
         sketch = F.call_function("approx_top_k", F.col(key), F.lit(partitions), F.lit(16 * partitions))
         size, frequent = rows.agg(F.count("*"), sketch).first()
         shares = {value: count * partitions / size for value, count in frequent}
-        self.values = [value for value, share in shares.items() if share > 1]
-        self._ways = math.ceil(4 * max(shares.values(), default=1))
+        self._ways = {value: math.ceil(_PIECES_PER_PARTITION * share) for value, share in shares.items() if share > 1}
+        self.values = list(self._ways)
 
     def join(self, rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
         """An inner or any left join of skewed `rows` with `lookup`. The first column of `on` is the hot one."""
@@ -49,7 +51,12 @@ class HotKeys:
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._ways_of(key) - 1)))
 
     def _ways_of(self, key: str) -> Column:
-        return F.when(F.col(key).isNull() | F.col(key).isin(self.values), self._ways).otherwise(1)
+        known = {value: ways for value, ways in self._ways.items() if value is not None}
+        ways = F.when(F.col(key).isNull(), self._ways.get(None, 1))
+        if known:
+            listed = F.map_from_arrays(F.lit(list(known)), F.lit(list(known.values())))
+            ways = ways.when(F.col(key).isin(list(known)), F.element_at(listed, F.col(key)))
+        return ways.otherwise(1)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
