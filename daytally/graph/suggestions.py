@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daytally.functions.measures import totals
+from daytally.functions.measures import total, totals
 from daytally.graph.links import acquaintances, both_ways
 from daytally.operators.joins import HotKeys, salted_join, shuffle_width
 from daytally.operators.ordered import top_per_group, with_position, with_positions_up_to
@@ -22,46 +22,47 @@ def suggest_contacts(messages: DataFrame, limit: int = 5, min_shared: int = 2, h
     number of links. The contacts of a larger account, a hub, are never paired up: shared hubs are counted
     per candidate, and `_met_through_hubs` adds the few who could place on hubs alone.
     """
-    workspace = Workspace(messages.sparkSession, "suggestions")
-    known = both_ways(workspace.save(acquaintances(messages).drop("weight"))).toDF("user_id", "other", "mutual")
-    links = known.where("mutual").select("user_id", F.col("other").alias("via"))
-    is_hub = F.col("via_size") > hub_size
-    sizes, seen = workspace.save_and_measure(
-        links.groupBy("via").agg(F.count("*").alias("via_size")), hubs=F.count_if(is_hub)
-    )
-    largest = HotKeys(links, "via")
-    hubs = workspace.save(
-        largest.join(links, sizes.where(is_hub), "via")
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list(F.struct("via_size", "via")))["via"].alias("hubs"))
-    )
-
-    # Spark sizes tasks by their input, so a join that multiplies rows is spread out by hand.
-    ordinary = largest.join(links, sizes.where(is_hub), "via", "left_anti").repartition(shuffle_width(links), "via")
-    two_steps = ordinary.join(ordinary.withColumnRenamed("user_id", "other"), "via")
-    sightings = [two_steps.withColumn("shared", F.lit(1)), known.withColumn("known", F.lit(1))]
-    if seen["hubs"] >= min_shared:
-        sightings.append(_met_through_hubs(hubs, known, limit, min_shared, workspace))
-    shared_hubs = F.coalesce(F.array_size(F.array_intersect("hubs", "their_hubs")), F.lit(0))
-    strangers = workspace.save(
-        stack(sightings)
-        .where(F.col("user_id") != F.col("other"))
-        .groupBy("user_id", "other")
-        .agg(*totals(["shared", "known"]))
-        .where(F.col("known") == 0)
-    )
-    candidates = (
-        HotKeys(strangers, "other")
-        .join(salted_join(strangers, hubs, "user_id", "left"), hubs.toDF("other", "their_hubs"), "other", "left")
-        .withColumn("shared_contacts", F.col("shared") + shared_hubs)
-        .where(F.col("shared_contacts") >= min_shared)
-    )
-    best = top_per_group(candidates, ["user_id"], [F.desc("shared_contacts"), "other"], limit)
-    return best.select("user_id", "place", F.col("other").alias("suggested_id"), "shared_contacts")
+    with Workspace(messages.sparkSession, "suggestions") as workspace:
+        known = both_ways(workspace.save(acquaintances(messages).drop("weight"))).toDF("user_id", "other", "mutual")
+        links = known.where("mutual").select("user_id", F.col("other").alias("via"))
+        large = links.groupBy("via").count().where(F.col("count") > hub_size)
+        hubs, seen = workspace.save_and_measure(large, hubs=F.count("*"))
+        largest = HotKeys(links, "via")
+        hub_links = workspace.save(largest.join(links, hubs, "via").select("user_id", F.col("via").alias("hub")))
+
+        # Spark sizes tasks by their input, so a join that multiplies rows is spread out by hand.
+        ordinary = largest.join(links, hubs, "via", "left_anti").repartition(shuffle_width(links), "via")
+        two_steps = ordinary.join(ordinary.withColumnRenamed("user_id", "other"), "via")
+        sightings = [two_steps.withColumn("shared", F.lit(1)), known.withColumn("known", F.lit(1))]
+        if seen["hubs"] >= min_shared:
+            sightings.append(_met_through_hubs(hub_links, known, limit, min_shared, workspace))
+        strangers = workspace.save(
+            stack(sightings)
+            .where(F.col("user_id") != F.col("other"))
+            .groupBy("user_id", "other")
+            .agg(*totals(["shared", "known"]))
+            .where(F.col("known") == 0)
+        )
+        candidates = (
+            stack([strangers, _shared_hubs(strangers, "user_id", "other", hub_links)])
+            .groupBy("user_id", F.col("other").alias("suggested_id"))
+            .agg(total("shared").alias("shared_contacts"))
+            .where(F.col("shared_contacts") >= min_shared)
+        )
+        best = top_per_group(candidates, ["user_id"], [F.desc("shared_contacts"), "suggested_id"], limit)
+        suggested = best.select("user_id", "place", "suggested_id", "shared_contacts")
+        return Workspace(messages.sparkSession, "suggested").save(suggested)
+
+
+def _shared_hubs(pairs: DataFrame, one: str, other: str, hub_links: DataFrame) -> DataFrame:
+    """How many hubs are `shared` by the two users of each stored pair that has any."""
+    theirs = salted_join(pairs.select(one, other), hub_links.toDF(one, "hub"), one)
+    common = HotKeys(pairs, other).join(theirs, hub_links.toDF(other, "hub"), [other, "hub"], "left_semi")
+    return common.groupBy(one, other).agg(F.count("*").alias("shared"))
 
 
 def _met_through_hubs(
-    hubs: DataFrame, known: DataFrame, limit: int, min_shared: int, workspace: Workspace
+    hub_links: DataFrame, known: DataFrame, limit: int, min_shared: int, workspace: Workspace
 ) -> DataFrame:
     """Pairs of `user_id` and `other` that include each user's `limit` best strangers by shared hubs alone.
 
@@ -69,65 +70,50 @@ def _met_through_hubs(
     ranking as their `depth`: `limit`, plus one for themselves and for everyone they know already. Anyone
     further down has `limit` strangers ahead of them, and can place only through an ordinary contact.
     """
+    digest = F.concat_ws(":", *(F.bit_xor(F.xxhash64(F.lit(half), "hub")) for half in range(2)))
+    sets = hub_links.groupBy("user_id").agg(digest.alias("digest"), F.count("*").alias("hubs"))
     depths = known.groupBy("user_id").agg((F.count("*") + limit + 1).alias("depth"))
-    eligible = hubs.where(F.array_size("hubs") >= min_shared).join(depths, "user_id")
-    eligible = workspace.save(eligible.withColumn("digest", F.md5(F.col("hubs").cast("string"))))
+    eligible = workspace.save(sets.where(F.col("hubs") >= min_shared).join(depths, "user_id"))
     figures = F.min("user_id").alias("group"), F.count("*").alias("members"), F.max("depth").alias("depth")
-    groups = workspace.save(eligible.groupBy("digest", "hubs").agg(*figures))
-    users = workspace.save(salted_join(eligible.drop("hubs"), groups.select("digest", "group"), "digest"))
+    groups = workspace.save(eligible.groupBy("digest").agg(*figures))
+    users = workspace.save(salted_join(eligible, groups.select("digest", "group"), "digest"))
+
     members = users.select("group", F.col("user_id").alias("other"), _id_range(users, "user_id").alias("id_range"))
     by_id = with_position(members, "position", keys=["group"], order=["other"], chunk=F.col("id_range"))
-    related = workspace.save(_related_groups(groups, min_shared, workspace))
-    pool = _read_down(related, by_id, "group").select(F.col("asking").alias("group"), "other", "overlap", "id_range")
-    best_first = F.struct(-F.col("overlap"), "id_range")
+    related = workspace.save(_related_groups(groups, hub_links, min_shared, workspace))
+    pool = _read_down(related, by_id, "group").select(F.col("asking").alias("group"), "other", "shared", "id_range")
+    best_first = F.struct(-F.col("shared"), "id_range")
     ranking = with_position(pool, "position", keys=["group"], order=["other"], chunk=best_first)
     return _read_down(users, ranking, "group").select("user_id", "other")
 
 
-def _read_down(readers: DataFrame, numbered: DataFrame, key: str) -> DataFrame:
-    """Give each reader the `numbered` rows of its `key` down to its `depth`. Very many may read the same few places."""
-    place = F.concat_ws(":", key, "position")
-    wanted = with_positions_up_to(readers, F.col("depth")).withColumn("place", place).drop(key, "position")
-    return salted_join(wanted, numbered.withColumn("place", place), "place")
-
-
-def _related_groups(groups: DataFrame, min_shared: int, workspace: Workspace) -> DataFrame:
+def _related_groups(groups: DataFrame, hub_links: DataFrame, min_shared: int, workspace: Workspace) -> DataFrame:
     """Each `asking` group with the groups that can reach its ranking, and the `depth` to which it reads them.
 
     A group is named after its smallest id, so each related group puts at least one user ahead of all that
     follow it, and only the first `depth` of them matter.
     """
-    pairs = workspace.save(candidate_groups(groups, min_shared, workspace))
-    ours = groups.select(F.col("group").alias("asking"), "depth", F.col("hubs").alias("our_hubs"))
-    related = (
-        HotKeys(pairs, "group")
-        .join(salted_join(pairs, ours, "asking"), groups.select("group", "members", "hubs"), "group")
-        .withColumn("overlap", F.array_size(F.array_intersect("our_hubs", "hubs")))
-        .where(F.col("overlap") >= min_shared)
-    )
-    rank = F.row_number().over(Window.partitionBy("asking").orderBy(F.desc("overlap"), "group"))
-    leading = related.withColumn("rank", rank).where(F.col("rank") <= F.col("depth"))
-    return leading.select("asking", "group", "overlap", F.least("depth", "members").alias("depth"))
-
-
-def candidate_groups(groups: DataFrame, min_shared: int, workspace: Workspace) -> DataFrame:
-    """Pairs of `asking` and `group` that include each group's first `depth` others by shared `hubs`, then by id.
-
-    Such a group is among the first `depth` holders of the very hubs that the two share, for all earlier holders rank
-    above it. So a group reads only that far into the holders of each subset of its hubs. Subsets grow hub by hub while
-    that makes fewer pairs of holders; where it would not, or holders are few, all of them are read instead.
+    depths = groups.select("group", "depth")
+    holdings = workspace.save(hub_links.toDF("group", "hub").join(depths, "group"))
+    pairs = workspace.save(candidate_groups(holdings, min_shared, workspace))
+    related = _shared_hubs(pairs, "asking", "group", hub_links).where(F.col("shared") >= min_shared)
+    rank = F.row_number().over(Window.partitionBy("asking").orderBy(F.desc("shared"), "group"))
+    ranked = related.join(depths.toDF("asking", "depth"), "asking").withColumn("rank", rank)
+    leading = HotKeys(pairs, "group").join(ranked.where("rank <= depth"), groups.select("group", "members"), "group")
+    return leading.select("asking", "group", "shared", F.least("depth", "members").alias("depth"))
+
+
+def candidate_groups(holdings: DataFrame, min_shared: int, workspace: Workspace) -> DataFrame:
+    """Pairs of `asking` and `group` that include each group's first `depth` others by shared hubs, then by id.
+
+    `holdings` has a row with the `depth` for each `group` and `hub`. A wanted group is among the first `depth` holders
+    of the very hubs that the two share, for all earlier holders rank above it. So a group reads only that far into
+    the holders of each subset of its hubs. Subsets grow hub by hub while that makes fewer pairs of holders; where it
+    would not, or holders are few, all of them are read instead.
     """
-
-    def grown(subsets: DataFrame, spare: int = 0) -> DataFrame:
-        """Add one of the `later` hubs to each subset, leaving at least `spare` more."""
-        size = F.array_size("later")
-        chosen = subsets.select("*", F.posexplode(F.slice("later", 1, size - spare)).alias("at", "hub"))
-        later = F.slice("later", F.col("at") + 2, size).alias("later")
-        larger = F.concat_ws(",", "subset", "hub").alias("subset")
-        return chosen.select(F.col("subset").alias("parent"), larger, "group", "depth", later)
-
     holders, levels = F.col("holders"), []
-    level = grown(groups.withColumns({"subset": F.lit(""), "later": F.col("hubs")}), spare=min_shared - 1)
+    further_hubs = holdings.select("group", F.col("hub").alias("further"))
+    level = holdings.withColumn("subset", F.col("hub").cast("string"))
     sizes = level.groupBy("subset").agg(F.count("*").alias("holders"))
     while True:
         level = salted_join(level, sizes, "subset").withColumn("size", F.lit(len(levels) + 1))
@@ -135,8 +121,14 @@ def candidate_groups(groups: DataFrame, min_shared: int, workspace: Workspace) -
         if (seen["most"] or 0) <= _FEW_HOLDERS:
             levels.append(level.withColumns({"is_final": F.lit(True), "implies_more": F.lit(False)}))
             break
+        children = (
+            level.where(holders > _FEW_HOLDERS)
+            .join(further_hubs, "group")
+            .where(F.col("further") > F.col("hub"))
+            .select("subset", F.concat_ws(",", "subset", "further"), "group", "depth", "further")
+            .toDF("parent", "subset", "group", "depth", "hub")
+        )
         # A larger subset with one holder pairs nobody, and one with all the holders of its parent is implied by it.
-        children = grown(level.where(holders > _FEW_HOLDERS))
         counted = children.groupBy("parent", "subset").count().join(sizes.toDF("parent", "holders"), "parent")
         counted, is_implied = workspace.save(counted.where(F.col("count") > 1)), F.col("count") == holders
         parents = counted.groupBy("parent").agg(
@@ -148,7 +140,7 @@ def candidate_groups(groups: DataFrame, min_shared: int, workspace: Workspace) -
         level, sizes = children, growing.select("subset", F.col("count").alias("holders"))
 
     held = workspace.save(_readings(stack(levels), min_shared))
-    by_id = with_position(held, "position", keys=["subset"], order=["group"], chunk=_id_range(groups, "group"))
+    by_id = with_position(held, "position", keys=["subset"], order=["group"], chunk=_id_range(holdings, "group"))
     readers = held.withColumnRenamed("group", "asking")
     return _read_down(readers, by_id.drop("depth"), "subset").select("asking", "group").distinct()
 
@@ -165,6 +157,13 @@ def _readings(subsets: DataFrame, min_shared: int) -> DataFrame:
     return subsets.select("subset", "group", reach.alias("depth"))
 
 
+def _read_down(readers: DataFrame, numbered: DataFrame, key: str) -> DataFrame:
+    """Give each reader the `numbered` rows of its `key` down to its `depth`. Very many may read the same few places."""
+    place = F.concat_ws(":", key, "position")
+    wanted = with_positions_up_to(readers, F.col("depth")).withColumn("place", place).drop(key, "position")
+    return salted_join(wanted, numbered.withColumn("place", place), "place")
+
+
 def _id_range(rows: DataFrame, column: str) -> Column:
     """The number of the range that the id in `column` falls in, among ranges with about equally many rows."""
     shares = [index / _ID_RANGES for index in range(1, _ID_RANGES)]

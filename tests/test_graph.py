@@ -125,7 +125,8 @@ def hub_groups(spark, count, hubs, each, shared_by_all=()):
     draw = random.Random(count)
     sets = {tuple(sorted([*draw.sample(range(hubs), each), *shared_by_all])) for _ in range(count)}
     rows = [(group, 6, list(chosen)) for group, chosen in enumerate(draw.sample(sorted(sets), len(sets)))]
-    return rows, spark.createDataFrame(rows, "group long, depth long, hubs array<long>").coalesce(2)
+    groups = spark.createDataFrame(rows, "group long, depth long, hubs array<long>").coalesce(2)
+    return rows, groups.selectExpr("group", "depth", "explode(hubs) AS hub")
 
 
 @pytest.mark.parametrize(("hubs", "each", "shared_by_all"), [(12, 4, ()), (16, 8, ()), (14, 3, (-2, -1, 20, 21))])
