@@ -13,6 +13,7 @@ from daytally.functions.measures import as_rows, total, totals
 from daytally.operators.activity import active_days, daily_user_measures
 from daytally.schemas import MEASURES
 from daytally.sources.logs import Logs
+from daytally.storage import Workspace
 
 
 def rolling_active_users(logs: Logs, week_days: int = 7, month_days: int = 28) -> DataFrame:
@@ -71,6 +72,7 @@ def weekly_audience_flow(logs: Logs) -> DataFrame:
     user_weeks = logs.user_events().select("user_id", week_start(F.col("event_date")).alias("week_start")).distinct()
     days_away = F.datediff(week, F.lag(week).over(Window.partitionBy("user_id").orderBy(week)))
     arrivals = user_weeks.withColumn("days_away", days_away).groupBy(week, "days_away").count()
+    arrivals = Workspace(logs.spark, "arrivals").save(arrivals)
 
     # A user counts as lost in the week after each active one, and being retained there cancels that.
     users, away = F.col("count"), F.col("days_away")
@@ -88,28 +90,24 @@ def weekly_audience_flow(logs: Logs) -> DataFrame:
         arrivals.select(flows)
         .groupBy(week)
         .agg(*totals(["new_users", "retained_users", "returned_users", "lost_users"]))
-        .where(week <= _last_active_day(logs).scalar())
+        .where(week <= arrivals.agg(F.max(week)).scalar())
     )
 
 
 def activity_streaks(logs: Logs) -> DataFrame:
     """Per user, their runs of consecutive active days: how many, the longest, and the one still going."""
     position = F.row_number().over(Window.partitionBy("user_id").orderBy("event_date"))
-    streaks = (
+    streaks = Workspace(logs.spark, "streaks").save(
         active_days(logs)
         .withColumn("streak", F.date_sub("event_date", position))
         .groupBy("user_id", "streak")
         .agg(F.count("*").alias("days"), F.min("event_date").alias("start"), F.max("event_date").alias("end"))
-        .withColumn("is_current", F.col("end") == _last_active_day(logs).scalar())
     )
-    return streaks.groupBy("user_id").agg(
+    marked = streaks.withColumn("is_current", F.col("end") == streaks.agg(F.max("end")).scalar())
+    return marked.groupBy("user_id").agg(
         total("days").alias("active_days"),
         F.count("*").alias("streaks"),
         F.max("days").alias("longest_days"),
         F.min_by("start", F.struct(-F.col("days"), "start")).alias("longest_start"),
         total("days", where=F.col("is_current")).alias("current_days"),
     )
-
-
-def _last_active_day(logs: Logs) -> DataFrame:
-    return logs.user_events().agg(F.max("event_date"))
