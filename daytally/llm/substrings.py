@@ -3,7 +3,7 @@
 Winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003) picks an anchor in every window of the shortest length that
 counts as a repeat. The choice depends on the window's words alone, so two copies of a passage share an anchor:
 
-1. Blocks of documents send their distinct anchors to owners, and learn which ones occur again. These are seeds.
+1. Blocks of documents send their distinct anchors to owners, and learn which ones several documents have: the seeds.
 2. The occurrences of a seed meet, each with the words around it, and are extended both ways while they agree.
 3. Matches that reach the threshold return to their block, where they join up into maximal repeats.
 """
@@ -20,11 +20,11 @@ from daytally.llm.corpus import BLOCK_BYTES, in_blocks, texts_of
 from daytally.llm.words import Words, hash_bytes
 from daytally.operators.joins import shuffle_width
 
-_ANCHORS = "owner long, block array<int>, anchor array<long>, times array<int>"
+_ANCHORS = "owner long, block array<int>, anchor array<long>, times array<int>, in_several array<boolean>"
 _SEEDS = "block long, anchor array<long>, crowded array<boolean>"
 _CONTEXTS = (
     "owner long, block array<int>, doc_id array<long>, at array<long>, "
-    "before array<int>, after array<int>, context array<string>"
+    "before array<int>, after array<int>, copy array<int>, context binary"
 )
 _MATCHES = "block long, start array<long>, end array<long>"
 _RESULT = "doc_id long, text string, n_words long, n_removed long, repeats array<struct<start: long, end: long>>"
@@ -85,24 +85,32 @@ class _Search:
         return windows, at, grams[at].view(np.int64)
 
     def list_anchors(self, block: pa.Table) -> pa.Table:
-        _, at, anchors = self.winnow(Words(block["text"]))
-        anchors, times = np.unique(anchors[np.diff(at, prepend=-1) != 0], return_counts=True)
-        sender = np.full(len(anchors), block["block"][0].as_py(), np.int32)
-        return parcels("owner", anchors % self.owners, block=sender, anchor=anchors, times=times.astype(np.int32))
+        words = Words(block["text"])
+        _, at, anchors = self.winnow(words)
+        at, anchors = (values[np.diff(at, prepend=-1) != 0] for values in (at, anchors))
+        anchors, groups, times = np.unique(anchors, return_inverse=True, return_counts=True)
+        return parcels(
+            "owner",
+            anchors % self.owners,
+            block=np.full(len(anchors), block["block"][0].as_py(), np.int32),
+            anchor=anchors,
+            times=times.astype(np.int32),
+            in_several=np.bincount(groups, least_of_group(groups, words.text_of[at]) < words.text_of[at]) > 0,
+        )
 
     def find_seeds(self, received: pa.Table) -> pa.Table:
-        anchors = entries(received, "anchor")
+        senders, anchors = entries(received, "block"), entries(received, "anchor")
         groups = numbered(anchors)
-        times = np.bincount(groups, entries(received, "times"))[groups]
-        seeds = times > 1
-        senders = entries(received, "block")[seeds]
-        return parcels("block", senders, anchor=anchors[seeds], crowded=times[seeds] > self.crowd)
+        seeds = (np.bincount(groups)[groups] > 1) | entries(received, "in_several")
+        crowded = np.bincount(groups, entries(received, "times"))[groups] > self.crowd
+        return parcels("block", senders[seeds], anchor=anchors[seeds], crowded=crowded[seeds])
 
     def cut_contexts(self, block: pa.Table, seeds: pa.Table) -> pa.Table:
         """Send each seed off with the words of the windows that chose it; a crowded one window by window.
 
-        A context that an earlier document of this block has too is a match as it stands. It travels without words
-        and to the block's own owner, so copies do not pile up anywhere.
+        Only the first `copy` of a context in this block carries the words, and others in the same document share its
+        outcome. A copy in a later document is a match as it stands. It is numbered -1 and goes to the block's own
+        owner, so copies do not pile up anywhere.
         """
         block = _in_order(block)
         words, number = Words(block["text"]), block["block"][0].as_py()
@@ -116,11 +124,12 @@ class _Search:
         starts, at, anchors, crowded = (values[firsts] for values in (windows, at, anchors, crowded))
         contexts = words.phrases(ranges(starts, sizes), sizes)
         ids = block["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()[words.text_of[at]]
-        matched = least_of_group(numbered(contexts), ids) < ids
+        copies = numbered(contexts)
+        is_first, matched = least_of_group(copies, starts) == starts, least_of_group(copies, ids) < ids
 
         data, offsets = bytes_of(contexts.filter(crowded))
         anchors[crowded] = hash_bytes(data, offsets[:-1], np.diff(offsets)).view(np.int64)
-        return parcels(
+        sent = parcels(
             "owner",
             np.where(matched, number, anchors % self.owners),
             block=np.full(len(at), number, np.int32),
@@ -128,31 +137,38 @@ class _Search:
             at=at,
             before=(at - starts).astype(np.int32),
             after=(starts + sizes - at - self.anchor_words).astype(np.int32),
-            context=pc.if_else(matched, "", contexts),
+            copy=np.where(matched, -1, copies).astype(np.int32),
+            context=pc.if_else(is_first, contexts, ""),
         )
+        return sent.drop_columns("context").append_column("context", _compressed(sent["context"]))
 
     def extend(self, received: pa.Table) -> pa.Table:
-        """Find how far each occurrence of a seed matches earlier documents over at least `min_words`."""
-        ids, at, before, after = (entries(received, name) for name in ("doc_id", "at", "before", "after"))
-        words = Words(pc.list_flatten(received["context"]))
+        """Tell each block which stretches around its seeds match an earlier document."""
+        senders, at, copies = (entries(received, name).astype(np.int64) for name in ("block", "at", "copy"))
+        ids, before, after = (entries(received, name).copy() for name in ("doc_id", "before", "after"))
+        contexts = _decompressed(received["context"])
+        worded, undecided = pc.binary_length(contexts).to_numpy() > 0, copies >= 0
+        reach = self.reach(Words(contexts.filter(worded)), ids[worded], before[worded], after[worded])
+        before[undecided], after[undecided] = reach[:, numbered_pairs(senders[undecided], copies[undecided])]
+        found = before >= 0
+        return parcels("block", senders[found], start=(at - before)[found], end=(at + self.anchor_words + after)[found])
+
+    def reach(self, words: Words, ids: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """How many words left and right of each anchor lie in a long enough match with a smaller id; -1 without one."""
         spelling, anchor_start = numbered(words.spellings), words.bounds[:-1] + before
-        settled = words.counts == 0
-
         whole = np.full(len(ids), self.anchor_words)
-        seeds = _grow(np.where(settled, -1, 0), spelling, anchor_start, +1, whole, self.anchor_words)[-1]
+        seeds = _grow(np.zeros_like(ids), spelling, anchor_start, +1, whole, self.anchor_words)[-1]
         leftward = _grow(seeds, spelling, anchor_start - 1, -1, before, self.slack)
         rightward = _grow(seeds, spelling, anchor_start + self.anchor_words, +1, after, self.slack)
 
-        left_reach, right_reach = np.where(settled, before, -1), np.where(settled, after, -1)
+        left_reach, right_reach = reach = np.full((2, len(ids)), -1)
         for left, (left_groups, right_groups) in enumerate(zip(leftward, reversed(rightward))):
             alive = np.flatnonzero((left_groups >= 0) & (right_groups >= 0))
             groups = numbered_pairs(left_groups[alive], right_groups[alive])
             later = alive[least_of_group(groups, ids[alive]) < ids[alive]]
             left_reach[later] = left
             right_reach[later] = np.maximum(right_reach[later], self.slack - left)
-        found = left_reach >= 0
-        starts, ends = at - left_reach, at + self.anchor_words + right_reach
-        return parcels("block", entries(received, "block")[found], start=starts[found], end=ends[found])
+        return reach
 
 
 def _grow(
@@ -196,6 +212,17 @@ def _cut_out(block: pa.Table, matches: pa.Table) -> pa.Table:
     )
 
 
+def _compressed(contexts: pa.ChunkedArray) -> pa.Array:
+    """Contexts are most of what is shuffled, and Zstandard halves what Spark's default codec leaves of text."""
+    joined = pc.binary_join(contexts, "\n").cast(pa.binary()).to_pylist()
+    return pa.array([len(text).to_bytes(8) + pa.compress(text, "zstd", asbytes=True) for text in joined], pa.binary())
+
+
+def _decompressed(packed: pa.ChunkedArray) -> pa.Array:
+    joined = [pa.decompress(code[8:], int.from_bytes(code[:8]), "zstd", asbytes=True) for code in packed.to_pylist()]
+    return pc.split_pattern(pa.array(joined, pa.large_binary()), "\n").flatten()
+
+
 def _in_order(block: pa.Table) -> pa.Table:
     """Fix the order of a block's rows, so that a word's number means the same in every pass."""
     return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
