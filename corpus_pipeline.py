@@ -1,5 +1,7 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate and pack."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally.llm.decontamination import drop_contaminated
@@ -10,6 +12,7 @@ from daytally.llm.quality import drop_low_quality
 from daytally.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER
 from daytally.llm.tables import read_benchmark, read_documents, read_trusted
 from daytally.llm.vocabulary import tokenizer_file
+from daytally.session import open_session
 from daytally.storage import Workspace
 
 
@@ -57,3 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         workspace.discard(*stored)
         stored = [docs]
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("--output", required=True, help="a new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    run(open_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
