@@ -17,6 +17,7 @@ _STEP = rf"\G([{{}}\[\]:, \t\r\n]*+)({_STRING}|{_NUMBER}|true|false|null|\z)"
 _VALUE = "[sv][0-9]*+"
 _OBJECT = rf"\{{(?:s[0-9]++:{_VALUE}(?:,s[0-9]++:{_VALUE})*+)?\}}"
 _ARRAY = rf"\[(?:{_VALUE}(?:,{_VALUE})*+)?\]"
+_INNERMOST = rf"(?!\A)(?:{_OBJECT}|{_ARRAY})"
 
 # Stands in for the value of a key that holds a list or an object.
 _NESTED = "[]"
@@ -35,8 +36,12 @@ def members(text: Column, its_scalars: Column) -> Column:
         symbol = F.concat(F.when(scalar.startswith('"'), "s").otherwise("v"), number.cast("string"))
         return F.when(scalar == "", punctuation).otherwise(F.concat(punctuation, symbol))
 
-    def close_innermost(outline: Column, _: Column) -> Column:
-        return F.regexp_replace(outline, rf"(?!\A)(?:{_OBJECT}|{_ARRAY})", "v")
+    def closing(outline: Column, goes_on: Column) -> Column:
+        return F.struct(outline.alias("outline"), goes_on.alias("goes_on"))
+
+    def close_innermost(state: Column, _: Column) -> Column:
+        closed = closing(F.regexp_replace(state["outline"], _INNERMOST, "v"), state["outline"].rlike(_INNERMOST))
+        return F.when(state["goes_on"], closed).otherwise(state)
 
     def scalar_of(symbol: Column) -> Column:
         return F.get(its_scalars, F.substr(symbol, F.lit(2)).try_cast("int"))
@@ -45,15 +50,15 @@ def members(text: Column, its_scalars: Column) -> Column:
         key, value = (scalar_of(F.substring_index(symbols, ":", side)) for side in (1, -1))
         return F.struct(unquoted(key).alias("key"), F.coalesce(value, F.lit(_NESTED)).alias("value"))
 
-    def read(outline: Column) -> Column:
-        listed = F.regexp_extract_all(outline, F.lit("[^{,}]+"), 0)
-        return F.when(outline.rlike(rf"\A{_OBJECT}\z"), F.transform(listed, member))
+    def read(state: Column) -> Column:
+        listed = F.regexp_extract_all(state["outline"], F.lit("[^{,}]+"), 0)
+        return F.when(state["outline"].rlike(rf"\A{_OBJECT}\z"), F.transform(listed, member))
 
     steps = F.transform(F.regexp_extract_all(text, F.lit(_STEP), 1), step)
     outline = F.regexp_replace(F.array_join(steps, ""), r"\s+", "")
     inner_openings = F.regexp_extract_all(text, F.lit(r"[{\[](?<!\A.)"), 0)
     is_complete = F.try_element_at(its_scalars, F.lit(-1)) == ""
-    return F.when(is_complete, F.aggregate(inner_openings, outline, close_innermost, read))
+    return F.when(is_complete, F.aggregate(inner_openings, closing(outline, F.lit(True)), close_innermost, read))
 
 
 def unquoted(scalar: Column) -> Column:

@@ -22,7 +22,7 @@ def message_spread(messages: DataFrame, source: int | None = None, links_per_per
     `source` defaults to the sender with the most distinct receivers.
 
     The messages are cut into periods of bounded size. One pass over a period in time order follows chains of any
-    length through it, so a round is needed only where a chain passes into another period, not for every hop. A round
+    length through it, so a new wave is needed only where a chain passes into another period, not for every hop. A wave
     reads just the periods in which a user who was reached earlier than known still sends, and writes just the users
     whom it reaches earlier. The messages themselves are stored by period and never shuffled again.
     """
@@ -42,20 +42,20 @@ def message_spread(messages: DataFrame, source: int | None = None, links_per_per
         periods = workspace.save_bucketed(cut, "period", min(count, _MOST_BUCKETS))
         senders = workspace.save(periods.groupBy("period", "src").max("time").toDF("period", "user_id", "last_sent"))
 
-        rounds = [spark.range(1).select(source_id.alias("user_id"), F.lit(_BEFORE_ALL_TIME).alias("reached_at"))]
+        waves = [spark.range(1).select(source_id.alias("user_id"), F.lit(_BEFORE_ALL_TIME).alias("reached_at"))]
         while True:
-            can_pass_on = senders.join(rounds[-1], "user_id").where(F.col("reached_at") < F.col("last_sent"))
+            can_pass_on = senders.join(waves[-1], "user_id").where(F.col("reached_at") < F.col("last_sent"))
             informed, seen = workspace.save_and_measure(can_pass_on, periods=F.collect_set("period"))
             if not seen["periods"]:
                 break
             woken = periods.where(F.col("period").isin(seen["periods"])).groupBy("period")
             heard = woken.cogroup(informed.groupBy("period")).applyInArrow(_pass_on, "user_id long, reached_at long")
-            known = stack(rounds).toDF("known_user", "known_at")
+            known = stack(waves).toDF("known_user", "known_at")
             no_news = (F.col("user_id") == F.col("known_user")) & (F.col("known_at") <= F.col("reached_at"))
-            rounds.append(workspace.save(_earliest(heard).join(known, no_news, "left_anti")))
+            waves.append(workspace.save(_earliest(heard).join(known, no_news, "left_anti")))
             workspace.discard(informed)
 
-        reached = _earliest(stack(rounds)).where(F.col("user_id") != source_id)
+        reached = _earliest(stack(waves)).where(F.col("user_id") != source_id)
         reached_at = from_epoch_micros(F.col("reached_at")).alias("reached_at")
         return Workspace(spark, "reached").save(reached.select("user_id", source_id.alias("source_id"), reached_at))
 

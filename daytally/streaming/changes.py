@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daytally.functions.measures import totals
