@@ -23,12 +23,13 @@ from daytally.schemas import (
 )
 from daytally.streaming.changes import ChangeTable
 from daytally.streaming.job import StreamJob
-from daytally.streaming.state import first_sightings, revised_totals
+from daytally.streaming.state import RunningTotals, first_sightings
 
 _GROUP = schemas.columns(schemas.columns(event_date=schemas.DATE, user_id=schemas.BIGINT), schemas.RAW_ATTRIBUTES)
 _FEED_ACTIVITY = schemas.columns(_GROUP, schemas.counts(*FEED_MEASURES))
 _MESSAGE_TALLIES = schemas.columns(_GROUP, schemas.counts(*MESSAGE_MEASURES), side=schemas.STRING)
 _SEGMENTS = schemas.columns(schemas.WIDE_REPORT, members=schemas.BIGINT)
+_USER_DAYS = RunningTotals(USER_DAY, MEASURES)
 
 
 class FeedActivityStream(StreamJob):
@@ -96,7 +97,10 @@ class ReportStream(StreamJob):
         feed = events.where(in_feed).select(*_GROUP.names, F.lit("feed").alias("side"), likes, views)
         amounts = stack([feed, _message_amounts(events.where(~in_feed))])
         counted = amounts.withColumns({name: F.zeroifnull(name).cast("bigint") for name in MEASURES})
-        return revised_totals(counted, USER_DAY, MEASURES)
+        return _USER_DAYS.track(counted)
+
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        return _USER_DAYS.revisions(batch)
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
         differences = stack(_contribution(changes, sign) for sign in (-1, 1))

@@ -1,57 +1,60 @@
 """Stateful steps of a stream that stay parallel when one key brings much of a batch."""
 
-import json
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from daytally import schemas
+from daytally.functions.measures import as_rows, total
+from daytally.operators.reports import stack
 
+_TALLY_SIZE = 1_000_000
 _ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it."""
-    return _combined(rows, counters=()).dropDuplicates()
+    """Each distinct row once, in the batch that first brings it.
 
-
-def revised_totals(amounts: DataFrame, keys: Sequence[str], counters: Sequence[str]) -> DataFrame:
-    """Keep running sums of the non-null `counters` by all other columns, and report on them a whole key at a time.
-
-    For each value of `keys` that a batch touches, all its rows of sums come out twice: as they were, with a `sign`
-    of -1, and as they are now, with 1. Rows cross into Python as JSON, which keeps nulls and 64-bit ids exact.
+    Spark would shuffle every copy to its key's task, so neighbouring copies are dropped before.
     """
-    parts = [name for name in amounts.columns if name not in counters]
 
-    def revise(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = json.loads(state.get[0]) if state.exists else []
-        sums: dict[tuple, dict] = {}
-        for row in [*before, *(json.loads(text) for frame in frames for text in frame["row"])]:
-            known = sums.setdefault(tuple(map(row.get, parts)), {**row, **dict.fromkeys(counters, 0), "sign": 1})
-            known.update((name, known[name] + row[name]) for name in counters)
-        state.update((json.dumps(list(sums.values())),))
-        yield pd.DataFrame({"rows": [json.dumps([*({**row, "sign": -1} for row in before), *sums.values()])]})
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
-    key, row = (F.to_json(F.struct(*names)) for names in (keys, amounts.columns))
-    by_key = _combined(amounts, counters).select(key.alias("key"), row.alias("row")).groupBy("key")
-    revised = by_key.applyInPandasWithState(revise, "rows string", "rows string", "update", GroupStateTimeout.NoTimeout)
-    signed = T.ArrayType(schemas.columns(amounts.schema, sign=schemas.INT))
-    return revised.select(F.inline(F.from_json("rows", signed, _ANY_LENGTH)))
+    return rows.mapInArrow(thin_out, rows.schema.toNullable()).dropDuplicates()
 
 
-def _combined(rows: DataFrame, counters: Sequence[str]) -> DataFrame:
-    """Add up neighbouring rows that agree in all but `counters`. Spark does not before these stateful shuffles."""
-    keys = [name for name in rows.columns if name not in counters]
+@dataclass(frozen=True)
+class RunningTotals:
+    """Sums of non-null `counters` by all other columns, reported for a whole value of `keys` at a time.
 
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = pa.table(batch).group_by(keys, use_threads=False).aggregate([(name, "sum") for name in counters])
-            yield from sums.rename_columns([*keys, *counters]).to_batches()
+    The state of a key is a tally of how often each distinct row has come. Spark's only aggregate for that is the one
+    for frequent items, which is exact for up to a million distinct rows per key. Beyond that the stream stops rather
+    than miscount.
+    """
 
-    types = {name: rows.schema[name].dataType for name in (*keys, *counters)}
-    return rows.mapInArrow(combine, schemas.columns(**types))
+    keys: Sequence[str]
+    counters: Sequence[str]
+
+    def track(self, amounts: DataFrame) -> DataFrame:
+        """Each batch's own rows, and the whole tallies of the keys that they touch."""
+        rest = amounts.drop(*self.keys)
+        tally = F.call_function("approx_top_k", F.to_json(F.struct(*rest.columns)), *[F.lit(_TALLY_SIZE)] * 2)
+        tallied = amounts.groupBy(*self.keys).agg(tally.alias("tally"), F.count("*").alias("rows"))
+        is_exact = F.aggregate("tally.count", F.lit(0).cast("bigint"), lambda a, b: a + b) == F.col("rows")
+        exact = F.when(is_exact, F.col("tally")).otherwise(F.raise_error("a key has too many distinct rows to tally"))
+        row = F.from_json("item", rest.schema, _ANY_LENGTH)
+        whole = tallied.select(*self.keys, F.inline(exact)).withColumn("row", row).select(*self.keys, "row.*", "count")
+        return stack([whole, amounts])
+
+    def revisions(self, batch: DataFrame) -> DataFrame:
+        """All sums of the keys in a batch of `track`: as they are, with a `sign` of 1, and as they were, with -1."""
+        amounts = {"rows": F.lit(1), **{name: F.col(name) for name in self.counters}}
+        now = {name: total(amount * F.col("count")) for name, amount in amounts.items()}
+        before = {name: total(amount * F.coalesce("count", F.lit(-1))) for name, amount in amounts.items()}
+        parts = batch.groupBy(*batch.drop("count", *self.counters).columns)
+        both = parts.agg(as_rows({**now, "sign": F.lit(1)}, {**before, "sign": F.lit(-1)}))
+        return both.where(F.col("rows") > 0).drop("rows")
