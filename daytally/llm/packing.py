@@ -23,7 +23,7 @@ def pack_documents(
 
     Returns per piece `doc_id`, `start` within its document, `length`, its `ids` as little-endian unsigned 32-bit
     integers, `doc_tokens`, `sequence_id` and `offset` within the sequence. Sequence ids are unique but not consecutive.
-    A document is cut only if it is longer than a sequence, or if it is left over in a block's one nearly empty one.
+    A document is cut only if it is longer than a sequence, or if it ends up in a block's nearly empty last one.
 
     The corpus is dealt into blocks of about `block_bytes`, and each block feeds an online packer of its own, longest
     piece first. The result does not depend on the partitioning or the order of the input. The tokenizer is a
