@@ -4,9 +4,10 @@ import io
 import zipfile
 from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from daytally.storage import Location, scratch_folder
+from daytally.storage import Location, is_single_machine, scratch_folder
 
 _ARCHIVE = "daytally-code.zip"
 
@@ -20,6 +21,8 @@ def ship_code(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    place = Location(spark, scratch_folder(spark, "code")) / _ARCHIVE
+    # On a single machine, Spark's own folder keeps the archive for exactly as long as the application lives.
+    folder = f"{SparkFiles.getRootDirectory()}/code" if is_single_machine(spark) else scratch_folder(spark, "code")
+    place = Location(spark, folder) / _ARCHIVE
     place.write_bytes(content.getvalue())
     spark.sparkContext.addPyFile(place.path)

@@ -64,6 +64,10 @@ class Location:
             stream.close()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under the shared folder that the cluster sets in `spark.checkpoint.dir`.
 
@@ -71,7 +75,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         shared = tempfile.gettempdir()
     return f"{shared.rstrip('/')}/daytally-{label}-{uuid.uuid4().hex}"
