@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from daytally.llm.arrays import Column
 from daytally.llm.corpus import Selection, identified, map_texts, texts_of
-from daytally.llm.tiling import Tile, greedy_tiles
+from daytally.llm.tiling import Tile, Tiler
 from daytally.llm.words import WHITESPACE, Words
-from daytally.operators.joins import salted_join
+from daytally.operators.joins import HotKeys, salted_join
 from daytally.storage import Workspace
 
 _SEPARATORS = WHITESPACE + string.punctuation.encode()
@@ -25,6 +25,7 @@ _TILES = "array<struct<item_start: long, doc_start: long, length: long>>"
 _TILE = pa.struct([(name, pa.int64()) for name in Tile._fields])
 _FILTER_WORD_BITS = 21
 _ITEMS_OF_A_STOCK_PHRASE = 8
+_ITEMS_PER_LOT = 1000
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5) -> DataFrame:
@@ -43,10 +44,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_co
     texts = identified(texts_of(docs))
     items = identified(texts_of(benchmark.select(F.col("item_id").alias("doc_id"), "text"))).distinct()
     pairs = _candidate_pairs(texts, items, min_match, min_coverage, workspace)
-    # An item that leaked into many documents goes to them. A document is not repeated for its items.
-    suspected = salted_join(pairs, items.toDF("item_id", "text"), "item_id").groupBy("doc_id")
-    suspected = suspected.agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
-    both = Selection(pairs, workspace).kept_from(texts).join(suspected, "doc_id")
+    both = _with_suspected_items(Selection(pairs, workspace).kept_from(texts), pairs, items)
     schema = f"doc_id long, item_id long, coverage double, tiles {_TILES}"
     return map_texts(both, lambda rows: _tile(rows, min_match), schema).where(F.col("coverage") >= min_coverage)
 
@@ -110,6 +108,17 @@ def _candidate_pairs(
         return workspace.save(possible.select("doc_id", "item_id").distinct())
 
 
+def _with_suspected_items(texts: DataFrame, pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """Each text beside its `items`. A text with very many is repeated for lots of them, which go to different tasks."""
+    lots = pairs.groupBy("doc_id").agg(F.ceil(F.count("*") / _ITEMS_PER_LOT).alias("lots"))
+    worded = salted_join(pairs, items.toDF("item_id", "text"), "item_id")
+    dealt = HotKeys(pairs, "doc_id").join(worded, lots, "doc_id")
+    by_lot = dealt.groupBy("doc_id", F.pmod(F.xxhash64("item_id"), F.col("lots")).alias("lot"))
+    suspected = by_lot.agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+    every_lot = F.explode(F.sequence(F.lit(0).cast("long"), F.col("lots") - 1)).alias("lot")
+    return texts.join(lots, "doc_id").select("doc_id", "text", every_lot).join(suspected, ["doc_id", "lot"])
+
+
 class _SeedFilter:
     """A Bloom filter of the benchmark's seeds. It takes 16 MB for any benchmark; a huge one only lets more through.
 
@@ -160,10 +169,10 @@ def _tile(rows: pa.RecordBatch, min_match: int) -> pa.RecordBatch:
         return np.split(words.hashes, words.bounds[1:-1])
 
     items, counts = rows["items"].flatten(), pc.list_value_length(rows["items"]).to_numpy()
-    docs, owners = each_text(rows["text"]), np.repeat(np.arange(len(rows)), counts)
+    tilers, owners = [Tiler(doc, min_match) for doc in each_text(rows["text"])], np.repeat(np.arange(len(rows)), counts)
     tilings, coverage = [], []
     for owner, item in zip(owners, each_text(items.field("text"))):
-        tilings.append(greedy_tiles(item, docs[owner], min_match))
+        tilings.append(tilers[owner].tiles(item))
         coverage.append(sum(tile.length for tile in tilings[-1]) / max(len(item), 1))
     return pa.record_batch(
         {

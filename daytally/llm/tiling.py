@@ -1,10 +1,12 @@
-"""Greedy string tiling with running Karp-Rabin matching (Wise, 1993), for one pair of token sequences."""
+"""Greedy string tiling with running Karp-Rabin matching (Wise, 1993), of one document against its suspected items."""
 
 from collections import defaultdict, deque
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+from daytally.llm.arrays import ranges
 from daytally.llm.words import HASH_BASE
 
 _INVERSE_BASE = pow(HASH_BASE, -1, 1 << 64)
@@ -16,39 +18,54 @@ class Tile(NamedTuple):
     length: int
 
 
-def greedy_tiles(item: np.ndarray, doc: np.ndarray, min_match: int) -> list[Tile]:
-    """Mark the longest run of unmarked tokens that both have, again and again, down to `min_match` tokens.
+class Tiler:
+    """A document with its runs of `min_match` tokens, the seeds, sorted by hash.
 
-    Among runs of equal length, the first in `item` and then the first in `doc` wins. No token is in two tiles.
+    A tile consists of seeds, so an item is held only against the stretches that its own seeds cover. A page that
+    quotes a whole benchmark therefore costs its length once, and not once per item.
     """
-    pattern, text = _Tokens(item), _Tokens(doc)
-    tiles, limit = [], min(len(item), len(doc))
-    while length := _longest_shared(pattern, text, min_match, limit):
-        (item_starts, item_hashes), (doc_starts, doc_hashes) = pattern.free_runs(length), text.free_runs(length)
-        wanted = np.isin(doc_hashes, item_hashes)
-        places = defaultdict(deque)
-        for start, run_hash in zip(doc_starts[wanted].tolist(), doc_hashes[wanted].tolist()):
-            places[run_hash].append(start)
-        for start, run_hash in zip(item_starts.tolist(), item_hashes.tolist()):
-            while places[run_hash] and pattern.is_free(start, length):
-                at = places[run_hash].popleft()
-                if text.is_free(at, length) and np.array_equal(item[start : start + length], doc[at : at + length]):
-                    pattern.mark(start, length)
-                    text.mark(at, length)
-                    tiles.append(Tile(start, at, length))
-        limit = length - 1
-    return tiles
+
+    def __init__(self, doc: np.ndarray, min_match: int):
+        starts, seeds = _Tokens(doc).free_runs(min_match)
+        order = np.argsort(seeds)
+        self._doc, self._min_match, self._seeds, self._starts = doc, min_match, seeds[order], starts[order]
+
+    def tiles(self, item: np.ndarray) -> list[Tile]:
+        """Mark the longest run of unmarked tokens that both have, again and again, down to `min_match` tokens.
+
+        Among runs of equal length, the first in `item` and then the first in the document wins. No token is in two
+        tiles.
+        """
+        pattern = _Tokens(item)
+        places = self._covered_by(pattern)
+        text = _Tokens(self._doc[places], breaks=np.flatnonzero(np.diff(places) > 1) + 1)
+        tiles, limit = [], min(len(item), len(places))
+        while length := _longest_shared(pattern, text, self._min_match, limit):
+            tiles += [Tile(start, int(places[at]), length) for start, at in _mark_matches(pattern, text, length)]
+            limit = length - 1
+        return tiles
+
+    def _covered_by(self, pattern: "_Tokens") -> np.ndarray:
+        """The positions of the document's tokens that lie in a seed of `pattern`, in order."""
+        seeds = np.unique(pattern.free_runs(self._min_match)[1])
+        first, beyond = (np.searchsorted(self._seeds, seeds, side) for side in ("left", "right"))
+        return np.unique(self._starts[ranges(first, beyond - first), None] + np.arange(self._min_match))
 
 
 class _Tokens:
-    """A sequence with marks, and the running hash from which that of any run follows in constant time."""
+    """A sequence with marks, and the running hash from which that of any run follows in constant time.
+
+    No run reaches across one of the `breaks`.
+    """
 
-    def __init__(self, tokens: np.ndarray):
+    def __init__(self, tokens: np.ndarray, breaks: Sequence[int] = ()):
         powers, self._inverse_powers = (
             np.cumprod(np.full(len(tokens), base, np.uint64)) for base in (HASH_BASE, _INVERSE_BASE)
         )
+        ends = np.array([*breaks, len(tokens)])
+        self.tokens = tokens
         self._running = np.append(np.uint64(0), np.cumsum(tokens * powers))
-        self._free_ahead = np.arange(len(tokens), 0, -1)
+        self._free_ahead = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(tokens))
 
     def free_runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The starts and hashes of all runs of `length` unmarked tokens."""
@@ -73,3 +90,19 @@ def _longest_shared(pattern: _Tokens, text: _Tokens, shortest: int, longest: int
             longest = length - 1
         length = (shortest + longest) // 2
     return best
+
+
+def _mark_matches(pattern: _Tokens, text: _Tokens, length: int) -> Iterator[tuple[int, int]]:
+    """Mark the free runs of `length` tokens that both have, from left to right, and give where each starts in both."""
+    (item_starts, item_hashes), (doc_starts, doc_hashes) = pattern.free_runs(length), text.free_runs(length)
+    wanted = np.isin(doc_hashes, item_hashes)
+    places = defaultdict(deque)
+    for start, run_hash in zip(doc_starts[wanted].tolist(), doc_hashes[wanted].tolist()):
+        places[run_hash].append(start)
+    for start, run_hash in zip(item_starts.tolist(), item_hashes.tolist()):
+        while places[run_hash] and pattern.is_free(start, length):
+            at, run = places[run_hash].popleft(), pattern.tokens[start : start + length]
+            if text.is_free(at, length) and np.array_equal(run, text.tokens[at : at + length]):
+                pattern.mark(start, length)
+                text.mark(at, length)
+                yield start, at

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from daytally.llm.arrays import mix
 from daytally.llm.decontamination import find_leaks, flag_contaminated
-from daytally.llm.tiling import greedy_tiles
+from daytally.llm.tiling import Tiler
 from tests.compare import in_order, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
@@ -43,7 +43,7 @@ def benchmark(spark, rows):
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.integers(1, 3), max_size=16), st.lists(st.integers(1, 3), max_size=30), st.integers(1, 4))
 def test_tiles_match_a_plain_greedy_search(item, doc, min_match):
-    assert greedy_tiles(mix(np.array(item)), mix(np.array(doc)), min_match) == plain_tiles(item, doc, min_match)
+    assert Tiler(mix(np.array(doc)), min_match).tiles(mix(np.array(item))) == plain_tiles(item, doc, min_match)
 
 
 def test_the_seed_join_loses_no_pair_even_where_items_share_stock_phrases(spark):
@@ -77,6 +77,14 @@ def test_reordered_and_restyled_copies_are_caught_among_odd_rows(spark):
     assert rows_of(flag_contaminated(documents(spark, rows), benchmark(spark, items))) == in_order(clean + caught)
 
 
+def test_a_page_that_quotes_the_whole_benchmark_is_tiled_against_every_item(spark):
+    items = [(number, " ".join(f"{number}x{at}" for at in range(12))) for number in range(2500)]
+    page = " next ".join(text for _, text in items)
+    leaks = find_leaks(documents(spark, [(1, page), (2, items[7][1])]), benchmark(spark, items))
+    found = leaks.selectExpr("doc_id", "item_id", "coverage", "inline(tiles)")
+    assert rows_of(found) == [*((1, number, 1.0, 0, 13 * number, 12) for number, _ in items), (2, 7, 1.0, 0, 0, 12)]
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "a b c d")]), ([(1, "a b c d")], [])])
 def test_an_empty_side_has_no_leaks(spark, rows, items):
     assert find_leaks(documents(spark, rows), benchmark(spark, items)).collect() == []
