@@ -50,7 +50,7 @@ def find_near_copies(
         workspace.discard(signed)
 
         members = _gather_cells(classes.where(F.col("doc_id") == F.col("class_id")), task_shingles, workspace)
-        components = _Verifier(texts, scheme, task_shingles, workspace).components(members)
+        components = _Verifier(texts, scheme, task_shingles, workspace).components(members, _bridges(classes))
         component_id = F.coalesce("group", "class_id")
         grouped = salted_join(classes, components.toDF("class_id", "group"), "class_id", "left").select(
             "doc_id", "n_shingles", component_id.alias("component_id"), (component_id == F.col("doc_id")).alias("kept")
@@ -59,11 +59,21 @@ def find_near_copies(
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """The rows of `docs`, with all their columns, that have the smallest id of their group of near copies."""
+    """The rows of `docs`, with all their columns, that have the smallest id of their group of near copies.
+
+    Rows with the same id stay or go together, and rows without an id go.
+    """
     groups = find_near_copies(docs, shingle_words, similarity)
     return Selection(groups.where(~F.col("kept"))).dropped_from(docs)
 
 
+def _bridges(classes: DataFrame) -> DataFrame:
+    """Links from each id that has texts in several classes to the documents that represent those classes."""
+    split = classes.groupBy("doc_id").agg((F.min("class_id") < F.max("class_id")).alias("is_split")).where("is_split")
+    represented = classes.where(F.col("doc_id") != F.col("class_id")).join(split, "doc_id", "left_semi")
+    return represented.select(F.col("class_id").alias("src"), F.col("doc_id").alias("dst"))
+
+
 def _gather_cells(signed: DataFrame, task_shingles: int, workspace: Workspace) -> DataFrame:
     """The members of cells such that every bucket of two or more documents lies wholly in one cell.
 
@@ -115,12 +125,12 @@ class _Verifier:
     def __init__(self, texts: DataFrame, scheme: TensoredMinHash, task_shingles: int, workspace: Workspace):
         self._texts, self._scheme, self._task_shingles, self._workspace = texts, scheme, task_shingles, workspace
 
-    def components(self, members: DataFrame) -> DataFrame:
+    def components(self, members: DataFrame, known_links: DataFrame) -> DataFrame:
         """Each linked `doc_id` with the smallest id that it is connected to, as `group`."""
         chunked = members.withColumn("tile", F.xxhash64("cell", _own_chunk("chunks")))
         tiles = chunked.select("tile", F.explode(F.array("doc_id", "hub")).alias("doc_id"))
         weight, most_chunks = members.agg(F.sum("weight"), F.max("chunks")).first()
-        links = self._link(tiles.withColumn("group", F.col("doc_id")), weight or 0)
+        links = self._link(tiles.withColumn("group", F.col("doc_id")), weight or 0).union(known_links)
         groups = self._connect(links)
         if (most_chunks or 0) <= 1:
             return groups

@@ -59,6 +59,13 @@ def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     assert found[-3:] == [(30, 20, 30, True), (31, 17, 30, False), (32, 16, 32, True)]
 
 
+def test_an_id_with_two_texts_connects_the_copies_of_both(spark):
+    draw = random.Random(3)
+    one, other, third = (" ".join(prose(draw, 40)) for _ in range(3))
+    rows = [(1, one), (5, one), (5, other), (9, other), (2, third), (7, third), (7, other), (8, "apart")]
+    assert rows_of(find_near_copies(documents(spark, rows))) == brute_force(rows, 5, 0.8)
+
+
 def test_a_huge_family_is_connected_across_its_chunks(spark):
     draw = random.Random(2)
     base = prose(draw, 200)
