@@ -1,5 +1,8 @@
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.compare import rows_of
 from tests.llm.corpora import documents, sentences
@@ -42,5 +45,24 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, folder)) == rows_of(docs)
 
 
+@pytest.mark.parametrize(
+    ("name", "staying"),
+    [
+        ("quality", [4, 5, 5, 6, 7]),
+        ("exact_dedup", [3, 4, 5, 7]),
+        ("near_dedup", [1, 2, 3, 4, 5, 5, 7]),
+        ("decontamination", [1, 2, 3, 4, 5, 5, 6]),
+    ],
+)
+def test_each_filter_returns_odd_rows_unchanged_or_not_at_all(spark, tmp_path, name, staying):
+    draw = random.Random(2)
+    item, twin = sentences(draw, 3), sentences(draw, 5)
+    rows = [(1, None), (2, ""), (3, " \n"), (4, sentences(draw, 10_000)), (5, twin), (5, twin), (6, twin), (7, item)]
+    docs = documents(spark, [*rows, (None, sentences(draw, 5))]).withColumn("lang", F.lit(None).cast("string"))
+    stage, folder = dict(corpus_pipeline.STAGES)[name], write_corpus(spark, tmp_path, [], [(1, item), (None, None)])
+    given = {row[0]: row for row in rows_of(docs)}
+    assert rows_of(stage(spark, docs, folder)) == [given[doc_id] for doc_id in staying]
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
