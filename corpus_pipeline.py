@@ -17,22 +17,44 @@ from daytally.storage import Workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the documents that score at least 0.7 with a classifier learned from the folder's good `labels`.
+
+    Rows without an id or without words go, and long texts are scored whole. Rows with the same id stay only if all
+    pass. If none of the documents is labelled as good, all with words stay.
+    """
     return drop_low_quality(docs, read_trusted(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of texts that differ only in white space, keep the longest, and then the one with the smallest id.
+
+    Null, empty and blank texts are copies of each other. A repeated row stays once, and rows without an id go.
+    """
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the smallest id of each group of texts that are linked by 80% of their five-word shingles.
+
+    Texts without words are linked with nothing and stay. Rows with the same id stay or go together, and rows without
+    an id go.
+    """
     return drop_near_copies(docs, shingle_words=5, similarity=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that hold at least half of an item of the folder's `benchmark`, in any order.
+
+    Null and empty texts stay. Rows with the same id stay only if all are clean, and rows without an id go.
+    """
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Tokenize the documents and return their pieces, placed in sequences of 4,096 tokens.
+
+    A null or empty text is the end token alone, and a long one is cut. Rows with a null or repeated id are packed too.
+    """
     return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
 
 
