@@ -1,12 +1,24 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.graph.links import both_ways
-from daytally.operators.joins import salted_join
+from daytally.operators.joins import MOST_HOT_KEYS, HotKeys, salted_join, shuffle_width
 from daytally.storage import Workspace
 
+# Fewer links than this are no burden to one task, whatever share of a small graph they are.
+_LEAST_HUB_LINKS = 1000
+
+
+class _Merge(NamedTuple):
+    """One step: each `user_id` with its `leader`, and the `hubs` that hold more than a partition's share of links."""
+
+    leaders: DataFrame
+    hubs: HotKeys
+
 
 def connected_components(links: DataFrame, workspace: Workspace | None = None) -> DataFrame:
     """Give each linked user the smallest id in their component and its size.
@@ -14,42 +26,47 @@ def connected_components(links: DataFrame, workspace: Workspace | None = None) -
     Each step merges every node into the neighbour with the lowest hash. That removes a constant share of
     the nodes, so even a long chain takes a logarithmic number of steps, each on a smaller graph. The first step
     goes by the ids themselves, which finishes cliques and stars around their smallest member at once.
-    The result reads a table in `workspace`.
+    Every join is salted on the hubs or the giant components. The result reads a table in `workspace`.
     """
     workspace = workspace or Workspace(links.sparkSession, "components")
-    remaining = workspace.save(links.select("src", "dst"))
-    merges = []
-    while True:
-        merges.append(workspace.save(_choose_leaders(remaining, seed=len(merges))))
+    remaining, seen = workspace.save_and_measure(links.select("src", "dst"), links=F.count("*"))
+    merges: list[_Merge] = []
+    while seen["links"] or not merges:
+        merges.append(_choose_leaders(remaining, seen["links"], len(merges), workspace))
         contracted, seen = workspace.save_and_measure(_contract(remaining, merges[-1]), links=F.count("*"))
         workspace.discard(remaining)
         remaining = contracted
-        if not seen["links"]:
-            break
 
-    roots = merges[-1]
-    for merge in reversed(merges[:-1]):
-        onward = merge.join(roots.toDF("leader", "root"), "leader", "left")
+    # Only neighbours follow a leader, so one with many followers is a hub of its step.
+    roots = merges[-1].leaders.select("user_id", "leader")
+    for leaders, hubs in reversed(merges[:-1]):
+        onward = hubs.join(leaders.select("user_id", "leader"), roots.toDF("leader", "root"), "leader", "left")
         roots = onward.select("user_id", F.coalesce("root", "leader").alias("leader"))
     roots = workspace.save(roots)
-    workspace.discard(remaining, *merges)
+    workspace.discard(remaining, *(merge.leaders for merge in merges))
     components = roots.groupBy("leader").agg(
         F.min("user_id").alias("component_id"), F.count("*").alias("component_size")
     )
     return salted_join(roots, components, "leader").drop("leader")
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(links: DataFrame, size: int, seed: int, workspace: Workspace) -> _Merge:
+    """The hubs are noted while the leaders are written. There are fewer than two of them per partition."""
     src_hash, dst_hash = (F.xxhash64(F.lit(seed), end) if seed else F.col(end) for end in ("src", "dst"))
     lower_end = F.when(src_hash < dst_hash, F.col("src")).otherwise(F.col("dst"))
-    leader = F.min_by(lower_end, F.least(src_hash, dst_hash))
-    return both_ways(links).groupBy(F.col("src").alias("user_id")).agg(leader.alias("leader"))
+    leader = F.min_by(lower_end, F.least(src_hash, dst_hash)).alias("leader")
+    chosen = both_ways(links).groupBy(F.col("src").alias("user_id")).agg(leader, F.count("*").alias("degree"))
+    partitions = min(shuffle_width(links), MOST_HOT_KEYS)
+    hub = F.when(F.col("degree") > max(size // partitions, _LEAST_HUB_LINKS), F.struct("user_id", "degree"))
+    leaders, seen = workspace.save_and_measure(chosen, hubs=F.collect_list(hub))
+    return _Merge(leaders, HotKeys.from_counts(seen["hubs"], size, partitions))
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, merge: _Merge) -> DataFrame:
+    leaders = merge.leaders.select("user_id", "leader")
+    from_leader = merge.hubs.join(links, leaders.toDF("src", "one"), "src")
     return (
-        links.join(leaders.toDF("src", "one"), "src")
-        .join(leaders.toDF("dst", "other"), "dst")
+        merge.hubs.join(from_leader, leaders.toDF("dst", "other"), "dst")
         .where(F.col("one") != F.col("other"))
         .select(F.least("one", "other").alias("src"), F.greatest("one", "other").alias("dst"))
         .distinct()

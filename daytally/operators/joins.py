@@ -1,14 +1,15 @@
 """Joins that are salted on their hot keys."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
+MOST_HOT_KEYS = 10_000
 
-_MOST_HOT_KEYS = 10_000
 _PIECES_PER_PARTITION = 16
 
 
@@ -30,10 +31,20 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, key: str, partitions: int | None = None):
-        partitions = min(partitions or shuffle_width(rows), _MOST_HOT_KEYS)
+        partitions = min(partitions or shuffle_width(rows), MOST_HOT_KEYS)
         sketch = F.call_function("approx_top_k", F.col(key), F.lit(partitions), F.lit(16 * partitions))
         size, frequent = rows.agg(F.count("*"), sketch).first()
-        shares = {value: count * partitions / size for value, count in frequent}
+        self._apportion(frequent, size, partitions)
+
+    @classmethod
+    def from_counts(cls, counts: Iterable[tuple[Any, int]], size: int, partitions: int) -> "HotKeys":
+        """The hot ones among values whose `counts` out of `size` rows are already known, without a further pass."""
+        hot = cls.__new__(cls)
+        hot._apportion(counts, size, partitions)
+        return hot
+
+    def _apportion(self, counts: Iterable[tuple[Any, int]], size: int, partitions: int) -> None:
+        shares = {value: count * partitions / size for value, count in counts}
         self._ways = {value: math.ceil(_PIECES_PER_PARTITION * share) for value, share in shares.items() if share > 1}
         self.values = list(self._ways)
 

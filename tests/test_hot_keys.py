@@ -7,6 +7,7 @@ from daytally.graph.links import contacts
 from daytally.graph.suggestions import suggest_contacts
 from daytally.models import ages, propensity, recommendations
 from daytally.sources.logs import Logs
+from tests.compare import rows_of
 from tests.metering import tasks_of
 from tests.rows import RUN_DATE
 
@@ -60,3 +61,18 @@ def test_the_rows_of_a_hot_key_are_spread_over_tasks(spark, logs, tmp_path, name
     with tasks_of(spark) as tasks:
         JOBS[name](logs, f"{tmp_path}/model").write.format("noop").mode("overwrite").save()
     assert 0 < max(task.rows_from_shuffle for task in tasks) < HOT_ROWS
+
+
+@pytest.fixture
+def no_skew_handling(spark):
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.skewJoin.enabled")
+
+
+def test_components_split_hubs_at_either_end_without_adaptive_help(spark, logs, no_skew_handling):
+    spokes = spark.range(HOT_ROWS).selectExpr("stack(2, -1L, id, id, -2L) AS (src, dst)")
+    with tasks_of(spark) as tasks:
+        sizes = rows_of(connected_components(spokes).groupBy("component_id", "component_size").count())
+    assert sizes == [(-2, HOT_ROWS + 2, HOT_ROWS + 2)]
+    assert max(task.rows_from_shuffle for task in tasks) < HOT_ROWS / 2
