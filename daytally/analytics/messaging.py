@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daytally.functions.dates import epoch_micros, event_date, in_seconds, slot_number
 from daytally.functions.labels import UNKNOWN, age_band
 from daytally.functions.measures import as_rows, is_between_two_users, is_view, total, totals
-from daytally.operators.ordered import time_chunk, with_nearest, with_running_total
+from daytally.operators.ordered import chunked_where_hot, time_chunk, with_nearest, with_running_total
 from daytally.operators.reports import stack
 from daytally.sources.logs import Logs
 
@@ -50,16 +50,14 @@ def with_answers(messages: DataFrame, patience: timedelta) -> DataFrame:
         {"user_id": receiver, "receiver_id": sender, "answer": time},
     )
     pair = ["user_id", "receiver_id"]
-    moments = (
-        _timed_exchanges(messages)
-        .select(time, both_ways)
-        .groupBy(*pair, time)
-        .agg(total("copies").alias("copies"), F.max("answer").alias("answer"))
-    )
-    answer, is_sent = F.col("answer"), F.col("copies") > 0
-    sent = with_nearest(
-        moments, "next", answer, keys=pair, order="time", chunk=time_chunk(), forward=True, keep=is_sent
-    )
+
+    def with_next_answer(events: DataFrame, chunk: Column | None) -> DataFrame:
+        moments = events.groupBy(*pair, time).agg(total("copies").alias("copies"), F.max("answer").alias("answer"))
+        answer, is_sent = F.col("answer"), F.col("copies") > 0
+        return with_nearest(moments, "next", answer, keys=pair, order="time", chunk=chunk, forward=True, keep=is_sent)
+
+    exchanged = _timed_exchanges(messages).select(time, both_ways)
+    sent = chunked_where_hot(exchanged, with_next_answer, keys=pair, chunk=time_chunk())
     answered_at = F.when(F.col("next") <= time + F.lit(patience), F.col("next"))
     return sent.select(*pair, time, "copies", answered_at.alias("answered_at"))
 
@@ -138,21 +136,17 @@ def age_band_flows(logs: Logs) -> DataFrame:
     """
     sent = logs.messages.select("receiver_id", "time", "user_id", "age").dropna(subset=_PARTIES_AND_TIME)
     shown = logs.user_events().select("user_id", "time", "age").dropna().toDF("receiver_id", "time", "shown_age")
-    moments = (
-        stack([sent, shown])
-        .groupBy(*sent.columns)
-        .agg(F.count("user_id").alias("messages"), F.max("shown_age").alias("shown_age"))
-    )
-    received = with_nearest(
-        moments,
-        "known_age",
-        F.col("shown_age"),
-        keys=["receiver_id"],
-        order="time",
-        chunk=time_chunk(),
-        inclusive=True,
-        keep=F.col("messages") > 0,
-    )
+    keys, shown_age, is_message = ["receiver_id"], F.col("shown_age"), F.col("messages") > 0
+
+    def with_known_age(events: DataFrame, chunk: Column | None) -> DataFrame:
+        moments = events.groupBy(*sent.columns).agg(
+            F.count("user_id").alias("messages"), F.max(shown_age).alias("shown_age")
+        )
+        return with_nearest(
+            moments, "known_age", shown_age, keys=keys, order="time", chunk=chunk, inclusive=True, keep=is_message
+        )
+
+    received = chunked_where_hot(stack([sent, shown]), with_known_age, keys=keys, chunk=time_chunk())
     return received.groupBy(
         event_date(F.col("time")).alias("event_date"),
         age_band(F.col("age"), missing=UNKNOWN).alias("sender_age"),

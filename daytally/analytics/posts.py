@@ -2,29 +2,31 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import in_seconds
 from daytally.functions.measures import action_counts, is_like, is_view, totals
-from daytally.operators.ordered import time_chunk, top_per_group, with_nearest
+from daytally.operators.ordered import chunked_where_hot, time_chunk, top_per_group, with_nearest
 from daytally.schemas import FEED_MEASURES
 
 
 def like_attribution(feed: DataFrame, lookback: timedelta = timedelta(hours=24)) -> DataFrame:
     """Tie each distinct like to the user's latest view of the post within `lookback`, if there is one."""
     pair = ["user_id", "post_id"]
-    moments = (
-        feed.where(is_like() | is_view())
-        .dropna(subset=["time", *pair])
-        .groupBy(*pair, "time")
-        .agg(F.bool_or(is_like()).alias("liked"), F.bool_or(is_view()).alias("viewed"))
-    )
     time, last_view = F.col("time"), F.col("last_view")
-    viewed_at, liked = F.when(F.col("viewed"), time), F.col("liked")
-    likes = with_nearest(
-        moments, "last_view", viewed_at, keys=pair, order="time", chunk=time_chunk(), inclusive=True, keep=liked
-    )
+
+    def with_last_views(events: DataFrame, chunk: Column | None) -> DataFrame:
+        moments = events.groupBy(*pair, time).agg(
+            F.bool_or(is_like()).alias("liked"), F.bool_or(is_view()).alias("viewed")
+        )
+        viewed_at, liked = F.when(F.col("viewed"), time), F.col("liked")
+        return with_nearest(
+            moments, "last_view", viewed_at, keys=pair, order="time", chunk=chunk, inclusive=True, keep=liked
+        )
+
+    seen = feed.where(is_like() | is_view()).dropna(subset=["time", *pair])
+    likes = chunked_where_hot(seen, with_last_views, keys=pair, chunk=time_chunk())
     view_time = F.when(last_view >= time - F.lit(lookback), last_view)
     return likes.select(
         *pair,

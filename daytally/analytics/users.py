@@ -2,13 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.measures import action_counts, as_rows, event_counts, total, totals
 from daytally.operators.activity import positive_amounts
 from daytally.operators.ordered import (
     changes_of,
+    chunked_where_hot,
     merge_sessions,
     session_pieces,
     time_chunk,
@@ -32,13 +33,16 @@ def attribute_history(logs: Logs) -> DataFrame:
     """Each user's successive sets of attributes, numbered and with gapless validity intervals.
 
     Events with a missing attribute are ignored, and of simultaneous ones the greatest set counts. A shared
-    account can change with every event, so even the versions are numbered without a per-user sort.
+    account can change with every event, so even its versions are numbered without sorting them in one task.
     """
-    by_user = {"keys": ["user_id"], "chunk": F.col("hour")}
+    events = logs.user_events().dropna(subset=list(ATTRIBUTES))
+    return chunked_where_hot(events, _attribute_versions, keys=["user_id"], chunk=F.col("hour"))
+
+
+def _attribute_versions(events: DataFrame, chunk: Column | None) -> DataFrame:
+    by_user = {"keys": ["user_id"], "chunk": chunk}
     moments = (
-        logs.user_events()
-        .dropna(subset=list(ATTRIBUTES))
-        .groupBy("user_id", "time")
+        events.groupBy("user_id", "time")
         .agg(F.max(F.struct(*ATTRIBUTES)).alias("attributes"))
         .withColumn("hour", time_chunk())
     )

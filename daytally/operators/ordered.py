@@ -4,10 +4,13 @@ A window partitioned by a key sorts all rows of that key in one task. These oper
 into chunks along the order and run the window inside each chunk. Only the closing row of each chunk meets
 the key's other closing rows, and brings back what the earlier chunks add. The input is read once.
 
+That takes three shuffles, which only hot keys need. With no `chunk`, an operator is one plain window by key, and
+several in a row share its shuffle. `chunked_where_hot` sends each key the way that suits it.
+
 `keys` and `order` must not be null, and `chunk` must never fall as `order` rises.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.dates import slot_number
 from daytally.functions.measures import totals
+from daytally.operators.joins import HotKeys
 
 _TIME_CHUNK = timedelta(hours=1)
 _POSITIONS_PER_BLOCK = 10_000
@@ -25,6 +29,21 @@ def time_chunk(at: str = "time") -> Column:
     return slot_number(F.col(at), _TIME_CHUNK)
 
 
+def chunked_where_hot(
+    events: DataFrame, job: Callable[[DataFrame, Column | None], DataFrame], *, keys: Sequence[str], chunk: Column
+) -> DataFrame:
+    """Run `job(rows, chunk)` on the keys with more than a partition's share of `events`, and unchunked on the rest.
+
+    `job` must treat each key by itself, so the result is the same whichever keys are hot. Every row is shuffled for
+    one of the two runs only, but `events` is scanned for each and once for its keys, so it should be a stored table.
+    """
+    key = F.xxhash64(*keys)
+    hot = HotKeys(events.select(key.alias("key")), "key").values
+    if not hot:
+        return job(events, None)
+    return job(events.where(~key.isin(hot)), None).unionByName(job(events.where(key.isin(hot)), chunk))
+
+
 def with_nearest(
     rows: DataFrame,
     name: str,
@@ -32,7 +51,7 @@ def with_nearest(
     *,
     keys: Sequence[str],
     order: str,
-    chunk: Column,
+    chunk: Column | None,
     forward: bool = False,
     inclusive: bool = False,
     keep: Column | None = None,
@@ -50,10 +69,17 @@ def with_nearest(
     def latest(column: str, window: WindowSpec) -> Column:
         return F.last(column, ignorenulls=True).over(window)
 
-    chunked = rows.withColumns({"_chunk": chunk, "_value": value, "_keep": F.lit(True) if keep is None else keep})
-    searched = chunked.withColumns(
+    def nearest(window: WindowSpec) -> Column:
+        return latest("_value", window if inclusive else window.rowsBetween(*before))
+
+    marked = rows.withColumns({"_value": value, "_keep": F.lit(True) if keep is None else keep})
+    if chunk is None:
+        found = nearest(Window.partitionBy(*keys).orderBy(direction(order)))
+        return marked.withColumn(name, found).where("_keep").select(*rows.columns, name)
+
+    searched = marked.withColumn("_chunk", chunk).withColumns(
         {
-            "_found": latest("_value", within if inclusive else within.rowsBetween(*before)),
+            "_found": nearest(within),
             "_so_far": latest("_value", within),
             "_closes": F.lead(order).over(within).isNull(),
         }
@@ -70,32 +96,39 @@ def with_nearest(
     )
 
 
-def changes_of(rows: DataFrame, column: str, *, keys: Sequence[str], order: str, chunk: Column) -> DataFrame:
+def changes_of(rows: DataFrame, column: str, *, keys: Sequence[str], order: str, chunk: Column | None) -> DataFrame:
     """Keep each key's first row and those whose non-null `column` differs from the row before."""
     differs = ~F.col(column).eqNullSafe(F.col("_previous"))
-    within = Window.partitionBy(*keys, "_chunk").orderBy(order)
-    thinned = rows.withColumn("_chunk", chunk).withColumn("_previous", F.lag(column).over(within)).where(differs)
-    compared = with_nearest(
-        thinned.drop("_previous"), "_previous", F.col(column), keys=keys, order=order, chunk=F.col("_chunk")
-    )
+    thinned = rows
+    if chunk is not None:
+        previous = F.lag(column).over(Window.partitionBy(*keys, "_chunk").orderBy(order))
+        thinned = rows.withColumn("_chunk", chunk).withColumn("_previous", previous).where(differs).drop("_previous")
+        chunk = F.col("_chunk")
+    compared = with_nearest(thinned, "_previous", F.col(column), keys=keys, order=order, chunk=chunk)
     return compared.where(differs).select(*rows.columns)
 
 
 def with_running_total(
-    rows: DataFrame, amount: Column, *, keys: Sequence[str], order: Sequence[str], chunk: Column
+    rows: DataFrame, amount: Column, *, keys: Sequence[str], order: Sequence[str], chunk: Column | None
 ) -> DataFrame:
     """Add `running_total`, the sum of `amount` up to and including each row, and the key's `key_total`."""
+    so_far, everything = F.sum(F.coalesce(amount, F.lit(0))), (Window.unboundedPreceding, Window.unboundedFollowing)
+    if chunk is None:
+        whole = Window.partitionBy(*keys).orderBy(*order)
+        key_total = so_far.over(whole.rowsBetween(*everything))
+        return rows.select(*rows.columns, so_far.over(whole).alias("running_total"), key_total.alias("key_total"))
+
     within = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     summed = rows.withColumn("_chunk", chunk).withColumns(
         {
-            "_so_far": F.sum(F.coalesce(amount, F.lit(0))).over(within),
+            "_so_far": so_far.over(within),
             "_closes": F.lead(order[0]).over(within).isNull(),
         }
     )
     across = _closing_rows(keys).orderBy("_chunk")
     carried = F.struct(
         (F.sum("_so_far").over(across) - F.col("_so_far")).alias("before"),
-        F.sum("_so_far").over(across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("all"),
+        F.sum("_so_far").over(across.rowsBetween(*everything)).alias("all"),
     )
     running_total = F.col("_carried.before") + F.col("_so_far")
     return (
@@ -115,7 +148,7 @@ def _from_closing_row(column: str, keys: Sequence[str]) -> Column:
 
 
 def with_position(
-    rows: DataFrame, name: str, *, keys: Sequence[str], order: Sequence[str], chunk: Column
+    rows: DataFrame, name: str, *, keys: Sequence[str], order: Sequence[str], chunk: Column | None
 ) -> DataFrame:
     """Number each key's rows from 1, and add `key_total`, how many it has."""
     numbered = with_running_total(rows, F.lit(1), keys=keys, order=order, chunk=chunk)

@@ -6,8 +6,16 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from daytally.operators.ordered import changes_of, with_nearest, with_positions_up_to, with_running_total
+from daytally.operators.ordered import (
+    changes_of,
+    chunked_where_hot,
+    with_nearest,
+    with_position,
+    with_positions_up_to,
+    with_running_total,
+)
 from tests.compare import rows_of
+from tests.metering import tasks_of
 
 _draw = random.Random(3)
 ROWS = [
@@ -18,12 +26,16 @@ ROWS = [
 KEYS = [list(rows) for _, rows in groupby(ROWS, key=lambda row: row[0])]
 
 
+def chunk_of(width):
+    return None if width is None else F.floor(F.col("step") / width)
+
+
 @pytest.fixture
 def frame(spark):
     return spark.createDataFrame(ROWS, "key int, step int, value int").repartition(5)
 
 
-@pytest.mark.parametrize("width", [1, 7, 1000])
+@pytest.mark.parametrize("width", [1, 7, 1000, None])
 @pytest.mark.parametrize("forward", [False, True])
 @pytest.mark.parametrize("inclusive", [False, True])
 def test_nearest_value(frame, width, forward, inclusive):
@@ -31,17 +43,17 @@ def test_nearest_value(frame, width, forward, inclusive):
         candidates = rows[index:] if forward else rows[index::-1]
         return next((row[2] for row in candidates[0 if inclusive else 1 :] if row[2] is not None), None)
 
-    options = {"chunk": F.floor(F.col("step") / width), "forward": forward, "inclusive": inclusive}
+    options = {"chunk": chunk_of(width), "forward": forward, "inclusive": inclusive}
     expected = [(*row, nearest(rows, index)) for rows in KEYS for index, row in enumerate(rows)]
     for keep, rows in ((None, expected), (F.col("value") > 0, [row for row in expected if (row[2] or 0) > 0])):
         result = with_nearest(frame, "nearest", F.col("value"), keys=["key"], order="step", keep=keep, **options)
         assert rows_of(result) == rows
 
 
-@pytest.mark.parametrize("width", [1, 7, 1000])
+@pytest.mark.parametrize("width", [1, 7, 1000, None])
 def test_changes(frame, width):
     expected = [(*next(run), flag) for rows in KEYS for flag, run in groupby(rows, key=lambda row: row[2] is None)]
-    flagged, chunk = frame.withColumn("flag", F.col("value").isNull()), F.floor(F.col("step") / width)
+    flagged, chunk = frame.withColumn("flag", F.col("value").isNull()), chunk_of(width)
     assert rows_of(changes_of(flagged, "flag", keys=["key"], order="step", chunk=chunk)) == expected
 
 
@@ -50,11 +62,29 @@ def test_positions_have_no_gaps_between_blocks(spark, depth):
     assert rows_of(with_positions_up_to(spark.range(1), F.lit(depth))) == [(0, place + 1) for place in range(depth)]
 
 
-@pytest.mark.parametrize("width", [1, 7, 1000])
+@pytest.mark.parametrize("width", [1, 7, 1000, None])
 def test_running_total(frame, width):
     expected = []
     for rows in KEYS:
         sums = list(accumulate(row[2] or 0 for row in rows))
         expected += [(*row, so_far, sums[-1]) for row, so_far in zip(rows, sums)]
-    chunk = F.floor(F.col("step") / width)
+    chunk = chunk_of(width)
     assert rows_of(with_running_total(frame, F.col("value"), keys=["key"], order=["step"], chunk=chunk)) == expected
+
+
+def test_only_a_hot_key_pays_for_chunks(spark):
+    size = 60_000
+    events = spark.range(size).selectExpr("IF(id % 3 = 0, -1, id % 999) AS key", "id AS step")
+
+    def numbered(rows, chunk):
+        return with_position(rows, "position", keys=["key"], order=["step"], chunk=chunk)
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        with tasks_of(spark) as tasks:
+            result = sorted(chunked_where_hot(events, numbered, keys=["key"], chunk=chunk_of(100)).collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert result == sorted(numbered(events, None).collect())
+    assert max(task.rows_from_shuffle for task in tasks) < size / 6
+    assert sum(task.rows_from_shuffle for task in tasks) < 1.7 * size

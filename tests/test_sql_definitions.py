@@ -3,6 +3,8 @@
 import pytest
 
 from daytally.catalogue import all_queries
+from daytally.operators import ordered
+from daytally.operators.joins import HotKeys
 from daytally.statements import statement
 from tests.compare import assert_matches_sql
 
@@ -32,6 +34,21 @@ def test_query_matches_its_definition(spark, request, data, name):
     assert assert_matches_sql(QUERIES[name](spark, folder), statement(DEFINED_AS.get(name, name)), folder) > 0
 
 
+@pytest.mark.parametrize(
+    "name", ["user_attribute_history", "like_attribution", "reply_times", "segment_message_matrix"]
+)
+def test_ordered_queries_match_their_definition_when_many_keys_count_as_hot(spark, awkward_data, monkeypatch, name):
+    found = []
+
+    def on_a_wide_cluster(rows, key):
+        found.append(HotKeys(rows, key, partitions=300))
+        return found[-1]
+
+    monkeypatch.setattr(ordered, "HotKeys", on_a_wide_cluster)
+    assert assert_matches_sql(QUERIES[name](spark, awkward_data), statement(name), awkward_data) > 0
+    assert found[0].values
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_an_empty_result(spark, empty_data, name):
     assert QUERIES[name](spark, empty_data).collect() == []
