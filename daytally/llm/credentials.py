@@ -62,13 +62,14 @@ RULES = (
 
 # A blank line or the heading of a configuration section.
 _SCOPE_BREAK = Rule("break", "scope", r"(\n[\x20\t\r]*+(?:\n|\[[^\[\]\n]++\]))")
-_MATCHES = "array<struct<rule: int, number: int, advance: int, length: int>>"
-_SPANS = "array<struct<kind: string, role: string, start: long, end: long, weak: boolean>>"
+_MATCHES = "array<struct<rule: int, number: int, advance: int, length: int, match_length: int>>"
+_SPANS = "array<struct<kind: string, role: string, start: long, end: long, weak: boolean, match_start: long>>"
 
 
 def find_credentials(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = 200) -> DataFrame:
-    """Per row `doc_id` and its `spans`: `kind`, `role`, `start`, `end` and `weak`, by start and then by rule.
+    """Per row `doc_id` and its `spans`: `kind`, `role`, `start`, `end`, `weak` and `match_start`, by start, then rule.
 
+    The value begins at `start`, and the whole match, with the name that the value is assigned to, at `match_start`.
     Positions count code points from 0, end exclusive. Every match of a strong rule is reported. A weak one needs a
     complementary part in the same paragraph or section, at most `reach` code points away, and must not lie on a
     strong match.
@@ -79,7 +80,7 @@ def find_credentials(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int
     texts = texts_of(docs).select(F.struct("doc_id", F.xxhash64("text").alias("version")).alias("doc"), "text")
     parts = Workspace(docs.sparkSession, "credentials").save(_locate_parts(texts, [*rules, _SCOPE_BREAK]))
     reported = parts.where(~F.col("weak")).unionByName(_corroborated(parts, reach))
-    span = F.struct("kind", "role", "start", "end", "weak").alias("span")
+    span = F.struct("kind", "role", "start", "end", "weak", "match_start").alias("span")
     in_order = F.sort_array(F.collect_list(F.struct("start", "rule", span)))["span"]
     found = texts.select("doc").join(reported.groupBy("doc").agg(in_order.alias("spans")), "doc", "left")
     return found.select("doc.doc_id", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
@@ -104,9 +105,10 @@ def _locate_parts(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     end = F.sum("advance").over(Window.partitionBy("doc", "rule").orderBy("number"))
     spans = matches.withColumns({"end": end, **{field: of_rule(field) for field in ("kind", "role", "weak")}})
     spans = spans.where(F.col("length") >= of_rule("min_length")).withColumn("start", F.col("end") - F.col("length"))
+    spans = spans.withColumn("match_start", F.col("end") - F.col("match_length"))
     is_break = F.col("role") == "scope"
     scoped = spans.withColumn("scope", F.count_if(is_break).over(Window.partitionBy("doc").orderBy("start")))
-    return scoped.where(~is_break).select("doc", "scope", "rule", "kind", "role", "weak", "start", "end")
+    return scoped.where(~is_break).select("doc", "scope", "rule", "kind", "role", "weak", "match_start", "start", "end")
 
 
 def _matches(rule_number: int, rule: Rule) -> Column:
@@ -115,12 +117,13 @@ def _matches(rule_number: int, rule: Rule) -> Column:
     Spark's regular expressions return no offsets, so a second pattern also takes in the text that the first skips.
     """
     values = F.regexp_extract_all("text", F.lit(rule.pattern), 1).alias("value")
+    wholes = F.regexp_extract_all("text", F.lit(rule.pattern), 0).alias("whole")
     stretches = F.regexp_extract_all("text", F.lit(rf"\G(?s:.*?)(?:{rule.pattern})"), 0).alias("stretch")
 
     def describe(match: Column, number: Column) -> Column:
-        return F.struct(F.lit(rule_number), number, F.length(match["stretch"]), F.length(match["value"]))
+        return F.struct(F.lit(rule_number), number, *(F.length(match[part]) for part in ("stretch", "value", "whole")))
 
-    described = F.transform(F.arrays_zip(values, stretches), describe).cast(_MATCHES)
+    described = F.transform(F.arrays_zip(values, wholes, stretches), describe).cast(_MATCHES)
     return F.when(F.col("text").rlike(rule.pattern), described).otherwise(F.array().cast(_MATCHES))
 
 

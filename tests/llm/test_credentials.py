@@ -15,9 +15,10 @@ STRONG = {
 }
 
 
-def strong_spans(text):
+def strong_spans(text, group=1):
     for kind, (pattern, shortest) in STRONG.items():
-        yield from ((kind, *found.span(1)) for found in re.finditer(pattern, text or "") if len(found[1]) >= shortest)
+        matches = re.finditer(pattern, text or "")
+        yield from ((kind, *found.span(group)) for found in matches if len(found[1]) >= shortest)
 
 
 def findings(spark, *texts):
@@ -81,5 +82,11 @@ def test_ties_go_by_rule_and_a_weak_part_does_not_repeat_a_strong_one(spark):
     ]
 
 
+def test_a_span_tells_where_its_match_and_its_value_start(spark):
+    found = find_credentials(documents(spark, [(1, f"🙂 token=abc Secret : 'abcdef' user=ann {ACCESS}")]))
+    spans = found.selectExpr("inline(spans)").select("match_start", "start", "end", "kind")
+    assert rows_of(spans) == [(12, 22, 28, "assign"), (30, 35, 38, "account"), (39, 39, 59, "access")]
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_credentials(documents(spark, [])).collect() == []

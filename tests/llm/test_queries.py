@@ -13,7 +13,8 @@ from daytally.llm.vocabulary import tokenizer_file
 from daytally.sources.dataset import read_raw
 from daytally.statements import statement
 from tests.compare import rows_of, run_sql
-from tests.llm.test_credentials import strong_spans
+from tests.llm.corpora import documents
+from tests.llm.test_credentials import ACCESS, strong_spans
 
 
 @pytest.fixture(scope="module")
@@ -46,12 +47,29 @@ def test_credential_findings(spark, medium_data, texts):
     found = rows_of(queries.credential_findings(spark, medium_data))
     assert len(found) == len(texts) and any(row[1] for row in found)
     for doc_id, *counts, digest, spans in found:
-        strong = sorted(strong_spans(texts[doc_id]), key=lambda span: span[1])
+        strong = sorted(strong_spans(texts[doc_id], group=0), key=lambda span: span[1])
         listed = [f"{kind}:{start}:{end}" for kind, start, end in strong]
         assert counts == [sum(span[0] == kind for span in strong) for kind in ("assign", "access", "hex")]
         assert digest == hashlib.sha256(",".join(listed).encode()).hexdigest() and set(listed) <= set(spans.split(","))
 
 
+def test_an_assignment_is_listed_and_ordered_from_its_name(spark, tmp_path):
+    # These credentials are made up for the test. Each comes with its counts, its strong findings and all findings.
+    cases = [
+        (None, (0, 0, 0), "", ""),
+        ("password=short", (0, 0, 0), "", ""),
+        (f'🙂 token = "{"ab" * 12}"', (1, 0, 1), "assign:2:35,hex:11:35", "assign:2:35,hex:11:35"),
+        (f"token=a API_KEY':{ACCESS}", (1, 1, 0), "assign:8:37,access:17:37", "assign:8:37,access:17:37"),
+        ("user=token=abcdef", (1, 0, 0), "assign:5:17", "assign:5:17,account:5:10"),
+        ("user=ann passwd=abcdef", (1, 0, 0), "assign:9:22", "account:5:8,assign:9:22"),
+    ]
+    documents(spark, enumerate(case[0] for case in cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows_of(queries.credential_findings(spark, str(tmp_path))) == [
+        (doc_id, *counts, hashlib.sha256(strong.encode()).hexdigest(), spans)
+        for doc_id, (_, counts, strong, spans) in enumerate(cases)
+    ]
+
+
 def test_token_counts(spark, medium_data, texts):
     counts = map(
         len, Tokenizer.from_file(tokenizer_file(queries.COUNTING_TOKENIZER)).encode_batch(list(texts.values()))
